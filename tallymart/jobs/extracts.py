@@ -22,7 +22,7 @@ from tallymart.sinks.catalog import Catalog, Namespace
 from tallymart.sinks.dictionary import NOTE_COLUMNS
 from tallymart.sources.ingest import Source, read_source
 from tallymart.sources.records import RECORD_COLUMNS, land_records
-from tallymart.workspace import new_folder
+from tallymart.workspace import ScratchFolder
 
 
 def packaged_spec(file_name: str) -> Spec:
@@ -64,7 +64,7 @@ RATINGS = (
 def typed_spec(data_dir: str, spec: Spec = CATALOGUE, delivery: str = "") -> Spec:
     """Return ``spec`` reading the typed history, or with ``delivery=NEXT`` the next delivery."""
     sources = {
-        name: Source(f"{data_dir}/{name}{delivery}.parquet", "parquet", _typed(name), ROW_NO)
+        name: replace(_typed_source(data_dir, name, delivery), position=ROW_NO)
         for name in spec.sources
     }
     return replace(spec, sources=sources)
@@ -72,7 +72,7 @@ def typed_spec(data_dir: str, spec: Spec = CATALOGUE, delivery: str = "") -> Spe
 
 def landed_spec(spark: SparkSession, data_dir: str, spec: Spec = CATALOGUE) -> Spec:
     """Land the exports that ``spec`` needs as CSV files, and return it reading from those."""
-    landed = spec.under(new_folder(spark, "landing"))
+    landed = spec.under(ScratchFolder(spark, "landing").path)
 
     def land(name: str) -> None:
         land_records(records(spark, data_dir, name), header(name), landed.sources[name].path)
@@ -98,9 +98,7 @@ def records(spark: SparkSession, data_dir: str, extract: str) -> DataFrame:
 
 def raw_rows(spark: SparkSession, data_dir: str, table: str, delivery: str = "") -> DataFrame:
     """Return, as delivered, the typed extract behind ``TITLES``, ``STATS`` or ``SCORES``."""
-    extract = CATALOGUE.tables[table].source
-    path = f"{data_dir}/{extract}{delivery}.parquet"
-    return read_source(spark, Source(path, "parquet", _typed(extract)))
+    return read_source(spark, _typed_source(data_dir, CATALOGUE.tables[table].source, delivery))
 
 
 def polls(spark: SparkSession, data_dir: str, table: str, delivery: str = "") -> DataFrame:
@@ -144,5 +142,6 @@ def stored(frame: DataFrame, table: str, catalog: Catalog | None) -> DataFrame:
     return namespace.read(table)
 
 
-def _typed(extract: str) -> dict[str, str]:
-    return {ROW_NO: "bigint", **CATALOGUE.sources[extract].columns}
+def _typed_source(data_dir: str, extract: str, delivery: str) -> Source:
+    columns = {ROW_NO: "bigint", **CATALOGUE.sources[extract].columns}
+    return Source(f"{data_dir}/{extract}{delivery}.parquet", "parquet", columns)

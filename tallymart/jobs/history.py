@@ -40,4 +40,4 @@ def votes_with_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     audience = polls(spark, data_dir, STATS).selectExpr(
         *ID, "load_date", "row_no AS stats_row_no", "load_date AS stats_date", "total"
     )
-    return join_as_of(votes, audience, ID, "load_date", "stats_row_no")
+    return join_as_of(votes, audience, ID, "load_date", ROW_NO, "stats_row_no")

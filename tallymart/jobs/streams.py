@@ -56,8 +56,8 @@ def stream_csv_ingest(
     namespace, table, checkpoint = _begin(spark, catalog, "streamed_scores")
     extract = CATALOGUE.tables[SCORES].source
     feed = Feed.of_records(records(spark, data_dir, extract), header(extract))
-    arriving = stream_csv(spark, feed.inbox, CATALOGUE.sources[extract].columns, INBOX_OPTIONS)
-    votes = _cleaned(arriving, SCORES)
+    columns = CATALOGUE.sources[extract].columns
+    votes = _cleaned(stream_csv(spark, feed.inbox.path, columns, INBOX_OPTIONS), SCORES)
     replay([feed], lambda: append_rows(votes, namespace, table, checkpoint))
     namespace.refresh(table)
     return namespace.read(table)
@@ -83,7 +83,7 @@ def stream_current_stats(
     """
     namespace, name, checkpoint = _begin(spark, catalog, "current_stats")
     feed, arriving = _feed(raw_rows(spark, data_dir, STATS))
-    table, shards = KeyedTable(namespace, name, ID), shards or shards_for(feed.size())
+    table, shards = KeyedTable(namespace, name, ID), shards or shards_for(feed.waiting.size())
     counters = _cleaned(arriving, STATS).select(*ID, *COUNTERS, "load_date", ROW_NO)
     replay([feed], lambda: keep_current(counters, table, ROW_NO, "poll_count", checkpoint, shards))
     return table.read()
@@ -143,7 +143,7 @@ def stream_mart_percent(
     fed = run_each(spark, lambda name: _feed(extracts[name]), extracts)
     feeds = [feed for feed, _ in fed.values()]
     streams = {name: stream for name, (_, stream) in fed.items()}
-    shards = shards or shards_for(max(feed.size() for feed in feeds))
+    shards = shards or shards_for(max(feed.waiting.size() for feed in feeds))
     replay(feeds, lambda: keep_report(streams, report, checkpoint, shards))
     return report.read()
 
@@ -159,7 +159,7 @@ def _feed(rows: DataFrame) -> tuple[Feed, DataFrame]:
     """Return a feed of ``rows`` and the stream of what arrives from it."""
     feed = Feed.of_rows(rows)
     reader = rows.sparkSession.readStream.options(**INBOX_OPTIONS)
-    return feed, reader.schema(rows.schema).parquet(feed.inbox)
+    return feed, reader.schema(rows.schema).parquet(feed.inbox.path)
 
 
 def _cleaned(stream: DataFrame, table: str) -> DataFrame:

@@ -28,7 +28,7 @@ class Calendar:
 
     def __post_init__(self) -> None:
         if not UNKNOWN_DAY < self.first_day <= self.last_day:
-            raise ValueError(f"A calendar must start after {UNKNOWN_DAY} and not end before that")
+            raise ValueError(f"A calendar must run forward from a day after {UNKNOWN_DAY}")
 
     def days(self, spark: SparkSession) -> DataFrame:
         """One row per day, in the column ``_date``."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import leading_day, patterned_day
 from tallymart.functions.quoting import quote, quoted
 from tallymart.functions.text import looked_up
-from tallymart.operators.dedup import Order, deduplicate, order_columns
+from tallymart.operators.dedup import Order, deduplicate, order_columns, require_keep
 
 Lookup = Mapping[object, object] | Callable[[Column], Column]
 
@@ -41,6 +41,9 @@ class Cleaning:
     stamp: Mapping[str, object] = field(default_factory=dict)
     columns: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        require_keep(self.keep)
+
 
 def clean(frame: DataFrame, rules: Cleaning, order: Order | None = None) -> DataFrame:
     """Apply ``rules`` to ``frame``. ``order`` decides which row of a key is first or last."""

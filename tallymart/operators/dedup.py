@@ -49,8 +49,7 @@ def deduplicate(
     frame: DataFrame, keys: Sequence[str], order: Order | None, keep: str = "last"
 ) -> DataFrame:
     """Keep the ``last`` or the ``first`` row of each repeated key, or ``none`` of them."""
-    if keep not in KEEP_CHOICES:
-        raise ValueError(f"keep must be one of {KEEP_CHOICES}, not {keep!r}")
+    require_keep(keep)
     if keep == "none":
         return drop_repeated(frame, keys)
     if not order:
@@ -58,6 +57,12 @@ def deduplicate(
     return keep_last(frame, keys, order) if keep == "last" else keep_first(frame, keys, order)
 
 
+def require_keep(keep: str) -> None:
+    """Raise ``ValueError`` unless ``deduplicate`` understands ``keep``."""
+    if keep not in KEEP_CHOICES:
+        raise ValueError(f"keep must be one of {KEEP_CHOICES}, not {keep!r}")
+
+
 def order_columns(order: Order | None) -> list[str]:
     """Return an order as a list of column names."""
     return [order] if isinstance(order, str) else list(order or ())
@@ -67,16 +72,18 @@ def _keep_one(frame: DataFrame, keys: Sequence[str], order: Order, end: str) ->
     values = [field for field in frame.schema if field.name not in keys]
     if not values:
         return frame.distinct()
-    by_key = frame.groupBy(*quoted(keys))
-    names = [field.name for field in values]
     rank = quote(order) if isinstance(order, str) else f"struct({listed(order)})"
 
-    # Fixed-width buffers fit a hash aggregate, and Catalyst prunes those that nobody reads.
-    if isinstance(order, str) and all(isinstance(f.dataType, _FIXED_WIDTH) for f in values):
-        picks = [F.expr(f"{end}_by({name}, {rank}) AS {name}") for name in quoted(names)]
-        return by_key.agg(*picks).selectExpr(*quoted(frame.columns))
+    # Columns picked one by one can be pruned, and if all have a fixed width Spark aggregates them
+    # by hashing. Otherwise it sorts, and then one packed pick is cheaper than many.
+    hashable = isinstance(order, str) and all(isinstance(f.dataType, _FIXED_WIDTH) for f in values)
+    single = [field.name for field in values if hashable or field.name == order]
+    packed = [field.name for field in values if field.name not in single]
+    picks = [f"{end}_by({name}, {rank}) AS {name}" for name in quoted(single)]
+    if packed:
+        picks.append(f"{end}_by(struct({listed(packed)}), {rank}) AS _row")
 
-    winners = by_key.agg(F.expr(f"{end}_by(struct({listed(names)}), {rank}) AS _row"))
+    winners = frame.groupBy(*quoted(keys)).agg(*map(F.expr, picks))
     return winners.selectExpr(
-        *[quote(name) if name in keys else f"_row.{quote(name)}" for name in frame.columns]
+        *[f"_row.{quote(name)}" if name in packed else quote(name) for name in frame.columns]
     )

@@ -36,12 +36,13 @@ def split_into_ranges(
     range. By default the number of ``ranges`` follows the table's and the cluster's size.
     """
     sort_key = [*groups, *order]
-    cuts, cut_groups = _cut_points(frame.selectExpr(*quoted(sort_key)), groups, ranges)
+    places = frame.selectExpr(f"{sort_value(sort_key)} AS place")
+    cuts, cut_groups = _cut_points(places, groups, ranges)
     hashes = ", ".join(f"{group}L" for group in sorted(set(cut_groups)))
     split = frame.withColumns(
         {
             "_cuts": cuts,
-            "_place": F.expr(f"struct({listed(sort_key)})"),
+            "_place": F.expr(sort_value(sort_key)),
             RANGE: F.lit(0),
             IS_CUT: F.expr(f"{_group_hash(groups)} IN ({hashes})" if hashes else "false"),
         }
@@ -55,6 +56,11 @@ def split_into_ranges(
     return split.drop("_cuts", "_place")
 
 
+def sort_value(columns: Sequence[str]) -> str:
+    """The SQL for one value that compares as the columns do. A struct costs more than a scalar."""
+    return listed(columns) if len(columns) == 1 else f"struct({listed(columns)})"
+
+
 def _cut_points(
     places: DataFrame, groups: Sequence[str], ranges: int | None
 ) -> tuple[Column, list[int]]:
@@ -67,16 +73,16 @@ def _cut_points(
     sample_size = min(rows, ranges * _SAMPLES_PER_RANGE)
     stride = max(1, math.ceil(sample_size / ranges))
 
-    cuts_type = T.ArrayType(places.schema)
+    cuts_type = T.ArrayType(places.schema["place"].dataType)
     as_json, cut_groups = (
         places.sample(fraction=sample_size / max(rows, 1), seed=1)
-        .selectExpr("sort_array(collect_list(struct(*))) AS sample")
+        .selectExpr("sort_array(collect_list(place)) AS sample")
         .selectExpr(f"to_json(filter(sample, (place, n) -> (n + 1) % {stride} = 0)) AS json")
         .withColumn("cuts", F.from_json("json", cuts_type))
         .selectExpr("json", f"transform(cuts, cut -> {_group_hash(groups, 'cut.')})")
         .first()
     )
-    return F.sort_array(F.from_json(F.lit(as_json), cuts_type)), cut_groups
+    return F.from_json(F.lit(as_json), cuts_type), cut_groups
 
 
 def _group_hash(groups: Sequence[str], prefix: str = "") -> str:

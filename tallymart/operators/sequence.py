@@ -6,7 +6,8 @@ values. That table has at most two rows per range, however large the input, so i
 The rows themselves are shuffled once.
 
 The input is read several times, mostly for the ordering columns alone. Materialize it first if it
-is costly to compute. ``order`` should tell the rows of a group apart.
+is costly to compute. ``order`` should tell the rows of a group apart; for filling, an order of one
+column must be never null.
 """
 
 from __future__ import annotations
@@ -19,11 +20,18 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.quoting import listed, quote, quoted
 from tallymart.operators.joins import join
-from tallymart.operators.ranges import IS_CUT, RANGE, split_into_ranges
+from tallymart.operators.ranges import IS_CUT, RANGE, sort_value, split_into_ranges
 
 
 class _Running(NamedTuple):
-    """A running value, as four SQL expressions."""
+    """The SQL for a running value.
+
+    Attributes:
+        inside_range: A window aggregate over the rows so far in a range.
+        range_total: An aggregate over all rows of a range.
+        over_totals: A window aggregate of ``{total}`` over the ranges before.
+        combined: The result, from ``{inside}`` and ``{carried}``.
+    """
 
     name: str
     inside_range: str
@@ -93,7 +101,7 @@ def _nearest(name: str, order: Sequence[str], end: str) -> _Running:
     return _Running(
         name,
         f"last({value}, true)",
-        f"{end}_by({value}, if({value} IS NULL, NULL, struct({listed(order)})))",
+        f"{end}_by({value}, if({value} IS NULL, NULL, {sort_value(order)}))",
         "last({total}, true)",
         "coalesce({inside}, {carried})",
     )

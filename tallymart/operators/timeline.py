@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.quoting import listed, literal, quote, quoted
 from tallymart.operators.dedup import keep_last
 from tallymart.operators.sequence import fill_forward
+from tallymart.operators.union import union_all
 
 
 def last_per_day(frame: DataFrame, keys: Sequence[str], day: str, position: str) -> DataFrame:
@@ -101,28 +102,31 @@ def month_end_states(
 
 
 def join_as_of(
-    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, position: str
+    events: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    event_position: str,
+    state_position: str,
 ) -> DataFrame:
     """Give every event the other columns of its key's newest state at or before its ``time``.
 
-    The state's ``position`` breaks ties; null keys and times match nothing. There is no join: both
-    sides are lined up on one timeline and states are carried forward, so a key with many events and
-    many states costs their sum rather than their product, and is spread over many tasks.
+    The later ``state_position`` breaks ties; null keys and times match nothing. There is no join:
+    both sides are lined up on one timeline and states are carried forward. A key with many events
+    and many states thus costs their sum rather than their product, and ``event_position`` lets even
+    its events of a single moment be spread over many tasks.
     """
     attached = [name for name in states.columns if name not in (*keys, time)]
     changes = _dated(states, keys, time).selectExpr(
         *quoted([*keys, time]),
         "false AS _is_event",
-        f"{quote(position)} AS _state_no",
+        f"{quote(state_position)} AS _turn",
         f"struct({listed(attached)}) AS _state",
     )
-    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
-        changes, allowMissingColumns=True
+    timeline = union_all(
+        [events.selectExpr("*", "true AS _is_event", f"{quote(event_position)} AS _turn"), changes]
     )
-
-    # Events of one key and time need no order; a hash lets a large batch of them be cut too.
-    timeline = timeline.withColumn("_spread", F.expr(f"xxhash64({listed(events.columns)})"))
-    filled = fill_forward(timeline, ["_state"], [time, "_is_event", "_state_no", "_spread"], keys)
+    filled = fill_forward(timeline, ["_state"], [time, "_is_event", "_turn"], keys)
     return filled.where("_is_event").selectExpr(*quoted(events.columns), "_state.*")
 
 

@@ -16,8 +16,8 @@ from tallymart.plans.spec import Spec, SpecError
 from tallymart.plans.tables import all_tables
 from tallymart.sinks.catalog import Namespace
 from tallymart.sinks.keyed import KeyedTable
-from tallymart.sources import POSITION
-from tallymart.workspace import materialize
+from tallymart.sources.positions import POSITION
+from tallymart.workspace import materialized
 
 
 class IncrementalReport:
@@ -64,13 +64,13 @@ class IncrementalReport:
         """Take in new rows of some or all sources. Keys can enter or leave the report."""
         rows, key = self._clean(delivery), self.report.keys
         delivered = union_all(frame.selectExpr(*quoted(key)) for frame in rows.values())
-        touched = materialize(delivered.distinct())
         self._each(lambda name: self.cleaned[name].upsert(rows[name], self._newest_by), rows)
-        current = {
-            name: join(table.read(near=touched), touched, key, "left_semi", match_nulls=True)
-            for name, table in self.cleaned.items()
-        }
-        self.report.restate(touched, self._derive(current))
+        with materialized(delivered.distinct()) as touched:
+            current = {
+                name: join(table.read(near=touched), touched, key, "left_semi", match_nulls=True)
+                for name, table in self.cleaned.items()
+            }
+            self.report.restate(touched, self._derive(current))
 
     def read(self) -> DataFrame:
         """Return the stored report."""

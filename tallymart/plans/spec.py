@@ -211,7 +211,10 @@ def _section(kind: type[Section], entries: Any, where: str) -> Section:
             return dt.date.fromisoformat(value)
         return value
 
-    return kind(**{name: value_of(name, value) for name, value in entries.items()})
+    try:
+        return kind(**{name: value_of(name, value) for name, value in entries.items()})
+    except ValueError as error:
+        raise SpecError(f"In {where}: {error}") from error
 
 
 def _mapping(value: Any, where: str) -> Mapping[str, Any]:

@@ -10,7 +10,7 @@ from tallymart.operators.clean import clean, select_columns, stamp
 from tallymart.operators.joins import join_all
 from tallymart.operators.pivot import pivot_mean
 from tallymart.plans.spec import JoinTable, PivotTable, Spec
-from tallymart.sources import POSITION
+from tallymart.sources.positions import POSITION
 
 
 def clean_tables(spec: Spec, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

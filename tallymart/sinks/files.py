@@ -10,15 +10,16 @@ from pyspark.sql import types as T
 
 from tallymart.functions.quoting import quoted
 from tallymart.operators.sequence import number_across
-from tallymart.sources.csv import file_order
+from tallymart.sources.csv import QUOTING
+from tallymart.sources.positions import file_order
 from tallymart.workspace import unique_name
 
 # Spark numbers part files with five digits. Any more, and name order is no longer task order.
 MAX_ORDERED_FILES = 100_000
 
 _DIALECT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -111,7 +111,8 @@ class KeyedTable:
     def _placed(self, rows: DataFrame, part: str | None) -> DataFrame:
         if part == self.divided_by:
             return rows
-        shard = f"pmod(xxhash64({quote(self.keys[0])}), {part.removeprefix(_SHARD)})"
+        # Hashed as text, a key finds its shard whichever integer type it is delivered in.
+        shard = f"pmod(xxhash64(string({quote(self.keys[0])})), {part.removeprefix(_SHARD)})"
         return rows.withColumn(part, F.expr(f"CAST({shard} AS INT)"))
 
     def _laid_out(self, rows: DataFrame, part: str | None) -> DataFrame:

@@ -1,3 +1 @@
 """Read raw extracts, remembering the order in which their rows were delivered."""
-
-POSITION = "_position"

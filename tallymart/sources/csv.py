@@ -4,22 +4,24 @@ Blank records and records with too many fields are skipped, short ones are padde
 missing tokens and unreadable numbers become null. Spark's ``DROPMALFORMED`` mode is no substitute:
 it drops short records as well, and which rows it drops depends on the columns selected later.
 
-Where quoted fields may hold line breaks (``multiline``), Spark reads each file in one task, so a
-large source should come as many files. Without them, files of any size are split.
+Where quoted fields may hold line breaks (``multiline``), Spark reads each file in one task. A source
+with a file too large for that is read in splits instead, at the price of a shuffle.
 """
 
 from __future__ import annotations
 
-import os.path
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.quoting import ddl, literal, quote
 from tallymart.functions.text import INFERABLE_TYPES, field_count, narrowest_type, parse_field
-from tallymart.sources import POSITION
+from tallymart.sources.positions import POSITION, file_position
+from tallymart.sources.splits import has_oversized_file, read_records
+
+# A quote is escaped by doubling it, and no other character is special.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 OVER_LONG = "_over_long"
 
@@ -28,7 +30,7 @@ _RAW = "_raw_record"
 
 def read_header(spark: SparkSession, path: str, multiline: bool = True) -> list[str]:
     """Return the column names in a source's header."""
-    return spark.read.csv(path, header=True, escape='"', multiLine=multiline).columns
+    return spark.read.csv(path, header=True, multiLine=multiline, **QUOTING).columns
 
 
 def read_fields(
@@ -39,13 +41,25 @@ def read_fields(
     A file whose header is not ``names`` fails the read. Positions follow the files in name order
     and the records within each file.
     """
+    if multiline and has_oversized_file(spark, path):
+        return fields_of_records(read_records(spark, path), names)
     scan = spark.read.options(**_options(multiline)).schema(_text_schema(names)).csv(path)
-    position = F.struct(
-        file_order(scan).alias("file"),
-        F.expr("_metadata.file_block_start AS block"),
-        F.expr("monotonically_increasing_id() AS record"),
+    return _classify(scan.withColumn(POSITION, file_position(scan)), names)
+
+
+def fields_of_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the result of ``read_records`` into that of ``read_fields``."""
+    fields = F.from_csv("record", ddl(dict.fromkeys(names, "string")), QUOTING)
+    header_fits = " AND ".join(f"lower(_fields.{quote(n)}) <=> {literal(n.lower())}" for n in names)
+    complaint = literal(f"CSV header does not conform to the columns {list(names)}: ")
+    return (
+        records.where("trim(record) <> ''")
+        .withColumns({"_fields": fields, OVER_LONG: field_count("record") > len(names)})
+        .where(f"""CASE WHEN NOT is_header THEN true
+                        WHEN {header_fits} AND NOT {OVER_LONG} THEN false
+                        ELSE raise_error({complaint} || record) END""")
+        .selectExpr("_fields.*", POSITION, OVER_LONG)
     )
-    return _classify(scan.withColumn(POSITION, position), names)
 
 
 def read_csv(
@@ -53,16 +67,22 @@ def read_csv(
     path: str,
     columns: Mapping[str, str] | None = None,
     multiline: bool = True,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Return a source's accepted records, typed, with their ``POSITION``.
 
-    ``columns`` maps the header's names to types. Without it the types take an extra pass to infer.
+    ``columns`` maps all the header's names to types. Without it an extra pass infers the types,
+    except those that are pinned in ``types``.
     """
     names = list(columns) if columns else read_header(spark, path, multiline)
+    known = {**(columns or {}), **(types or {})}
+    if absent := [name for name in known if name not in names]:
+        raise ValueError(f"{path} has no column {absent}")
     fields = accepted(read_fields(spark, path, names, multiline))
-    if not columns:
-        columns = {row.column_name: row.inferred_type for row in infer_types(fields).collect()}
-    return _typed(fields, columns)
+    if len(known) < len(names):
+        inferred = infer_types(fields.drop(*known)).collect()
+        known |= {row.column_name: row.inferred_type for row in inferred}
+    return _typed(fields, known)
 
 
 def stream_csv(
@@ -105,26 +125,12 @@ def infer_types(fields: DataFrame) -> DataFrame:
     )
 
 
-def file_order(scan: DataFrame) -> Column:
-    """A short text that sorts a scan's files by name.
-
-    It travels with every row, so within one folder it is cut down to the part where names differ.
-    """
-    paths = [path.rpartition("/") for path in scan.inputFiles()]
-    if len({folder for folder, _, _ in paths}) != 1:
-        return F.expr("_metadata.file_path")
-    names = sorted(name for _, _, name in paths)
-    shared = [len(os.path.commonprefix(pair)) for pair in pairwise(names)] or [0]
-    first, last = min(shared), max(shared)
-    return F.expr(f"substring(_metadata.file_name, {first + 1}, {last - first + 1})")
-
-
 def _options(multiline: bool) -> dict[str, object]:
     # With column pruning on, the parser stops early and never sees that a record is too long.
     return {
         "header": True,
         "enforceSchema": False,
-        "escape": '"',
+        **QUOTING,
         "multiLine": multiline,
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": _RAW,

@@ -1,0 +1,108 @@
+"""Read CSV files of any size in parallel, even where quoted fields hold line breaks.
+
+The files are read as plain lines, which Spark splits freely. Whether a line begins inside quotes
+depends on all lines before it, but each line does one of three things to that state: it keeps it,
+flips it, or settles it regardless of what came before. A run of lines acts in the same three ways.
+So one window finds the effect of each split's lines, a second one over a row per split finds the
+state in which each split begins, and only the lines of broken records have to be brought together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallymart.filesystem import Location
+from tallymart.functions.quoting import literal
+from tallymart.operators.sequence import fill_forward
+from tallymart.sources.positions import POSITION, file_position
+from tallymart.workspace import materialize
+
+# A file is oversized beyond this many bytes, and this many times a core's share of its source.
+OVERSIZED_BYTES = 512 << 20
+OVERSIZED_SHARES = 4
+
+_IN_SPLIT = "PARTITION BY file, split ORDER BY row"
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = literal(rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z')
+
+
+def has_oversized_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether one task per file would keep the cluster waiting for a single file."""
+    total = Location(spark, path).size()
+    limit = max(OVERSIZED_BYTES, OVERSIZED_SHARES * total // spark.sparkContext.defaultParallelism)
+    if total <= limit:
+        return False
+    return not spark.read.load(path, "binaryFile").where(f"length > {limit}").isEmpty()
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Return the text of every whole ``record`` with its ``POSITION`` and ``is_header``."""
+    lines = _with_quote_state(spark.read.text(path, lineSep="\n"))
+    whole = lines.where("NOT starts_inside AND NOT ends_inside")
+    pieces = lines.where("starts_inside OR ends_inside").selectExpr(
+        "file", "split", "row", "line", "is_header", f"if(starts_inside, NULL, {POSITION}) AS head"
+    )
+    mended = (
+        fill_forward(materialize(pieces), ["head"], ["split", "row"], groups=["file"])
+        .groupBy("head")
+        .agg(
+            F.expr("array_join(sort_array(collect_list(struct(split, row, line))).line, '\\n')"),
+            F.expr("bool_or(is_header)"),
+        )
+    )
+    return (
+        whole.select(POSITION, "line", "is_header")
+        .union(mended)
+        .withColumn("record", F.expr("if(endswith(line, '\\r'), left(line, length(line) - 1), line)"))
+        .drop("line")
+    )
+
+
+def _with_quote_state(scan: DataFrame) -> DataFrame:
+    """Tell for each line whether it ``starts_inside`` and ``ends_inside`` a quoted field."""
+    lines = (
+        scan.withColumn(POSITION, file_position(scan))
+        .selectExpr(
+            f"{POSITION}.*",
+            "value AS line",
+            f"""contains(value, '"') AND value RLIKE {_ENDS_IN_QUOTES} AS if_outside""",
+            f"""NOT contains(value, '"') OR '"' || value RLIKE {_ENDS_IN_QUOTES} AS if_inside""",
+        )
+        .withColumn("is_header", F.expr(f"split = 0 AND row_number() OVER ({_IN_SPLIT}) = 1"))
+    )
+    lines = materialize(_with_state_before(lines, _IN_SPLIT))
+
+    splits = lines.groupBy("file", "split").agg(
+        F.expr("max_by(if(from_outside, if_inside, if_outside), row) AS if_outside"),
+        F.expr("max_by(if(from_inside, if_inside, if_outside), row) AS if_inside"),
+    )
+    entered_inside = (
+        _with_state_before(splits, "PARTITION BY file ORDER BY split")
+        .where("from_outside")
+        .selectExpr("file", "split", "true AS entered_inside")
+    )
+    return (
+        lines.join(materialize(entered_inside), ["file", "split"], "left")
+        .withColumn("starts_inside", F.expr("if(entered_inside, from_inside, from_outside)"))
+        .withColumn("ends_inside", F.expr("if(starts_inside, if_inside, if_outside)"))
+        .withColumn(POSITION, F.struct("file", "split", "row"))
+    )
+
+
+def _with_state_before(steps: DataFrame, window: str) -> DataFrame:
+    """Chain steps that end in quotes ``if_outside`` or ``if_inside`` of them at their start.
+
+    ``from_outside`` and ``from_inside`` say whether a step starts in quotes, for either state in
+    which the first step of its window may have started.
+    """
+    before = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    flipped = f"count_if(if_outside AND NOT if_inside) {before} % 2 = 1"
+    settled = f"last(if(if_outside = if_inside, if_outside <> _flipped, NULL), true) {before}"
+    return (
+        steps.withColumn("_flipped", F.expr(flipped))
+        .withColumn("_settled", F.expr(settled))
+        .withColumn("from_outside", F.expr("coalesce(_settled, false) <> _flipped"))
+        .withColumn("from_inside", F.expr("coalesce(_settled, true) <> _flipped"))
+        .drop("_flipped", "_settled")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.sources.records import land_records
-from tallymart.workspace import new_folder
+from tallymart.workspace import ScratchFolder
 
 DELIVERIES = 3
 
@@ -25,12 +25,10 @@ class Feed:
     """Files that wait in the shared folder until ``deliver`` moves them into ``inbox``."""
 
     def __init__(self, spark: SparkSession, deliveries: int = DELIVERIES) -> None:
-        folder = new_folder(spark, "feed")
-        self.waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
+        folder = ScratchFolder(spark, "feed")
+        self.waiting, self.inbox = folder / "waiting", folder / "inbox"
         self.deliveries_left = deliveries
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._files.mkdirs(self._path(self.inbox))
+        self.inbox.make_folder()
 
     @classmethod
     def of_rows(cls, rows: DataFrame, deliveries: int = DELIVERIES) -> Feed:
@@ -40,7 +38,7 @@ class Feed:
         """
         feed = cls(rows.sparkSession, deliveries)
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.parquet(feed.waiting, partitionBy="delivery")
+        dealt.write.parquet(feed.waiting.path, partitionBy="delivery")
         return feed
 
     @classmethod
@@ -51,22 +49,14 @@ class Feed:
         spark = records.sparkSession
         feed = cls(spark, deliveries)
         files = max(deliveries, spark.sparkContext.defaultParallelism)
-        land_records(records, header, feed.waiting, files)
+        land_records(records, header, feed.waiting.path, files)
         return feed
 
-    def size(self) -> int:
-        """Return the number of bytes that are yet to be delivered."""
-        return self._files.getContentSummary(self._path(self.waiting)).getLength()
-
     def deliver(self) -> None:
         """Move the next delivery into the inbox, where each file appears whole or not at all."""
-        found = self._files.globStatus(self._path(f"{self.waiting}/[^_.]*"))
-        waiting = sorted(entry.getPath().getName() for entry in found)
-        share = math.ceil(len(waiting) / max(self.deliveries_left, 1))
-        for name in waiting[:share]:
-            source, target = self._path(self.waiting, name), self._path(self.inbox, name)
-            if not self._files.rename(source, target):
-                raise OSError(f"Could not deliver {name} to {self.inbox}")
+        waiting = self.waiting.names()
+        for name in waiting[: math.ceil(len(waiting) / self.deliveries_left)]:
+            (self.waiting / name).move_to(self.inbox / name)
         self.deliveries_left -= 1
 
 
@@ -75,7 +65,7 @@ def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery]) -> None:
 
     Every start but the first resumes from the job's checkpoint.
     """
-    while any(feed.deliveries_left > 0 for feed in feeds):
-        for feed in feeds:
+    while pending := [feed for feed in feeds if feed.deliveries_left]:
+        for feed in pending:
             feed.deliver()
         start().awaitTermination()

@@ -19,7 +19,7 @@ from tallymart.operators.union import union_all
 from tallymart.plans.incremental import IncrementalReport
 from tallymart.sinks.catalog import Namespace
 from tallymart.sinks.keyed import KeyedTable
-from tallymart.workspace import materialize
+from tallymart.workspace import materialized
 
 LAST_BATCH = "last_batch"
 
@@ -84,7 +84,8 @@ def keep_current(
     table.create(current, shards)
 
     def take(changed: DataFrame, _: int) -> None:
-        table.upsert(materialize(changed))
+        with materialized(changed) as rows:
+            table.upsert(rows)
 
     return _writer(current, checkpoint, every).outputMode("update").foreachBatch(take).start()
 

@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,9 +39,39 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tallymart/{unique_name(label)}"
 
 
+class ScratchFolder(Location):
+    """A folder of this run's own in the shared folder, removed at the latest when Spark exits."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, new_folder(spark, label))
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` into the shared folder, so that later passes read it back."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+    """Compute ``frame`` once, into the shared folder, and return it as read from there.
+
+    Parquet serves repeated passes better than a checkpoint: they read only the columns they need,
+    and the optimizer sees the true size.
+    """
+    return _written(frame, ScratchFolder(frame.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a block, as in a stream's batch."""
+    folder = ScratchFolder(frame.sparkSession, "rows")
+    try:
+        yield _written(frame, folder)
+    finally:
+        folder.remove()
+
+
+def _written(frame: DataFrame, folder: ScratchFolder) -> DataFrame:
+    frame.write.parquet(folder.path, mode="append")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
