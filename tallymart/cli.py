@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse from a spec, or run one of the catalogue's jobs."""
+"""The command line: refresh or update a warehouse, or run one of the catalogue's jobs."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -27,8 +28,9 @@ from tallymart.jobs import (
 )
 from tallymart.jobs.extracts import CATALOGUE
 from tallymart.parallel import AT_ONCE
-from tallymart.plans.refresh import UnreadableDatesError, refresh
-from tallymart.plans.spec import SpecError, load_spec
+from tallymart.plans.incremental import IncrementalRefresh
+from tallymart.plans.refresh import UnreadableDatesError, refresh, require_readable_dates
+from tallymart.plans.spec import Spec, SpecError, load_spec
 from tallymart.session import build_session
 from tallymart.sinks.catalog import Catalog
 from tallymart.sinks.database import URL_SETTING, Database
@@ -73,8 +75,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    spec = (load_spec(options.spec) if options.spec else CATALOGUE).under(options.input)
-    spark = build_session(dict(options.conf))
+    spec, spark = _spec(options), build_session(dict(options.conf))
     if spark.conf.get(URL_SETTING, None):
         store = Database.from_settings(spark)
     else:
@@ -83,6 +84,19 @@ def _refresh(options: argparse.Namespace) -> None:
     warehouse.summary().show(len(warehouse.targets), truncate=False)
 
 
+def _update(options: argparse.Namespace) -> None:
+    spec, spark = _spec(options), build_session(dict(options.conf))
+    warehouse = IncrementalRefresh(Catalog(spark, options.warehouse), spec)
+    if missing := warehouse.missing_tables():
+        raise SystemExit(f"tallymart: there is no table {missing}; refresh the warehouse first")
+    sources = {name: replace(source, optional=True) for name, source in spec.sources.items()}
+    if not (delivery := read_sources(spark, sources)):
+        raise MissingSourceError(f"None of the sources is in {options.input}")
+    if spec.strict_dates:
+        require_readable_dates(spark, spec, delivery)
+    warehouse.apply(delivery)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     spark = build_session(dict(options.conf))
@@ -100,6 +114,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:26}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
 
 
+def _spec(options: argparse.Namespace) -> Spec:
+    return (load_spec(options.spec) if options.spec else CATALOGUE).under(options.input)
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -119,15 +137,20 @@ def _parser() -> argparse.ArgumentParser:
         help="a Spark setting; may be repeated",
     )
 
+    by_spec = argparse.ArgumentParser(add_help=False, parents=[shared])
+    by_spec.add_argument("input", help="the folder against which the spec's paths are resolved")
+    by_spec.add_argument("--spec", help="a YAML spec; by default the anime catalogue's")
+
     parser = argparse.ArgumentParser(prog="tallymart", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    full = commands.add_parser("refresh", parents=[shared], help="rebuild a warehouse")
-    full.add_argument("input", help="the folder against which the spec's paths are resolved")
-    full.add_argument("--spec", help="a YAML spec; by default the anime catalogue's")
+    full = commands.add_parser("refresh", parents=[by_spec], help="rebuild a warehouse")
     full.add_argument("--at-once", type=int, default=AT_ONCE, help="how many writes may overlap")
     full.set_defaults(command=_refresh)
 
+    update = commands.add_parser("update", parents=[by_spec], help="merge a delivery into it")
+    update.set_defaults(command=_update)
+
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'tallymart jobs'")
     run.add_argument("data", help="the folder that holds the extracts")

@@ -67,7 +67,8 @@ def narrowest_type(column: str) -> Column:
 def field_count(column: str) -> Column:
     """The number of fields in the text of one CSV record. Commas inside quotes do not separate."""
     record = quote(column)
-    bare = f"""if(contains({record}, '"'), regexp_replace({record}, {_QUOTED_FIELD}, ''), {record})"""
+    stripped = f"regexp_replace({record}, {_QUOTED_FIELD}, '')"
+    bare = f"""if(contains({record}, '"'), {stripped}, {record})"""
     return F.expr(f"octet_length({bare}) - octet_length(replace({bare}, ',', '')) + 1")
 
 

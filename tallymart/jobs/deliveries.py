@@ -1,4 +1,8 @@
-"""Take the next delivery into stored tables instead of reloading the history."""
+"""Take the next delivery into stored tables instead of reloading the history.
+
+A job that finds no table to merge into first stores one from the history. Merging the same delivery
+again changes no data, so a job that stopped midway is simply run again.
+"""
 
 from __future__ import annotations
 
@@ -22,19 +26,20 @@ from tallymart.operators.clean import stamp
 from tallymart.operators.dedup import keep_last
 from tallymart.operators.merge import compare, replace_and_report
 from tallymart.operators.timeline import last_per_day
-from tallymart.plans.incremental import IncrementalReport
+from tallymart.plans.incremental import IncrementalRefresh
 from tallymart.sinks.catalog import Catalog
 from tallymart.sinks.keyed import KeyedTable
 from tallymart.sources.ingest import read_sources
 
 
 def upsert_titles(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
-    """Store the titles, then merge in the next delivery, whose rows replace stored ones whole.
+    """Merge the next delivery into the stored titles, its rows replacing stored ones whole.
 
     ``outcome`` says whether the last merge kept, inserted or replaced each title.
     """
     table = KeyedTable(home(spark, catalog), "merged_titles", ID)
-    table.store(stamp(latest(spark, data_dir, TITLES), {"outcome": "inserted"}))
+    if not table.exists():
+        table.store(stamp(latest(spark, data_dir, TITLES), {"outcome": "inserted"}))
     delivery = latest(spark, data_dir, TITLES, delivery=NEXT)
     table.merge(delivery, lambda stored: replace_and_report(stored, delivery, ID, "outcome"))
     return table.read()
@@ -43,7 +48,7 @@ def upsert_titles(spark: SparkSession, data_dir: str, catalog: Catalog | None =
 def upsert_newest_stats(
     spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
-    """Store each title's newest counters, and merge in a delivery without letting late polls win.
+    """Merge the next delivery into each title's newest counters, never letting a late poll win.
 
     ``origin`` says whether a row came from the history (``base``) or the delivery (``next``).
     """
@@ -53,7 +58,8 @@ def upsert_newest_stats(
         return stamp(keep_last(rows, ID, ["load_date", ROW_NO]).drop(ROW_NO), {"origin": origin})
 
     table = KeyedTable(home(spark, catalog), "newest_stats", ID)
-    table.store(newest("base", ""))
+    if not table.exists():
+        table.store(newest("base", ""))
     table.upsert(newest("next", NEXT), newest_by=["load_date"])
     return table.read()
 
@@ -61,13 +67,14 @@ def upsert_newest_stats(
 def merge_daily_stats(
     spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
-    """Store counters by title and day, then merge in a delivery, rewriting only its days."""
+    """Merge the next delivery into the counters by title and day, rewriting only its days."""
 
     def daily(delivery: str) -> DataFrame:
         return last_per_day(polls(spark, data_dir, STATS, delivery), ID, "load_date", ROW_NO)
 
     table = KeyedTable(home(spark, catalog), "daily_stats", [*ID, "load_date"], "load_date")
-    table.store(daily(""))
+    if not table.exists():
+        table.store(daily(""))
     table.upsert(daily(NEXT))
     return table.read()
 
@@ -75,11 +82,17 @@ def merge_daily_stats(
 def incremental_mart_refresh(
     spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
-    """Store the main report, then bring it up to date by recomputing the delivered titles only."""
-    report = IncrementalReport(home(spark, catalog), CATALOGUE, COUNT_MART)
-    report.store(read_sources(spark, typed_spec(data_dir).sources))
-    report.apply(read_sources(spark, typed_spec(data_dir, delivery=NEXT).sources))
-    return report.read()
+    """Bring the stored main report up to date by recomputing the delivered titles only."""
+    catalog = catalog or Catalog.private(spark)
+
+    # Other reports that share the cleaned tables would go stale, so those present are kept too.
+    present = set(home(spark, catalog).table_names()).difference(CATALOGUE.clean_tables)
+    reports = [name for name in CATALOGUE.tables if name == COUNT_MART or name in present]
+    warehouse = IncrementalRefresh(catalog, CATALOGUE, reports)
+    if warehouse.missing_tables():
+        warehouse.store(read_sources(spark, typed_spec(data_dir).sources))
+    warehouse.apply(read_sources(spark, typed_spec(data_dir, delivery=NEXT).sources))
+    return warehouse.read(COUNT_MART)
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

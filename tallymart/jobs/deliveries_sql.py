@@ -36,9 +36,9 @@ MERGE_DAILY_STATS = f"""
     SELECT * EXCLUDE (origin) FROM {last(_ALL_STATS, "anime_id, load_date")}
     WHERE anime_id IS NOT NULL AND load_date IS NOT NULL"""
 
-_UPDATED = warehouse(*map(_with_delivery, ("all_anime", "anime_stats", "anime_scores")))
+AFTER_DELIVERY = warehouse(*map(_with_delivery, ("all_anime", "anime_stats", "anime_scores")))
 
-INCREMENTAL_MART_REFRESH = f"SELECT * FROM {_UPDATED['anime_stats_and_scores_raw']}"
+INCREMENTAL_MART_REFRESH = f"SELECT * FROM {AFTER_DELIVERY['anime_stats_and_scores_raw']}"
 
 _DIFFERENCES = ", ".join(
     f"CASE WHEN n.{name} IS DISTINCT FROM t.{name} THEN '{name.removeprefix('anime_')}' END"

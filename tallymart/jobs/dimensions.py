@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.functions.dates import calendar_fields
 from tallymart.jobs.extracts import (
@@ -18,12 +19,13 @@ from tallymart.jobs.extracts import (
     polls,
     stored,
 )
-from tallymart.operators.calendar import DAY, UNKNOWN_KEY
+from tallymart.operators.calendar import DAY, DAY_KEY, UNKNOWN_KEY
 from tallymart.operators.joins import look_up
 from tallymart.operators.keys import extend_dimension, start_dimension
 from tallymart.sinks.catalog import Catalog
 
 TITLE_DIMENSION = "dim_title"
+TITLE_KEY = "title_key"
 
 
 def premiere_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,20 +34,46 @@ def premiere_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return premieres.withColumns(calendar_fields(DAY))
 
 
+def calendar_activity(
+    spark: SparkSession, data_dir: str, catalog: Catalog | None = None
+) -> DataFrame:
+    """Reload the day dimension, and return it with the premieres and finales of every day.
+
+    Analysts group this by any calendar attribute. A day that is missing or outside the calendar
+    counts for the unknown row, so both counts add up to the number of titles.
+    """
+    calendar = CATALOGUE.calendar
+    shared = (catalog or Catalog.private(spark)).namespace(calendar.namespace)
+    shared.reload(calendar.name, calendar.dimension(spark), key=[DAY_KEY], lookup_by=[DAY])
+    counts = (
+        identified(spark, data_dir, TITLES, ["aired_from", "aired_to"])
+        .withColumns({name: calendar.key_of(name) for name in ("aired_from", "aired_to")})
+        .unpivot(ID, ["aired_from", "aired_to"], "event", DAY_KEY)
+        .groupBy(DAY_KEY)
+        .agg(
+            F.expr("count_if(event = 'aired_from') AS premiere_count"),
+            F.expr("count_if(event = 'aired_to') AS finale_count"),
+        )
+    )
+    days = shared.read(calendar.name).join(counts, DAY_KEY, "left")
+    return days.fillna(0, ["premiere_count", "finale_count"])
+
+
 def title_dimension(
     spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
-    """Store a title dimension with dense keys, then extend it by the next delivery.
+    """Extend the title dimension by the next delivery, first storing it if it does not exist.
 
-    Key 1 is the unknown title. Known titles keep their keys and take their newest names.
+    Keys are dense, and 1 is the unknown title. Known titles keep their keys and take new names.
     """
     namespace = home(spark, catalog)
-    known = identified(spark, data_dir, TITLES, ["anime_title"])
-    namespace.reload(TITLE_DIMENSION, start_dimension(known, *ID, "title_key"), key=["title_key"])
+    if not namespace.recover(TITLE_DIMENSION):
+        known = identified(spark, data_dir, TITLES, ["anime_title"])
+        namespace.reload(TITLE_DIMENSION, start_dimension(known, *ID, TITLE_KEY), key=[TITLE_KEY])
 
     delivered = identified(spark, data_dir, TITLES, ["anime_title"], NEXT)
-    extended = extend_dimension(namespace.read(TITLE_DIMENSION), delivered, *ID, "title_key")
-    namespace.reload(TITLE_DIMENSION, extended, key=["title_key"])
+    extended = extend_dimension(namespace.read(TITLE_DIMENSION), delivered, *ID, TITLE_KEY)
+    namespace.reload(TITLE_DIMENSION, extended, key=[TITLE_KEY])
     return namespace.read(TITLE_DIMENSION)
 
 
@@ -57,7 +85,7 @@ def stats_fact_table(
     A poll whose title or day is not in a dimension gets that dimension's unknown key.
     """
     calendar = CATALOGUE.calendar
-    titles = start_dimension(identified(spark, data_dir, TITLES, ["aired_from"]), *ID, "title_key")
+    titles = start_dimension(identified(spark, data_dir, TITLES, ["aired_from"]), *ID, TITLE_KEY)
     facts = (
         look_up(polls(spark, data_dir, STATS), titles, ID)
         .withColumns(
@@ -68,7 +96,7 @@ def stats_fact_table(
         )
         .selectExpr(
             ROW_NO,
-            f"coalesce(title_key, {UNKNOWN_KEY}) AS title_key",
+            f"coalesce({TITLE_KEY}, {UNKNOWN_KEY}) AS {TITLE_KEY}",
             "load_day_key",
             "premiere_day_key",
             *COUNTERS,

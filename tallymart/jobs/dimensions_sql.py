@@ -4,6 +4,7 @@ from tallymart.jobs.extracts_sql import (
     CALENDAR_FIELDS,
     COUNTERS,
     DAYS,
+    DIM_DAY,
     FROM_DELIVERY,
     TITLES,
     dated,
@@ -14,6 +15,18 @@ PREMIERE_CALENDAR_FIELDS = f"""
     SELECT row_no, _date, {CALENDAR_FIELDS}
     FROM (SELECT row_no, aired_from AS _date FROM {title_polls()})"""
 
+
+def _titles_per_day_key(column: str) -> str:
+    return f"""(SELECT coalesce(day_key, 1) AS day_key, count(*) AS titles
+                FROM {TITLES} LEFT JOIN {DAYS} ON _date = {column} GROUP BY 1)"""
+
+
+CALENDAR_ACTIVITY = f"""
+    SELECT d.*, coalesce(p.titles, 0) AS premiere_count, coalesce(f.titles, 0) AS finale_count
+    FROM {DIM_DAY} d
+    LEFT JOIN {_titles_per_day_key("aired_from")} p USING (day_key)
+    LEFT JOIN {_titles_per_day_key("aired_to")} f USING (day_key)"""
+
 TITLE_DIMENSION = f"""
     SELECT 1 + row_number() OVER (ORDER BY known.anime_id IS NULL, anime_id) AS title_key, anime_id,
            if(delivered.anime_id IS NULL, known.anime_title, delivered.anime_title) AS anime_title

@@ -93,7 +93,8 @@ def header(extract: str) -> list[str]:
 
 def records(spark: SparkSession, data_dir: str, extract: str) -> DataFrame:
     """Return the raw CSV records of an extract."""
-    return read_source(spark, Source(f"{data_dir}/{extract}_csv.parquet", "parquet", RECORD_COLUMNS))
+    path = f"{data_dir}/{extract}_csv.parquet"
+    return read_source(spark, Source(path, "parquet", RECORD_COLUMNS))
 
 
 def raw_rows(spark: SparkSession, data_dir: str, table: str, delivery: str = "") -> DataFrame:

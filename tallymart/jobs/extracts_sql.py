@@ -17,7 +17,12 @@ HEADERS = {
 NUMBER_TYPES = {
     "all_anime": {"id": "BIGINT", "score": "DOUBLE", "favorites": "BIGINT"},
     "anime_stats": dict.fromkeys(["anime_id", *COUNTERS.split(", ")], "BIGINT"),
-    "anime_scores": {"anime_id": "BIGINT", "score": "BIGINT", "votes": "BIGINT", "percentage": "DOUBLE"},
+    "anime_scores": {
+        "anime_id": "BIGINT",
+        "score": "BIGINT",
+        "votes": "BIGINT",
+        "percentage": "DOUBLE",
+    },
 }
 NUMBER_PATTERNS = {
     "BIGINT": "' *[+-]?[0-9]+ *'",
@@ -157,7 +162,8 @@ CALENDAR_FIELDS = """
     day(last_day(_date))::INT AS last_day_of_month,
     (337 + day(last_day(make_date(year(_date), 2, 1))))::INT AS total_days_in_year"""
 
-DAYS = "(SELECT (n + 2)::INT AS day_key, DATE '1970-01-01' + n::INT AS _date FROM range(29221) r(n))"
+DAYS = """(
+    SELECT (n + 2)::INT AS day_key, DATE '1970-01-01' + n::INT AS _date FROM range(29221) r(n))"""
 DIM_DAY = f"""(
     SELECT day_key, _date, {CALENDAR_FIELDS} FROM {DAYS}
     UNION ALL BY NAME SELECT 1 AS day_key, DATE '1000-12-31' AS _date)"""

@@ -18,10 +18,18 @@ from tallymart.operators.union import union_labelled
 from tallymart.parallel import run_each
 from tallymart.plans.tables import clean_tables
 from tallymart.sinks.catalog import Catalog
-from tallymart.sources.csv import accepted, infer_types, read_fields, read_header
+from tallymart.sources.csv import (
+    accepted,
+    infer_types,
+    read_fields,
+    read_header,
+    split_fields,
+    unreadable_values,
+)
 from tallymart.sources.ingest import Source, count_csv_sources, read_sources
 from tallymart.sources.records import misshapen_records
-from tallymart.workspace import new_folder
+from tallymart.sources.splits import read_records
+from tallymart.workspace import materialize, new_folder
 
 
 def load_titles(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
@@ -58,13 +66,11 @@ def csv_bad_records(spark: SparkSession, data_dir: str, quarantine: str | None =
 
     They go to the new folder ``quarantine``, by default one in the shared folder.
     """
-    bad = union_labelled(
-        {
-            f"{name}_csv": misshapen_records(records(spark, data_dir, name), len(header(name)))
-            for name in CATALOGUE.sources
-        },
-        "source_table",
-    )
+    found = {
+        f"{name}_csv": misshapen_records(records(spark, data_dir, name), len(header(name)))
+        for name in CATALOGUE.sources
+    }
+    bad = materialize(union_labelled(found, "source_table"))
     bad.where("handling = 'skipped'").write.parquet(quarantine or new_folder(spark, "quarantine"))
     return bad
 
@@ -79,6 +85,34 @@ def csv_multi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_csv_sources(spark, dict([titles, reviews, *others]))
 
 
+def csv_unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the texts in numeric fields, such as ``12k``, that loading turns into null."""
+    losses = {}
+    for name, source in CATALOGUE.sources.items():
+        fields = accepted(split_fields(records(spark, data_dir, name), header(name)))
+        losses[f"{name}_csv"] = unreadable_values(fields, source.columns, "record_no")
+    report = union_labelled(losses, "source_table")
+    return report.withColumnRenamed("first_position", "first_record_no")
+
+
+def csv_line_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the records of each export's files that span several lines.
+
+    An export without any can be declared ``multiline: false``, and is then cheaper to read.
+    """
+    sources = _landed_exports(spark, data_dir)
+
+    def count(name: str) -> DataFrame:
+        found = read_records(spark, sources[name].path).where("NOT is_header")
+        return found.selectExpr("regexp_count(record, '\\n') + 1 AS lines").selectExpr(
+            "count(1) AS record_count",
+            "count_if(lines > 1) AS multiline_count",
+            "max(lines) AS max_lines",
+        )
+
+    return union_labelled(run_each(spark, count, sources), "source_table")
+
+
 def _load(spark: SparkSession, data_dir: str, table: str, catalog: Catalog | None) -> DataFrame:
     spec = landed_spec(spark, data_dir, CATALOGUE.only([table]))
     return stored(clean_tables(spec, read_sources(spark, spec.sources))[table], table, catalog)

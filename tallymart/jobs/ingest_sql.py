@@ -1,6 +1,13 @@
 """The results of the ingest jobs, as DuckDB queries."""
 
-from tallymart.jobs.extracts_sql import FROM_EXPORTS, HEADERS, NUMBER_PATTERNS, split_records
+from tallymart.jobs.extracts_sql import (
+    FROM_EXPORTS,
+    HEADERS,
+    NUMBER_PATTERNS,
+    NUMBER_TYPES,
+    parsed_records,
+    split_records,
+)
 
 LOAD_TITLES = f"SELECT * FROM {FROM_EXPORTS['all_anime']}"
 
@@ -46,3 +53,22 @@ CSV_MULTI_INGEST = (
     )
     + " UNION ALL SELECT 'anime_reviews_csv', 2, false, NULL, NULL, NULL"
 )
+
+CSV_UNREADABLE_NUMBERS = " UNION ALL ".join(
+    f"""SELECT '{extract}_csv' AS source_table, '{name}' AS column_name,
+               fields[{number}] AS raw_value, count(*) AS row_count,
+               min(record_no) AS first_record_no
+        FROM {split_records(extract)} JOIN {parsed_records(extract)} ON row_no = record_no
+        WHERE raw_value IS NOT NULL AND {name} IS NULL GROUP BY raw_value"""
+    for extract, header in HEADERS.items()
+    for number, name in enumerate(header.split(), start=1)
+    if name in NUMBER_TYPES[extract]
+)
+
+CSV_LINE_BREAKS = " UNION ALL ".join(
+    f"""SELECT '{extract}_csv' AS source_table, count(*) AS record_count,
+               count(*) FILTER (contains(record, chr(10))) AS multiline_count,
+               max(len(string_split(record, chr(10))))::INT AS max_lines
+        FROM {extract}_csv"""
+    for extract in HEADERS
+)

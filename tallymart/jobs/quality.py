@@ -47,7 +47,7 @@ TITLE_RULES = {
     "unknown_rating": f"rating NOT IN ({', '.join(map(literal, RATINGS))})",
     "score_range": "score NOT BETWEEN 1 AND 10",
     "negative_favorites": "favorites < 0",
-    "ends_before_start": "last_day_on_air < first_day_on_air",
+    "ends_before_start": "finale < premiere",
     "airing_mismatch": "airing IN ('t', 'f') AND (airing = 't') <> (status = 'Currently Airing')",
 }
 
@@ -88,7 +88,7 @@ def validate_titles(
 ) -> DataFrame:
     """Split the title polls into an accepted and a quarantine table, and list each broken rule."""
     namespace = home(spark, catalog)
-    days = {"first_day_on_air": leading_day("aired_from"), "last_day_on_air": leading_day("aired_to")}
+    days = {"premiere": leading_day("aired_from"), "finale": leading_day("aired_to")}
     dated = raw_rows(spark, data_dir, TITLES).withColumns(days)
     checked = flag_broken_rules(dated, TITLE_RULES).drop(*days)
     parts = {

@@ -77,7 +77,8 @@ JOIN_COVERAGE = f"""
 
 DAILY_LOAD_REPORT = f"""
     WITH delays AS (
-        SELECT *, max(load_date) OVER (PARTITION BY source_table ORDER BY row_no) - load_date AS delay
+        SELECT *,
+               max(load_date) OVER (PARTITION BY source_table ORDER BY row_no) - load_date AS delay
         FROM (SELECT * REPLACE ({day("load_date")} AS load_date) FROM {_ALL_ROWS})),
     every_day AS (
         SELECT source_table,

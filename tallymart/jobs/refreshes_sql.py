@@ -10,12 +10,53 @@ from tallymart.jobs.extracts_sql import (
     cells,
     day,
     fingerprints,
+    last,
+    parsed_records,
+    title_polls,
 )
 
 FULL_REFRESH = fingerprints({**FROM_EXPORTS, "dim_day": DIM_DAY})
 
 DATABASE_SERVER_REFRESH = FULL_REFRESH
 
+# The pivot's width depends on the data, so each row is stated as its filled cells and their sum.
+REFRESH_FROM_ANY_SPEC = f"""
+    WITH titles AS (
+        SELECT anime_id, 0 AS total,
+               list_count([anime_id::VARCHAR, anime_title, rating, aired_from::VARCHAR,
+                           if(status IN ('Finished Airing', 'Currently Airing', 'Not yet aired'),
+                              status, NULL)]) AS filled
+        FROM {last(title_polls(parsed_records("all_anime")), "anime_id", "row_no")}),
+    viewers AS (
+        SELECT anime_id, coalesce(list_sum([s.total, completed, dropped]), 0) AS total,
+               list_count([anime_id, s.total, completed, dropped]) AS filled
+        FROM {FROM_EXPORTS["stats"]} s),
+    votes AS (
+        SELECT *, list_sum([score, percentage]) AS total,
+               list_count([anime_id, score, percentage]) AS filled
+        FROM {FROM_EXPORTS["scores"]}),
+    vote_shares AS (
+        SELECT anime_id, sum(percentage) AS total, 1 + count(*) AS filled
+        FROM votes WHERE votes.filled = 3 GROUP BY anime_id),
+    reception AS (
+        SELECT anime_id, v.total + s.total AS total, t.filled + v.filled + s.filled - 2 AS filled
+        FROM titles t JOIN viewers v USING (anime_id) JOIN vote_shares s USING (anime_id)),
+    found AS (SELECT count(DISTINCT score) FROM votes WHERE filled = 3)
+    """ + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count, ({width})::INT AS column_count,
+               (count(*) * ({width}) - coalesce(sum(filled), 0))::BIGINT AS null_cells,
+               min(anime_id) AS min_key, max(anime_id) AS max_key,
+               coalesce(sum(total), 0)::DOUBLE AS value_sum
+        FROM {table}"""
+    for table, width in {
+        "titles": "5",
+        "viewers": "4",
+        "votes": "3",
+        "vote_shares": "1 + (FROM found)",
+        "reception": "8 + (FROM found)",
+    }.items()
+)
+
 
 def _gate_figures(table: str, extract: str, *dates: str) -> str:
     bad = " + ".join(f"count({name}) - count({day(name)})" for name in dates)

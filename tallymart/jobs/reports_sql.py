@@ -62,5 +62,6 @@ _PAIRS = " UNION ALL ".join(
 )
 
 MEASURE_CORRELATIONS = f"""
-    WITH measured AS (SELECT score, favorites, {COUNTERS} FROM {TITLES} JOIN {STATS} USING (anime_id))
+    WITH measured AS (
+        SELECT score, favorites, {COUNTERS} FROM {TITLES} JOIN {STATS} USING (anime_id))
     {_PAIRS}"""

@@ -44,7 +44,8 @@ NUMBER_BY_LOAD_DAY = f"""
     FROM {dated("anime_scores")}"""
 
 NUMBER_WITHIN_QUARTER = f"""
-    SELECT anime_id, aired_from, year(aired_from)::INT AS _year, quarter(aired_from)::INT AS quarter,
+    SELECT anime_id, aired_from,
+           year(aired_from)::INT AS _year, quarter(aired_from)::INT AS quarter,
            row_number() OVER (
                PARTITION BY year(aired_from), quarter(aired_from) ORDER BY aired_from, anime_id
            ) AS premiere_no

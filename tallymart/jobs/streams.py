@@ -7,6 +7,7 @@ resumes from its checkpoint for the next, as it would when run on a schedule.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from tallymart.jobs.extracts import (
     SCORES,
     STATS,
     TITLES,
-    header,
     home,
     identified,
     raw_rows,
@@ -30,20 +30,21 @@ from tallymart.jobs.extracts import (
 )
 from tallymart.operators.clean import clean
 from tallymart.parallel import run_each
-from tallymart.plans.incremental import IncrementalReport
+from tallymart.plans.incremental import IncrementalRefresh
 from tallymart.sinks.catalog import Catalog, Namespace
 from tallymart.sinks.keyed import KeyedTable, shards_for
-from tallymart.sources.csv import stream_csv
 from tallymart.sources.ingest import read_sources
-from tallymart.streaming.feed import INBOX_OPTIONS, Feed, replay
+from tallymart.streaming.feed import Feed, replay
 from tallymart.streaming.tables import (
     append_rows,
     append_unseen,
     keep_current,
-    keep_report,
+    keep_reports,
     keep_totals,
 )
-from tallymart.workspace import materialize, new_folder
+from tallymart.workspace import materialize
+
+LIVE_NAMESPACE = f"{CATALOGUE.namespace}_live"
 
 # How the figures of two batches for the same week and rating are combined.
 WEEKLY_TOTALS = {"polls": "sum", "watching_sum": "sum", "watching_count": "sum", "max_total": "max"}
@@ -53,12 +54,11 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
     """Append each accepted record of arriving vote CSV files to a table, exactly once."""
-    namespace, table, checkpoint = _begin(spark, catalog, "streamed_scores")
-    extract = CATALOGUE.tables[SCORES].source
-    feed = Feed.of_records(records(spark, data_dir, extract), header(extract))
-    columns = CATALOGUE.sources[extract].columns
-    votes = _cleaned(stream_csv(spark, feed.inbox.path, columns, INBOX_OPTIONS), SCORES)
-    replay([feed], lambda: append_rows(votes, namespace, table, checkpoint))
+    table, extract = "streamed_scores", CATALOGUE.tables[SCORES].source
+    namespace = _without(spark, catalog, table)
+    feed = Feed.of_records(records(spark, data_dir, extract), CATALOGUE.sources[extract].columns)
+    votes = _cleaned(feed.stream, SCORES)
+    replay([feed], partial(append_rows, votes, namespace, table))
     namespace.refresh(table)
     return namespace.read(table)
 
@@ -67,10 +67,11 @@ def stream_drop_resent_rows(
     spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
     """Store each row of a feed that resends rows once, however far apart the copies arrive."""
-    namespace, table, checkpoint = _begin(spark, catalog, "received_scores")
-    feed, arriving = _feed(raw_rows(spark, data_dir, SCORES, NEXT))
-    votes = _cleaned(arriving, SCORES)
-    replay([feed], lambda: append_unseen(votes, namespace, table, ROW_NO, checkpoint))
+    table = "received_scores"
+    namespace = _without(spark, catalog, table)
+    feed = Feed.of_rows(raw_rows(spark, data_dir, SCORES, NEXT))
+    votes = _cleaned(feed.stream, SCORES)
+    replay([feed], partial(append_unseen, votes, namespace, table, ROW_NO))
     return namespace.read(table)
 
 
@@ -79,13 +80,13 @@ def stream_current_stats(
 ) -> DataFrame:
     """Keep a table of each title's last delivered counters and of how often it was polled.
 
-    A batch rewrites the ``shards`` that it touches. By default their number follows the feed's size.
+    A batch rewrites the ``shards`` that it touches. By default, large feeds get more.
     """
-    namespace, name, checkpoint = _begin(spark, catalog, "current_stats")
-    feed, arriving = _feed(raw_rows(spark, data_dir, STATS))
-    table, shards = KeyedTable(namespace, name, ID), shards or shards_for(feed.waiting.size())
-    counters = _cleaned(arriving, STATS).select(*ID, *COUNTERS, "load_date", ROW_NO)
-    replay([feed], lambda: keep_current(counters, table, ROW_NO, "poll_count", checkpoint, shards))
+    table = KeyedTable(_without(spark, catalog, "current_stats"), "current_stats", ID)
+    feed = Feed.of_rows(raw_rows(spark, data_dir, STATS))
+    shards = shards or shards_for(feed.waiting.size())
+    counters = _cleaned(feed.stream, STATS).select(*ID, *COUNTERS, "load_date", ROW_NO)
+    replay([feed], partial(keep_current, counters, table, ROW_NO, "poll_count", shards=shards))
     return table.read()
 
 
@@ -97,8 +98,8 @@ def stream_weekly_activity(
     A batch is reduced to one row per title and week before it meets the ratings, so a title that
     is polled all the time does not skew the join.
     """
-    namespace, name, checkpoint = _begin(spark, catalog, "weekly_activity")
-    table = KeyedTable(namespace, name, ["week_start", "rating"])
+    namespace = _without(spark, catalog, "weekly_activity")
+    table = KeyedTable(namespace, "weekly_activity", ["week_start", "rating"])
     ratings = materialize(identified(spark, data_dir, TITLES, ["rating"]))
 
     def summarize(batch: DataFrame) -> DataFrame:
@@ -115,9 +116,10 @@ def stream_weekly_activity(
             .agg(*[F.expr(f"{fold}({name}) AS {name}") for name, fold in WEEKLY_TOTALS.items()])
         )
 
-    feed, arriving = _feed(raw_rows(spark, data_dir, STATS))
-    dated = _cleaned(arriving, STATS).where("load_date IS NOT NULL")
-    replay([feed], lambda: keep_totals(dated, table, summarize, WEEKLY_TOTALS, checkpoint))
+    feed = Feed.of_rows(raw_rows(spark, data_dir, STATS))
+    dated = _cleaned(feed.stream, STATS).where("load_date IS NOT NULL")
+    needed = dated.select(*ID, "load_date", "watching", "total")
+    replay([feed], partial(keep_totals, needed, table, summarize, WEEKLY_TOTALS))
     return table.read().selectExpr(
         *table.keys,
         "polls AS poll_count",
@@ -134,32 +136,24 @@ def stream_mart_percent(
     After every batch the stored report equals one built from all rows so far. A batch rewrites the
     ``shards`` that it touches. By default their number follows the size of the largest feed.
     """
-    namespace = (catalog or Catalog.private(spark)).namespace(f"{CATALOGUE.namespace}_live")
-    namespace.reset()
-    checkpoint = new_folder(spark, "stream")
-    report = IncrementalReport(namespace, CATALOGUE, PERCENT_MART, by_position=True)
-
-    extracts = read_sources(spark, typed_spec(data_dir).sources)
-    fed = run_each(spark, lambda name: _feed(extracts[name]), extracts)
-    feeds = [feed for feed, _ in fed.values()]
-    streams = {name: stream for name, (_, stream) in fed.items()}
-    shards = shards or shards_for(max(feed.waiting.size() for feed in feeds))
-    replay(feeds, lambda: keep_report(streams, report, checkpoint, shards))
-    return report.read()
-
-
-def _begin(spark: SparkSession, catalog: Catalog | None, table: str) -> tuple[Namespace, str, str]:
-    """A replay begins at the first row, so it needs a new checkpoint and an empty table."""
-    namespace = home(spark, catalog)
-    namespace.drop_table(table)
-    return namespace, table, new_folder(spark, "stream")
+    catalog = catalog or Catalog.private(spark)
+    spec = replace(typed_spec(data_dir), namespace=LIVE_NAMESPACE)
+    catalog.namespace(LIVE_NAMESPACE).reset()
+    live = IncrementalRefresh(catalog, spec, [PERCENT_MART], by_position=True)
 
+    extracts = read_sources(spark, spec.sources)
+    feeds = run_each(spark, lambda name: Feed.of_rows(extracts[name]), extracts)
+    streams = {name: feed.stream for name, feed in feeds.items()}
+    shards = shards or shards_for(max(feed.waiting.size() for feed in feeds.values()))
+    replay(feeds.values(), partial(keep_reports, streams, live, shards=shards))
+    return live.read(PERCENT_MART)
 
-def _feed(rows: DataFrame) -> tuple[Feed, DataFrame]:
-    """Return a feed of ``rows`` and the stream of what arrives from it."""
-    feed = Feed.of_rows(rows)
-    reader = rows.sparkSession.readStream.options(**INBOX_OPTIONS)
-    return feed, reader.schema(rows.schema).parquet(feed.inbox.path)
+
+def _without(spark: SparkSession, catalog: Catalog | None, table: str) -> Namespace:
+    """Return the warehouse's namespace without ``table``: a replay begins at the first row."""
+    namespace = home(spark, catalog)
+    namespace.drop_table(table)
+    return namespace
 
 
 def _cleaned(stream: DataFrame, table: str) -> DataFrame:

@@ -23,10 +23,8 @@ def cluster(
     if points.isEmpty():
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
-        k_means = KMeans(
-            featuresCol="_features", predictionCol="cluster_no", k=clusters, maxIter=passes, seed=seed
-        )
-        assigned = k_means.fit(points).transform(points)
+        k_means = KMeans(featuresCol="_features", k=clusters, maxIter=passes, seed=seed)
+        assigned = k_means.fit(points).setPredictionCol("cluster_no").transform(points)
 
     axes = [f"{quote(point)}[{axis}]" for axis in range(dimensions)]
     centres = assigned.groupBy("cluster_no").agg(

@@ -1,4 +1,4 @@
-"""Estimate a column from a few numeric features, keeping some known rows back to judge the result.
+"""Estimate a column from a few numeric features, keeping some known rows back for testing.
 
 Both functions add ``held_out`` and ``prediction``. Rows whose target is null are predicted but
 neither learned from nor held out. Which rows are held out depends on a hash of the key alone, so
@@ -67,7 +67,8 @@ def predict_class(
             maxIter=_PASSES,
             tol=1e-4,
         )
-        predicted = softmax.fit(training).setRawPredictionCol("").setProbabilityCol("").transform(rows)
+        model = softmax.fit(training).setRawPredictionCol("").setProbabilityCol("")
+        predicted = model.transform(rows)
     named = F.expr(f"get({names}, CAST(prediction AS INT))")
     return predicted.withColumn("prediction", named).drop(_FEATURES, _LABEL)
 

@@ -35,11 +35,12 @@ def percentile_bounds(
     the exact minimum and maximum.
     """
     shares = ", ".join(f"{number / buckets}D" for number in range(buckets + 1))
+    accuracy = math.ceil(1 / rank_error)
 
     def figures(name: str) -> str:
         value = f"CAST({name} AS DOUBLE)"
         return f"""count({name}) AS value_count, min({value}) AS lowest, max({value}) AS highest,
-                   percentile_approx({value}, array({shares}), {math.ceil(1 / rank_error)}) AS cuts"""
+                   percentile_approx({value}, array({shares}), {accuracy}) AS cuts"""
 
     return (
         _row_per_column(frame, columns, figures)

@@ -1,8 +1,8 @@
-"""Keep one report current from deliveries, without going back to the earlier extracts."""
+"""Keep a warehouse current from deliveries, without going back to the earlier extracts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,74 +11,88 @@ from tallymart.functions.quoting import quoted
 from tallymart.operators.clean import clean
 from tallymart.operators.joins import join
 from tallymart.operators.union import union_all
-from tallymart.parallel import run_each
-from tallymart.plans.spec import Spec, SpecError
+from tallymart.plans.spec import CleanTable, PivotTable, Spec, SpecError
 from tallymart.plans.tables import all_tables
-from tallymart.sinks.catalog import Namespace
+from tallymart.sinks.catalog import Catalog
 from tallymart.sinks.keyed import KeyedTable
+from tallymart.sinks.publish import publish_together
 from tallymart.sources.positions import POSITION
 from tallymart.workspace import materialized
 
 
-class IncrementalReport:
-    """A pivot or join of a spec, stored together with the cleaned tables behind it.
+class IncrementalRefresh:
+    """Some pivots and joins of a spec, stored together with the cleaned tables behind them.
 
-    A delivery is merged into the cleaned tables, and the report is then recomputed for the
+    A delivery is merged into the cleaned tables, and the reports are then recomputed for the
     delivered keys alone. Both steps can be repeated without effect, so after a stop it is enough to
-    apply the delivery again.
+    apply the delivery again. The tables may be those that a full refresh published.
 
     Args:
+        reports: The pivots and joins to keep, all with the same key. By default all in the spec.
         by_position: Whether a row replaces a stored one only if its position is no lower, as a feed
-            that can arrive out of order needs. Otherwise each delivery overrides all before it.
+            that can arrive out of order needs. The cleaned tables then store positions. Otherwise
+            each delivery overrides all before it.
     """
 
     def __init__(
-        self, namespace: Namespace, spec: Spec, report: str, by_position: bool = False
+        self, catalog: Catalog, spec: Spec, reports: Sequence[str] = (), by_position: bool = False
     ) -> None:
-        self.spec = spec.only([report])
+        self.spec = spec.only(reports) if reports else spec
+        self.reports = reports or [name for name in spec.tables if name not in spec.clean_tables]
+        self.key = _shared_key(spec, self.reports)
         self.by_position = by_position
-        self.report = KeyedTable(namespace, report, spec.tables[report].key)
-        self.cleaned = {
-            name: KeyedTable(namespace, name, table.key)
-            for name, table in self.spec.clean_tables.items()
+        _require_mergeable(self.spec)
+        self.tables = {
+            name: KeyedTable(catalog.namespace(spec.namespace_of(name)), name, table.key)
+            for name, table in self.spec.tables.items()
+            if name in self.reports or isinstance(table, CleanTable)
         }
-        key = list(self.report.keys)
-        if not key or any(list(one.key[: len(key)]) != key for one in self.spec.tables.values()):
-            raise SpecError(f"The key of every table behind {report} must start with {key}")
+
+    def missing_tables(self) -> list[str]:
+        """Return the tables that have yet to be stored or created."""
+        return [name for name, table in self.tables.items() if not table.exists()]
 
     def store(self, raw: Mapping[str, DataFrame], shards: int | None = None) -> None:
         """Write all tables afresh from whole extracts, given by source name."""
-        rows = self._clean(raw)
-        self._each(lambda name: self.cleaned[name].store(rows[name], shards), rows)
-        stored = {name: table.read() for name, table in self.cleaned.items()}
-        self.report.store(self._derive(stored), shards)
+
+        def write(name: str, rows: DataFrame) -> None:
+            self.tables[name].store(rows, shards)
+
+        cleaned = self._clean(raw)
+        publish_together(cleaned, write)
+        publish_together(self._derive({name: self.tables[name].read() for name in cleaned}), write)
 
     def create(self, like: Mapping[str, DataFrame], shards: int | None = None) -> None:
-        """Create, empty, those tables that do not exist. ``like`` gives the sources' columns."""
-        rows = self._clean(like)
-        for name, table in self.cleaned.items():
-            table.create(rows[name], shards)
-        self.report.create(self._derive(rows), shards)
+        """Create the missing tables, empty. ``like`` gives the columns of each source."""
+        if missing := self.missing_tables():
+            cleaned = self._clean(like)
+            frames = cleaned | self._derive(cleaned)
+            for name in missing:
+                self.tables[name].create(frames[name], shards)
 
     def apply(self, delivery: Mapping[str, DataFrame]) -> None:
-        """Take in new rows of some or all sources. Keys can enter or leave the report."""
-        rows, key = self._clean(delivery), self.report.keys
-        delivered = union_all(frame.selectExpr(*quoted(key)) for frame in rows.values())
-        self._each(lambda name: self.cleaned[name].upsert(rows[name], self._newest_by), rows)
-        with materialized(delivered.distinct()) as touched:
-            current = {
-                name: join(table.read(near=touched), touched, key, "left_semi", match_nulls=True)
-                for name, table in self.cleaned.items()
-            }
-            self.report.restate(touched, self._derive(current))
-
-    def read(self) -> DataFrame:
-        """Return the stored report."""
-        return self.report.read()
-
-    @property
-    def _newest_by(self) -> list[str]:
-        return [POSITION] if self.by_position else []
+        """Take in new rows of some or all sources. Keys can enter or leave a report."""
+        cleaned, newest_by = self._clean(delivery), [POSITION] if self.by_position else []
+        publish_together(cleaned, lambda name, rows: self.tables[name].upsert(rows, newest_by))
+
+        behind_reports = self.spec.only(self.reports).clean_tables
+        delivered = [cleaned[name] for name in behind_reports if name in cleaned]
+        if not delivered:
+            return
+        keys = union_all(rows.selectExpr(*quoted(self.key)) for rows in delivered)
+        with materialized(keys.distinct()) as touched:
+            current = {name: self._rows_of(name, touched) for name in behind_reports}
+            publish_together(
+                self._derive(current), lambda name, rows: self.tables[name].restate(touched, rows)
+            )
+
+    def read(self, table: str) -> DataFrame:
+        """Return a report or a cleaned table as it is stored."""
+        return self.tables[table].read()
+
+    def _rows_of(self, table: str, keys: DataFrame) -> DataFrame:
+        stored = self.tables[table].read(near=keys)
+        return join(stored, keys, self.key, "left_semi", match_nulls=True)
 
     def _clean(self, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         cleaned = {}
@@ -89,9 +103,23 @@ class IncrementalReport:
                 cleaned[name] = rows if self.by_position else rows.drop(POSITION)
         return cleaned
 
-    def _derive(self, cleaned: Mapping[str, DataFrame]) -> DataFrame:
-        inputs = {name: frame.drop(POSITION) for name, frame in cleaned.items()}
-        return all_tables(self.spec, inputs)[self.report.name]
+    def _derive(self, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        built = all_tables(self.spec, {name: rows.drop(POSITION) for name, rows in cleaned.items()})
+        return {name: built[name] for name in self.reports}
+
+
+def _shared_key(spec: Spec, reports: Sequence[str]) -> list[str]:
+    """Return the reports' key, by which every table behind them can be cut down to a delivery."""
+    key = list(spec.tables[reports[0]].key) if reports else []
+    for name, table in spec.only(reports).tables.items():
+        if list(table.key if name in reports else table.key[: len(key)]) != key:
+            raise SpecError(f"To be kept up to date, {name} must be keyed by {key}")
+    return key
+
 
-    def _each(self, action: Callable[[str], None], names: Iterable[str]) -> None:
-        run_each(self.report.namespace.spark, action, names)
+def _require_mergeable(spec: Spec) -> None:
+    for name, table in spec.tables.items():
+        if isinstance(table, CleanTable) and not (table.key and table.keep == "last"):
+            raise SpecError(f"To be kept up to date, {name} must keep the last row of a key")
+        if isinstance(table, PivotTable) and not table.labels:
+            raise SpecError(f"To be kept up to date, {name} must list its labels")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Capturing a call site for every column expression makes building wide plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -73,6 +73,8 @@ class Database:
         prefix = unique_name("run") + "_"
         if spark.conf.get(URL_SETTING, None):
             return cls.from_settings(spark, prefix)
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
         # Left alone, Derby writes a log file into the working directory.
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
@@ -173,8 +175,9 @@ class DatabaseSchema:
             ]
         else:
             statements = [self.database.dialect.rename(self.name, staged, table)]
+            for column in key:
+                statements.append(f"ALTER TABLE {target} ALTER {identifier(column)} SET NOT NULL")
             if key:
-                statements += [f"ALTER TABLE {target} ALTER {identifier(c)} SET NOT NULL" for c in key]
                 statements.append(f"ALTER TABLE {target} ADD PRIMARY KEY ({identifiers(key)})")
             if lookup_by:
                 index = identifier(f"{table}_lookup")
@@ -203,7 +206,7 @@ class DatabaseSchema:
             if loaded == expected:
                 return staged
             log.warning("%s got %d rows instead of %d; loading it again", table, loaded, expected)
-        raise RuntimeError(f"{self.name}.{table} did not load exactly once in {_LOAD_ATTEMPTS} tries")
+        raise RuntimeError(f"{table} still had a wrong row count after {_LOAD_ATTEMPTS} loads")
 
     def _insert(self, table: str, frame: DataFrame) -> None:
         database = self.database

@@ -43,6 +43,10 @@ class KeyedTable:
         if self.divided_by and self.divided_by not in self.keys:
             raise ValueError(f"{self.name} can only be divided by one of its keys {self.keys}")
 
+    def exists(self) -> bool:
+        """Tell whether the table exists, once any interrupted merge has been finished."""
+        return self.namespace.recover(self.name)
+
     def store(self, rows: DataFrame, shards: int | None = None) -> None:
         """Replace the whole table with ``rows``."""
         part = self._new_partition_column(shards)
@@ -50,7 +54,7 @@ class KeyedTable:
 
     def create(self, like: DataFrame, shards: int | None = None) -> None:
         """Create the table, empty and with the columns of ``like``, unless it exists."""
-        if not self.namespace.recover(self.name):
+        if not self.exists():
             part = self._new_partition_column(shards)
             self.namespace.create_table(self.name, dict(self._placed(like, part).dtypes), part)
 
@@ -62,7 +66,7 @@ class KeyedTable:
         return _without_shard(stored, part)
 
     def upsert(self, delivery: DataFrame, newest_by: Sequence[str] = ()) -> None:
-        """Merge one row per key. It replaces the stored row, unless that is higher ``newest_by``."""
+        """Merge one row per key. A stored row stays only if it is higher by ``newest_by``."""
         if newest_by:
             self.merge(delivery, lambda stored: keep_newest(stored, delivery, self.keys, newest_by))
         else:

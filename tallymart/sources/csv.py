@@ -4,8 +4,8 @@ Blank records and records with too many fields are skipped, short ones are padde
 missing tokens and unreadable numbers become null. Spark's ``DROPMALFORMED`` mode is no substitute:
 it drops short records as well, and which rows it drops depends on the columns selected later.
 
-Where quoted fields may hold line breaks (``multiline``), Spark reads each file in one task. A source
-with a file too large for that is read in splits instead, at the price of a shuffle.
+Where quoted fields may hold line breaks (``multiline``), Spark reads each file in one task. A
+source with a file too large for that is read in splits instead, at the price of a shuffle.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.quoting import ddl, literal, quote
+from tallymart.functions.quoting import ddl, literal, quote, quoted
 from tallymart.functions.text import INFERABLE_TYPES, field_count, narrowest_type, parse_field
+from tallymart.operators.checks import nulled_values
 from tallymart.sources.positions import POSITION, file_position
 from tallymart.sources.splits import has_oversized_file, read_records
 
@@ -42,23 +43,19 @@ def read_fields(
     and the records within each file.
     """
     if multiline and has_oversized_file(spark, path):
-        return fields_of_records(read_records(spark, path), names)
+        return _without_headers(split_fields(read_records(spark, path), names), names)
     scan = spark.read.options(**_options(multiline)).schema(_text_schema(names)).csv(path)
     return _classify(scan.withColumn(POSITION, file_position(scan)), names)
 
 
-def fields_of_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn the result of ``read_records`` into that of ``read_fields``."""
+def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like ``read_fields``, for whole records in the column ``record``. Other columns pass."""
     fields = F.from_csv("record", ddl(dict.fromkeys(names, "string")), QUOTING)
-    header_fits = " AND ".join(f"lower(_fields.{quote(n)}) <=> {literal(n.lower())}" for n in names)
-    complaint = literal(f"CSV header does not conform to the columns {list(names)}: ")
+    others = [name for name in records.columns if name != "record"]
     return (
         records.where("trim(record) <> ''")
         .withColumns({"_fields": fields, OVER_LONG: field_count("record") > len(names)})
-        .where(f"""CASE WHEN NOT is_header THEN true
-                        WHEN {header_fits} AND NOT {OVER_LONG} THEN false
-                        ELSE raise_error({complaint} || record) END""")
-        .selectExpr("_fields.*", POSITION, OVER_LONG)
+        .selectExpr("_fields.*", *quoted(others), OVER_LONG)
     )
 
 
@@ -125,6 +122,13 @@ def infer_types(fields: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_values(fields: DataFrame, columns: Mapping[str, str], position: str) -> DataFrame:
+    """Return the texts that are no missing tokens and yet no values of their column's type."""
+    texts = fields.withColumns({name: parse_field(name, "string") for name in columns})
+    values = {name: parse_field(name, kind) for name, kind in columns.items() if kind != "string"}
+    return nulled_values(texts, values, position)
+
+
 def _options(multiline: bool) -> dict[str, object]:
     # With column pruning on, the parser stops early and never sees that a record is too long.
     return {
@@ -149,5 +153,15 @@ def _classify(scan: DataFrame, names: Sequence[str]) -> DataFrame:
     return scan.where(f"NOT ({blank})").withColumn(OVER_LONG, over_long).drop(_RAW)
 
 
+def _without_headers(fields: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Drop the first record of each file, after checking it as Spark's own reader does."""
+    fits = " AND ".join(f"lower({quote(name)}) <=> {literal(name.lower())}" for name in names)
+    complaint = literal(f"CSV header does not conform to the columns {list(names)}")
+    verdict = f"""CASE WHEN NOT is_header THEN true
+                       WHEN {fits} AND NOT {OVER_LONG} THEN false
+                       ELSE raise_error({complaint}) END"""
+    return fields.where(verdict).drop("is_header")
+
+
 def _typed(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return fields.withColumns({name: parse_field(name, kind) for name, kind in columns.items()})

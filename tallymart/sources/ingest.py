@@ -76,11 +76,8 @@ def count_csv_sources(spark: SparkSession, sources: Mapping[str, Source]) -> Dat
         )
 
     found = _open_each(spark, sources, count)
-    missing = literal_rows(
-        spark,
-        [(False, None, None, None)],
-        {"was_found": "boolean", "column_count": "int", "row_count": "long", "skipped_count": "long"},
-    )
+    counts = {"column_count": "int", "row_count": "bigint", "skipped_count": "bigint"}
+    missing = literal_rows(spark, [(False, None, None, None)], {"was_found": "boolean", **counts})
     return union_all(
         found.get(name, missing).selectExpr(
             f"{literal(name)} AS source_name", f"{number} AS source_no", "*"

@@ -51,12 +51,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             F.expr("bool_or(is_header)"),
         )
     )
-    return (
-        whole.select(POSITION, "line", "is_header")
-        .union(mended)
-        .withColumn("record", F.expr("if(endswith(line, '\\r'), left(line, length(line) - 1), line)"))
-        .drop("line")
-    )
+    without_line_end = "if(endswith(line, '\\r'), left(line, length(line) - 1), line)"
+    records = whole.select(POSITION, "line", "is_header").union(mended)
+    return records.selectExpr(POSITION, "is_header", f"{without_line_end} AS record")
 
 
 def _with_quote_state(scan: DataFrame) -> DataFrame:

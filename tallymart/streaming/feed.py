@@ -1,19 +1,20 @@
 """Replay a stored extract through a streaming job, as files that arrive in several deliveries.
 
-This is how history is loaded into a table that a stream maintains from then on.
+This shows on real history what a job will do once it is pointed at a live inbox.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymart.sources.csv import stream_csv
 from tallymart.sources.records import land_records
-from tallymart.workspace import ScratchFolder
+from tallymart.workspace import ScratchFolder, new_folder
 
 DELIVERIES = 3
 
@@ -22,13 +23,16 @@ INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(256 <<
 
 
 class Feed:
-    """Files that wait in the shared folder until ``deliver`` moves them into ``inbox``."""
+    """Files that wait in the shared folder, and the ``stream`` of those delivered so far."""
 
-    def __init__(self, spark: SparkSession, deliveries: int = DELIVERIES) -> None:
+    def __init__(
+        self, spark: SparkSession, deliveries: int, open_inbox: Callable[[str], DataFrame]
+    ) -> None:
         folder = ScratchFolder(spark, "feed")
         self.waiting, self.inbox = folder / "waiting", folder / "inbox"
-        self.deliveries_left = deliveries
         self.inbox.make_folder()
+        self.stream = open_inbox(self.inbox.path)
+        self.deliveries_left = deliveries
 
     @classmethod
     def of_rows(cls, rows: DataFrame, deliveries: int = DELIVERIES) -> Feed:
@@ -36,20 +40,21 @@ class Feed:
 
         Neighbours part, so rows arrive out of order and copies arrive in different deliveries.
         """
-        feed = cls(rows.sparkSession, deliveries)
+        reader = rows.sparkSession.readStream.options(**INBOX_OPTIONS).schema(rows.schema)
+        feed = cls(rows.sparkSession, deliveries, reader.parquet)
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         dealt.write.parquet(feed.waiting.path, partitionBy="delivery")
         return feed
 
     @classmethod
     def of_records(
-        cls, records: DataFrame, header: Sequence[str], deliveries: int = DELIVERIES
+        cls, records: DataFrame, columns: Mapping[str, str], deliveries: int = DELIVERIES
     ) -> Feed:
         """Split a table of raw CSV records into deliveries of CSV files, in record order."""
         spark = records.sparkSession
-        feed = cls(spark, deliveries)
-        files = max(deliveries, spark.sparkContext.defaultParallelism)
-        land_records(records, header, feed.waiting.path, files)
+        feed = cls(spark, deliveries, lambda path: stream_csv(spark, path, columns, INBOX_OPTIONS))
+        files = deliveries * spark.sparkContext.defaultParallelism
+        land_records(records, list(columns), feed.waiting.path, files)
         return feed
 
     def deliver(self) -> None:
@@ -60,12 +65,13 @@ class Feed:
         self.deliveries_left -= 1
 
 
-def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery]) -> None:
-    """After each delivery, start the job and wait until it has caught up and stopped.
+def replay(feeds: Collection[Feed], start: Callable[[str], StreamingQuery]) -> None:
+    """After each delivery, ``start`` the job and wait until it has caught up and stopped.
 
-    Every start but the first resumes from the job's checkpoint.
+    The job is given the same new checkpoint folder each time, so it resumes where it left off.
     """
+    checkpoint = new_folder(next(iter(feeds)).stream.sparkSession, "stream")
     while pending := [feed for feed in feeds if feed.deliveries_left]:
         for feed in pending:
             feed.deliver()
-        start().awaitTermination()
+        start(checkpoint).awaitTermination()

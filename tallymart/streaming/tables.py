@@ -8,21 +8,25 @@ watermark, because no row may be lost for being late. A table belongs with its c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymart.functions.quoting import listed, literal, literal_rows, quote, quoted
 from tallymart.operators.union import union_all
-from tallymart.plans.incremental import IncrementalReport
+from tallymart.plans.incremental import IncrementalRefresh
 from tallymart.sinks.catalog import Namespace
 from tallymart.sinks.keyed import KeyedTable
 from tallymart.workspace import materialized
 
 LAST_BATCH = "last_batch"
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def append_rows(
     stream: DataFrame, namespace: Namespace, table: str, checkpoint: str, every: str | None = None
@@ -69,8 +73,8 @@ def keep_current(
 ) -> StreamingQuery:
     """Keep each key's row of highest ``position``, with the number of its rows as ``count``.
 
-    Spark's state holds one entry per key and is fed by partial aggregates, so a hot key costs no
-    more than any other. Only the keys that a batch changed are merged into the table.
+    Spark's state holds one entry per key, off the heap, and is fed by partial aggregates, so a hot
+    key costs no more than any other. Only the keys that a batch changed are merged into the table.
     """
     values = [name for name in stream.columns if name not in table.keys]
     current = (
@@ -87,7 +91,8 @@ def keep_current(
         with materialized(changed) as rows:
             table.upsert(rows)
 
-    return _writer(current, checkpoint, every).outputMode("update").foreachBatch(take).start()
+    with _state_on_disk(stream.sparkSession):
+        return _writer(current, checkpoint, every).outputMode("update").foreachBatch(take).start()
 
 
 def keep_totals(
@@ -118,35 +123,45 @@ def keep_totals(
     return _writer(stream, checkpoint, every).foreachBatch(take).start()
 
 
-def keep_report(
+def keep_reports(
     streams: Mapping[str, DataFrame],
-    report: IncrementalReport,
+    reports: IncrementalRefresh,
     checkpoint: str,
     shards: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a report current from one stream per source, in any order of arrival.
+    """Keep reports current from one stream per source, in any order of arrival.
 
-    The streams run as one query, so that the report has one writer and one checkpoint.
+    The streams run as one query, so that each table has one writer and one checkpoint.
     """
-    if not report.by_position:
-        raise ValueError("Streams arrive out of order, so the report must merge by position")
-    report.create(streams, shards)
+    if not reports.by_position:
+        raise ValueError("Streams arrive out of order, so the reports must merge by position")
+    reports.create(streams, shards)
     merged = union_all(
         stream.selectExpr(f"struct(*) AS {quote(name)}") for name, stream in streams.items()
     )
 
     def take(batch: DataFrame, _: int) -> None:
-        report.apply(
-            {
-                name: batch.where(f"{quote(name)} IS NOT NULL").selectExpr(f"{quote(name)}.*")
-                for name in streams
-            }
-        )
+        with materialized(batch) as rows:
+            parts = {name: rows.where(f"{quote(name)} IS NOT NULL") for name in streams}
+            reports.apply({name: part.select(f"{quote(name)}.*") for name, part in parts.items()})
 
     return _writer(merged, checkpoint, every).foreachBatch(take).start()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let queries started in the block keep state in RocksDB, unless the session chose a store."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
 def _fold(
     stored: DataFrame,
     added: DataFrame,

@@ -64,7 +64,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for rows that are needed only within a block, as in a stream's batch."""
+    """Like ``materialize``, for rows needed only within a block, as in a stream's batch."""
     folder = ScratchFolder(frame.sparkSession, "rows")
     try:
         yield _written(frame, folder)

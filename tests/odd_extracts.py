@@ -31,8 +31,14 @@ AIR_DATES = [
     *["2000-02-29", "2011-12-30", "2021-01-01", "2021-01-03", "2021-03-31", "2022-06-28"],
     *["2050-01-01", "2050-01-02", "9999-12-31"],
 ]
-NO_DATES = ["2022-02-30", "0000-01-01", "2022-3-5", " 2022-03-05", "+022-03-05", "20220305", "", "?"]
-NUMBER_TEXTS = [" 7 ", "+3", "007", "\t4", "1.0", "1e2", ".5", "5.", "1d", "12k", "Infinity", "9" * 20]
+NO_DATES = [
+    *["2022-02-30", "0000-01-01", "2022-3-5", " 2022-03-05", "+022-03-05", "20220305"],
+    *["", "?"],
+]
+NUMBER_TEXTS = [
+    *[" 7 ", "+3", "007", "\t4", "1.0", "1e2", ".5", "5."],
+    *["1d", "12k", "Infinity", "9" * 20],
+]
 
 CHOICES = {
     "id": [HOT_ID] * 22 + [*range(1, 41), 0, -5, 2**32 + 7, 2**63 - 1],

@@ -21,7 +21,8 @@ def test_values_survive_and_a_second_write_replaces_the_first(spark, schema):
     content = [(None, None, None, None, None), (-(2**63), "", False, dt.date(1, 1, 1), 1e-300)]
     content += [(2**40 + n, text, True, dt.date(9999, 12, 31), 0.1) for n, text in enumerate(TEXTS)]
     schema.replace("t", spark.range(3))
-    schema.replace("t", frame(spark, "id bigint, text string, b boolean, d date, 1 double", *content))
+    columns = "id bigint, text string, b boolean, d date, 1 double"
+    schema.replace("t", frame(spark, columns, *content))
     assert rows(schema.read("t")) == ordered(content)
     assert schema.table_names() == ["t"]
 
@@ -79,5 +80,8 @@ def test_postgres_statements_quote_names_and_text():
         """COMMENT ON TABLE "s"."t" IS 'it''s'""",
         'COMMENT ON COLUMN "s"."t"."1" IS NULL',
     ]
-    assert postgres.empty_schema('a"b', []) == ['DROP SCHEMA "a""b" CASCADE', 'CREATE SCHEMA "a""b"']
+    assert postgres.empty_schema('a"b', []) == [
+        'DROP SCHEMA "a""b" CASCADE',
+        'CREATE SCHEMA "a""b"',
+    ]
     assert postgres.rename("s", "old", "new") == 'ALTER TABLE "s"."old" RENAME TO "new"'

@@ -14,7 +14,8 @@ def facts(spark):
 
 @pytest.fixture
 def dimension(spark):
-    return frame(spark, "key int, name string", (0, "hot"), (2, "cold"), (None, "none"), (1, "idle"))
+    names = {0: "hot", 2: "cold", None: "none", 1: "idle"}
+    return frame(spark, "key int, name string", *names.items())
 
 
 def test_null_keys_match_only_on_request(spark):

@@ -70,7 +70,8 @@ def test_the_prior_matches_a_fixed_point_fit_over_every_title(spark, data_dir):
     assert ids == titles and votes == tuple(totals)
     assert np.array(weight) == pytest.approx(weights.sum(), rel=1e-8)
     assert np.array(mean) == pytest.approx(weights @ scores / weights.sum(), rel=1e-8)
-    assert smoothed == pytest.approx((counts + weights) @ scores / (totals + weights.sum()), rel=1e-8)
+    steadied = (counts + weights) @ scores / (totals + weights.sum())
+    assert smoothed == pytest.approx(steadied, rel=1e-8)
 
 
 def test_a_label_that_nobody_chose_has_no_weight(spark):
@@ -128,7 +129,9 @@ def test_every_sound_title_gets_a_valid_prediction(spark, odd_dir):
     assert not any(held_out for _, known, held_out, _ in scores + statuses if known is None)
 
 
-@pytest.mark.parametrize("job", [vote_prior_fit, vote_shape_clusters, predict_score, predict_status])
+@pytest.mark.parametrize(
+    "job", [vote_prior_fit, vote_shape_clusters, predict_score, predict_status]
+)
 def test_no_titles_give_no_rows(spark, empty_dir, job):
     assert rows(job(spark, empty_dir)) == []
 

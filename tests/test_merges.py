@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallymart.jobs import deliveries_sql
-from tallymart.jobs.extracts import CATALOGUE, COUNT_MART, NEXT, typed_spec
-from tallymart.plans.incremental import IncrementalReport
+from tallymart.jobs.deliveries import merge_daily_stats, upsert_newest_stats, upsert_titles
+from tallymart.jobs.dimensions import title_dimension
+from tallymart.jobs.extracts import CATALOGUE, NEXT, typed_spec
+from tallymart.plans.incremental import IncrementalRefresh
 from tallymart.plans.spec import SpecError, parse_spec
 from tallymart.sinks.catalog import Namespace
+from tallymart.sinks.dialects import identifiers
 from tallymart.sinks.keyed import KeyedTable, shards_for
 from tallymart.sources.ingest import read_sources
 from tests.support import assert_same_rows, frame, query, rows
@@ -36,7 +39,8 @@ def test_delivered_rows_replace_stored_ones_and_merging_again_changes_nothing(
 def test_an_older_row_never_overwrites_a_newer_one(spark, namespace):
     table = KeyedTable(namespace, "t", ["id"])
     table.store(frame(spark, COLUMNS, (1, 5, "stored"), (2, 5, "stored"), (3, 5, "stored")))
-    table.upsert(frame(spark, COLUMNS, (1, 4, "late"), (2, 5, "tie"), (3, None, "undated")), ["day"])
+    delivery = frame(spark, COLUMNS, (1, 4, "late"), (2, 5, "tie"), (3, None, "undated"))
+    table.upsert(delivery, newest_by=["day"])
     assert rows(table.read()) == [(1, 5, "stored"), (2, 5, "tie"), (3, 5, "stored")]
 
 
@@ -106,17 +110,36 @@ def test_only_large_tables_are_sharded():
     assert [shards_for(size) for size in (0, 100 << 20, 1 << 30, 1 << 50)] == [None, None, 8, 16384]
 
 
-def test_a_report_ends_the_same_if_sources_arrive_apart_or_twice(spark, namespace, odd_dir):
-    report = IncrementalReport(namespace, CATALOGUE, COUNT_MART)
-    report.store(read_sources(spark, typed_spec(odd_dir).sources), shards=3)
+def test_all_tables_end_the_same_if_sources_arrive_apart_or_twice(spark, catalog, odd_dir):
+    warehouse = IncrementalRefresh(catalog, CATALOGUE)
+    warehouse.store(read_sources(spark, typed_spec(odd_dir).sources), shards=3)
     delivery = read_sources(spark, typed_spec(odd_dir, delivery=NEXT).sources)
-    report.apply({"anime_scores": delivery["anime_scores"]})
-    report.apply(delivery)
-    assert_same_rows(rows(report.read()), query(odd_dir, deliveries_sql.INCREMENTAL_MART_REFRESH))
+    warehouse.apply({"anime_scores": delivery["anime_scores"]})
+    warehouse.apply(delivery)
+    for name, sql in deliveries_sql.AFTER_DELIVERY.items():
+        stored = warehouse.read(name)
+        expected = query(odd_dir, f"SELECT {identifiers(stored.columns)} FROM {sql}")
+        assert_same_rows(rows(stored), expected)
 
 
-def test_a_report_over_a_table_without_its_key_cannot_be_kept(namespace):
-    tables = {"rows": {"source": "s"}, "report": {"join": ["rows"], "key": "id"}}
+@pytest.mark.parametrize(
+    "job", [upsert_titles, upsert_newest_stats, merge_daily_stats, title_dimension]
+)
+def test_a_second_run_merges_into_the_table_and_changes_nothing(spark, catalog, odd_dir, job):
+    first = rows(job(spark, odd_dir, catalog).drop("outcome"))
+    assert rows(job(spark, odd_dir, catalog).drop("outcome")) == first
+
+
+@pytest.mark.parametrize(
+    ("cleaning", "report", "complaint"),
+    [
+        ({"key": "other"}, {"join": ["rows"]}, "must be keyed by"),
+        ({"key": "id", "keep": "first"}, {"join": ["rows"]}, "must keep the last row"),
+        ({"key": "id"}, {"pivot": "rows", "label": "a", "value": "b"}, "must list its labels"),
+    ],
+)
+def test_tables_that_need_the_whole_history_are_refused(catalog, cleaning, report, complaint):
+    tables = {"rows": {"source": "s", **cleaning}, "report": {"key": "id", **report}}
     spec = parse_spec({"namespace": "n", "sources": {"s": {"path": "s"}}, "tables": tables})
-    with pytest.raises(SpecError, match="must start with"):
-        IncrementalReport(namespace, spec, "report")
+    with pytest.raises(SpecError, match=complaint):
+        IncrementalRefresh(catalog, spec)

@@ -13,7 +13,10 @@ from tests.support import plan_of, settings
 @pytest.fixture(autouse=True)
 def large_tables(spark):
     """Plan as for tables that are all too large to broadcast."""
-    changes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, changes):
         yield
 

@@ -151,7 +151,9 @@ def test_a_stopped_refresh_is_made_good_by_running_it_again(spark, catalog, ware
     ],
     ids=["missing", "wrong header", "bad date in a superseded row"],
 )
-def test_a_bad_source_changes_no_table(spark, catalog, warehouse, tmp_path, scores, error, complaint):
+def test_a_bad_source_changes_no_table(
+    spark, catalog, warehouse, tmp_path, scores, error, complaint
+):
     def stored_files():
         return {name: warehouse.read(name).inputFiles() for name in warehouse.targets}
 
@@ -168,8 +170,9 @@ def test_a_spec_of_other_sources_needs_no_code(spark, shop):
     warehouse = refresh(spark, load_spec(shop / "shop.yml").under(str(shop)), catalog)
     assert catalog.namespace("shop").table_names() == ["overview", "prices", "sales"]
     assert catalog.namespace("shared").table_names() == ["shops"]
-    day = dt.date(2020, 1, 2)
-    assert rows(warehouse.read("overview")) == [(1, town, day, None, 2.5) for town in ("Ayr", "Ely")]
+    assert rows(warehouse.read("overview")) == [
+        (1, town, dt.date(2020, 1, 2), None, 2.5) for town in ("Ayr", "Ely")
+    ]
 
 
 def test_the_command_line_refreshes_and_explains_failures(spark, shop, capsys):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.plans.incremental import IncrementalReport
+from tallymart.plans.incremental import IncrementalRefresh
 from tallymart.plans.spec import parse_spec
 from tallymart.sinks.keyed import KeyedTable
 from tallymart.sources.positions import POSITION
@@ -12,7 +12,7 @@ from tallymart.streaming.tables import (
     append_rows,
     append_unseen,
     keep_current,
-    keep_report,
+    keep_reports,
     keep_totals,
 )
 from tests.support import frame, rows
@@ -107,7 +107,7 @@ def test_a_batch_is_added_to_totals_once(namespace, inbox, checkpoint, run_with_
 
 
 def test_a_key_enters_a_report_with_its_last_source_and_can_leave(
-    spark, namespace, tmp_path, checkpoint
+    spark, catalog, tmp_path, checkpoint
 ):
     tables = {
         "titles": {"source": "titles", "key": "id"},
@@ -117,15 +117,15 @@ def test_a_key_enters_a_report_with_its_last_source_and_can_leave(
     }
     sources = {name: {"path": name} for name in ("titles", "votes")}
     spec = parse_spec({"namespace": "n", "sources": sources, "tables": tables})
-    report = IncrementalReport(namespace, spec, "report", by_position=True)
+    live = IncrementalRefresh(catalog, spec, ["report"], by_position=True)
     titles = Inbox(spark, tmp_path / "titles", f"{POSITION} bigint, id int, name string")
     votes = Inbox(spark, tmp_path / "votes", f"{POSITION} bigint, id int, score int, share double")
 
     def report_after(inbox, *values):
         inbox.receive(*values)
         streams = {"titles": titles.stream, "votes": votes.stream}
-        keep_report(streams, report, checkpoint).awaitTermination()
-        return rows(report.read())
+        keep_reports(streams, live, checkpoint).awaitTermination()
+        return rows(live.read("report"))
 
     assert report_after(votes, (5, 1, 1, 40.0), (6, 2, 1, 60.0)) == []
     assert report_after(titles, (1, 1, "a"), (2, 2, "b")) == [(1, "a", 40.0), (2, "b", 60.0)]
