@@ -9,8 +9,9 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.filesystem import Location
 from tallymart.jobs import (
     deliveries,
     dimensions,
@@ -35,7 +36,7 @@ from tallymart.session import build_session
 from tallymart.sinks.catalog import Catalog
 from tallymart.sinks.database import URL_SETTING, Database
 from tallymart.sinks.publish import PublishError
-from tallymart.sources.ingest import MissingSourceError
+from tallymart.sources.ingest import MissingSourceError, read_sources
 
 _JOB_MODULES = (
     refreshes,
@@ -79,14 +80,14 @@ def _refresh(options: argparse.Namespace) -> None:
     if spark.conf.get(URL_SETTING, None):
         store = Database.from_settings(spark)
     else:
-        store = Catalog(spark, options.warehouse)
+        store = _catalog(spark, options)
     warehouse = refresh(spark, spec, store, options.at_once)
     warehouse.summary().show(len(warehouse.targets), truncate=False)
 
 
 def _update(options: argparse.Namespace) -> None:
     spec, spark = _spec(options), build_session(dict(options.conf))
-    warehouse = IncrementalRefresh(Catalog(spark, options.warehouse), spec)
+    warehouse = IncrementalRefresh(_catalog(spark, options), spec)
     if missing := warehouse.missing_tables():
         raise SystemExit(f"tallymart: there is no table {missing}; refresh the warehouse first")
     sources = {name: replace(source, optional=True) for name, source in spec.sources.items()}
@@ -101,7 +102,7 @@ def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     spark = build_session(dict(options.conf))
     stores = options.warehouse and "catalog" in inspect.signature(job).parameters
-    arguments = {"catalog": Catalog(spark, options.warehouse)} if stores else {}
+    arguments = {"catalog": _catalog(spark, options)} if stores else {}
     result = job(spark, options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
@@ -118,6 +119,11 @@ def _spec(options: argparse.Namespace) -> Spec:
     return (load_spec(options.spec) if options.spec else CATALOGUE).under(options.input)
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
+    root = options.warehouse or spark.conf.get("spark.sql.warehouse.dir")
+    return Catalog(spark, Location(spark, root).absolute())
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

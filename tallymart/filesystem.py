@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """Return the path in full, with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """Return the number of bytes in all that the path matches; 0 if it matches nothing."""
         matches = self._system.globStatus(self._path) or ()

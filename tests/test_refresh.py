@@ -60,6 +60,17 @@ tables:
   rated: {join: [shops, reviews], key: shop}
 """
 
+STOCK_SPEC = """
+namespace: stock
+sources:
+  stock: {path: stock.csv}
+tables:
+  items: {source: stock, key: [town, item]}
+  by_town: {pivot: items, key: town, label: item, value: amount, labels: [tea, jam]}
+descriptions:
+  by_town: {table: What each town has.}
+"""
+
 
 def spec_over(folder, **changes):
     for name, text in EXTRACTS.items():
@@ -183,6 +194,22 @@ def test_the_command_line_refreshes_and_explains_failures(spark, shop, capsys):
     assert "Source sales is missing" in capsys.readouterr().err
 
 
+def test_the_command_line_updates_a_refreshed_warehouse(spark, tmp_path):
+    (tmp_path / "stock.yml").write_text(STOCK_SPEC)
+    for folder, lines in (("export", "Ayr,tea,1\nEly,tea,2"), ("delivery", "Ayr,jam,3\nEly,tea,")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "stock.csv").write_text(f"town,item,amount\n{lines}\n")
+    options = ["--spec", str(tmp_path / "stock.yml")]
+
+    with pytest.raises(SystemExit, match="refresh the warehouse first"):
+        main(["update", str(tmp_path / "delivery"), *options])
+    assert main(["refresh", str(tmp_path / "export"), *options]) == 0
+    assert main(["update", str(tmp_path / "nothing"), *options]) == 1
+    assert main(["update", str(tmp_path / "delivery"), *options]) == 0
+    assert rows(spark.table("stock.by_town")) == [("Ayr", 1.0, 3.0)]
+    assert spark.catalog.getTable("stock.by_town").description == "What each town has."
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "stats_total_check" in capsys.readouterr().out
