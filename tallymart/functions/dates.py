@@ -16,18 +16,21 @@ MONTH_NAMES = (
 WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 NAME_WIDTH = 9
 
-_LEADING_DAY = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-
 
 def leading_day(column: str) -> Column:
     """The day written in a text's first ten characters, or null if they are no real YYYY-MM-DD.
 
     Whatever follows is ignored, so ``2022-03-05T23:30:00-05:00`` stays on the 5th.
     """
-    text = quote(column)
-    return F.expr(
-        f"CASE WHEN {text} RLIKE '{_LEADING_DAY}' THEN try_cast(left({text}, 10) AS DATE) END"
-    )
+    # Spark's cast also takes signs, padding, year 0 and one-digit parts. Probing three bytes rules
+    # those out at half the cost of a regular expression, on every row of the largest tables.
+    text = f"string({quote(column)})"
+    return F.expr(f"""
+        CASE WHEN {text} >= '0001'
+              AND substring(binary({text}), 5, 1) = binary('-')
+              AND substring(binary({text}), 8, 1) = binary('-')
+              AND substring(binary({text}), 10, 1) BETWEEN binary('0') AND binary('9')
+             THEN try_cast(left({text}, 10) AS DATE) END""")
 
 
 def patterned_day(column: str, pattern: str) -> Column:

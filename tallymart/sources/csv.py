@@ -5,7 +5,8 @@ missing tokens and unreadable numbers become null. Spark's ``DROPMALFORMED`` mod
 it drops short records as well, and which rows it drops depends on the columns selected later.
 
 Where quoted fields may hold line breaks (``multiline``), Spark reads each file in one task. A
-source with a file too large for that is read in splits instead, at the price of a shuffle.
+source with a file too large for that is read in splits instead, which costs a shuffle if any
+record does span lines.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tallymart.functions.quoting import ddl, literal, quote, quoted
 from tallymart.functions.text import INFERABLE_TYPES, field_count, narrowest_type, parse_field
 from tallymart.operators.checks import nulled_values
 from tallymart.sources.positions import POSITION, file_position
-from tallymart.sources.splits import has_oversized_file, read_records
+from tallymart.sources.splits import has_oversized_file, lines_are_records, read_records
 
 # A quote is escaped by doubling it, and no other character is special.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -43,7 +44,9 @@ def read_fields(
     and the records within each file.
     """
     if multiline and has_oversized_file(spark, path):
-        return _without_headers(split_fields(read_records(spark, path), names), names)
+        if not lines_are_records(spark, path):
+            return _without_headers(split_fields(read_records(spark, path), names), names)
+        multiline = False
     scan = spark.read.options(**_options(multiline)).schema(_text_schema(names)).csv(path)
     return _classify(scan.withColumn(POSITION, file_position(scan)), names)
 

@@ -25,6 +25,10 @@ OVERSIZED_SHARES = 4
 _IN_SPLIT = "PARTITION BY file, split ORDER BY row"
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = literal(rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z')
+_OPENS_QUOTES = f"""contains(value, '"') AND value RLIKE {_ENDS_IN_QUOTES}"""
+
+# Spark's line-by-line reader also ends a line at a lone carriage return, and drops a line of tabs.
+_MISREAD_LINE = literal(r"\r(?!\z)|^(?! *\r?\z)[\x00- ]+\z")
 
 
 def has_oversized_file(spark: SparkSession, path: str) -> bool:
@@ -36,6 +40,12 @@ def has_oversized_file(spark: SparkSession, path: str) -> bool:
     return not spark.read.load(path, "binaryFile").where(f"length > {limit}").isEmpty()
 
 
+def lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Tell, by one cheap pass, whether Spark's line-by-line CSV reader finds the same records."""
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.where(f"{_OPENS_QUOTES} OR value RLIKE {_MISREAD_LINE}").isEmpty()
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Return the text of every whole ``record`` with its ``POSITION`` and ``is_header``."""
     lines = _with_quote_state(spark.read.text(path, lineSep="\n"))
@@ -63,7 +73,7 @@ def _with_quote_state(scan: DataFrame) -> DataFrame:
         .selectExpr(
             f"{POSITION}.*",
             "value AS line",
-            f"""contains(value, '"') AND value RLIKE {_ENDS_IN_QUOTES} AS if_outside""",
+            f"{_OPENS_QUOTES} AS if_outside",
             f"""NOT contains(value, '"') OR '"' || value RLIKE {_ENDS_IN_QUOTES} AS if_inside""",
         )
         .withColumn("is_header", F.expr(f"split = 0 AND row_number() OVER ({_IN_SPLIT}) = 1"))

@@ -8,6 +8,7 @@ watermark, because no row may be lost for being late. A table belongs with its c
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -24,8 +25,10 @@ from tallymart.workspace import materialized
 
 LAST_BATCH = "last_batch"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def append_rows(
@@ -75,6 +78,7 @@ def keep_current(
 
     Spark's state holds one entry per key, off the heap, and is fed by partial aggregates, so a hot
     key costs no more than any other. Only the keys that a batch changed are merged into the table.
+    The state has a partition for each of the table's ``shards``, and at least one per core.
     """
     values = [name for name in stream.columns if name not in table.keys]
     current = (
@@ -91,7 +95,8 @@ def keep_current(
         with materialized(changed) as rows:
             table.upsert(rows)
 
-    with _state_on_disk(stream.sparkSession):
+    spark = stream.sparkSession
+    with _state_settings(spark, max(shards or 1, spark.sparkContext.defaultParallelism)):
         return _writer(current, checkpoint, every).outputMode("update").foreachBatch(take).start()
 
 
@@ -150,16 +155,24 @@ def keep_reports(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in the block keep state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Set up the state of the queries started in the block, which copy the session's settings.
+
+    State goes to RocksDB unless the session chose a store. Its number of partitions is fixed for
+    the life of a checkpoint, and adaptive execution cannot merge them.
+    """
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in (_STATE_STORE, _PARTITIONS)}
+        spark.conf.set(_STATE_STORE, before[_STATE_STORE] or _ROCKSDB)
+        spark.conf.set(_PARTITIONS, partitions)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def _fold(

@@ -1,6 +1,9 @@
+import contextlib
 import datetime as dt
+import re
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -53,6 +56,26 @@ def test_a_date_text_keeps_the_day_as_written(spark, zone):
         assert dict(rows(normalize_dates(texts, ["day"]))) == expected
 
 
+def test_every_near_miss_of_a_date_is_read_like_the_standard_library(spark):
+    def expected(text):
+        with contextlib.suppress(ValueError):
+            if re.match("[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+                return dt.date.fromisoformat(text[:10])
+        return None
+
+    texts = {"2020-02-29", "0001-10-01"}
+    for _ in range(2):
+        texts |= {
+            text[:at] + mark + text[at + cut :]
+            for text in texts
+            for at in range(10)
+            for mark in ["", *"01-+ T\t\x7f\u0661"]
+            for cut in (0, 1)
+        }
+    source = spark.createDataFrame(pa.table({"text": list(texts), "day": list(texts)}))
+    assert dict(rows(normalize_dates(source, ["day"]))) == {text: expected(text) for text in texts}
+
+
 def test_dates_can_follow_a_pattern_or_be_timestamps(spark):
     source = frame(spark, "a string, b timestamp_ntz", ("31/12/2021", "2020-05-06 23:59:59"))
     days = normalize_dates(source, ["a", "b"], {"a": "dd/MM/yyyy"})

@@ -96,6 +96,16 @@ def test_a_large_dirty_file_reads_like_the_standard_library(spark, tmp_path):
         assert in_order(read_csv(spark, path, dict.fromkeys("abc", "string"))) == expected
 
 
+@pytest.mark.usefixtures("file_size")
+@pytest.mark.parametrize(
+    ("record", "expected"),
+    [('1,"a\rb",2', (1, "a\rb", 2.0)), ('1,"a\r\nb",2', (1, "a\r\nb", 2.0)), ("\t", (None,) * 3)],
+)
+def test_control_characters_are_text_however_a_file_is_read(spark, tmp_path, record, expected):
+    path = write(tmp_path / "controls.csv", f"id,name,score\n{record}\n")
+    assert in_order(read_csv(spark, path, COLUMNS)) == [expected]
+
+
 def test_records_are_mended_wherever_the_splits_fall(spark, tmp_path):
     chance = random.Random(2)
     fields = ["", "plain", '5" disk', 'a""b', '""', '"\n"', '"\n"",\n,""\n"', '",\r\n"']
