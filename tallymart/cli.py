@@ -96,6 +96,7 @@ def _update(options: argparse.Namespace) -> None:
     if spec.strict_dates:
         require_readable_dates(spark, spec, delivery)
     warehouse.apply(delivery)
+    warehouse.analyze()
 
 
 def _run(options: argparse.Namespace) -> None:

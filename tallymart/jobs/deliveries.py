@@ -30,6 +30,7 @@ from tallymart.plans.incremental import IncrementalRefresh
 from tallymart.sinks.catalog import Catalog
 from tallymart.sinks.keyed import KeyedTable
 from tallymart.sources.ingest import read_sources
+from tallymart.workspace import materialized
 
 
 def upsert_titles(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
@@ -75,7 +76,8 @@ def merge_daily_stats(
     table = KeyedTable(home(spark, catalog), "daily_stats", [*ID, "load_date"], "load_date")
     if not table.exists():
         table.store(daily(""))
-    table.upsert(daily(NEXT))
+    with materialized(daily(NEXT)) as delivery:
+        table.upsert(delivery)
     return table.read()
 
 

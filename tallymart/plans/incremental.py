@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from tallymart.functions.quoting import quoted
 from tallymart.operators.clean import clean
 from tallymart.operators.joins import join
 from tallymart.operators.union import union_all
-from tallymart.plans.spec import CleanTable, PivotTable, Spec, SpecError
+from tallymart.parallel import run_each
+from tallymart.plans.spec import CleanTable, JoinTable, PivotTable, Spec, SpecError
 from tallymart.plans.tables import all_tables
 from tallymart.sinks.catalog import Catalog
 from tallymart.sinks.keyed import KeyedTable
@@ -37,6 +39,7 @@ class IncrementalRefresh:
     def __init__(
         self, catalog: Catalog, spec: Spec, reports: Sequence[str] = (), by_position: bool = False
     ) -> None:
+        self.spark = catalog.spark
         self.spec = spec.only(reports) if reports else spec
         self.reports = reports or [name for name in spec.tables if name not in spec.clean_tables]
         self.key = _shared_key(spec, self.reports)
@@ -71,29 +74,51 @@ class IncrementalRefresh:
                 self.tables[name].create(frames[name], shards)
 
     def apply(self, delivery: Mapping[str, DataFrame]) -> None:
-        """Take in new rows of some or all sources. Keys can enter or leave a report."""
-        cleaned, newest_by = self._clean(delivery), [POSITION] if self.by_position else []
-        publish_together(cleaned, lambda name, rows: self.tables[name].upsert(rows, newest_by))
+        """Take in new rows of some or all sources. Keys can enter or leave a report.
+
+        The cleaned delivery is stored first. Spark then knows its size, and where it is small
+        enough to broadcast, the stored tables are filtered by it without being shuffled.
+        """
+        lazy, newest_by = self._clean(delivery), [POSITION] if self.by_position else []
+        with ExitStack() as scratch:
+            cleaned = run_each(
+                self.spark, lambda name: scratch.enter_context(materialized(lazy[name])), lazy
+            )
+            publish_together(cleaned, lambda name, rows: self.tables[name].upsert(rows, newest_by))
+            self._recompute_reports(cleaned)
+
+    def analyze(self) -> None:
+        """Store statistics for the tables that the spec lists for it. Merging discards them."""
+        for name, table in self.tables.items():
+            if name in self.spec.analyze:
+                table.namespace.analyze(name)
+
+    def read(self, table: str) -> DataFrame:
+        """Return a report or a cleaned table as it is stored."""
+        return self.tables[table].read()
 
-        behind_reports = self.spec.only(self.reports).clean_tables
-        delivered = [cleaned[name] for name in behind_reports if name in cleaned]
+    def _recompute_reports(self, delivery: Mapping[str, DataFrame]) -> None:
+        spec = self.spec.only(self.reports)
+        delivered = [delivery[name] for name in spec.clean_tables if name in delivery]
         if not delivered:
             return
+
+        # Only a join that matches nulls has a row for a null key. Without one, plain equality will
+        # do, and it leaves the rows partitioned as the pivots and joins need them.
+        match_nulls = any(
+            isinstance(table, JoinTable) and table.match_nulls for table in spec.tables.values()
+        )
         keys = union_all(rows.selectExpr(*quoted(self.key)) for rows in delivered)
         with materialized(keys.distinct()) as touched:
-            current = {name: self._rows_of(name, touched) for name in behind_reports}
+            nearby = {name: self.tables[name].read(near=touched) for name in spec.clean_tables}
+            current = {
+                name: join(rows, touched, self.key, "left_semi", match_nulls)
+                for name, rows in nearby.items()
+            }
             publish_together(
                 self._derive(current), lambda name, rows: self.tables[name].restate(touched, rows)
             )
 
-    def read(self, table: str) -> DataFrame:
-        """Return a report or a cleaned table as it is stored."""
-        return self.tables[table].read()
-
-    def _rows_of(self, table: str, keys: DataFrame) -> DataFrame:
-        stored = self.tables[table].read(near=keys)
-        return join(stored, keys, self.key, "left_semi", match_nulls=True)
-
     def _clean(self, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         cleaned = {}
         for name, table in self.spec.clean_tables.items():

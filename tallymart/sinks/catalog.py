@@ -9,7 +9,7 @@ the next writer finds the staged table and finishes the job. Each table has one
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -66,6 +66,11 @@ def scratch_namespace(spark: SparkSession) -> Iterator[Namespace]:
         namespace.drop()
 
 
+def partition_values(frame: DataFrame, column: str) -> set[object]:
+    """Return the values of a partition column, which are no more than a catalog holds anyway."""
+    return {value for (value,) in frame.selectExpr(quote(column)).distinct().collect()}
+
+
 @dataclass(frozen=True)
 class Namespace:
     """One schema of the catalog. Tables are named without it."""
@@ -158,11 +163,18 @@ class Namespace:
         if description:
             self.describe(table, {None: description})
 
-    def replace_partitions(self, table: str, frame: DataFrame) -> None:
-        """Replace the partitions for which ``frame`` has rows, and leave the others untouched."""
+    def replace_partitions(
+        self, table: str, frame: DataFrame, column: str, values: Collection[object]
+    ) -> None:
+        """Replace the partitions whose ``column`` has one of ``values``; touch no others."""
         self.recover(table)
-        self._write(unique_name(table + _PARTS), self._by_name(table, frame))
+        staged = unique_name(table + _PARTS)
+        self._write(staged, self._by_name(table, frame))
+        filled = partition_values(self.read(staged), column)
         self.recover(table)
+        for value in set(values) - filled:
+            emptied = f"PARTITION ({quote(column)} = {literal(value)})"
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {emptied}")
 
     def reload(
         self, table: str, frame: DataFrame, key: Sequence[str] = (), lookup_by: Sequence[str] = ()

@@ -16,18 +16,23 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.quoting import literal, quote
 from tallymart.operators.merge import keep_newest, replace_keys
-from tallymart.sinks.catalog import Namespace
+from tallymart.sinks.catalog import Namespace, partition_values
 
 # The shard column's name ends in the number of shards, so the table itself says how it is divided.
 _SHARD = "shard_of_"
 
 SHARD_BYTES = 128 << 20
+MIN_SHARDS = 16
 MAX_SHARDS = 1 << 14
 
 
 def shards_for(size: int) -> int | None:
-    """Return how many shards suit a table of ``size`` bytes, or none if it fits into one."""
-    return min(math.ceil(size / SHARD_BYTES), MAX_SHARDS) if size > SHARD_BYTES else None
+    """Return how many shards suit a table of ``size`` bytes.
+
+    A small table gets none, because nearly every delivery would touch all of its few shards.
+    """
+    shards = math.ceil(size / SHARD_BYTES)
+    return min(shards, MAX_SHARDS) if shards >= MIN_SHARDS else None
 
 
 @dataclass(frozen=True)
@@ -74,15 +79,10 @@ class KeyedTable:
 
     def restate(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows of ``keys`` and add ``rows``, which hold some or all of those keys."""
-        self.merge(keys, lambda stored: replace_keys(stored, rows, self.keys, keys), removes=True)
-
-    def merge(
-        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], removes: bool = False
-    ) -> None:
-        """Replace the stored rows around the ``touched`` keys with ``change`` of those rows.
+        self.merge(keys, lambda stored: replace_keys(stored, rows, self.keys, keys))
 
-        ``removes`` says that the change may leave a partition without rows.
-        """
+    def merge(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows around the ``touched`` keys with ``change`` of those rows."""
         self.namespace.recover(self.name)
         stored, part = self._open()
         if not part:
@@ -93,16 +93,11 @@ class KeyedTable:
             return
         affected = _without_shard(stored.where(_among(part, partitions)), part)
         rows = self._laid_out(change(affected), part)
-        if part == f"{_SHARD}{len(partitions)}":
+        touches_every_shard = part == f"{_SHARD}{len(partitions)}"
+        if touches_every_shard:
             self.namespace.rewrite(self.name, rows, part)
-            return
-        emptied = set(partitions).difference(self._partitions_of(rows, part)) if removes else ()
-        self.namespace.replace_partitions(self.name, rows)
-        for value in emptied:
-            self.namespace.spark.sql(
-                f"ALTER TABLE {self.namespace.qualified(self.name)} "
-                f"DROP IF EXISTS PARTITION ({quote(part)} = {literal(value)})"
-            )
+        else:
+            self.namespace.replace_partitions(self.name, rows, part, partitions)
 
     def _open(self) -> tuple[DataFrame, str | None]:
         stored = self.namespace.read(self.name)
@@ -123,13 +118,11 @@ class KeyedTable:
         """Bring each partition's rows together for writing; rebalancing splits the large ones."""
         return self._placed(rows, part).hint("rebalance", part) if part else rows
 
-    def _partitions_of(self, rows: DataFrame, part: str) -> list[object]:
-        """Return one value per partition, so never more than the catalog has to hold anyway."""
-        values = self._placed(rows, part).selectExpr(quote(part)).distinct()
-        return [value for (value,) in values.collect()]
+    def _partitions_of(self, rows: DataFrame, part: str) -> set[object]:
+        return partition_values(self._placed(rows, part), part)
 
 
-def _among(part: str, values: Sequence[object]) -> str:
+def _among(part: str, values: set[object]) -> str:
     listed = f"{quote(part)} IN ({', '.join(map(literal, values))})" if values else "false"
     return f"{listed} OR {quote(part)} IS NULL" if None in values else listed
 

@@ -18,8 +18,8 @@ from tallymart.workspace import ScratchFolder, new_folder
 
 DELIVERIES = 3
 
-# How a stream reads an inbox: subfolders too, and no more than this many bytes in one batch.
-INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(256 << 30)}
+# A batch takes all that has arrived: cutting it up would only repeat the merges that follow it.
+INBOX_OPTIONS = {"recursiveFileLookup": "true"}
 
 
 class Feed:

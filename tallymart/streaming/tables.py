@@ -147,9 +147,8 @@ def keep_reports(
     )
 
     def take(batch: DataFrame, _: int) -> None:
-        with materialized(batch) as rows:
-            parts = {name: rows.where(f"{quote(name)} IS NOT NULL") for name in streams}
-            reports.apply({name: part.select(f"{quote(name)}.*") for name, part in parts.items()})
+        parts = {name: batch.where(f"{quote(name)} IS NOT NULL") for name in streams}
+        reports.apply({name: part.select(f"{quote(name)}.*") for name, part in parts.items()})
 
     return _writer(merged, checkpoint, every).foreachBatch(take).start()
 

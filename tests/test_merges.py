@@ -107,7 +107,7 @@ def test_a_partition_lost_in_mid_overwrite_is_restored(spark, namespace, monkeyp
 
 
 def test_only_large_tables_are_sharded():
-    assert [shards_for(size) for size in (0, 100 << 20, 1 << 30, 1 << 50)] == [None, None, 8, 16384]
+    assert [shards_for(size) for size in (0, 1 << 30, 4 << 30, 1 << 50)] == [None, None, 32, 16384]
 
 
 def test_all_tables_end_the_same_if_sources_arrive_apart_or_twice(spark, catalog, odd_dir):
