@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,25 +35,28 @@ def split_into_ranges(
     ``IS_CUT`` marks the rows of the groups that hold a cut point; every other group lies within one
     range. By default the number of ``ranges`` follows the table's and the cluster's size.
     """
-    sort_key = [*groups, *order]
-    places = frame.selectExpr(f"{sort_value(sort_key)} AS place")
-    cuts, cut_groups = _cut_points(places, groups, ranges)
-    hashes = ", ".join(f"{group}L" for group in sorted(set(cut_groups)))
+    place = F.expr(sort_value([*groups, *order]))
+    places = frame.select(place.alias("place"))
+    cuts_type = T.ArrayType(places.schema["place"].dataType).toNullable()
+    cuts = _cut_points(places, cuts_type, groups, ranges)
+    cut_groups = ", ".join(sorted({f"{cut.group_hash}L" for cut in cuts}))
     split = frame.withColumns(
         {
-            "_cuts": cuts,
-            "_place": F.expr(sort_value(sort_key)),
+            "_place": place.cast(cuts_type.elementType),
             RANGE: F.lit(0),
-            IS_CUT: F.expr(f"{_group_hash(groups)} IN ({hashes})" if hashes else "false"),
+            IS_CUT: F.expr(f"{_group_hash(groups)} IN ({cut_groups})" if cuts else "false"),
         }
     )
 
-    # A binary search, one projection per step, so that it stays inside whole-stage codegen.
-    for power in reversed(range(len(cut_groups).bit_length())):
-        further = f"{RANGE} + {1 << power}"
-        reached = f"get(_cuts, {further} - 1) <= _place"
-        split = split.withColumn(RANGE, F.expr(f"if({reached}, {further}, {RANGE})"))
-    return split.drop("_cuts", "_place")
+    # Descend a binary search tree of the cuts, gaining one bit of the range per level. Unrolled,
+    # the search stays inside whole-stage codegen. Each bit comes out of a one-row generator,
+    # because the optimizer would nest plain columns into an expression of exponential size.
+    for height in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cut.json for cut in cuts[(1 << height) - 1 :: 2 << height])
+        split = split.withColumn("_level", F.from_json(F.lit(f"[{level}]"), cuts_type)).withColumn(
+            RANGE, F.expr(f"explode(array(2 * {RANGE} + if(get(_level, {RANGE}) <= _place, 1, 0)))")
+        )
+    return split.drop("_level", "_place")
 
 
 def sort_value(columns: Sequence[str]) -> str:
@@ -62,27 +65,31 @@ def sort_value(columns: Sequence[str]) -> str:
 
 
 def _cut_points(
-    places: DataFrame, groups: Sequence[str], ranges: int | None
-) -> tuple[Column, list[int]]:
-    """Return the cut points as a constant sorted array, and the hash of each one's group."""
+    places: DataFrame, cuts_type: T.ArrayType, groups: Sequence[str], ranges: int | None
+) -> list[Row]:
+    """Return fewer than ``ranges`` cut points in order, each as ``json`` with its ``group_hash``.
+
+    The hash is taken from the JSON read back, since that is the value the rows will be compared to.
+    """
     rows = places.count()
     if ranges is None:
         cores = places.sparkSession.sparkContext.defaultParallelism
         ranges = max(_RANGES_PER_CORE * cores, math.ceil(rows / ROWS_PER_RANGE))
     ranges = min(ranges, MAX_RANGES)
-    sample_size = min(rows, ranges * _SAMPLES_PER_RANGE)
-    stride = max(1, math.ceil(sample_size / ranges))
 
-    cuts_type = T.ArrayType(places.schema["place"].dataType)
-    as_json, cut_groups = (
-        places.sample(fraction=sample_size / max(rows, 1), seed=1)
+    opens_a_range = f"n > 0 AND n * {ranges}L % size(sample) < {ranges}"
+    return (
+        places.sample(fraction=min(1.0, ranges * _SAMPLES_PER_RANGE / max(rows, 1)), seed=1)
         .selectExpr("sort_array(collect_list(place)) AS sample")
-        .selectExpr(f"to_json(filter(sample, (place, n) -> (n + 1) % {stride} = 0)) AS json")
-        .withColumn("cuts", F.from_json("json", cuts_type))
-        .selectExpr("json", f"transform(cuts, cut -> {_group_hash(groups, 'cut.')})")
-        .first()
+        .selectExpr(f"explode(filter(sample, (place, n) -> {opens_a_range})) AS place")
+        .selectExpr("to_json(array(place)) AS listed")
+        .withColumn("cut", F.from_json("listed", cuts_type))
+        .selectExpr(
+            "substring(listed, 2, length(listed) - 2) AS json",
+            f"{_group_hash(groups, 'cut[0].')} AS group_hash",
+        )
+        .collect()
     )
-    return F.from_json(F.lit(as_json), cuts_type), cut_groups
 
 
 def _group_hash(groups: Sequence[str], prefix: str = "") -> str:

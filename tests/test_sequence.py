@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallymart.operators.ranges import IS_CUT, RANGE, split_into_ranges
+from tallymart.operators.ranges import IS_CUT, MAX_RANGES, RANGE, split_into_ranges
 from tallymart.operators.sequence import fill_backward, fill_forward, number_rows
 from tallymart.operators.timeline import join_as_of
 from tests.support import frame, ordered, rows
@@ -68,6 +68,12 @@ def test_an_order_finer_than_its_cut_points_still_numbers_exactly(spark):
     assert rows(numbered.select("id", "no")) == [(n, n % 50 + 1) for n in range(200)]
 
 
+def test_the_most_ranges_that_a_cluster_gets_can_be_planned(spark):
+    source = spark.range(100_000).selectExpr("id DIV 5 AS key", "id")
+    numbered = number_rows(source, "no", ["id"], ["key"], ranges=MAX_RANGES)
+    assert numbered.where("no = id % 5 + 1").count() == 100_000
+
+
 def test_a_hot_group_is_spread_and_the_carry_stays_small(spark):
     source = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id * id AS n")
     split = split_into_ranges(source, ["key"], ["n"], ranges=32)
