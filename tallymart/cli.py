@@ -36,8 +36,12 @@ from tallymart.session import build_session
 from tallymart.sinks.catalog import Catalog
 from tallymart.sinks.database import URL_SETTING, Database
 from tallymart.sinks.publish import PublishError
+from tallymart.sources.csv import HeaderError
 from tallymart.sources.ingest import MissingSourceError, read_sources
 
+# Errors whose message says all that a user needs; any other is shown with its traceback.
+_EXPLAINED_ERRORS = (SpecError, MissingSourceError, HeaderError, UnreadableDatesError, PublishError)
+
 _JOB_MODULES = (
     refreshes,
     ingest,
@@ -69,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallymart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (SpecError, MissingSourceError, UnreadableDatesError, PublishError) as error:
+    except _EXPLAINED_ERRORS as error:
         print(f"tallymart: {error}", file=sys.stderr)
         return 1
     return 0

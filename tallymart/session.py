@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Capturing a call site for every column expression makes building wide plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a stream's batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

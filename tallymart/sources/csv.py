@@ -30,8 +30,12 @@ OVER_LONG = "_over_long"
 _RAW = "_raw_record"
 
 
+class HeaderError(ValueError):
+    """A source's header is absent or lacks declared columns."""
+
+
 def read_header(spark: SparkSession, path: str, multiline: bool = True) -> list[str]:
-    """Return the column names in a source's header."""
+    """Return the column names in a source's header. An unnamed column is ``_c`` and its index."""
     return spark.read.csv(path, header=True, multiLine=multiline, **QUOTING).columns
 
 
@@ -47,7 +51,10 @@ def read_fields(
         if not lines_are_records(spark, path):
             return _without_headers(split_fields(read_records(spark, path), names), names)
         multiline = False
-    scan = spark.read.options(**_options(multiline)).schema(_text_schema(names)).csv(path)
+
+    # Spark's header check would reject the names that Spark itself gives to unnamed columns.
+    reader = spark.read.options(**_options(multiline)).schema(_text_schema(names))
+    scan = reader.csv(path, enforceSchema=len(_named(names)) < len(names))
     return _classify(scan.withColumn(POSITION, file_position(scan)), names)
 
 
@@ -67,22 +74,22 @@ def read_csv(
     path: str,
     columns: Mapping[str, str] | None = None,
     multiline: bool = True,
-    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Return a source's accepted records, typed, with their ``POSITION``.
 
-    ``columns`` maps all the header's names to types. Without it an extra pass infers the types,
-    except those that are pinned in ``types``.
+    ``columns`` declares types by name, and the header must have those names in some order. Any
+    other columns pass through, and an extra pass infers their types.
     """
-    names = list(columns) if columns else read_header(spark, path, multiline)
-    known = {**(columns or {}), **(types or {})}
-    if absent := [name for name in known if name not in names]:
-        raise ValueError(f"{path} has no column {absent}")
+    names, types = read_header(spark, path, multiline), dict(columns or {})
+    if not names:
+        raise HeaderError(f"{path} has no header")
+    if absent := [name for name in types if name not in names]:
+        raise HeaderError(f"The header of {path} lacks {absent}")
     fields = accepted(read_fields(spark, path, names, multiline))
-    if len(known) < len(names):
-        inferred = infer_types(fields.drop(*known)).collect()
-        known |= {row.column_name: row.inferred_type for row in inferred}
-    return _typed(fields, known)
+    if len(types) < len(names):
+        inferred = infer_types(fields.drop(*types)).collect()
+        types |= {row.column_name: row.inferred_type for row in inferred}
+    return _typed(fields, types)
 
 
 def stream_csv(
@@ -145,6 +152,10 @@ def _options(multiline: bool) -> dict[str, object]:
     }
 
 
+def _named(names: Sequence[str]) -> list[str]:
+    return [name for index, name in enumerate(names) if name != f"_c{index}"]
+
+
 def _text_schema(names: Sequence[str]) -> str:
     return ddl(dict.fromkeys([*names, _RAW], "string"))
 
@@ -158,10 +169,11 @@ def _classify(scan: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _without_headers(fields: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop the first record of each file, after checking it as Spark's own reader does."""
-    fits = " AND ".join(f"lower({quote(name)}) <=> {literal(name.lower())}" for name in names)
+    checks = [f"lower({quote(name)}) <=> {literal(name.lower())}" for name in _named(names)]
+    fits = " AND ".join([*checks, f"NOT {OVER_LONG}"])
     complaint = literal(f"CSV header does not conform to the columns {list(names)}")
     verdict = f"""CASE WHEN NOT is_header THEN true
-                       WHEN {fits} AND NOT {OVER_LONG} THEN false
+                       WHEN {fits} THEN false
                        ELSE raise_error({complaint}) END"""
     return fields.where(verdict).drop("is_header")
 

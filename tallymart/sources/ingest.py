@@ -29,8 +29,7 @@ class Source:
     Attributes:
         path: A file, a folder or a glob.
         format: ``csv``, or any other format that Spark reads.
-        columns: Names and types, in file order. Without them they are taken from the data.
-        types: For CSV without ``columns``, the types of the columns that are not to be inferred.
+        columns: Types by name. For CSV, those of any further columns are inferred.
         position: A never-null column that gives the delivery order. CSV defaults to file order.
         optional: Whether a run may go on if the path does not exist.
         multiline: Whether quoted CSV fields may hold line breaks.
@@ -39,7 +38,6 @@ class Source:
     path: str
     format: str = "csv"
     columns: Mapping[str, str] = field(default_factory=dict)
-    types: Mapping[str, str] = field(default_factory=dict)
     position: str | None = None
     optional: bool = False
     multiline: bool = True
@@ -48,7 +46,7 @@ class Source:
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """Return a source's rows. If their order is known, it is in the column ``POSITION``."""
     if source.format == "csv":
-        frame = read_csv(spark, source.path, source.columns, source.multiline, source.types)
+        frame = read_csv(spark, source.path, source.columns, source.multiline)
     else:
         frame = spark.read.load(source.path, source.format, ddl(source.columns) or None)
     if not source.position:

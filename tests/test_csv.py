@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tallymart.functions.text import MISSING_TOKENS
 from tallymart.sinks.files import export_csv, read_export
 from tallymart.sources import splits
-from tallymart.sources.csv import read_csv
+from tallymart.sources.csv import HeaderError, read_csv
 from tallymart.sources.ingest import MissingSourceError, Source, read_sources
 from tallymart.sources.positions import POSITION
 from tallymart.sources.records import land_records
@@ -76,7 +76,7 @@ def test_missing_tokens_are_null_quoted_or_not(spark, tmp_path):
 
 def test_types_are_inferred_from_accepted_records_unless_pinned(spark, tmp_path):
     text = f"gappy,huge,word,blank,pinned\n1,1,1,,1\n,{'9' * 19},1d,NA,x\nx,x,x,x,x,too wide\n"
-    result = read_csv(spark, write(tmp_path / "typed.csv", text), types={"pinned": "int"})
+    result = read_csv(spark, write(tmp_path / "typed.csv", text), {"pinned": "int"})
     kinds = [kind for _, kind in result.drop(POSITION).dtypes]
     assert kinds == ["bigint", "double", "string", "double", "int"]
 
@@ -138,10 +138,24 @@ def test_positions_follow_file_names_and_splits_not_sizes(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("file_size")
-def test_a_header_that_differs_from_the_declared_one_fails(spark, tmp_path):
-    path = write(tmp_path / "swapped.csv", "name,id,score\nx,1,2\n")
+def test_files_whose_headers_differ_fail(spark, tmp_path):
+    write(tmp_path / "sound.csv", 'id,name,score\n1,"x\ny",2\n')
+    write(tmp_path / "swapped.csv", "name,id,score\nx,1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, path, COLUMNS).collect()
+        read_csv(spark, str(tmp_path), COLUMNS).collect()
+
+
+@pytest.mark.usefixtures("file_size")
+def test_columns_go_by_name_and_further_ones_pass_through(spark, tmp_path):
+    path = write(tmp_path / "wider.csv", ',score,name,id,extra\n0,2,"x\ny",1,0.5\n')
+    result = read_csv(spark, path, COLUMNS).drop(POSITION)
+    assert result.first().asDict() == {"_c0": 0, "score": 2, "name": "x\ny", "id": 1, "extra": 0.5}
+
+
+@pytest.mark.parametrize("text", ["", "id,name\n1,x\n"])
+def test_an_empty_file_or_a_missing_column_is_refused(spark, tmp_path, text):
+    with pytest.raises(HeaderError):
+        read_csv(spark, write(tmp_path / "lacking.csv", text), COLUMNS)
 
 
 def test_only_a_missing_optional_source_is_tolerated(spark, tmp_path, caplog):

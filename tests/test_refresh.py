@@ -1,6 +1,7 @@
 """Whole refreshes from hand-written CSV files, which are made up for the tests."""
 
 import datetime as dt
+import gzip
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from tallymart.plans.refresh import UnreadableDatesError, refresh
 from tallymart.plans.spec import load_spec
 from tallymart.sinks.catalog import Catalog, Namespace
 from tallymart.sinks.publish import PublishError
+from tallymart.sources.csv import HeaderError
 from tallymart.sources.ingest import MissingSourceError
 from tests.support import rows
 
@@ -153,7 +155,7 @@ def test_a_stopped_refresh_is_made_good_by_running_it_again(spark, catalog, ware
     ("scores", "error", "complaint"),
     [
         (None, MissingSourceError, "anime_scores"),
-        ("another,header\n1,2\n", Exception, "header"),
+        ("another,header\n1,2\n", HeaderError, "header"),
         (
             EXTRACTS["anime_scores.csv"].replace("75.0,2022-06-29", "75.0,2022-06-31"),
             UnreadableDatesError,
@@ -176,6 +178,17 @@ def test_a_bad_source_changes_no_table(
     assert not spark.catalog.listDatabases("*_scratch")
 
 
+def test_a_source_that_breaks_off_midway_changes_no_table(spark, catalog, warehouse, tmp_path):
+    spec, before = spec_over(tmp_path), warehouse.read("scores").inputFiles()
+    text = EXTRACTS["anime_scores.csv"] + "".join(f"{n},1,1,1,\n" for n in range(400_000))
+    truncated = tmp_path / "anime_scores.csv.gz"
+    truncated.write_bytes(gzip.compress(text.encode())[:-1000])
+    scores = replace(spec.sources["anime_scores"], path=str(truncated))
+    with pytest.raises(PublishError, match="scores"):
+        refresh(spark, replace(spec, sources={**spec.sources, "anime_scores": scores}), catalog)
+    assert warehouse.read("scores").inputFiles() == before
+
+
 def test_a_spec_of_other_sources_needs_no_code(spark, shop):
     catalog = Catalog.private(spark)
     warehouse = refresh(spark, load_spec(shop / "shop.yml").under(str(shop)), catalog)
