@@ -14,6 +14,15 @@ AT_ONCE = 5
 Result = TypeVar("Result")
 
 
+def task_count(spark: SparkSession) -> int:
+    """Return over how many tasks the session spreads its work.
+
+    The cores alone would mislead under dynamic allocation, before the executors have arrived.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions)
+
+
 def attempt_each(
     spark: SparkSession,
     action: Callable[[str], Result],

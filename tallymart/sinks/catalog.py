@@ -147,19 +147,26 @@ class Namespace:
     def replace(self, table: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Store ``frame`` as ``table``, leaving nothing of an earlier table of that name.
 
-        ``frame`` may read the table that it replaces.
+        ``frame`` may read the table that it replaces. A new table is written in place.
         """
         if self.recover(table):
-            staged = unique_name(table + (_WHOLE_DIVIDED if partition_by else _WHOLE))
-            self._write(staged, frame, partition_by)
-            self.recover(table)
+            self.swap_in(table, frame, partition_by)
         else:
             self._write(table, frame, partition_by)
 
+    def swap_in(self, table: str, frame: DataFrame, partition_by: str | None = None) -> None:
+        """Store ``frame`` by way of a staged table, so that no stop leaves half of it in place.
+
+        Any earlier exchange of the table must have been finished with ``recover``.
+        """
+        staged = unique_name(table + (_WHOLE_DIVIDED if partition_by else _WHOLE))
+        self._write(staged, frame, partition_by)
+        self.recover(table)
+
     def rewrite(self, table: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Replace an existing table's rows, keeping its columns, types and descriptions."""
         description = self.spark.catalog.getTable(self.qualified(table)).description
-        self.replace(table, frame.to(self.read(table).schema), partition_by)
+        self.swap_in(table, frame.to(self.read(table).schema), partition_by)
         if description:
             self.describe(table, {None: description})
 

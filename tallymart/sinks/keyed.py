@@ -53,9 +53,10 @@ class KeyedTable:
         return self.namespace.recover(self.name)
 
     def store(self, rows: DataFrame, shards: int | None = None) -> None:
-        """Replace the whole table with ``rows``."""
+        """Replace the whole table with ``rows``. A new table exists only once it is complete."""
         part = self._new_partition_column(shards)
-        self.namespace.replace(self.name, self._laid_out(rows, part), part)
+        self.namespace.recover(self.name)
+        self.namespace.swap_in(self.name, self._laid_out(rows, part), part)
 
     def create(self, like: DataFrame, shards: int | None = None) -> None:
         """Create the table, empty and with the columns of ``like``, unless it exists."""

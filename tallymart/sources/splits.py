@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tallymart.filesystem import Location
 from tallymart.functions.quoting import literal
 from tallymart.operators.sequence import fill_forward
+from tallymart.parallel import task_count
 from tallymart.sources.positions import POSITION, file_position
 from tallymart.workspace import materialize
 
-# A file is oversized beyond this many bytes, and this many times a core's share of its source.
+# A file is oversized beyond this many bytes, and this many times a task's share of its source.
 OVERSIZED_BYTES = 512 << 20
 OVERSIZED_SHARES = 4
 
@@ -34,7 +35,7 @@ _MISREAD_LINE = literal(r"\r(?!\z)|^(?! *\r?\z)[\x00- ]+\z")
 def has_oversized_file(spark: SparkSession, path: str) -> bool:
     """Tell whether one task per file would keep the cluster waiting for a single file."""
     total = Location(spark, path).size()
-    limit = max(OVERSIZED_BYTES, OVERSIZED_SHARES * total // spark.sparkContext.defaultParallelism)
+    limit = max(OVERSIZED_BYTES, OVERSIZED_SHARES * total // task_count(spark))
     if total <= limit:
         return False
     return not spark.read.load(path, "binaryFile").where(f"length > {limit}").isEmpty()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymart.parallel import task_count
 from tallymart.sources.csv import stream_csv
 from tallymart.sources.records import land_records
 from tallymart.workspace import ScratchFolder, new_folder
@@ -53,7 +54,7 @@ class Feed:
         """Split a table of raw CSV records into deliveries of CSV files, in record order."""
         spark = records.sparkSession
         feed = cls(spark, deliveries, lambda path: stream_csv(spark, path, columns, INBOX_OPTIONS))
-        files = deliveries * spark.sparkContext.defaultParallelism
+        files = max(deliveries, task_count(spark))
         land_records(records, list(columns), feed.waiting.path, files)
         return feed
 

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tallymart.functions.text import MISSING_TOKENS
+from tallymart.parallel import task_count
 from tallymart.sinks.files import export_csv, read_export
 from tallymart.sources import splits
 from tallymart.sources.csv import HeaderError, read_csv
@@ -121,7 +122,7 @@ def test_records_are_mended_wherever_the_splits_fall(spark, tmp_path):
 
 def test_only_a_file_that_dwarfs_its_share_is_oversized(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(splits, "OVERSIZED_BYTES", 10)
-    monkeypatch.setattr(splits, "OVERSIZED_SHARES", spark.sparkContext.defaultParallelism / 2)
+    monkeypatch.setattr(splits, "OVERSIZED_SHARES", task_count(spark) / 2)
     for name in "abc":
         write(tmp_path / name, "x" * 100)
     assert not splits.has_oversized_file(spark, str(tmp_path))

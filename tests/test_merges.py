@@ -90,6 +90,22 @@ def test_a_merge_that_stops_midway_loses_no_rows(spark, namespace, monkeypatch,
     assert namespace.table_names() == ["t"]
 
 
+def test_files_left_by_a_killed_first_write_do_not_block_the_next(spark, namespace, monkeypatch):
+    folder = spark.catalog.getDatabase(namespace.name).locationUri
+
+    def die_before_registering(_, name, content, partition_by):
+        content.write.parquet(f"{folder}/{name}")
+        raise InterruptedError
+
+    table = KeyedTable(namespace, "t", ["id"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Namespace, "_write", die_before_registering)
+        table.store(frame(spark, COLUMNS, (1, 1, "partial")))
+    assert not table.exists()
+    table.store(frame(spark, COLUMNS, (2, 2, "whole")))
+    assert rows(table.read()) == [(2, 2, "whole")]
+
+
 def test_a_partition_lost_in_mid_overwrite_is_restored(spark, namespace, monkeypatch):
     columns = "id int, day int"
     table = KeyedTable(namespace, "t", ["id", "day"], divided_by="day")
