@@ -99,7 +99,10 @@ def stream_csv(
     options: Mapping[str, str] | None = None,
     multiline: bool = True,
 ) -> DataFrame:
-    """Return the accepted, typed records of the files that arrive under ``path``, as a stream."""
+    """Return the accepted, typed records of the files that arrive under ``path``, as a stream.
+
+    No file need exist yet, so ``columns`` must list the whole header, in order.
+    """
     reader = spark.readStream.options(**_options(multiline), **(options or {}))
     scan = reader.schema(_text_schema(list(columns))).csv(path)
     return _typed(accepted(_classify(scan, list(columns))), columns)
