@@ -20,7 +20,9 @@ def cluster(
     settled. There is one per cluster, so they are broadcast.
     """
     points = materialize(frame).withColumn("_features", array_to_vector(quote(point)))
-    if points.isEmpty():
+    lowest, highest = points.agg(F.min(quote(point)), F.max(quote(point))).first()
+    if lowest == highest:
+        # Spark's k-means needs two different points.
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
         k_means = KMeans(featuresCol="_features", k=clusters, maxIter=passes, seed=seed)

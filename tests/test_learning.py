@@ -102,6 +102,13 @@ def test_equal_points_share_a_cluster_when_there_are_few(spark):
     assert one != other and near == far == 0
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_a_single_shape_is_one_cluster(spark, copies):
+    points = spark.range(copies).selectExpr("array(0.5D, 0.5D) AS point")
+    clustered = cluster(points, "point", 2, 8).select("cluster_no", "squared_distance")
+    assert rows(clustered) == [(0, 0.0)] * copies
+
+
 def test_scores_are_predicted_better_than_by_their_mean(spark, medium_dir):
     result = rows(predict_score(spark, medium_dir))
     known = np.array([row[1:] for row in result if row[1] is not None])
@@ -151,9 +158,12 @@ def test_held_out_targets_play_no_part_in_training(spark, predict, target, decoy
     assert rows(first.drop("y")) == rows(second.drop("y"))
 
 
-@pytest.mark.parametrize(("feature", "label"), [("1D", "id % 2"), ("id", "1"), ("id", "NULL")])
-def test_constant_features_or_targets_still_give_predictions(spark, feature, label):
-    source = spark.range(20).selectExpr(
+@pytest.mark.parametrize("size", [3, 20])
+@pytest.mark.parametrize(
+    ("feature", "label"), [("1D", "id % 2"), ("id", "0"), ("id", "1"), ("id", "NULL")]
+)
+def test_constant_features_or_targets_still_give_predictions(spark, feature, label, size):
+    source = spark.range(size).selectExpr(
         "id", f"{feature} AS x", f"double({label}) AS y", f"string({label}) AS kind"
     )
     numbers = predict_number(source, "id", ["x"], "y", 0.0, 1.0).select("prediction")
