@@ -35,6 +35,14 @@ class Location:
         """Create the folder and its parents."""
         self._system.mkdirs(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; it must not exist yet."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Rename the file or folder."""
         if not self._system.rename(self._path, target._path):

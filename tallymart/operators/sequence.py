@@ -1,4 +1,4 @@
-"""Numbering and gap filling along an order, for groups of any size up to the whole table.
+"""Numbering, running totals and gap filling along an order, for groups of any size.
 
 A plain window sends each group to one task. Here the order is cut into ranges, the window runs
 inside each range, and what it misses from the ranges before comes from a table of carry-over
@@ -12,7 +12,7 @@ column must be never null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,6 +67,22 @@ def number_across(frame: DataFrame, name: str, part: str, order: Sequence[str])
     return _run(split, [_count(name, 1)], (), order)
 
 
+def running_totals(
+    frame: DataFrame,
+    totals: Mapping[str, str],
+    order: Sequence[str],
+    groups: Sequence[str] = (),
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add each of ``totals``: the sum of the column it maps to, up to and including the row."""
+    sums = []
+    for name, column in totals.items():
+        added = f"sum(coalesce({quote(column)}, 0))"
+        combined = "{inside} + coalesce({carried}, 0)"
+        sums.append(_Running(name, added, added, "sum({total})", combined))
+    return _run(split_into_ranges(frame, groups, order, ranges), sums, groups, order)
+
+
 def fill_backward(
     frame: DataFrame,
     columns: Sequence[str],

@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +72,14 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class WorkingTables(ExitStack):
+    """The intermediate tables of a job with many steps, all removed when its block ends."""
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once and return it as read from the shared folder."""
+        return self.enter_context(materialized(frame))
+
+
 def _written(frame: DataFrame, folder: ScratchFolder) -> DataFrame:
     frame.write.parquet(folder.path, mode="append")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
