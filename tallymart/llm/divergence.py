@@ -49,11 +49,11 @@ class Rules:
     max_repeat_percent: int = 20
     common_words: int = 16
     max_class_distance: float = 0.25
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.18
     min_chars_judged: int = 50
-    min_words_judged: int = 30
+    min_words_judged: int = 50
     min_reference_texts: int = 10
-    noise_allowance: float = 3.0
+    noise_allowance: float = 2.0
 
 
 def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
