@@ -31,10 +31,11 @@ from tallymart.llm.tasks import opens_run
 
 _STEM_LENGTHS = (4, 6)
 
-_MIN_EVIDENCE = 2.5
-_STEPS = 300
+_MIN_LOG_LIKELIHOOD_RATIO = 5.0
+_STEPS = 500
 _STEP_SIZE = 0.1
-_SPARSITY = 1e-4
+_SPARSITY = 3e-5
+_DROPOUT = 0.3
 
 
 def fit_toxicity(
@@ -77,7 +78,8 @@ def word_and_stem_features(texts: pa.Array) -> Indicators:
 def train(matrix: Indicators, confirmed: np.ndarray, prior: float) -> LinearModel:
     """Minimize the non-negative risk with Adam. ``confirmed`` marks the toxic examples.
 
-    Weights stay at or above zero: harmless words around an insult do not excuse it.
+    Weights stay at or above zero: harmless words around an insult do not excuse it. Each step
+    sees a random part of the features, so that the model does not come to need many insults.
     """
     weights = np.zeros(FEATURES, np.float32)
     prior = min(max(prior, 1e-6), 1 - 1e-6)
@@ -87,14 +89,16 @@ def train(matrix: Indicators, confirmed: np.ndarray, prior: float) -> LinearMode
 
     telling = _telling_features(matrix, confirmed)
     present = telling[matrix.features]
-    columns = (np.cumsum(telling) - 1)[matrix.features[present]]
-    matrix = Indicators(matrix.height, matrix.rows[present], columns)
+    rows, columns = matrix.rows[present], (np.cumsum(telling) - 1)[matrix.features[present]]
 
+    random = np.random.default_rng(0)
     values = np.append(np.zeros(telling.sum()), log_odds)
     momentum, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        slopes = risk_slopes(matrix.dot(values) + values[-1], confirmed, prior)
-        gradient = np.append(matrix.column_sums(slopes, len(values) - 1) + _SPARSITY, slopes.sum())
+        shown = random.random(len(rows)) >= _DROPOUT
+        seen = Indicators(matrix.height, rows[shown], columns[shown])
+        slopes = risk_slopes(seen.dot(values) + values[-1], confirmed, prior)
+        gradient = np.append(seen.column_sums(slopes, len(values) - 1) + _SPARSITY, slopes.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         values -= _STEP_SIZE * momentum / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
@@ -121,4 +125,11 @@ def _telling_features(matrix: Indicators, confirmed: np.ndarray) -> np.ndarray:
     share = confirmed.mean()
     in_toxic = np.bincount(matrix.features[confirmed[matrix.rows]], minlength=FEATURES)
     in_all = np.bincount(matrix.features, minlength=FEATURES)
-    return in_toxic - share * in_all > _MIN_EVIDENCE * np.sqrt(share * (1 - share) * in_all + 1)
+    telling = in_toxic > share * in_all
+    toxic, total = in_toxic[telling], in_all[telling]
+    evidence = sum(
+        seen * np.log(np.maximum(seen, 1) / (total * expected))
+        for seen, expected in ((toxic, share), (total - toxic, 1 - share))
+    )
+    telling[telling.copy()] = evidence > _MIN_LOG_LIKELIHOOD_RATIO
+    return telling
