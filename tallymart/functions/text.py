@@ -1,4 +1,4 @@
-"""Interpret raw text: missing tokens, numbers, lookups, field counts and comparable names."""
+"""Interpret raw text: missing tokens, numbers, flags, lookups and comparable names."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ INFERABLE_TYPES = ("bigint", "double", "string")
 # Spark's casts also take "1d", "Infinity" and tabs, so numbers are matched before they are cast.
 _WHOLE_NUMBER = literal(r"^ *[+-]?[0-9]+ *\z")
 _DECIMAL = literal(r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *\z")
-_QUOTED_FIELD = literal(r'(?<=^|,)"(?:[^"]++|"")*+"')
+_FLAG = literal(r"(?i)^(?:true|false)\z")
 _MISSING = ", ".join(map(literal, MISSING_TOKENS))
 
 
@@ -64,12 +64,10 @@ def narrowest_type(column: str) -> Column:
              ELSE 2 END""")
 
 
-def field_count(column: str) -> Column:
-    """The number of fields in the text of one CSV record. Commas inside quotes do not separate."""
-    record = quote(column)
-    stripped = f"regexp_replace({record}, {_QUOTED_FIELD}, '')"
-    bare = f"""if(contains({record}, '"'), {stripped}, {record})"""
-    return F.expr(f"octet_length({bare}) - octet_length(replace({bare}, ',', '')) + 1")
+def is_flag(column: str) -> Column:
+    """Whether a field is ``true`` or ``false`` in any case; null if it is missing."""
+    text = quote(column)
+    return F.expr(f"if({text} IN ({_MISSING}), NULL, {text} RLIKE {_FLAG})")
 
 
 def looked_up(column: str, lookup: Mapping[object, object]) -> Column:

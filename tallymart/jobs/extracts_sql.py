@@ -48,10 +48,13 @@ def last(rows: str, key: str, order: str = "row_no DESC") -> str:
 
 def split_records(extract: str) -> str:
     """An export's records that are not blank, with their ``fields``; missing ones are null."""
+    opening = """'^"((?:[^"]|"")*)"'"""
+    unquoted = f"""replace(regexp_extract(f, {opening}, 1), '""', '"')
+        || regexp_replace(f, {opening}, '')"""
     return f"""(
         SELECT *, [if(list_contains({MISSING}, text), NULL, text) FOR text IN
-                   [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN
-                    regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^,]*)', 1)]] AS fields
+                   [{unquoted} FOR f IN
+                    regexp_extract_all(',' || record, ',((?:"(?:[^"]|"")*")?[^,]*)', 1)]] AS fields
         FROM {extract}_csv WHERE NOT regexp_full_match(record, ' *'))"""
 
 

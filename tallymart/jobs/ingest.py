@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.jobs.extracts import (
@@ -27,8 +30,7 @@ from tallymart.sources.csv import (
     unreadable_values,
 )
 from tallymart.sources.ingest import Source, count_csv_sources, read_sources
-from tallymart.sources.records import misshapen_records
-from tallymart.sources.splits import read_records
+from tallymart.sources.records import line_break_summary, misshapen_records
 from tallymart.workspace import materialize, new_folder
 
 
@@ -52,13 +54,13 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every accepted record is looked at, so a single odd value shows up as a wider type.
     """
-    sources = _landed_exports(spark, data_dir)
+    with _landed_exports(spark, data_dir) as sources:
 
-    def infer(name: str) -> DataFrame:
-        path = sources[name].path
-        return infer_types(accepted(read_fields(spark, path, read_header(spark, path))))
+        def infer(name: str) -> DataFrame:
+            path = sources[name].path
+            return infer_types(accepted(read_fields(spark, path, read_header(spark, path))))
 
-    return union_labelled(run_each(spark, infer, sources), "source_table")
+        return materialize(union_labelled(run_each(spark, infer, sources), "source_table"))
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -80,9 +82,10 @@ def csv_multi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reviews are delivered only now and then, so their absence is reported and fails nothing.
     """
-    titles, *others = _landed_exports(spark, data_dir).items()
     reviews = "anime_reviews_csv", Source(f"{data_dir}/anime_reviews.csv", optional=True)
-    return count_csv_sources(spark, dict([titles, reviews, *others]))
+    with _landed_exports(spark, data_dir) as sources:
+        titles, *others = sources.items()
+        return materialize(count_csv_sources(spark, dict([titles, reviews, *others])))
 
 
 def csv_unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,27 +99,23 @@ def csv_unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_line_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records of each export's files that span several lines.
+    """Count each export's records that span several lines or hold only control characters.
 
-    An export without any can be declared ``multiline: false``, and is then cheaper to read.
+    An export without any can be declared ``multiline: false``, which lets Spark split its files.
     """
-    sources = _landed_exports(spark, data_dir)
-
-    def count(name: str) -> DataFrame:
-        found = read_records(spark, sources[name].path).where("NOT is_header")
-        return found.selectExpr("regexp_count(record, '\\n') + 1 AS lines").selectExpr(
-            "count(1) AS record_count",
-            "count_if(lines > 1) AS multiline_count",
-            "max(lines) AS max_lines",
-        )
-
-    return union_labelled(run_each(spark, count, sources), "source_table")
+    summaries = {
+        f"{name}_csv": line_break_summary(records(spark, data_dir, name))
+        for name in CATALOGUE.sources
+    }
+    return union_labelled(summaries, "source_table")
 
 
 def _load(spark: SparkSession, data_dir: str, table: str, catalog: Catalog | None) -> DataFrame:
-    spec = landed_spec(spark, data_dir, CATALOGUE.only([table]))
-    return stored(clean_tables(spec, read_sources(spark, spec.sources))[table], table, catalog)
+    with landed_spec(spark, data_dir, CATALOGUE.only([table])) as spec:
+        return stored(clean_tables(spec, read_sources(spark, spec.sources))[table], table, catalog)
 
 
-def _landed_exports(spark: SparkSession, data_dir: str) -> dict[str, Source]:
-    return {f"{name}_csv": one for name, one in landed_spec(spark, data_dir).sources.items()}
+@contextmanager
+def _landed_exports(spark: SparkSession, data_dir: str) -> Iterator[dict[str, Source]]:
+    with landed_spec(spark, data_dir) as spec:
+        yield {f"{name}_csv": source for name, source in spec.sources.items()}

@@ -66,9 +66,11 @@ CSV_UNREADABLE_NUMBERS = " UNION ALL ".join(
 )
 
 CSV_LINE_BREAKS = " UNION ALL ".join(
-    f"""SELECT '{extract}_csv' AS source_table, count(*) AS record_count,
-               count(*) FILTER (contains(record, chr(10))) AS multiline_count,
-               max(len(string_split(record, chr(10))))::INT AS max_lines
+    rf"""SELECT '{extract}_csv' AS source_table, count(*) AS record_count,
+               count(*) FILTER (regexp_matches(record, '[\r\n]')) AS multiline_count,
+               max(len(regexp_split_to_array(record, '\r\n|\r|\n')))::INT AS max_lines,
+               count(*) FILTER (regexp_full_match(record, '[\x00- ]*[\x00-\x1f][\x00- ]*'))
+                   AS control_only_count
         FROM {extract}_csv"""
     for extract in HEADERS
 )

@@ -4,30 +4,38 @@ Blank records and records with too many fields are skipped, short ones are padde
 missing tokens and unreadable numbers become null. Spark's ``DROPMALFORMED`` mode is no substitute:
 it drops short records as well, and which rows it drops depends on the columns selected later.
 
-Where quoted fields may hold line breaks (``multiline``), Spark reads each file in one task. A
-source with a file too large for that is read in splits instead, which costs a shuffle if any
-record does span lines.
+Spark's reader only finds the records. Their text is then split by the same expressions whether it
+comes from a file of any size, a stream or a table. A record that breaks the quoting rules fails the
+read, because it may have swallowed the records after it.
+
+With ``multiline``, quoted fields may hold line breaks; records end in LF or CRLF, and each file is
+read by one task. Without it, every line is a record, a lone CR ends one too, and files are split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymart.functions.quoting import ddl, literal, quote, quoted
-from tallymart.functions.text import INFERABLE_TYPES, field_count, narrowest_type, parse_field
+from tallymart.functions.records import field_count, field_text, is_one_record, raw_fields
+from tallymart.functions.text import INFERABLE_TYPES, is_flag, narrowest_type, parse_field
 from tallymart.operators.checks import nulled_values
 from tallymart.sources.positions import POSITION, file_position
-from tallymart.sources.splits import has_oversized_file, lines_are_records, read_records
 
 # A quote is escaped by doubling it, and no other character is special.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 OVER_LONG = "_over_long"
 
-_RAW = "_raw_record"
+# Spark reserves room for this many fields per task, and fails the read at a record with more.
+MAX_FIELDS = 1 << 20
+
+_FILE_OPTIONS = {**QUOTING, "header": True, "maxColumns": MAX_FIELDS, "columnPruning": False}
+_MULTILINE = {"multiLine": True, "lineSep": "\n"}
 
 
 class HeaderError(ValueError):
@@ -36,36 +44,40 @@ class HeaderError(ValueError):
 
 def read_header(spark: SparkSession, path: str, multiline: bool = True) -> list[str]:
     """Return the column names in a source's header. An unnamed column is ``_c`` and its index."""
-    return spark.read.csv(path, header=True, multiLine=multiline, **QUOTING).columns
+    names = _header_reader(spark.read, multiline).csv(path).columns
+    if any("\r" in name for name in names):
+        raise HeaderError(f"The lines of {path} end in a lone CR; declare it multiline: false")
+    return names
 
 
 def read_fields(
-    spark: SparkSession, path: str, names: Sequence[str], multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str],
+    multiline: bool = True,
+    loose_quotes: bool = False,
 ) -> DataFrame:
     """Return every record that is not blank as text fields, with ``POSITION`` and ``OVER_LONG``.
 
     A file whose header is not ``names`` fails the read. Positions follow the files in name order
-    and the records within each file.
+    and the records within each file. ``is_one_record`` explains ``loose_quotes``.
     """
-    if multiline and has_oversized_file(spark, path):
-        if not lines_are_records(spark, path):
-            return _without_headers(split_fields(read_records(spark, path), names), names)
-        multiline = False
-
-    # Spark's header check would reject the names that Spark itself gives to unnamed columns.
-    reader = spark.read.options(**_options(multiline)).schema(_text_schema(names))
-    scan = reader.csv(path, enforceSchema=len(_named(names)) < len(names))
-    return _classify(scan.withColumn(POSITION, file_position(scan)), names)
+    scan = _scan(spark.read, path, len(names), multiline)
+    if len(scan.inputFiles()) > 1:
+        _check_headers(spark, path, names, multiline)
+    placed = scan.withColumn(POSITION, file_position(scan))
+    return split_fields(_records(placed, len(names), loose_quotes), names)
 
 
 def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Like ``read_fields``, for whole records in the column ``record``. Other columns pass."""
-    fields = F.from_csv("record", ddl(dict.fromkeys(names, "string")), QUOTING)
     others = [name for name in records.columns if name != "record"]
+    fields = [field_text(f"get(_fields, {n})").alias(name) for n, name in enumerate(names)]
     return (
         records.where("trim(record) <> ''")
-        .withColumns({"_fields": fields, OVER_LONG: field_count("record") > len(names)})
-        .selectExpr("_fields.*", *quoted(others), OVER_LONG)
+        .withColumn("_fields", raw_fields("record"))
+        .withColumn(OVER_LONG, field_count("record") > len(names))
+        .select(*fields, *quoted(others), OVER_LONG)
     )
 
 
@@ -74,22 +86,24 @@ def read_csv(
     path: str,
     columns: Mapping[str, str] | None = None,
     multiline: bool = True,
+    loose_quotes: bool = False,
+    infer_flags: bool = False,
 ) -> DataFrame:
     """Return a source's accepted records, typed, with their ``POSITION``.
 
     ``columns`` declares types by name, and the header must have those names in some order. Any
-    other columns pass through, and an extra pass infers their types.
+    other columns pass through, and an extra pass infers their types as ``infer_types`` does.
     """
     names, types = read_header(spark, path, multiline), dict(columns or {})
     if not names:
         raise HeaderError(f"{path} has no header")
     if absent := [name for name in types if name not in names]:
         raise HeaderError(f"The header of {path} lacks {absent}")
-    fields = accepted(read_fields(spark, path, names, multiline))
+    fields = accepted(read_fields(spark, path, names, multiline, loose_quotes))
     if len(types) < len(names):
-        inferred = infer_types(fields.drop(*types)).collect()
+        inferred = infer_types(fields.drop(*types), infer_flags).collect()
         types |= {row.column_name: row.inferred_type for row in inferred}
-    return _typed(fields, types)
+    return typed(fields, types)
 
 
 def stream_csv(
@@ -98,14 +112,25 @@ def stream_csv(
     columns: Mapping[str, str],
     options: Mapping[str, str] | None = None,
     multiline: bool = True,
+    check_headers: bool = True,
 ) -> DataFrame:
     """Return the accepted, typed records of the files that arrive under ``path``, as a stream.
 
-    No file need exist yet, so ``columns`` must list the whole header, in order.
+    No file need exist yet, so ``columns`` must list the whole header, in order. With
+    ``check_headers``, a second scan that yields no rows stops the stream at any other header.
     """
-    reader = spark.readStream.options(**_options(multiline), **(options or {}))
-    scan = reader.schema(_text_schema(list(columns))).csv(path)
-    return _typed(accepted(_classify(scan, list(columns))), columns)
+    names, options = list(columns), options or {}
+    scan = _scan(spark.readStream.options(**options), path, len(names), multiline)
+    fields = accepted(split_fields(_records(scan, len(names)), names))
+    if check_headers:
+        checked = _with_header(spark.readStream.options(**options), path, names, multiline)
+        fields = fields.union(checked.where(f"length({quote(names[0])}) < 0"))
+    return typed(fields, columns)
+
+
+def typed(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Give text fields their types. Missing tokens and unreadable values become null."""
+    return fields.withColumns({name: parse_field(name, kind) for name, kind in columns.items()})
 
 
 def accepted(fields: DataFrame) -> DataFrame:
@@ -113,26 +138,27 @@ def accepted(fields: DataFrame) -> DataFrame:
     return fields.where(f"NOT {OVER_LONG}").drop(OVER_LONG)
 
 
-def infer_types(fields: DataFrame) -> DataFrame:
+def infer_types(fields: DataFrame, flags: bool = False) -> DataFrame:
     """Return per text column the narrowest type that holds all its values, and how many it has.
 
-    Gaps do not widen a type. A column without values is a double.
+    Gaps do not widen a type. A column without values is a double. With ``flags``, one whose values
+    are all ``true`` or ``false``, in any case, is a boolean.
     """
     names = [name for name in fields.columns if name != POSITION]
     types = ", ".join(map(literal, INFERABLE_TYPES))
     empty = INFERABLE_TYPES.index("double")
     rows = ", ".join(
-        f"""struct({literal(name)} AS column_name, {number} AS column_no,
-                   count({quote(name)}) AS present_count,
-                   count(1) - count({quote(name)}) AS missing_count,
-                   elt(coalesce(max({quote(name)}), {empty}) + 1, {types}) AS inferred_type)"""
-        for number, name in enumerate(names, start=1)
-    )
-    return (
-        fields.withColumns({name: narrowest_type(name) for name in names})
-        .selectExpr(f"array({rows}) AS columns")
-        .selectExpr("inline(columns)")
+        f"""struct({literal(name)} AS column_name, {n + 1} AS column_no,
+                   count(type_{n}) AS present_count,
+                   count(1) - count(type_{n}) AS missing_count,
+                   if(every(flag_{n}), 'boolean',
+                      elt(coalesce(max(type_{n}), {empty}) + 1, {types})) AS inferred_type)"""
+        for n, name in enumerate(names)
     )
+    kinds = [narrowest_type(name).alias(f"type_{n}") for n, name in enumerate(names)]
+    marks = [(is_flag(name) & F.lit(flags)).alias(f"flag_{n}") for n, name in enumerate(names)]
+    summary = fields.select(*kinds, *marks).selectExpr(f"array({rows}) AS columns")
+    return summary.selectExpr("inline(columns)")
 
 
 def unreadable_values(fields: DataFrame, columns: Mapping[str, str], position: str) -> DataFrame:
@@ -142,44 +168,45 @@ def unreadable_values(fields: DataFrame, columns: Mapping[str, str], position: s
     return nulled_values(texts, values, position)
 
 
-def _options(multiline: bool) -> dict[str, object]:
-    # With column pruning on, the parser stops early and never sees that a record is too long.
-    return {
-        "header": True,
-        "enforceSchema": False,
-        **QUOTING,
-        "multiLine": multiline,
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": _RAW,
-        "columnPruning": False,
-    }
+_Reader = DataFrameReader | DataStreamReader
 
 
-def _named(names: Sequence[str]) -> list[str]:
-    return [name for index, name in enumerate(names) if name != f"_c{index}"]
+def _scan(reader: _Reader, path: str, width: int, multiline: bool) -> DataFrame:
+    """Read with one field too many, since Spark supplies the text only of records that misfit."""
+    schema = ddl(dict.fromkeys([*_spare_fields(width), "record"], "string"))
+    reader = reader.options(**_FILE_OPTIONS, **(_MULTILINE if multiline else {}))
+    return reader.schema(schema).csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord="record")
 
 
-def _text_schema(names: Sequence[str]) -> str:
-    return ddl(dict.fromkeys([*names, _RAW], "string"))
+def _records(scan: DataFrame, width: int, loose_quotes: bool = False) -> DataFrame:
+    """Keep the checked text of each record. One that fitted the scan becomes another as wide."""
+    spare = _spare_fields(width)
+    # Spark refuses a scan of which no field is used.
+    stand_in = f"string({spare[0]} IS NULL) || repeat(',', {width})"
+    texts = scan.withColumn("record", F.expr(f"coalesce(record, {stand_in})")).drop(*spare)
+    complaint = "'A CSV record has an unclosed quote or a stray line end: ' || left(record, 200)"
+    return texts.where(F.isnull(F.assert_true(is_one_record("record", loose_quotes), F.expr(complaint))))
 
 
-def _classify(scan: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Sort records by their raw text, which Spark supplies only where the field count is off."""
-    blank = f"{_RAW} IS NOT NULL AND {_RAW} <=> {quote(names[0])} AND trim({_RAW}) = ''"
-    over_long = F.coalesce(field_count(_RAW) > len(names), F.lit(False))
-    return scan.where(f"NOT ({blank})").withColumn(OVER_LONG, over_long).drop(_RAW)
+def _spare_fields(width: int) -> list[str]:
+    return [f"_field_{number}" for number in range(width + 1)]
 
 
-def _without_headers(fields: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Drop the first record of each file, after checking it as Spark's own reader does."""
-    checks = [f"lower({quote(name)}) <=> {literal(name.lower())}" for name in _named(names)]
-    fits = " AND ".join([*checks, f"NOT {OVER_LONG}"])
-    complaint = literal(f"CSV header does not conform to the columns {list(names)}")
-    verdict = f"""CASE WHEN NOT is_header THEN true
-                       WHEN {fits} THEN false
-                       ELSE raise_error({complaint}) END"""
-    return fields.where(verdict).drop("is_header")
+def _header_reader(reader: _Reader, multiline: bool) -> _Reader:
+    options = {**_FILE_OPTIONS, **(_MULTILINE if multiline else {})}
+    return reader.options(**options, ignoreTrailingWhiteSpace=True)
 
 
-def _typed(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return fields.withColumns({name: parse_field(name, kind) for name, kind in columns.items()})
+def _with_header(reader: _Reader, path: str, names: Sequence[str], multiline: bool) -> DataFrame:
+    """Return a scan that fails at a file with another header, if all columns have names."""
+    unnamed = any(name == f"_c{index}" for index, name in enumerate(names))
+    schema = ddl(dict.fromkeys(names, "string"))
+    return _header_reader(reader, multiline).schema(schema).csv(path, enforceSchema=unnamed)
+
+
+def _check_headers(spark: SparkSession, path: str, names: Sequence[str], multiline: bool) -> None:
+    """Open each file in a task of its own, which stops after the first record."""
+    session = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", "1t")
+    _with_header(session.read, path, names, multiline).limit(1).count()

@@ -32,7 +32,10 @@ class Source:
         columns: Types by name. For CSV, those of any further columns are inferred.
         position: A never-null column that gives the delivery order. CSV defaults to file order.
         optional: Whether a run may go on if the path does not exist.
-        multiline: Whether quoted CSV fields may hold line breaks.
+        multiline: Whether quoted CSV fields may hold line breaks. Only without them can a file be
+            read by several tasks.
+        loose_quotes: Whether text may follow the closing quote even of a field that spans lines.
+        infer_flags: Whether a CSV column of just ``true`` and ``false`` is inferred as boolean.
     """
 
     path: str
@@ -41,12 +44,15 @@ class Source:
     position: str | None = None
     optional: bool = False
     multiline: bool = True
+    loose_quotes: bool = False
+    infer_flags: bool = False
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """Return a source's rows. If their order is known, it is in the column ``POSITION``."""
     if source.format == "csv":
-        frame = read_csv(spark, source.path, source.columns, source.multiline)
+        options = source.multiline, source.loose_quotes, source.infer_flags
+        frame = read_csv(spark, source.path, source.columns, *options)
     else:
         frame = spark.read.load(source.path, source.format, ddl(source.columns) or None)
     if not source.position:
@@ -66,7 +72,8 @@ def count_csv_sources(spark: SparkSession, sources: Mapping[str, Source]) -> Dat
 
     def count(source: Source) -> DataFrame:
         header = read_header(spark, source.path, source.multiline)
-        return read_fields(spark, source.path, header, source.multiline).selectExpr(
+        fields = read_fields(spark, source.path, header, source.multiline, source.loose_quotes)
+        return fields.selectExpr(
             "true AS was_found",
             f"{len(header)} AS column_count",
             f"count_if(NOT {OVER_LONG}) AS row_count",

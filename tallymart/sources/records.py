@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.quoting import literal, literal_rows
-from tallymart.functions.text import field_count
+from tallymart.functions.records import field_count
 from tallymart.sinks.files import in_file_order
 
 RECORD_COLUMNS = {"record_no": "bigint", "record": "string"}
@@ -46,3 +46,19 @@ def misshapen_records(records: DataFrame, width: int) -> DataFrame:
         .where(f"field_count <> {width}")
         .withColumn("handling", F.expr(f"if(field_count > {width}, 'skipped', 'padded')"))
     )
+
+
+def line_break_summary(records: DataFrame) -> DataFrame:
+    """Count the records that a reader of single lines would cut up or drop.
+
+    It ends a line at LF, CRLF and a lone CR, and drops a line of nothing but control characters.
+    """
+    line_end, invisible = literal(r"\r\n|[\r\n]"), literal(r"\A(?! *\z)[\x00- ]+\z")
+    return records.selectExpr(
+        f"regexp_count(record, {line_end}) + 1 AS lines", f"record RLIKE {invisible} AS invisible"
+    ).selectExpr(
+        "count(1) AS record_count",
+        "count_if(lines > 1) AS multiline_count",
+        "max(lines) AS max_lines",
+        "count_if(invisible) AS control_only_count",
+    )

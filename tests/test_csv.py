@@ -9,15 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tallymart.functions.text import MISSING_TOKENS
-from tallymart.parallel import task_count
 from tallymart.sinks.files import export_csv, read_export
-from tallymart.sources import splits
-from tallymart.sources.csv import HeaderError, read_csv
+from tallymart.sources.csv import HeaderError, read_csv, stream_csv
 from tallymart.sources.ingest import MissingSourceError, Source, read_sources
 from tallymart.sources.positions import POSITION
-from tallymart.sources.records import land_records
+from tallymart.sources.records import land_records, line_break_summary
 from tests.odd_extracts import TEXTS
-from tests.support import frame, rows, settings
+from tests.support import frame, plan_of, rows, settings
 
 COLUMNS = {"id": "bigint", "name": "string", "score": "double"}
 
@@ -42,15 +40,6 @@ def in_order(result):
     return [tuple(row) for row in result.orderBy(POSITION).drop(POSITION).collect()]
 
 
-@pytest.fixture(params=["whole files", "splits"])
-def file_size(request, spark, monkeypatch):
-    """Read files whole, as small ones are, and then in splits, as oversized ones are."""
-    if request.param == "splits":
-        monkeypatch.setattr(splits, "OVERSIZED_BYTES", 0)
-        monkeypatch.setattr(splits, "OVERSIZED_SHARES", 0)
-
-
-@pytest.mark.usefixtures("file_size")
 @pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_long_records_are_skipped_and_short_ones_padded(spark, tmp_path, multiline, line_end):
@@ -82,7 +71,6 @@ def test_types_are_inferred_from_accepted_records_unless_pinned(spark, tmp_path)
     assert kinds == ["bigint", "double", "string", "double", "int"]
 
 
-@pytest.mark.usefixtures("file_size")
 def test_a_large_dirty_file_reads_like_the_standard_library(spark, tmp_path):
     chance = random.Random(5)
     records = [
@@ -97,7 +85,6 @@ def test_a_large_dirty_file_reads_like_the_standard_library(spark, tmp_path):
         assert in_order(read_csv(spark, path, dict.fromkeys("abc", "string"))) == expected
 
 
-@pytest.mark.usefixtures("file_size")
 @pytest.mark.parametrize(
     ("record", "expected"),
     [('1,"a\rb",2', (1, "a\rb", 2.0)), ('1,"a\r\nb",2', (1, "a\r\nb", 2.0)), ("\t", (None,) * 3)],
@@ -107,27 +94,84 @@ def test_control_characters_are_text_however_a_file_is_read(spark, tmp_path, rec
     assert in_order(read_csv(spark, path, COLUMNS)) == [expected]
 
 
-def test_records_are_mended_wherever_the_splits_fall(spark, tmp_path):
-    chance = random.Random(2)
-    fields = ["", "plain", '5" disk', 'a""b', '""', '"\n"', '"\n"",\n,""\n"', '",\r\n"']
-    fields += ['"no quotes' + "\nin several splits" * 12 + '"']
-    expected = []
-    for name in ("a.csv", "b.csv"):
-        records = [",".join(chance.choices(fields, k=3)) for _ in range(40)]
-        write(tmp_path / name, "\n".join(records))
-        expected += [(number == 0, record) for number, record in enumerate(records)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "70"}):
-        assert in_order(splits.read_records(spark, str(tmp_path))) == expected
+@pytest.fixture(params=["multiline", "lines", "stream"])
+def read_text(request, spark, tmp_path):
+    """Read one file's text into sorted rows of three strings, with each of the readers."""
+
+    def read(text):
+        (tmp_path / "inbox").mkdir()
+        path, columns = write(tmp_path / "inbox" / "a.csv", text), dict.fromkeys("abc", "string")
+        if request.param != "stream":
+            return rows(read_csv(spark, path, columns, request.param == "multiline").drop(POSITION))
+        writer = stream_csv(spark, str(tmp_path / "inbox"), columns).writeStream
+        writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+        writer.start(f"{tmp_path}/rows").awaitTermination()
+        return rows(spark.read.parquet(f"{tmp_path}/rows"))
+
+    read.by_line = request.param == "lines"
+    return read
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'a,b,c\r\n1,2,3\nx,y,"z"\n',
+        'a,b,c\n1,2,3\r\n\r\nx,y,"z"\r\n',
+        "\na,b,c\n1,2,3\nx,y,z",
+        f"a,b,c\n{',' * 21_000}\n1,2,3\nx,y,z\n",
+    ],
+    ids=["CRLF header", "CRLF records", "blank first line", "very wide record"],
+)
+def test_every_reader_gives_the_same_rows(read_text, text):
+    assert read_text(text) == [("1", "2", "3"), ("x", "y", "z")]
+
+
+def test_loose_quotes_are_plain_text(read_text):
+    text = 'a,b,c\n"Zelpa, complete" 7" disc,12" disc,"say ""hi"""!\n1,"2" ,3\n'
+    assert read_text(text) == [("1", "2 ", "3"), ('Zelpa, complete 7" disc', '12" disc', 'say "hi"!')]
+
+
+def test_line_breaks_in_quotes_stay_or_are_refused(read_text):
+    text = 'a,b,c\r\n1,"x\r\ny","z\r"\r\n'
+    if read_text.by_line:
+        with pytest.raises(Exception, match="unclosed quote"):
+            read_text(text)
+    else:
+        assert read_text(text) == [("1", "x\r\ny", "z\r")]
+
+
+@pytest.mark.parametrize("header_end", ["\r", "\n"])
+def test_lone_carriage_returns_end_lines_or_are_refused(read_text, header_end):
+    text = f"a,b,c{header_end}1,2,3\rx,y,z\r"
+    if read_text.by_line:
+        assert read_text(text) == [("1", "2", "3"), ("x", "y", "z")]
+    else:
+        with pytest.raises(Exception, match="lone CR|stray line end|FAILED_READ_FILE"):
+            read_text(text)
+
+
+@pytest.mark.parametrize("records", ['1,"2,3\n4,5,6', '1,2,"3\n4,5,6', '1,"2,3\n4,5,6\n7,"8,9'])
+def test_unclosed_quotes_fail_the_read(read_text, records):
+    with pytest.raises(Exception, match="unclosed quote"):
+        read_text(f"a,b,c\n{records}\n")
+
+
+def test_another_header_fails_the_read(read_text):
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        read_text("a,b,d\n1,2,3\n")
+
+
+def test_flags_are_inferred_only_on_request(spark, tmp_path):
+    path = write(tmp_path / "flags.csv", "flag,padded,gaps\nTRUE,true,\nfalse,true ,\nNA,true,\n")
+    assert in_order(read_csv(spark, path))[0] == ("TRUE", "true", None)
+    flagged = read_csv(spark, path, infer_flags=True)
+    assert in_order(flagged) == [(True, "true", None), (False, "true ", None), (None, "true", None)]
 
 
-def test_only_a_file_that_dwarfs_its_share_is_oversized(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(splits, "OVERSIZED_BYTES", 10)
-    monkeypatch.setattr(splits, "OVERSIZED_SHARES", task_count(spark) / 2)
-    for name in "abc":
-        write(tmp_path / name, "x" * 100)
-    assert not splits.has_oversized_file(spark, str(tmp_path))
-    write(tmp_path / "d", "x" * 1000)
-    assert splits.has_oversized_file(spark, str(tmp_path))
+def test_line_breaks_are_counted_in_one_aggregate(spark):
+    records = frame(spark, "record string", '"a\rb"', '"a\r\nb\nc"', "\t", " ", "plain")
+    summary = line_break_summary(records)
+    assert "Window" not in plan_of(summary) and rows(summary) == [(5, 2, 3, 1)]
 
 
 def test_positions_follow_file_names_and_splits_not_sizes(spark, tmp_path):
@@ -138,7 +182,6 @@ def test_positions_follow_file_names_and_splits_not_sizes(spark, tmp_path):
         assert in_order(result) == [(n,) for n in range(3400)]
 
 
-@pytest.mark.usefixtures("file_size")
 def test_files_whose_headers_differ_fail(spark, tmp_path):
     write(tmp_path / "sound.csv", 'id,name,score\n1,"x\ny",2\n')
     write(tmp_path / "swapped.csv", "name,id,score\nx,1,2\n")
@@ -146,7 +189,6 @@ def test_files_whose_headers_differ_fail(spark, tmp_path):
         read_csv(spark, str(tmp_path), COLUMNS).collect()
 
 
-@pytest.mark.usefixtures("file_size")
 def test_columns_go_by_name_and_further_ones_pass_through(spark, tmp_path):
     path = write(tmp_path / "wider.csv", ',score,name,id,extra\n0,2,"x\ny",1,0.5\n')
     result = read_csv(spark, path, COLUMNS).drop(POSITION)
