@@ -7,7 +7,8 @@ following delivery, and ``<name>_csv`` an export held as raw CSV records. ``row_
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from importlib.resources import files
 
@@ -49,6 +50,12 @@ COUNTERS = (*LIST_COUNTERS, "total")
 SCORE_LABELS = CATALOGUE.tables[COUNT_HISTOGRAM].labels
 EXTRACT_DAY = CATALOGUE.tables[COUNT_HISTOGRAM].stamp["load_date"]
 
+# The columns of the disc shop's two exports.
+SHOP_HEADERS = {
+    "releases": "id,Release Name,region,dubbed,boxed,discs,price,released,load_date".split(","),
+    "release_sales": "release_id,outlet,units,load_date".split(","),
+}
+
 # The documented airing statuses and audience ratings.
 STATUSES = ("Finished Airing", "Currently Airing", "Not yet aired")
 RATINGS = (
@@ -70,15 +77,17 @@ def typed_spec(data_dir: str, spec: Spec = CATALOGUE, delivery: str = "") -> Spe
     return replace(spec, sources=sources)
 
 
-def landed_spec(spark: SparkSession, data_dir: str, spec: Spec = CATALOGUE) -> Spec:
-    """Land the exports that ``spec`` needs as CSV files, and return it reading from those."""
-    landed = spec.under(ScratchFolder(spark, "landing").path)
+@contextmanager
+def landed_spec(spark: SparkSession, data_dir: str, spec: Spec = CATALOGUE) -> Iterator[Spec]:
+    """Land the exports that ``spec`` needs as CSV files for a block, which gets it reading those."""
+    with ScratchFolder(spark, "landing") as folder:
+        landed = spec.under(folder.path)
 
-    def land(name: str) -> None:
-        land_records(records(spark, data_dir, name), header(name), landed.sources[name].path)
+        def land(name: str) -> None:
+            land_records(records(spark, data_dir, name), header(name), landed.sources[name].path)
 
-    run_each(spark, land, landed.sources)
-    return landed
+        run_each(spark, land, landed.sources)
+        yield landed
 
 
 def notes_source(data_dir: str) -> Source:
@@ -88,7 +97,7 @@ def notes_source(data_dir: str) -> Source:
 
 def header(extract: str) -> list[str]:
     """Return the column names of an extract's CSV export."""
-    return list(CATALOGUE.sources[extract].columns)
+    return list(SHOP_HEADERS.get(extract) or CATALOGUE.sources[extract].columns)
 
 
 def records(spark: SparkSession, data_dir: str, extract: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymart.parallel import task_count
 from tallymart.sources.csv import stream_csv
 from tallymart.sources.records import land_records
-from tallymart.workspace import ScratchFolder, new_folder
+from tallymart.workspace import ScratchFolder
 
 DELIVERIES = 3
 
@@ -29,8 +30,8 @@ class Feed:
     def __init__(
         self, spark: SparkSession, deliveries: int, open_inbox: Callable[[str], DataFrame]
     ) -> None:
-        folder = ScratchFolder(spark, "feed")
-        self.waiting, self.inbox = folder / "waiting", folder / "inbox"
+        self.folder = ScratchFolder(spark, "feed")
+        self.waiting, self.inbox = self.folder / "waiting", self.folder / "inbox"
         self.inbox.make_folder()
         self.stream = open_inbox(self.inbox.path)
         self.deliveries_left = deliveries
@@ -53,7 +54,11 @@ class Feed:
     ) -> Feed:
         """Split a table of raw CSV records into deliveries of CSV files, in record order."""
         spark = records.sparkSession
-        feed = cls(spark, deliveries, lambda path: stream_csv(spark, path, columns, INBOX_OPTIONS))
+
+        def open_inbox(path: str) -> DataFrame:
+            return stream_csv(spark, path, columns, INBOX_OPTIONS, check_headers=False)
+
+        feed = cls(spark, deliveries, open_inbox)
         files = max(deliveries, task_count(spark))
         land_records(records, list(columns), feed.waiting.path, files)
         return feed
@@ -70,9 +75,13 @@ def replay(feeds: Collection[Feed], start: Callable[[str], StreamingQuery]) -> N
     """After each delivery, ``start`` the job and wait until it has caught up and stopped.
 
     The job is given the same new checkpoint folder each time, so it resumes where it left off.
+    That folder and the feeds' files are removed at the end.
     """
-    checkpoint = new_folder(next(iter(feeds)).stream.sparkSession, "stream")
-    while pending := [feed for feed in feeds if feed.deliveries_left]:
-        for feed in pending:
-            feed.deliver()
-        start(checkpoint).awaitTermination()
+    spark = next(iter(feeds)).stream.sparkSession
+    with ScratchFolder(spark, "stream") as checkpoint, ExitStack() as folders:
+        for feed in feeds:
+            folders.enter_context(feed.folder)
+        while pending := [feed for feed in feeds if feed.deliveries_left]:
+            for feed in pending:
+                feed.deliver()
+            start(checkpoint.path).awaitTermination()

@@ -40,15 +40,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 class ScratchFolder(Location):
-    """A folder of this run's own in the shared folder, removed at the latest when Spark exits."""
+    """A new folder in the shared folder, removed when its block ends or else when Spark exits."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         super().__init__(spark, new_folder(spark, label))
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        """Remove the folder now."""
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 
@@ -65,11 +67,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows needed only within a block, as in a stream's batch."""
-    folder = ScratchFolder(frame.sparkSession, "rows")
-    try:
+    with ScratchFolder(frame.sparkSession, "rows") as folder:
         yield _written(frame, folder)
-    finally:
-        folder.remove()
 
 
 class WorkingTables(ExitStack):

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 
 from tallymart.functions.quoting import literal_rows
+from tallymart.workspace import shared_folder
 
 
 def frame(spark, columns, *values):
@@ -52,6 +53,12 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def working_folders(spark):
+    """Return the intermediate tables, landed files and feeds that lie in the shared folder."""
+    folders = Path(shared_folder(spark), "tallymart").glob("*")
+    return {one for one in folders if one.name.startswith(("rows_", "landing_", "feed_", "stream_"))}
+
+
 def plan_of(result):
     """Return the text of a frame's physical plan."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
