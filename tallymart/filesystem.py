@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file, a folder or a glob on one of Hadoop's file systems."""
+    """A file or a folder on one of Hadoop's file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -21,10 +21,9 @@ class Location:
         """Return the path in full, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
-    def size(self) -> int:
-        """Return the number of bytes in all that the path matches; 0 if it matches nothing."""
-        matches = self._system.globStatus(self._path) or ()
-        return sum(self._system.getContentSummary(one.getPath()).getLength() for one in matches)
+    def exists(self) -> bool:
+        """Tell whether there is a file or folder at the path."""
+        return self._system.exists(self._path)
 
     def names(self) -> list[str]:
         """Return a folder's entries, sorted, without the markers and checksums that Spark skips."""

@@ -24,7 +24,8 @@ from tallymart.jobs.extracts import (
 )
 from tallymart.operators.clean import stamp
 from tallymart.operators.dedup import keep_last
-from tallymart.operators.merge import compare, replace_and_report
+from tallymart.operators.joins import join
+from tallymart.operators.merge import compare
 from tallymart.operators.timeline import last_per_day
 from tallymart.plans.incremental import IncrementalRefresh
 from tallymart.sinks.catalog import Catalog
@@ -36,13 +37,16 @@ from tallymart.workspace import materialized
 def upsert_titles(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
     """Merge the next delivery into the stored titles, its rows replacing stored ones whole.
 
-    ``outcome`` says whether the last merge kept, inserted or replaced each title.
+    ``outcome`` compares each title with the history: kept from it, replaced, or inserted since.
     """
     table = KeyedTable(home(spark, catalog), "merged_titles", ID)
     if not table.exists():
-        table.store(stamp(latest(spark, data_dir, TITLES), {"outcome": "inserted"}))
+        table.store(stamp(latest(spark, data_dir, TITLES), {"outcome": "kept"}))
+    known = stamp(table.read().where("outcome <> 'inserted'").select(*ID), {"outcome": "replaced"})
     delivery = latest(spark, data_dir, TITLES, delivery=NEXT)
-    table.merge(delivery, lambda stored: replace_and_report(stored, delivery, ID, "outcome"))
+    marked = join(delivery, known, ID, "left", match_nulls=True).fillna({"outcome": "inserted"})
+    with materialized(marked) as rows:
+        table.upsert(rows)
     return table.read()
 
 
@@ -58,10 +62,10 @@ def upsert_newest_stats(
         rows = polls(spark, data_dir, STATS, delivery).where("anime_id IS NOT NULL")
         return stamp(keep_last(rows, ID, ["load_date", ROW_NO]).drop(ROW_NO), {"origin": origin})
 
-    table = KeyedTable(home(spark, catalog), "newest_stats", ID)
+    table = KeyedTable(home(spark, catalog), "newest_stats", ID, newest_by=["load_date"])
     if not table.exists():
         table.store(newest("base", ""))
-    table.upsert(newest("next", NEXT), newest_by=["load_date"])
+    table.upsert(newest("next", NEXT))
     return table.read()
 
 

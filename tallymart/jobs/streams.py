@@ -32,10 +32,11 @@ from tallymart.operators.clean import clean
 from tallymart.parallel import run_each
 from tallymart.plans.incremental import IncrementalRefresh
 from tallymart.sinks.catalog import Catalog, Namespace
-from tallymart.sinks.keyed import KeyedTable, shards_for
+from tallymart.sinks.keyed import KeyedTable
 from tallymart.sources.ingest import read_sources
 from tallymart.streaming.feed import Feed, replay
 from tallymart.streaming.tables import (
+    SERIAL_RANGE,
     append_rows,
     append_unseen,
     keep_current,
@@ -72,21 +73,17 @@ def stream_drop_resent_rows(
     feed = Feed.of_rows(raw_rows(spark, data_dir, SCORES, NEXT))
     votes = _cleaned(feed.stream, SCORES)
     replay([feed], partial(append_unseen, votes, namespace, table, ROW_NO))
-    return namespace.read(table)
+    return namespace.read(table).drop(SERIAL_RANGE)
 
 
 def stream_current_stats(
-    spark: SparkSession, data_dir: str, catalog: Catalog | None = None, shards: int | None = None
+    spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
-    """Keep a table of each title's last delivered counters and of how often it was polled.
-
-    A batch rewrites the ``shards`` that it touches. By default, large feeds get more.
-    """
+    """Keep a table of each title's last delivered counters and of how often it was polled."""
     table = KeyedTable(_without(spark, catalog, "current_stats"), "current_stats", ID)
     feed = Feed.of_rows(raw_rows(spark, data_dir, STATS))
-    shards = shards or shards_for(feed.waiting.size())
     counters = _cleaned(feed.stream, STATS).select(*ID, *COUNTERS, "load_date", ROW_NO)
-    replay([feed], partial(keep_current, counters, table, ROW_NO, "poll_count", shards=shards))
+    replay([feed], partial(keep_current, counters, table, ROW_NO, "poll_count"))
     return table.read()
 
 
@@ -129,12 +126,11 @@ def stream_weekly_activity(
 
 
 def stream_mart_percent(
-    spark: SparkSession, data_dir: str, catalog: Catalog | None = None, shards: int | None = None
+    spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
     """Keep the percentage report current from streams of titles, counters and votes.
 
-    After every batch the stored report equals one built from all rows so far. A batch rewrites the
-    ``shards`` that it touches. By default their number follows the size of the largest feed.
+    After every batch the stored report equals one built from all rows so far.
     """
     catalog = catalog or Catalog.private(spark)
     spec = replace(typed_spec(data_dir), namespace=LIVE_NAMESPACE)
@@ -144,8 +140,7 @@ def stream_mart_percent(
     extracts = read_sources(spark, spec.sources)
     feeds = run_each(spark, lambda name: Feed.of_rows(extracts[name]), extracts)
     streams = {name: feed.stream for name, feed in feeds.items()}
-    shards = shards or shards_for(max(feed.waiting.size() for feed in feeds.values()))
-    replay(feeds.values(), partial(keep_reports, streams, live, shards=shards))
+    replay(feeds.values(), partial(keep_reports, streams, live))
     return live.read(PERCENT_MART)
 
 

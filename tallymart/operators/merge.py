@@ -12,16 +12,6 @@ from tallymart.operators.dedup import keep_last
 from tallymart.operators.joins import join
 
 
-def replace_keys(
-    stored: DataFrame, delivery: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
-) -> DataFrame:
-    """Drop the stored rows of the ``withdrawn`` keys, by default the delivered ones, then add
-    the delivery. Where Spark finds the keys small enough to broadcast, no stored row is shuffled.
-    """
-    outdated = (delivery if withdrawn is None else withdrawn).selectExpr(*quoted(keys))
-    return join(stored, outdated, keys, "left_anti", match_nulls=True).unionByName(delivery)
-
-
 def keep_newest(
     stored: DataFrame, delivery: DataFrame, keys: Sequence[str], newest_by: Sequence[str]
 ) -> DataFrame:
@@ -32,26 +22,6 @@ def keep_newest(
     return keep_last(both, keys, [*newest_by, "_delivered"]).drop("_delivered")
 
 
-def replace_and_report(
-    stored: DataFrame, delivery: DataFrame, keys: Sequence[str], outcome: str
-) -> DataFrame:
-    """Let delivered rows win, and say in ``outcome`` if a key was kept, inserted or replaced.
-
-    Both sides have one row per key.
-    """
-    row = f"struct({listed(delivery.columns)})"
-    same_key = " AND ".join(f"_old.{key} <=> _new.{key}" for key in quoted(keys))
-    verdict = """CASE WHEN _new IS NULL THEN 'kept'
-                      WHEN _old IS NULL THEN 'inserted'
-                      ELSE 'replaced' END"""
-    return (
-        stored.selectExpr(f"{row} AS _old")
-        .join(delivery.selectExpr(f"{row} AS _new"), F.expr(same_key), "full")
-        .withColumns({"_row": F.coalesce("_new", "_old"), outcome: F.expr(verdict)})
-        .select("_row.*", outcome)
-    )
-
-
 def compare(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Say for each delivered key whether it is new, changed or the same, and what changed.
 

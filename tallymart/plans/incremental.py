@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from tallymart.sinks.catalog import Catalog
 from tallymart.sinks.keyed import KeyedTable
 from tallymart.sinks.publish import publish_together
 from tallymart.sources.positions import POSITION
-from tallymart.workspace import materialized
+from tallymart.workspace import WorkingTables, materialized
 
 
 class IncrementalRefresh:
@@ -46,7 +45,12 @@ class IncrementalRefresh:
         self.by_position = by_position
         _require_mergeable(self.spec)
         self.tables = {
-            name: KeyedTable(catalog.namespace(spec.namespace_of(name)), name, table.key)
+            name: KeyedTable(
+                catalog.namespace(spec.namespace_of(name)),
+                name,
+                table.key,
+                newest_by=[POSITION] if by_position and isinstance(table, CleanTable) else (),
+            )
             for name, table in self.spec.tables.items()
             if name in self.reports or isinstance(table, CleanTable)
         }
@@ -55,43 +59,45 @@ class IncrementalRefresh:
         """Return the tables that have yet to be stored or created."""
         return [name for name, table in self.tables.items() if not table.exists()]
 
-    def store(self, raw: Mapping[str, DataFrame], shards: int | None = None) -> None:
+    def store(self, raw: Mapping[str, DataFrame]) -> None:
         """Write all tables afresh from whole extracts, given by source name."""
 
         def write(name: str, rows: DataFrame) -> None:
-            self.tables[name].store(rows, shards)
+            self.tables[name].store(rows)
 
         cleaned = self._clean(raw)
         publish_together(cleaned, write)
         publish_together(self._derive({name: self.tables[name].read() for name in cleaned}), write)
 
-    def create(self, like: Mapping[str, DataFrame], shards: int | None = None) -> None:
+    def create(self, like: Mapping[str, DataFrame]) -> None:
         """Create the missing tables, empty. ``like`` gives the columns of each source."""
         if missing := self.missing_tables():
             cleaned = self._clean(like)
             frames = cleaned | self._derive(cleaned)
             for name in missing:
-                self.tables[name].create(frames[name], shards)
+                self.tables[name].create(frames[name])
 
     def apply(self, delivery: Mapping[str, DataFrame]) -> None:
         """Take in new rows of some or all sources. Keys can enter or leave a report.
 
-        The cleaned delivery is stored first. Spark then knows its size, and where it is small
-        enough to broadcast, the stored tables are filtered by it without being shuffled.
+        Only the delivered rows and their report rows are written. The stored rows of the
+        delivered keys are read for that, and none is rewritten.
         """
-        lazy, newest_by = self._clean(delivery), [POSITION] if self.by_position else []
-        with ExitStack() as scratch:
-            cleaned = run_each(
-                self.spark, lambda name: scratch.enter_context(materialized(lazy[name])), lazy
-            )
-            publish_together(cleaned, lambda name, rows: self.tables[name].upsert(rows, newest_by))
+        lazy = self._clean(delivery)
+        with WorkingTables() as working:
+            cleaned = run_each(self.spark, lambda name: working.keep(lazy[name]), lazy)
+            publish_together(cleaned, lambda name, rows: self.tables[name].upsert(rows))
             self._recompute_reports(cleaned)
 
-    def analyze(self) -> None:
-        """Store statistics for the tables that the spec lists for it. Merging discards them."""
-        for name, table in self.tables.items():
+    def compact(self) -> None:
+        """Fold the deliveries into their tables, and store the statistics that the spec lists."""
+
+        def fold(name: str) -> None:
+            self.tables[name].compact()
             if name in self.spec.analyze:
-                table.namespace.analyze(name)
+                self.tables[name].namespace.analyze(name)
+
+        run_each(self.spark, fold, self.tables)
 
     def read(self, table: str) -> DataFrame:
         """Return a report or a cleaned table as it is stored."""
@@ -110,10 +116,9 @@ class IncrementalRefresh:
         )
         keys = union_all(rows.selectExpr(*quoted(self.key)) for rows in delivered)
         with materialized(keys.distinct()) as touched:
-            nearby = {name: self.tables[name].read(near=touched) for name in spec.clean_tables}
             current = {
-                name: join(rows, touched, self.key, "left_semi", match_nulls)
-                for name, rows in nearby.items()
+                name: join(self.read(name), touched, self.key, "left_semi", match_nulls)
+                for name in spec.clean_tables
             }
             publish_together(
                 self._derive(current), lambda name, rows: self.tables[name].restate(touched, rows)

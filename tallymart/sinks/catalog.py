@@ -9,14 +9,16 @@ the next writer finds the staged table and finishes the job. Each table has one
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.filesystem import Location
 from tallymart.functions.quoting import ddl, listed, literal, quote
 from tallymart.operators.keys import require_key
+from tallymart.sinks.statements import run_statements
 from tallymart.workspace import shared_folder, unique_name
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,9 @@ _WHOLE_DIVIDED = f"{_WHOLE}_divided"
 _PARTS = f"{_STAGED}_parts"
 _MOVED = f"{_STAGED}_moved"
 
+# What follows a view's name in the names of the tables that exist only for it.
+BEHIND_VIEW = "__behind_"
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -56,16 +61,6 @@ class Catalog:
         return namespace
 
 
-@contextmanager
-def scratch_namespace(spark: SparkSession) -> Iterator[Namespace]:
-    """Provide a new namespace in the shared folder, and drop it afterwards."""
-    namespace = Catalog.private(spark).namespace("scratch")
-    try:
-        yield namespace
-    finally:
-        namespace.drop()
-
-
 def partition_values(frame: DataFrame, column: str) -> set[object]:
     """Return the values of a partition column, which are no more than a catalog holds anyway."""
     return {value for (value,) in frame.selectExpr(quote(column)).distinct().collect()}
@@ -127,9 +122,41 @@ class Namespace:
             f"USING parquet {layout}"
         )
 
+    def create_view(self, view: str, query: str, comments: Mapping[str | None, str | None]) -> None:
+        """Create a view. ``comments`` lists all its columns, as ``descriptions`` returns them."""
+        said = {name: f"COMMENT {literal(text)}" if text else "" for name, text in comments.items()}
+        own = said.pop(None, "")
+        columns = ", ".join(f"{quote(name)} {comment}" for name, comment in said.items())
+        self.spark.sql(f"CREATE VIEW {self.qualified(view)} ({columns}) {own} AS {query}")
+
     def drop_table(self, table: str) -> None:
-        """Drop a table if it exists."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        """Drop a table if it exists, or a view of that name with the tables ``BEHIND_VIEW``."""
+        try:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        except AnalysisException as error:
+            if error.getCondition() != "WRONG_COMMAND_FOR_OBJECT_TYPE":
+                raise
+            for behind in self.table_names(f"{table}{BEHIND_VIEW}*"):
+                self.drop_table(behind)
+            self.spark.sql(f"DROP VIEW {self.qualified(table)}")
+
+    def rename(self, table: str, name: str) -> None:
+        """Give a table a name that no other has.
+
+        A folder of that name, as a killed writer may leave, is in the way. It is set aside under
+        another name for its owner to look at.
+        """
+        folder = Location(self.spark, self.spark.catalog.getDatabase(quote(self.name)).locationUri)
+        if (folder / name.lower()).exists() and not self.has(name):
+            aside = folder / unique_name(f"{name}__leftover")
+            log.warning("%s has files but is no table; they are now in %s", name, aside.path)
+            (folder / name.lower()).move_to(aside)
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(name)}")
+
+    def execute(self, statements: Sequence[str]) -> None:
+        """Run SQL statements in order, in which ``{namespace}`` stands for this namespace."""
+        named = [statement.replace("{namespace}", quote(self.name)) for statement in statements]
+        run_statements(self.spark, named)
 
     def truncate(self, table: str) -> None:
         """Empty a table but keep its definition."""
@@ -147,12 +174,10 @@ class Namespace:
     def replace(self, table: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Store ``frame`` as ``table``, leaving nothing of an earlier table of that name.
 
-        ``frame`` may read the table that it replaces. A new table is written in place.
+        ``frame`` may read the table that it replaces.
         """
-        if self.recover(table):
-            self.swap_in(table, frame, partition_by)
-        else:
-            self._write(table, frame, partition_by)
+        self.recover(table)
+        self.swap_in(table, frame, partition_by)
 
     def swap_in(self, table: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Store ``frame`` by way of a staged table, so that no stop leaves half of it in place.
@@ -161,7 +186,9 @@ class Namespace:
         """
         staged = unique_name(table + (_WHOLE_DIVIDED if partition_by else _WHOLE))
         self._write(staged, frame, partition_by)
-        self.recover(table)
+        self._exchange(staged, table)
+        if partition_by:
+            self.recover(table)
 
     def rewrite(self, table: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Replace an existing table's rows, keeping its columns, types and descriptions."""
@@ -183,6 +210,21 @@ class Namespace:
             emptied = f"PARTITION ({quote(column)} = {literal(value)})"
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {emptied}")
 
+    def partition_count(self, table: str) -> int:
+        """Return how many partitions the catalog lists for a table."""
+        return len(self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect())
+
+    def write_partition(self, table: str, frame: DataFrame, column: str, value: object) -> None:
+        """Store one partition. The catalog lists a new one only once it is complete."""
+        place = f"{self.qualified(table)} PARTITION ({quote(column)} = {literal(value)})"
+        session, view = frame.sparkSession, unique_name("partition")
+        self._by_name(table, frame).drop(column).hint("rebalance").createTempView(view)
+        try:
+            session.sql(f"INSERT OVERWRITE {place} TABLE {view}")
+        finally:
+            session.catalog.dropTempView(view)
+        self.refresh(table)
+
     def reload(
         self, table: str, frame: DataFrame, key: Sequence[str] = (), lookup_by: Sequence[str] = ()
     ) -> None:
@@ -198,7 +240,7 @@ class Namespace:
         if self.recover(table):
             self.rewrite(table, self._by_name(table, frame))
         else:
-            self._write(table, frame)
+            self.swap_in(table, frame)
 
     def recover(self, table: str) -> bool:
         """Put any completely staged content of a table in place; tell whether the table exists."""
@@ -243,7 +285,7 @@ class Namespace:
         if _WHOLE_DIVIDED in staged:
             self.create_table(table + _MOVED, {"marker": "int"})
         self.drop_table(table)
-        self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {self.qualified(table)}")
+        self.rename(staged, table)
 
     def _copy_partitions(self, staged: str, table: str) -> None:
         # The overwrite mode is a session setting; a session of its own keeps it from other writers.

@@ -1,132 +1,143 @@
-"""Tables with one row per key that take in deliveries by copy-on-write.
+"""Tables with one row per key that take in deliveries.
 
-A table may be divided by one of its key columns, such as a day, or into hash shards of its first
-key column. Either way a key never changes partition, so a merge reads and rewrites only the
-partitions that the delivery touches. An undivided table is rewritten whole.
+A delivery's keys usually lie all over the table, so rewriting what it touches would rewrite
+everything. Instead each delivery is appended as a partition of a second table, and the table's name
+becomes a view in which the last row of each key wins. ``compact`` makes it one plain table again.
+
+A table that is divided by a key column, such as a day, has its touched partitions rewritten.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.quoting import literal, quote
-from tallymart.operators.merge import keep_newest, replace_keys
-from tallymart.sinks.catalog import Namespace, partition_values
-
-# The shard column's name ends in the number of shards, so the table itself says how it is divided.
-_SHARD = "shard_of_"
-
-SHARD_BYTES = 128 << 20
-MIN_SHARDS = 16
-MAX_SHARDS = 1 << 14
-
-
-def shards_for(size: int) -> int | None:
-    """Return how many shards suit a table of ``size`` bytes.
+from tallymart.functions.quoting import listed, literal, quote, quoted
+from tallymart.operators.joins import join
+from tallymart.operators.merge import keep_newest
+from tallymart.sinks.catalog import BEHIND_VIEW, Namespace, partition_values
 
-    A small table gets none, because nearly every delivery would touch all of its few shards.
-    """
-    shards = math.ceil(size / SHARD_BYTES)
-    return min(shards, MAX_SHARDS) if shards >= MIN_SHARDS else None
+_DELIVERY = "delivery__no"
+_REMOVED = "key__removed"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table, its key, and the key column that divides it, if one does."""
+    """A stored table and its key.
+
+    Attributes:
+        divided_by: The key column that divides the table into partitions, if one does.
+        newest_by: Columns by which a stored row that is higher outlasts a delivered one.
+    """
 
     namespace: Namespace
     name: str
     keys: Sequence[str]
     divided_by: str | None = None
+    newest_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.divided_by and self.divided_by not in self.keys:
             raise ValueError(f"{self.name} can only be divided by one of its keys {self.keys}")
 
     def exists(self) -> bool:
-        """Tell whether the table exists, once any interrupted merge has been finished."""
-        return self.namespace.recover(self.name)
-
-    def store(self, rows: DataFrame, shards: int | None = None) -> None:
+        """Tell whether the table exists, once any interrupted change has been finished."""
+        if self.namespace.recover(self.name):
+            return True
+        if found := self.namespace.has(self._base):
+            self._create_view()
+        return found
+
+    def store(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``. A new table exists only once it is complete."""
-        part = self._new_partition_column(shards)
-        self.namespace.recover(self.name)
-        self.namespace.swap_in(self.name, self._laid_out(rows, part), part)
+        self.exists()
+        self.namespace.replace(self.name, self._laid_out(rows), self.divided_by)
 
-    def create(self, like: DataFrame, shards: int | None = None) -> None:
+    def create(self, like: DataFrame) -> None:
         """Create the table, empty and with the columns of ``like``, unless it exists."""
         if not self.exists():
-            part = self._new_partition_column(shards)
-            self.namespace.create_table(self.name, dict(self._placed(like, part).dtypes), part)
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """Return the stored rows: all, or those of the partitions that the keys ``near`` touch."""
-        stored, part = self._open()
-        if part and near is not None:
-            stored = stored.where(_among(part, self._partitions_of(near, part)))
-        return _without_shard(stored, part)
-
-    def upsert(self, delivery: DataFrame, newest_by: Sequence[str] = ()) -> None:
-        """Merge one row per key. A stored row stays only if it is higher by ``newest_by``."""
-        if newest_by:
-            self.merge(delivery, lambda stored: keep_newest(stored, delivery, self.keys, newest_by))
+            self.namespace.create_table(self.name, dict(like.dtypes), self.divided_by)
+
+    def read(self) -> DataFrame:
+        """Return the current row of every key."""
+        return self.namespace.read(self.name)
+
+    def upsert(self, delivery: DataFrame) -> None:
+        """Take in one row per key. ``delivery`` must not read this table."""
+        if self.divided_by:
+            self.merge(delivery, lambda old: keep_newest(old, delivery, self.keys, self.newest_by))
         else:
-            self.merge(delivery, lambda stored: replace_keys(stored, delivery, self.keys))
+            self._append(delivery)
 
     def restate(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows of ``keys`` and add ``rows``, which hold some or all of those keys."""
-        self.merge(keys, lambda stored: replace_keys(stored, rows, self.keys, keys))
+        if self.divided_by or self.newest_by:
+            raise ValueError(f"No keys can be removed from {self.name}")
+        marked = rows.withColumn(_REMOVED, F.lit(False))
+        changes = join(keys, marked, self.keys, "left", match_nulls=True)
+        self._append(changes.fillna({_REMOVED: True}))
 
     def merge(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows around the ``touched`` keys with ``change`` of those rows."""
-        self.namespace.recover(self.name)
-        stored, part = self._open()
-        if not part:
-            self.namespace.rewrite(self.name, change(stored))
-            return
-        partitions = self._partitions_of(touched, part)
-        if not partitions:
-            return
-        affected = _without_shard(stored.where(_among(part, partitions)), part)
-        rows = self._laid_out(change(affected), part)
-        touches_every_shard = part == f"{_SHARD}{len(partitions)}"
-        if touches_every_shard:
-            self.namespace.rewrite(self.name, rows, part)
-        else:
-            self.namespace.replace_partitions(self.name, rows, part, partitions)
-
-    def _open(self) -> tuple[DataFrame, str | None]:
-        stored = self.namespace.read(self.name)
-        last = stored.columns[-1]
-        return stored, last if last.startswith(_SHARD) else self.divided_by
-
-    def _new_partition_column(self, shards: int | None) -> str | None:
-        return self.divided_by or (f"{_SHARD}{shards}" if shards else None)
-
-    def _placed(self, rows: DataFrame, part: str | None) -> DataFrame:
-        if part == self.divided_by:
-            return rows
-        # Hashed as text, a key finds its shard whichever integer type it is delivered in.
-        shard = f"pmod(xxhash64(string({quote(self.keys[0])})), {part.removeprefix(_SHARD)})"
-        return rows.withColumn(part, F.expr(f"CAST({shard} AS INT)"))
-
-    def _laid_out(self, rows: DataFrame, part: str | None) -> DataFrame:
+        """Rewrite the partitions of the ``touched`` keys, or an undivided table, with ``change``."""
+        self.exists()
+        if not self.divided_by:
+            self.namespace.rewrite(self.name, change(self.read()))
+        elif partitions := partition_values(touched, self.divided_by):
+            rows = self._laid_out(change(self.read().where(among(self.divided_by, partitions))))
+            self.namespace.replace_partitions(self.name, rows, self.divided_by, partitions)
+
+    def compact(self) -> None:
+        """Fold the appended deliveries into the table, which makes reading it cheaper."""
+        if self.exists() and self.namespace.has(self._base):
+            self.namespace.rewrite(self.name, self.read())
+
+    @property
+    def _base(self) -> str:
+        return f"{self.name}{BEHIND_VIEW}base"
+
+    @property
+    def _deliveries(self) -> str:
+        return f"{self.name}{BEHIND_VIEW}deliveries"
+
+    def _append(self, changes: DataFrame) -> None:
+        namespace = self.namespace
+        if self.exists() and not namespace.has(self._base):
+            columns = {**dict(self.read().dtypes), _REMOVED: "boolean", _DELIVERY: "int"}
+            namespace.drop_table(self._deliveries)
+            namespace.create_table(self._deliveries, columns, _DELIVERY)
+            namespace.rename(self.name, self._base)
+            self._create_view()
+        number = namespace.partition_count(self._deliveries) + 1
+        namespace.write_partition(self._deliveries, changes, _DELIVERY, number)
+
+    def _create_view(self) -> None:
+        """Define the current rows so that only those of delivered keys need to be compared."""
+        columns = self.namespace.read(self._base).columns
+        base, deliveries = map(self.namespace.qualified, (self._base, self._deliveries))
+        same_key = " AND ".join(f"b.{key} <=> d.{key}" for key in quoted(self.keys))
+        row, order = listed([*columns, _REMOVED]), listed([*self.newest_by, _DELIVERY])
+        query = f"""
+            SELECT * FROM {base} b ANTI JOIN {deliveries} d ON {same_key}
+            UNION ALL
+            SELECT {", ".join(f"winner.{name}" for name in quoted(columns))}
+            FROM (SELECT max_by(struct({row}), struct({order})) AS winner
+                  FROM (SELECT * FROM {deliveries}
+                        UNION ALL
+                        SELECT *, false, 0 FROM {base} b SEMI JOIN {deliveries} d ON {same_key}
+                        WHERE {bool(self.newest_by)})
+                  GROUP BY {listed(self.keys)})
+            WHERE winner.{_REMOVED} IS NOT TRUE"""
+        self.namespace.create_view(self.name, query, self.namespace.descriptions(self._base))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for writing; rebalancing splits the large ones."""
-        return self._placed(rows, part).hint("rebalance", part) if part else rows
-
-    def _partitions_of(self, rows: DataFrame, part: str) -> set[object]:
-        return partition_values(self._placed(rows, part), part)
-
-
-def _among(part: str, values: set[object]) -> str:
-    listed = f"{quote(part)} IN ({', '.join(map(literal, values))})" if values else "false"
-    return f"{listed} OR {quote(part)} IS NULL" if None in values else listed
+        return rows.hint("rebalance", self.divided_by) if self.divided_by else rows
 
 
-def _without_shard(stored: DataFrame, part: str | None) -> DataFrame:
-    return stored.drop(part) if part and part.startswith(_SHARD) else stored
+def among(column: str, values: set[object]) -> str:
+    """The SQL condition that selects some partitions by their values."""
+    known = f"{quote(column)} IN ({', '.join(map(literal, values))})" if values else "false"
+    return f"{known} OR {quote(column)} IS NULL" if None in values else known

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymart.functions.quoting import listed, literal, literal_rows, quote, quoted
+from tallymart.functions.quoting import listed, literal_rows, quote, quoted
 from tallymart.operators.union import union_all
 from tallymart.plans.incremental import IncrementalRefresh
-from tallymart.sinks.catalog import Namespace
-from tallymart.sinks.keyed import KeyedTable
-from tallymart.workspace import materialized
+from tallymart.sinks.catalog import Namespace, partition_values
+from tallymart.sinks.keyed import KeyedTable, among
 
 LAST_BATCH = "last_batch"
+SERIAL_RANGE = "serial_range"
+
+COMPACT_EVERY = 100
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -44,25 +46,26 @@ def append_unseen(
     table: str,
     serial: str,
     checkpoint: str,
+    span: int = 1 << 28,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append one row per ``serial``, a never-null number that copies of a row share.
 
     Copies can be any time apart, so a state store would have to hold every number for ever. The
-    table already does: a batch is checked against the stored numbers within its own range, which
-    Parquet's statistics narrow to the recent files when numbers mostly rise.
+    table already does. It has a partition, named in ``SERIAL_RANGE``, for each ``span`` numbers,
+    and a batch is checked against the partitions of its own rows alone. A table keeps its span.
     """
-    namespace.create_table(table, dict(stream.dtypes))
-    number = quote(serial)
+    placed = stream.withColumn(SERIAL_RANGE, F.expr(f"{quote(serial)} DIV {span}"))
+    namespace.create_table(table, dict(placed.dtypes), SERIAL_RANGE)
 
     def take(batch: DataFrame, _: int) -> None:
-        lowest, highest = batch.selectExpr(f"min({number})", f"max({number})").first()
-        in_range = f"{number} BETWEEN {literal(lowest)} AND {literal(highest)}"
-        seen = namespace.read(table).where(in_range).selectExpr(number)
-        namespace.append(table, batch.dropDuplicates([serial]).join(seen, serial, "left_anti"))
+        own_ranges = among(SERIAL_RANGE, partition_values(batch, SERIAL_RANGE))
+        seen = namespace.read(table).where(own_ranges).selectExpr(quote(serial))
+        unseen = batch.dropDuplicates([serial]).join(seen, serial, "left_anti")
+        namespace.append(table, unseen.hint("rebalance", SERIAL_RANGE))
         namespace.refresh(table)
 
-    return _writer(stream, checkpoint, every).foreachBatch(take).start()
+    return _writer(placed, checkpoint, every).foreachBatch(take).start()
 
 
 def keep_current(
@@ -71,14 +74,16 @@ def keep_current(
     position: str,
     count: str,
     checkpoint: str,
-    shards: int | None = None,
+    state_partitions: int | None = None,
+    compact_every: int = COMPACT_EVERY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each key's row of highest ``position``, with the number of its rows as ``count``.
 
     Spark's state holds one entry per key, off the heap, and is fed by partial aggregates, so a hot
-    key costs no more than any other. Only the keys that a batch changed are merged into the table.
-    The state has a partition for each of the table's ``shards``, and at least one per core.
+    key costs no more than any other. Only the keys that a batch changed are written to the table,
+    which is compacted after every ``compact_every`` batches. By default the state has a partition
+    for each core.
     """
     values = [name for name in stream.columns if name not in table.keys]
     current = (
@@ -89,14 +94,15 @@ def keep_current(
         )
         .selectExpr(*quoted(table.keys), "_row.*", quote(count))
     )
-    table.create(current, shards)
+    table.create(current)
 
-    def take(changed: DataFrame, _: int) -> None:
-        with materialized(changed) as rows:
-            table.upsert(rows)
+    def take(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     spark = stream.sparkSession
-    with _state_settings(spark, max(shards or 1, spark.sparkContext.defaultParallelism)):
+    with _state_settings(spark, state_partitions or spark.sparkContext.defaultParallelism):
         return _writer(current, checkpoint, every).outputMode("update").foreachBatch(take).start()
 
 
@@ -132,23 +138,26 @@ def keep_reports(
     streams: Mapping[str, DataFrame],
     reports: IncrementalRefresh,
     checkpoint: str,
-    shards: int | None = None,
+    compact_every: int = COMPACT_EVERY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep reports current from one stream per source, in any order of arrival.
 
-    The streams run as one query, so that each table has one writer and one checkpoint.
+    The streams run as one query, so that each table has one writer and one checkpoint. The tables
+    are compacted after every ``compact_every`` batches.
     """
     if not reports.by_position:
         raise ValueError("Streams arrive out of order, so the reports must merge by position")
-    reports.create(streams, shards)
+    reports.create(streams)
     merged = union_all(
         stream.selectExpr(f"struct(*) AS {quote(name)}") for name, stream in streams.items()
     )
 
-    def take(batch: DataFrame, _: int) -> None:
+    def take(batch: DataFrame, batch_id: int) -> None:
         parts = {name: batch.where(f"{quote(name)} IS NOT NULL") for name in streams}
         reports.apply({name: part.select(f"{quote(name)}.*") for name, part in parts.items()})
+        if (batch_id + 1) % compact_every == 0:
+            reports.compact()
 
     return _writer(merged, checkpoint, every).foreachBatch(take).start()
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from tallymart.plans.incremental import IncrementalRefresh
 from tallymart.plans.spec import SpecError, parse_spec
 from tallymart.sinks.catalog import Namespace
 from tallymart.sinks.dialects import identifiers
-from tallymart.sinks.keyed import KeyedTable, shards_for
+from tallymart.sinks.keyed import KeyedTable
 from tallymart.sources.ingest import read_sources
 from tests.support import assert_same_rows, frame, query, rows
 
@@ -23,24 +24,44 @@ def files_of(table):
     return set(table.namespace.read(table.name).inputFiles())
 
 
-@pytest.mark.parametrize("shards", [None, 2, 50])
-def test_delivered_rows_replace_stored_ones_and_merging_again_changes_nothing(
-    spark, namespace, shards
-):
+def file_names(table):
+    return {path.rpartition("/")[2] for path in files_of(table)}
+
+
+def test_delivered_rows_replace_stored_ones_and_merging_again_changes_nothing(spark, namespace):
     table = KeyedTable(namespace, "t", ["id"])
-    table.store(frame(spark, COLUMNS, (1, 5, "kept"), (2, 5, "old"), (None, 5, "old")), shards)
+    table.store(frame(spark, COLUMNS, (1, 5, "kept"), (2, 5, "old"), (None, 5, "old")))
     delivery = [(2, 1, None), (3, 1, "new"), (4, 1, "new"), (5, 1, "new"), (None, 1, "new")]
     for _ in range(2):
         table.upsert(frame(spark, COLUMNS, *delivery))
         assert rows(table.read()) == [(1, 5, "kept"), *delivery]
-    assert namespace.table_names() == ["t"]
+    table.compact()
+    assert rows(table.read()) == [(1, 5, "kept"), *delivery] and namespace.table_names() == ["t"]
 
 
-def test_an_older_row_never_overwrites_a_newer_one(spark, namespace):
+def test_a_delivery_all_over_the_keys_rewrites_no_stored_file(spark, namespace):
     table = KeyedTable(namespace, "t", ["id"])
+    table.store(spark.range(10_000, numPartitions=4).selectExpr("id", "0 AS version"))
+    for version in (1, 2):
+        before = file_names(table)
+        table.upsert(spark.range(0, 10_000, 50 * version).selectExpr("id", f"{version} AS version"))
+        assert before < file_names(table)
+    assert rows(table.read().groupBy("version").count()) == [(0, 9800), (1, 100), (2, 100)]
+
+
+def test_replacing_a_table_leaves_nothing_of_its_deliveries(spark, namespace):
+    table = KeyedTable(namespace, "t", ["id"])
+    table.store(spark.range(2))
+    table.upsert(spark.range(5))
+    namespace.replace("t", spark.range(1))
+    assert rows(table.read()) == [(0,)] and namespace.table_names() == ["t"]
+
+
+def test_an_older_row_never_overwrites_a_newer_one(spark, namespace):
+    table = KeyedTable(namespace, "t", ["id"], newest_by=["day"])
     table.store(frame(spark, COLUMNS, (1, 5, "stored"), (2, 5, "stored"), (3, 5, "stored")))
     delivery = frame(spark, COLUMNS, (1, 4, "late"), (2, 5, "tie"), (3, None, "undated"))
-    table.upsert(delivery, newest_by=["day"])
+    table.upsert(delivery)
     assert rows(table.read()) == [(1, 5, "stored"), (2, 5, "tie"), (3, 5, "stored")]
 
 
@@ -59,33 +80,35 @@ def test_only_the_touched_days_are_rewritten(spark, namespace):
     assert before & files_of(table) == {name for name in before if str(MONDAY) in name} != set()
 
 
-def test_restating_can_empty_a_shard_and_leaves_the_others_untouched(spark, namespace):
+def test_restating_removes_keys_until_they_are_delivered_again(spark, namespace):
     table = KeyedTable(namespace, "t", ["id"])
-    table.store(frame(spark, COLUMNS, (1, 1, "a"), (2, 1, "a"), (3, 1, "a")), shards=1000)
-    before = files_of(table)
+    table.store(frame(spark, COLUMNS, (1, 1, "a"), (2, 1, "a"), (3, 1, "a")))
     table.restate(frame(spark, "id bigint", 1, 2), frame(spark, COLUMNS, (2, 2, "b")))
     assert rows(table.read()) == [(2, 2, "b"), (3, 1, "a")]
-    assert len(before & files_of(table)) == 1
+    table.upsert(frame(spark, COLUMNS, (1, 3, "c")))
+    assert rows(table.read()) == [(1, 3, "c"), (2, 2, "b"), (3, 1, "a")]
 
 
 @pytest.mark.parametrize(
-    ("shards", "statement"), [(None, "DROP TABLE"), (None, "RENAME"), (1, "RENAME"), (1, "REPAIR")]
+    "statement", ["RENAME", "CREATE VIEW", "INSERT", "DROP TABLE.*base", "DROP VIEW", "staged.*RENAME"]
 )
-def test_a_merge_that_stops_midway_loses_no_rows(spark, namespace, monkeypatch, shards, statement):
+def test_a_merge_that_stops_midway_loses_no_rows(spark, namespace, monkeypatch, statement):
     table = KeyedTable(namespace, "t", ["id"])
-    table.store(frame(spark, COLUMNS, (1, 1, "kept"), (2, 1, "old")), shards)
+    table.store(frame(spark, COLUMNS, (1, 1, "kept"), (2, 1, "old")))
     delivery = frame(spark, COLUMNS, (2, 2, "new"))
     run = SparkSession.sql
 
     def stop_before(session, text):
-        if statement in text:
+        if re.search(statement, text):
             raise InterruptedError
         return run(session, text)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SparkSession, "sql", stop_before)
         table.upsert(delivery)
+        table.compact()
     table.upsert(delivery)
+    table.compact()
     assert rows(table.read()) == [(1, 1, "kept"), (2, 2, "new")]
     assert namespace.table_names() == ["t"]
 
@@ -122,16 +145,29 @@ def test_a_partition_lost_in_mid_overwrite_is_restored(spark, namespace, monkeyp
     assert rows(table.read()) == [(1, 1), (1, 2), (2, 2)]
 
 
-def test_only_large_tables_are_sharded():
-    assert [shards_for(size) for size in (0, 1 << 30, 4 << 30, 1 << 50)] == [None, None, 32, 16384]
+def test_a_divided_table_is_found_again_after_a_stop_in_mid_exchange(spark, namespace, monkeypatch):
+    table, run = KeyedTable(namespace, "t", ["id", "day"], divided_by="day"), SparkSession.sql
+
+    def stop_before_repair(session, text):
+        if "REPAIR" in text:
+            raise InterruptedError
+        return run(session, text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SparkSession, "sql", stop_before_repair)
+        table.store(frame(spark, "id int, day int", (1, 1)))
+    table.upsert(frame(spark, "id int, day int", (2, 1)))
+    assert rows(table.read()) == [(1, 1), (2, 1)] and namespace.table_names() == ["t"]
 
 
 def test_all_tables_end_the_same_if_sources_arrive_apart_or_twice(spark, catalog, odd_dir):
     warehouse = IncrementalRefresh(catalog, CATALOGUE)
-    warehouse.store(read_sources(spark, typed_spec(odd_dir).sources), shards=3)
+    warehouse.store(read_sources(spark, typed_spec(odd_dir).sources))
+    before = {name: file_names(table) for name, table in warehouse.tables.items()}
     delivery = read_sources(spark, typed_spec(odd_dir, delivery=NEXT).sources)
     warehouse.apply({"anime_scores": delivery["anime_scores"]})
     warehouse.apply(delivery)
+    assert all(before[name] < file_names(table) for name, table in warehouse.tables.items())
     for name, sql in deliveries_sql.AFTER_DELIVERY.items():
         stored = warehouse.read(name)
         expected = query(odd_dir, f"SELECT {identifiers(stored.columns)} FROM {sql}")
@@ -142,8 +178,8 @@ def test_all_tables_end_the_same_if_sources_arrive_apart_or_twice(spark, catalog
     "job", [upsert_titles, upsert_newest_stats, merge_daily_stats, title_dimension]
 )
 def test_a_second_run_merges_into_the_table_and_changes_nothing(spark, catalog, odd_dir, job):
-    first = rows(job(spark, odd_dir, catalog).drop("outcome"))
-    assert rows(job(spark, odd_dir, catalog).drop("outcome")) == first
+    first = rows(job(spark, odd_dir, catalog))
+    assert rows(job(spark, odd_dir, catalog)) == first
 
 
 @pytest.mark.parametrize(

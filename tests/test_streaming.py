@@ -1,5 +1,9 @@
 """Streams survive the worst stop: after a batch was written, but before Spark recorded that."""
 
+import re
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from tallymart.sinks.keyed import KeyedTable
 from tallymart.sources.positions import POSITION
 from tallymart.streaming.feed import INBOX_OPTIONS, Feed
 from tallymart.streaming.tables import (
+    SERIAL_RANGE,
     append_rows,
     append_unseen,
     keep_current,
@@ -76,20 +81,37 @@ def test_resent_rows_are_dropped(namespace, inbox, checkpoint, run_with_a_repeat
         [(1, 5, 0), (1, 5, 0), (1, 9, 0)],
         [(1, 5, 0), (1, 2, 0), (None, 7, None)],
     )
-    assert rows(namespace.read("t")) == [(1, 2, 0), (1, 5, 0), (1, 9, 0), (None, 7, None)]
+    stored = namespace.read("t").drop(SERIAL_RANGE)
+    assert rows(stored) == [(1, 2, 0), (1, 5, 0), (1, 9, 0), (None, 7, None)]
+
+
+def test_a_very_late_row_and_a_new_one_read_only_their_own_partitions(namespace, inbox, checkpoint):
+    def take(*numbers):
+        inbox.receive(*[(1, number, 0) for number in numbers])
+        append_unseen(inbox.stream, namespace, "t", "n", checkpoint, span=10).awaitTermination()
+
+    take(*range(55))
+    between = [path for path in namespace.read("t").inputFiles() if re.search("=[1-4]/", path)]
+    assert len(between) == 4
+    for path in between:
+        Path(urlparse(path).path).write_text("Damaged for the test, so that reading it fails.")
+    take(3, 57)
+    ends = namespace.read("t").where(f"{SERIAL_RANGE} IN (0, 5)").select("n")
+    assert rows(ends) == [(n,) for n in [*range(10), *range(50, 55), 57]]
 
 
-@pytest.mark.parametrize("shards", [None, 4])
+@pytest.mark.parametrize("compact_every", [2, 100])
 def test_a_late_row_is_counted_but_does_not_win(
-    namespace, inbox, checkpoint, run_with_a_repeated_batch, shards
+    namespace, inbox, checkpoint, run_with_a_repeated_batch, compact_every
 ):
     table = KeyedTable(namespace, "t", ["id"])
     run_with_a_repeated_batch(
-        lambda: keep_current(inbox.stream, table, "n", "polls", checkpoint, shards),
+        lambda: keep_current(inbox.stream, table, "n", "polls", checkpoint, 2, compact_every),
         [(1, 9, None), (None, 1, 1), (2, 3, 3)],
         [(1, 4, 4), (None, 2, 2)],
     )
     assert rows(table.read()) == [(1, 9, None, 2), (2, 3, 3, 1), (None, 2, 2, 2)]
+    assert (namespace.table_names() == ["t"]) == (compact_every == 2)
 
 
 def test_a_batch_is_added_to_totals_once(namespace, inbox, checkpoint, run_with_a_repeated_batch):
