@@ -11,29 +11,40 @@ import logging
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallymart.functions.quoting import quote
 from tallymart.sinks.dialects import Comments, dialect_of, identifier, identifiers
-from tallymart.workspace import unique_name
+from tallymart.sinks.statements import StatementError
+from tallymart.workspace import materialized, unique_name
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tallymart.jdbc.url"
+CONNECTIONS_SETTING = "spark.tallymart.jdbc.connections"
 PROPERTY_SETTINGS = "spark.tallymart.jdbc.properties."
 
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_TRIP = "10000"
 _HIDDEN = "__"
+_DEFAULT_CONNECTIONS = "8"
+
+# JDBC's calendar skips these days, and would store each as the day after them.
+_LOST_DAYS = ("1582-10-05", "1582-10-14")
 
 
 class Database:
     """A JDBC URL with its connection properties.
 
     Args:
-        connections: The most tasks that read or write one table at a time.
+        connections: The most tasks that read or write one table at a time. By default the
+            setting ``spark.tallymart.jdbc.connections``, or else 8.
         prefix: Put before every schema's name, to keep environments apart.
     """
 
@@ -42,14 +53,15 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int | None = None,
         prefix: str = "",
     ) -> None:
         self.spark = spark
         self.url = url
         self.dialect = dialect_of(url)
         self.properties = {"driver": self.dialect.jdbc_class, **(properties or {})}
-        self.connections = connections
+        configured = int(spark.conf.get(CONNECTIONS_SETTING, _DEFAULT_CONNECTIONS))
+        self.connections = connections or configured
         self.prefix = prefix
         self.definitions = threading.RLock()
 
@@ -92,11 +104,14 @@ class Database:
         return DatabaseSchema(self, name)
 
     def execute(self, statements: Iterable[str]) -> None:
-        """Run the statements in order, as one transaction."""
+        """Run the statements in order, as one transaction. ``StatementError`` names a failure."""
         with self.definitions, self.connect() as connection:
             with closing(connection.createStatement()) as runner:
-                for statement in statements:
-                    runner.execute(statement)
+                for step, statement in enumerate(statements, start=1):
+                    try:
+                        runner.execute(statement)
+                    except Py4JJavaError as error:
+                        raise StatementError(step, statement) from error
 
     @contextmanager
     def connect(self) -> Iterator[JavaObject]:
@@ -135,27 +150,36 @@ class DatabaseSchema:
         return sorted(name for name in self._all_tables() if not name.startswith(_HIDDEN))
 
     def read(self, table: str) -> DataFrame:
-        """Return all of a table's rows, fetched in parallel slices of its first integer column."""
+        """Return all of a table's rows, fetched in parallel ranges of its first integer column."""
         database = self.database
         source = identifier(self.name, table)
         properties = {"fetchsize": _ROWS_PER_TRIP, **database.properties}
         whole = database.spark.read.jdbc(database.url, source, properties=properties)
-        integers = [f.name for f in whole.schema if isinstance(f.dataType, T.IntegralType)]
-        if not integers:
+        key = _range_key(whole)
+        if not key or not (cuts := self._cut_points(table, key)):
             return whole
-
-        # Remainders stay even where ids are sparse, unlike ranges between the extremes.
-        remainder = f"COALESCE(ABS(MOD({identifier(integers[0])}, {database.connections})), 0)"
-        slices = [f"{remainder} = {number}" for number in range(database.connections)]
-        return database.spark.read.jdbc(
-            database.url, source, predicates=slices, properties=properties
-        )
+        ranges = [
+            f"{key} IS NULL OR {key} <= {cuts[0]}",
+            *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)),
+            f"{key} > {cuts[-1]}",
+        ]
+        reader = database.spark.read
+        return reader.jdbc(database.url, source, predicates=ranges, properties=properties)
 
     def replace(self, table: str, frame: DataFrame) -> None:
-        """Store ``frame`` as ``table``, leaving nothing of an earlier table of that name."""
-        staged = self._stage(table, frame)
-        rename = self.database.dialect.rename(self.name, staged, table)
-        self.database.execute([*self._drop_if_present(table), rename])
+        """Store ``frame`` as ``table``, leaving nothing of an earlier table of that name.
+
+        Its first integer column gets an index, so that ``read`` does not scan it for every range.
+        """
+        statements = [self.database.dialect.rename(self.name, self._stage(table, frame), table)]
+        if key := _range_key(frame):
+            index, target = identifier(unique_name("ranges")), identifier(self.name, table)
+            statements.append(f"CREATE INDEX {index} ON {target} ({key})")
+        self.database.execute([*self._drop_if_present(table), *statements])
+
+    def execute(self, statements: Sequence[str]) -> None:
+        """Run SQL statements as one transaction; ``{namespace}`` stands for this schema."""
+        self.database.execute(one.replace("{namespace}", identifier(self.name)) for one in statements)
 
     def reload(
         self, table: str, frame: DataFrame, key: Sequence[str] = (), lookup_by: Sequence[str] = ()
@@ -197,15 +221,20 @@ class DatabaseSchema:
         self.database.execute([self.database.dialect.analyze(self.name, table)])
 
     def _stage(self, table: str, frame: DataFrame) -> str:
-        """Load ``frame`` into a staged table that holds each row once, and return its name."""
-        staged, expected = f"{_HIDDEN}staged_{table}", frame.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            self.database.execute(self._drop_if_present(staged))
-            self._insert(staged, frame)
-            loaded = self._count(staged)
-            if loaded == expected:
-                return staged
-            log.warning("%s got %d rows instead of %d; loading it again", table, loaded, expected)
+        """Load ``frame`` into a staged table that holds each row once, and return its name.
+
+        The rows are computed once, by the whole cluster; only copying them is limited to the
+        number of connections.
+        """
+        staged = f"{_HIDDEN}staged_{table}"
+        with materialized(frame) as rows:
+            expected = _count_storable(table, rows)
+            for _ in range(_LOAD_ATTEMPTS):
+                self.database.execute(self._drop_if_present(staged))
+                self._insert(staged, rows)
+                if (loaded := self._count(staged)) == expected:
+                    return staged
+                log.warning("%s got %d rows instead of %d; loading again", table, loaded, expected)
         raise RuntimeError(f"{table} still had a wrong row count after {_LOAD_ATTEMPTS} loads")
 
     def _insert(self, table: str, frame: DataFrame) -> None:
@@ -214,11 +243,20 @@ class DatabaseSchema:
         writer.jdbc(database.url, identifier(self.name, table), "append", database.properties)
 
     def _count(self, table: str) -> int:
+        return self._numbers(f'SELECT COUNT(*) AS "n" FROM {identifier(self.name, table)}')[0]
+
+    def _cut_points(self, table: str, key: str) -> list[int]:
+        """Return the keys that cut a table into one equal part per connection, however sparse."""
+        part = self._count(table) // self.database.connections + 1
+        keys = f'SELECT {key} AS "n" FROM {identifier(self.name, table)} WHERE {key} IS NOT NULL'
+        ranked = f'SELECT "n", ROW_NUMBER() OVER () AS "rank" FROM ({keys} ORDER BY 1) AS "keys"'
+        cuts = f'SELECT "n" FROM ({ranked}) AS "ranked" WHERE MOD("rank", {part}) = 0'
+        return sorted(set(self._numbers(cuts)))
+
+    def _numbers(self, query: str) -> list[int]:
         with self.database.connect() as connection:
             with closing(connection.createStatement()) as runner:
-                result = runner.executeQuery(f"SELECT COUNT(*) FROM {identifier(self.name, table)}")
-                result.next()
-                return result.getLong(1)
+                return [int(number) for (number,) in _rows(runner.executeQuery(query), "n")]
 
     def _drop_if_present(self, table: str) -> list[str]:
         return [f"DROP TABLE {identifier(self.name, table)}"] if table in self._all_tables() else []
@@ -233,8 +271,23 @@ class DatabaseSchema:
             ]
 
 
+def _range_key(frame: DataFrame) -> str | None:
+    integers = (one.name for one in frame.schema if isinstance(one.dataType, T.IntegralType))
+    return next(map(identifier, integers), None)
+
+
+def _count_storable(table: str, rows: DataFrame) -> int:
+    """Count the rows, and refuse them if a date would not come back as it is."""
+    dates = [name for name, kind in rows.dtypes if kind.startswith(("date", "timestamp"))]
+    lost = [F.count_if(F.to_date(quote(name)).between(*_LOST_DAYS)) for name in dates]
+    count, *losses = rows.agg(F.count("*"), *lost).first()
+    if columns := [f"{table}.{name}" for name, cells in zip(dates, losses) if cells]:
+        raise ValueError(f"JDBC cannot store the days {' to '.join(_LOST_DAYS)} in {columns}")
+    return count
+
+
 def _rows(result: JavaObject, *columns: str) -> list[tuple[str, ...]]:
-    """Return some text columns of a JDBC metadata result."""
+    """Return some columns of a small JDBC result, as text."""
     rows = []
     with closing(result):
         while result.next():

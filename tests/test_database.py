@@ -3,13 +3,13 @@
 import datetime as dt
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from tallymart.sinks.database import Database, DatabaseSchema
+from tallymart.sinks.database import CONNECTIONS_SETTING, Database, DatabaseSchema
 from tallymart.sinks.dialects import Derby, dialect_of, identifier
 from tallymart.sinks.publish import PublishError, publish_in_order
+from tallymart.sinks.statements import StatementError
 from tests.odd_extracts import TEXTS
-from tests.support import frame, ordered, rows
+from tests.support import frame, ordered, plan_of, rows
 
 
 @pytest.fixture
@@ -53,14 +53,15 @@ def test_a_reload_keeps_the_key_the_index_and_dependent_views(spark, schema):
     schema.database.execute([f"CREATE VIEW {view} AS SELECT * FROM {table}"])
     schema.reload("days", frame(spark, "k int, d int", (2, 2)), key=["k"], lookup_by=["d"])
     assert rows(schema.read("recent")) == [(2, 2)]
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
+    with pytest.raises(StatementError) as refusal:
         schema.database.execute([f"INSERT INTO {table} VALUES (2, 3)"])
+    assert "duplicate key" in str(refusal.value.__cause__)
     schema.database.execute([f"DROP INDEX {identifier(schema.name, 'days_lookup')}"])
 
 
 def test_statements_are_one_transaction(spark, schema):
     schema.replace("t", spark.range(1))
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(StatementError, match="Statement 2 failed: NOT SQL"):
         schema.database.execute([f"DELETE FROM {identifier(schema.name, 't')}", "NOT SQL"])
     assert schema.read("t").count() == 1
 
@@ -85,3 +86,34 @@ def test_postgres_statements_quote_names_and_text():
         'CREATE SCHEMA "a""b"',
     ]
     assert postgres.rename("s", "old", "new") == 'ALTER TABLE "s"."old" RENAME TO "new"'
+
+
+def test_a_day_that_jdbc_would_move_is_refused(spark, schema):
+    with pytest.raises(ValueError, match="titles.aired"):
+        schema.replace("titles", frame(spark, "aired date", dt.date(1582, 10, 10)))
+    beside = [(dt.date(1582, 10, 4),), (dt.date(1582, 10, 15),)]
+    schema.replace("titles", frame(spark, "aired date", *beside))
+    assert rows(schema.read("titles")) == beside
+
+
+def test_rows_are_computed_before_the_connections_copy_them(spark, schema, monkeypatch):
+    insert, plans = DatabaseSchema._insert, []
+
+    def watched(self, table, content):
+        plans.append(plan_of(content))
+        insert(self, table, content)
+
+    monkeypatch.setattr(DatabaseSchema, "_insert", watched)
+    schema.replace("t", spark.range(5).join(spark.range(3), "id"))
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_sparse_keys_are_read_in_even_ranges_over_the_set_connections(spark):
+    session = spark.newSession()
+    session.conf.set(CONNECTIONS_SETTING, "3")
+    schema = Database.private(session).namespace("test")
+    keys = session.range(90).selectExpr("if(id = 0, NULL, if(id < 85, id, id << 50)) AS id")
+    schema.replace("t", keys)
+    sizes = rows(schema.read("t").selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert len(sizes) == 3 and max(size for _, size in sizes) < 40
+    assert rows(schema.read("t")) == rows(keys)
