@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallymart.functions.quoting import literal, quote, quoted
 
-# Up to this many labels, one conditional mean per label beats Spark's two-shuffle pivot.
-_FEW_LABELS = 32
-
 
 def pivot_mean(
     frame: DataFrame,
@@ -23,17 +21,24 @@ def pivot_mean(
     """Return one row per key with the mean ``value`` of each label, null where there is none.
 
     Rows without a key, a label or a value are ignored. A key that has only unlisted labels keeps a
-    row of nulls. Without ``labels`` an extra pass finds them in ascending order, and Spark refuses
-    more than ``spark.sql.pivotMaxValues``.
+    row of nulls. Labels are read as values of the label column's type. Without ``labels`` an extra
+    pass finds them in ascending order, and more than ``spark.sql.pivotMaxValues`` are refused.
     """
     cells = frame.selectExpr(
         *quoted(keys), f"{quote(label)} AS _label", f"CAST({quote(value)} AS DOUBLE) AS _value"
-    )
-    by_key = cells.dropna().groupBy(*quoted(keys))
-    if not labels or len(labels) > _FEW_LABELS:
-        return by_key.pivot("_label", list(labels) or None).avg("_value")
-    means = [f"avg(if(_label = {literal(one)}, _value, NULL)) AS {quote(one)}" for one in labels]
-    return by_key.agg(*map(F.expr, means))
+    ).dropna()
+    kind = cells.schema["_label"].dataType
+
+    def mean(one: object) -> Column:
+        wanted = literal(one)
+        if isinstance(one, str) or not isinstance(kind, T.IntegralType):
+            wanted = f"try_cast(string({wanted}) AS {kind.simpleString()})"
+        return F.expr(f"avg(if(_label = {wanted}, _value, NULL))").alias(str(one))
+
+    means = [mean(one) for one in labels or _found_labels(cells, label)]
+    if not means:
+        return cells.selectExpr(*quoted(keys)).distinct()
+    return cells.groupBy(*quoted(keys)).agg(*means)
 
 
 def unpivot_cells(wide: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -45,3 +50,12 @@ def unpivot_cells(wide: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         for number, name in enumerate(labels, start=1)
     )
     return wide.selectExpr(*quoted(keys), f"inline(CAST(array({cells}) AS ARRAY<{cell_type}>))")
+
+
+def _found_labels(cells: DataFrame, label: str) -> list[str]:
+    limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    in_order = cells.select("_label").distinct().orderBy("_label").limit(limit + 1)
+    found = [text for (text,) in in_order.selectExpr("string(_label)").collect()]
+    if len(found) > limit:
+        raise ValueError(f"{label} has more values than spark.sql.pivotMaxValues allows: {limit}")
+    return found

@@ -10,8 +10,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from tallymart.functions.quoting import listed, quote, quoted
 
 MAX_HOT_KEYS = 100
 
+_DRAW = "_draw"
 _TRACKED_KEYS = 1000
 _SLICES_PER_PARTITION = 4
 
@@ -35,7 +38,8 @@ def salt_hot_keys(
     """
     if not crowded:
         return list(frames), []
-    frames = _with_common_key_types(frames, keys)
+    drawn = [_with_draw(one) if side in crowded else one for side, one in enumerate(frames)]
+    frames = _with_common_key_types(drawn, keys)
     slices = {index: _slices_by_key(frames[index], keys) for index in crowded}
     hot_sides = Counter(key for wanted in slices.values() for key in wanted)
 
@@ -48,14 +52,14 @@ def salt_hot_keys(
             f"{key}L, {math.ceil(count ** (1 / hot_sides[key]))}L" for key, count in wanted.items()
         )
         width = f"coalesce(try_element_at(map({entries}), xxhash64({listed(keys)})), 1L)"
-        one = F.expr(f"pmod(xxhash64({listed(_hashable(frames[index]))}), {width})")
+        one = F.expr(f"pmod({_DRAW}, {width})")
         every = F.expr(f"explode(sequence(0L, {width} - 1))")
         salts.append(f"_salt_{index}")
         salted = [
             frame.withColumn(salts[-1], one if side == index else every)
             for side, frame in enumerate(salted)
         ]
-    return salted, salts
+    return [frame.drop(_DRAW) for frame in salted], salts
 
 
 def _slices_by_key(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -77,6 +81,13 @@ def _with_common_key_types(frames: Sequence[DataFrame], keys: Sequence[str]) ->
     return [frame.withColumns(casts) for frame in frames]
 
 
-def _hashable(frame: DataFrame) -> list[str]:
-    """The columns a salt is drawn from. Unlike a random one, it is the same when a task reruns."""
-    return [field.name for field in frame.schema if not isinstance(field.dataType, T.MapType)]
+def _with_draw(frame: DataFrame) -> DataFrame:
+    """Add the hash that a salt is drawn from. Unlike a random one, it is the same in a rerun.
+
+    Rows that come straight from Parquet files go by their place in them, so equal ones part too.
+    """
+    parts = quoted(one.name for one in frame.schema if not isinstance(one.dataType, T.MapType))
+    with suppress(AnalysisException):
+        place = frame.metadataColumn("_metadata")
+        return frame.withColumn(_DRAW, F.xxhash64(place["file_name"], place["row_index"]))
+    return frame.withColumn(_DRAW, F.xxhash64(*parts))

@@ -71,3 +71,9 @@ def test_found_labels_are_in_numeric_order(votes):
         (2, "10", None),
         (3, "100", 4.0),
     ]
+
+
+@pytest.mark.parametrize("labels", [32, 33])
+def test_numeric_labels_of_a_text_column_match_as_text(spark, labels):
+    long = frame(spark, "id int, label string, v double", (1, "1", 1.0), (1, "01", 5.0), (1, "n/a", 9.0))
+    assert rows(pivot_mean(long, ["id"], "label", "v", range(labels)).select("1")) == [(1.0,)]

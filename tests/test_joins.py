@@ -2,6 +2,7 @@ import pytest
 
 from tallymart.operators.joins import join, join_all, look_up
 from tallymart.operators.skew import salt_hot_keys
+from tallymart.workspace import materialize
 from tests.support import frame, rows
 
 
@@ -47,3 +48,10 @@ def test_a_key_that_is_hot_on_two_sides_multiplies_exactly(facts, dimension, mat
     inputs = [facts, dimension, others]
     salted = join_all(inputs, ["key"], match_nulls, crowded=[0, 2])
     assert rows(salted) == rows(join_all(inputs, ["key"], match_nulls))
+
+
+def test_identical_stored_rows_of_a_hot_key_get_different_salts(spark, dimension):
+    copies = materialize(spark.range(600).selectExpr("0 AS key", "'same' AS value"))
+    (salted, _), salts = salt_hot_keys([copies, dimension], ["key"], crowded=[0])
+    assert salted.select(*salts).distinct().count() > 16
+    assert rows(look_up(copies, dimension, ["key"])) == [(0, "same", "hot")] * 600

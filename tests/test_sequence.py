@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallymart.operators.ranges import IS_CUT, MAX_RANGES, RANGE, split_into_ranges
-from tallymart.operators.sequence import fill_backward, fill_forward, number_rows
+from tallymart.operators.sequence import fill_backward, fill_forward, number_rows, running_totals
 from tallymart.operators.timeline import join_as_of
 from tests.support import frame, ordered, rows
 
@@ -102,3 +102,11 @@ def test_an_as_of_join_finds_the_newest_state_not_after_the_event(spark, polls):
         "n",
     )
     assert rows(joined) == ordered((*event, *match(*event[1:])) for event in events)
+
+
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_running_totals_carry_across_ranges_and_skip_nulls(spark, ranges):
+    source = spark.range(60).selectExpr("id", "id % 2 AS side", "nullif(id % 5, 0) AS value")
+    summed = running_totals(source, {"total": "value"}, ["id"], ["side"], ranges)
+    expected = [(n, sum(k % 5 for k in range(n % 2, n + 1, 2))) for n in range(60)]
+    assert rows(summed.select("id", "total")) == expected
