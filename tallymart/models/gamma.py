@@ -1,11 +1,11 @@
-"""The logarithm of the gamma function and its first two derivatives, for positive arrays.
+"""SQL for the logarithm of the gamma function and its first two derivatives, at positive doubles.
 
 Each moves its argument up by the recurrence and then applies Stirling's series.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from functools import reduce
 
 _SHIFT = 10
 
@@ -13,28 +13,34 @@ _SHIFT = 10
 _BERNOULLI = {2: 1 / 6, 4: -1 / 30, 6: 1 / 42, 8: -1 / 30, 10: 5 / 66, 12: -691 / 2730}
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def log_gamma(x: str) -> str:
     """Return ln Γ(x)."""
-    y = x + _SHIFT
-    series = _series(y, [b / (k * (k - 1)) for k, b in _BERNOULLI.items()]) * y
-    stirling = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series
-    return stirling - sum(np.log(x + step) for step in range(_SHIFT))
+    y = f"({x} + {_SHIFT})"
+    series = _series(y, [b / (k * (k - 1)) for k, b in _BERNOULLI.items()])
+    skipped = " * ".join(_steps(x))
+    return f"(({y} - 0.5D) * ln({y}) - {y} + ln(2 * pi()) / 2 + {series} * {y} - ln({skipped}))"
 
 
-def digamma(x: np.ndarray) -> np.ndarray:
+def digamma(x: str) -> str:
     """Return the first derivative of ln Γ(x)."""
-    y = x + _SHIFT
-    stirling = np.log(y) - 0.5 / y - _series(y, [b / k for k, b in _BERNOULLI.items()])
-    return stirling - sum(1 / (x + step) for step in range(_SHIFT))
+    y = f"({x} + {_SHIFT})"
+    series = _series(y, [b / k for k, b in _BERNOULLI.items()])
+    skipped = " + ".join(f"1 / {step}" for step in _steps(x))
+    return f"(ln({y}) - 0.5D / {y} - {series} - ({skipped}))"
 
 
-def trigamma(x: np.ndarray) -> np.ndarray:
+def trigamma(x: str) -> str:
     """Return the second derivative of ln Γ(x)."""
-    y = x + _SHIFT
-    stirling = (1 + 0.5 / y + _series(y, list(_BERNOULLI.values()))) / y
-    return stirling + sum(1 / (x + step) ** 2 for step in range(_SHIFT))
+    y = f"({x} + {_SHIFT})"
+    series = _series(y, list(_BERNOULLI.values()))
+    skipped = " + ".join(f"1 / ({step} * {step})" for step in _steps(x))
+    return f"((1 + 0.5D / {y} + {series}) / {y} + {skipped})"
 
 
-def _series(y: np.ndarray, coefficients: list[float]) -> np.ndarray:
+def _steps(x: str) -> list[str]:
+    return [f"({x} + {step})" for step in range(_SHIFT)]
+
+
+def _series(y: str, coefficients: list[float]) -> str:
     """Return the sum of the coefficients times y^-2, y^-4 and so on."""
-    return np.polynomial.polynomial.polyval(1 / y**2, [0, *coefficients])
+    return reduce(lambda rest, one: f"(({one}D + {rest}) / ({y} * {y}))", coefficients[::-1], "0")

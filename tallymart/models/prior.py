@@ -1,18 +1,15 @@
 """Fit a Dirichlet prior to histograms by maximum likelihood.
 
 The Dirichlet-multinomial likelihood depends on the data only through how often each count occurs,
-per label and for the totals. Spark tallies that in one pass, so the iterations need no further
-ones. Counts below 1,024 are tallied exactly. Larger ones share bins under 0.2% wide, each standing
-for two points with the bin's mean and variance, which moves the likelihood's gradient by under one
-part in a billion. The tally thus has fewer than 30,000 rows per label for any 64-bit counts.
+per label and for the totals. Spark tallies that exactly in one pass, and each step of the fit is
+one aggregate over the tally that returns three sums per label.
 
 The iteration follows T. Minka, "Estimating a Dirichlet distribution" (2000).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,90 +17,79 @@ from pyspark.sql import functions as F
 
 from tallymart.models.gamma import digamma, log_gamma, trigamma
 from tallymart.operators.histograms import COUNTS, TOTAL
+from tallymart.workspace import materialized
 
-_EXACT_BITS = 10
-_MAX_STEPS = 500
-_SETTLED = 1e-11
+_SETTLED = 1e-10
+
+# About how far rounding can move one histogram's term of a slope.
+_ROUNDING = 1e-14
 
 # Where the likelihood has no finite maximum, the weights run off; they are stopped at these sums.
 _WEIGHT_LIMITS = (1e-9, 1e12)
 
 
-@dataclass(frozen=True)
-class _Tally:
-    """Positive counts and how often each occurs. The slot after the last label is for totals."""
+class UnsettledFitError(ArithmeticError):
+    """The weights were still moving after the last step allowed."""
 
-    slot: np.ndarray
-    count: np.ndarray
-    times: np.ndarray
 
-    def rise(self, function: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-        """Per slot, the sum over all histograms of f(weight + count) - f(weight)."""
-        base = np.append(weights, weights.sum())
-        rises = function(base[self.slot] + self.count) - function(base)[self.slot]
-        return np.bincount(self.slot, self.times * rises, minlength=len(base))
+class _Position(NamedTuple):
+    """The log-likelihood at some weights, with its derivatives by their logarithms."""
 
-    def likelihood(self, weights: np.ndarray) -> float:
-        """The log-likelihood, up to a constant."""
-        *labels, totals = self.rise(log_gamma, weights)
-        return sum(labels) - totals
+    weights: np.ndarray
+    likelihood: float
+    gradient: np.ndarray
+    hessian: np.ndarray
 
 
-def fit_prior(histograms: DataFrame, labels: int) -> list[float]:
+def fit_prior(histograms: DataFrame, labels: int, max_steps: int = 200) -> list[float]:
     """Return the weight of each label under which the histograms are most likely.
 
-    A label that never occurs has weight 0.
+    A label that never occurs has weight 0. Without a finite maximum, the weights are those from
+    which the likelihood no longer rises measurably.
     """
     weights = np.zeros(labels)
-    bins = np.array(_count_bins(histograms).collect(), dtype=float)
-    if len(bins):
-        slot, times, mean, spread = bins.T
-        used, slot = np.unique(slot.astype(int), return_inverse=True)
-        points = np.concatenate([mean - spread, mean + spread])
-        tally = _Tally(np.tile(slot, 2), points, np.tile(times / 2, 2))
-        weights[used[:-1]] = _maximize(tally)
+    counts = histograms.selectExpr(f"posexplode(concat({COUNTS}, array({TOTAL}))) AS (slot, n)")
+    with materialized(counts.where("n > 0").groupBy("slot", "n").count()) as tally:
+        if occurrences := sorted(tally.groupBy("slot").sum("count").collect()):
+            slots, times = np.array(occurrences).T
+            weights[slots[:-1]] = _maximize(tally, slots, times, max_steps)
     return weights.tolist()
 
 
-def _count_bins(histograms: DataFrame) -> DataFrame:
-    dropped_bits = f"greatest(CAST(log2(n) AS INT) + 1 - {_EXACT_BITS}, 0)"
-    floor = F.expr(f"shiftleft(shiftright(n, {dropped_bits}), {dropped_bits}) AS floor")
-    return (
-        histograms.selectExpr(f"posexplode(concat({COUNTS}, array({TOTAL}))) AS (slot, n)")
-        .where("n > 0")
-        .groupBy("slot", floor)
-        .agg(F.count("n"), F.avg("n"), F.stddev_pop("n"))
-        .drop("floor")
-    )
-
-
-def _maximize(tally: _Tally) -> np.ndarray:
-    occurrences = np.bincount(tally.slot, tally.times)
-    weights = occurrences[:-1] / occurrences[-1]
-    for _ in range(_MAX_STEPS):
-        step = _step(tally, weights)
-        weights = weights * np.exp(step)
-        lowest, highest = _WEIGHT_LIMITS
-        if np.abs(step).max() < _SETTLED or not lowest < weights.sum() < highest:
-            break
-    return weights
-
+def _maximize(tally: DataFrame, slots: np.ndarray, times: np.ndarray, max_steps: int) -> np.ndarray:
+    here = _position(tally, slots, times[:-1] / times[-1])
+    lowest, highest = _WEIGHT_LIMITS
+    for _ in range(max_steps):
+        step = _newton_step(here)
+        level = np.all(np.abs(here.gradient) <= _ROUNDING * times[-1] * here.weights)
+        if level or np.abs(step).max() < _SETTLED or not lowest < here.weights.sum() < highest:
+            return here.weights
+
+        # Close to the maximum, the gain is smaller than the rounding error of the likelihood.
+        there = _position(tally, slots, here.weights * np.exp(step))
+        while np.abs(step).max() > 0.01 and there.likelihood < here.likelihood:
+            step /= 2
+            there = _position(tally, slots, here.weights * np.exp(step))
+        here = there
+    raise UnsettledFitError(f"The prior did not settle in {max_steps} steps")
+
+
+def _position(tally: DataFrame, slots: np.ndarray, weights: np.ndarray) -> _Position:
+    """Sum f(weight + count) - f(weight) per slot. The slot after the last label is for totals."""
+    by_slot = np.zeros(slots[-1] + 1)
+    by_slot[slots] = np.append(weights, weights.sum())
+    functions = (log_gamma, digamma, trigamma)
+    rises = [F.expr(f"sum(count * ({f('(w + n)')} - {f('w')}))") for f in functions]
+    sums = tally.withColumn("w", F.lit(by_slot.tolist())[F.col("slot")]).groupBy("slot").agg(*rises)
+    _, values, slopes, bends = np.array(sorted(sums.collect())).T
 
-def _step(tally: _Tally, weights: np.ndarray) -> np.ndarray:
-    """Return a change of the weights' logarithms that does not lower the likelihood.
-
-    It is Newton's step, with the curvature made negative wherever it is not, and shortened until
-    it leads uphill.
-    """
-    slopes, bends = tally.rise(digamma, weights), tally.rise(trigamma, weights)
     gradient = weights * (slopes[:-1] - slopes[-1])
     hessian = np.diag(gradient + weights**2 * bends[:-1]) - np.outer(weights, weights) * bends[-1]
-    curvatures, axes = np.linalg.eigh(hessian)
-    step = axes @ (axes.T @ gradient / np.maximum(np.abs(curvatures), 1e-12))
-    step /= max(1.0, np.abs(step).max())
-
-    # Close to the maximum, the gain is smaller than the rounding error of the likelihood.
-    before = tally.likelihood(weights)
-    while np.abs(step).max() > 0.01 and tally.likelihood(weights * np.exp(step)) < before:
-        step /= 2
-    return step
+    return _Position(weights, values[:-1].sum() - values[-1], gradient, hessian)
+
+
+def _newton_step(here: _Position) -> np.ndarray:
+    """Return a change of the logarithms, with the curvature made negative wherever it is not."""
+    curvatures, axes = np.linalg.eigh(here.hessian)
+    step = axes @ (axes.T @ here.gradient / np.maximum(np.abs(curvatures), 1e-12))
+    return step / max(1.0, np.abs(step).max())

@@ -14,11 +14,11 @@ from tallymart.jobs.learning import (
     vote_prior_fit,
     vote_shape_clusters,
 )
+from tallymart.models import gamma
 from tallymart.models.clusters import cluster
-from tallymart.models.gamma import digamma, log_gamma, trigamma
 from tallymart.models.predictors import predict_class, predict_number
-from tallymart.models.prior import fit_prior
-from tests.support import query, rows
+from tallymart.models.prior import UnsettledFitError, fit_prior
+from tests.support import frame, query, rows
 
 SOUND_TITLES = f"""
     SELECT anime_id, if(score BETWEEN 1 AND 10, score, NULL), if(status IN {STATUSES}, status, NULL)
@@ -51,11 +51,24 @@ def squared_distances(points, groups):
     return ((points - np.array([means[group] for group in groups])) ** 2).sum(axis=1)
 
 
-def test_the_gamma_functions_match_known_values():
-    x = np.array([1e-6, 0.5, 1.0, 7.3, 1e9])
-    assert log_gamma(x) == pytest.approx([math.lgamma(one) for one in x], rel=1e-13, abs=1e-13)
-    assert digamma(x[1:3]) == pytest.approx(np.array([-math.log(4), 0]) - np.euler_gamma, rel=1e-13)
-    assert trigamma(x[1:3]) == pytest.approx([math.pi**2 / 2, math.pi**2 / 6], rel=1e-13)
+def digamma(x):
+    y = x + 30
+    series = 1 / (2 * y) + 1 / (12 * y**2) - 1 / (120 * y**4) + 1 / (252 * y**6)
+    return np.log(y) - series - sum(1 / (x + step) for step in range(30))
+
+
+def test_the_gamma_functions_match_known_values(spark):
+    functions = [function("x") for function in (gamma.log_gamma, gamma.digamma, gamma.trigamma)]
+    points = frame(spark, "x double", 1e-6, 0.5, 1.0, 7.3, 1e9)
+    x, logs, slopes, bends = zip(*rows(points.selectExpr("x", *functions)))
+    assert logs == pytest.approx([math.lgamma(one) for one in x], rel=1e-13, abs=1e-13)
+    assert slopes[1:3] == pytest.approx(np.array([-math.log(4), 0]) - np.euler_gamma, rel=1e-13)
+    assert bends[1:3] == pytest.approx([math.pi**2 / 2, math.pi**2 / 6], rel=1e-13)
+
+
+def test_a_fit_that_has_not_settled_is_refused(spark):
+    with pytest.raises(UnsettledFitError):
+        fit_prior(histograms(spark, (90, 10), (70, 30), (80, 20)), 2, max_steps=2)
 
 
 def test_the_prior_matches_a_fixed_point_fit_over_every_title(spark, data_dir):
