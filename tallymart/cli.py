@@ -21,16 +21,18 @@ from tallymart.jobs import (
     learning,
     marts,
     quality,
+    reconciliation,
     refreshes,
     reports,
     shaping,
+    shop,
     storage,
     streams,
 )
 from tallymart.jobs.extracts import CATALOGUE
 from tallymart.parallel import AT_ONCE
 from tallymart.plans.incremental import IncrementalRefresh
-from tallymart.plans.refresh import UnreadableDatesError, refresh, require_readable_dates
+from tallymart.plans.refresh import UnreadableDatesError, check_dates, refresh
 from tallymart.plans.spec import Spec, SpecError, load_spec
 from tallymart.session import build_session
 from tallymart.sinks.catalog import Catalog
@@ -44,7 +46,9 @@ _EXPLAINED_ERRORS = (SpecError, MissingSourceError, HeaderError, UnreadableDates
 
 _JOB_MODULES = (
     refreshes,
+    reconciliation,
     ingest,
+    shop,
     marts,
     shaping,
     dimensions,
@@ -91,16 +95,26 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _update(options: argparse.Namespace) -> None:
     spec, spark = _spec(options), build_session(dict(options.conf))
-    warehouse = IncrementalRefresh(_catalog(spark, options), spec)
-    if missing := warehouse.missing_tables():
-        raise SystemExit(f"tallymart: there is no table {missing}; refresh the warehouse first")
+    warehouse = _published(spark, spec, options)
     sources = {name: replace(source, optional=True) for name, source in spec.sources.items()}
     if not (delivery := read_sources(spark, sources)):
         raise MissingSourceError(f"None of the sources is in {options.input}")
-    if spec.strict_dates:
-        require_readable_dates(spark, spec, delivery)
+    check_dates(spark, spec, delivery)
     warehouse.apply(delivery)
-    warehouse.analyze()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    spec = load_spec(options.spec) if options.spec else CATALOGUE
+    _published(build_session(dict(options.conf)), spec, options).compact()
+
+
+def _published(spark: SparkSession, spec: Spec, options: argparse.Namespace) -> IncrementalRefresh:
+    if spark.conf.get(URL_SETTING, None):
+        raise SystemExit(f"tallymart: a database can only be refreshed, but {URL_SETTING} is set")
+    warehouse = IncrementalRefresh(_catalog(spark, options), spec)
+    if missing := warehouse.missing_tables():
+        raise SystemExit(f"tallymart: there is no table {missing}; refresh the warehouse first")
+    return warehouse
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -149,19 +163,23 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     by_spec = argparse.ArgumentParser(add_help=False, parents=[shared])
-    by_spec.add_argument("input", help="the folder against which the spec's paths are resolved")
     by_spec.add_argument("--spec", help="a YAML spec; by default the anime catalogue's")
+    loading = argparse.ArgumentParser(add_help=False, parents=[by_spec])
+    loading.add_argument("input", help="the folder against which the spec's paths are resolved")
 
     parser = argparse.ArgumentParser(prog="tallymart", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    full = commands.add_parser("refresh", parents=[by_spec], help="rebuild a warehouse")
+    full = commands.add_parser("refresh", parents=[loading], help="rebuild a warehouse")
     full.add_argument("--at-once", type=int, default=AT_ONCE, help="how many writes may overlap")
     full.set_defaults(command=_refresh)
 
-    update = commands.add_parser("update", parents=[by_spec], help="merge a delivery into it")
+    update = commands.add_parser("update", parents=[loading], help="merge a delivery into it")
     update.set_defaults(command=_update)
 
+    compact = commands.add_parser("compact", parents=[by_spec], help="fold in its deliveries")
+    compact.set_defaults(command=_compact)
+
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'tallymart jobs'")
     run.add_argument("data", help="the folder that holds the extracts")

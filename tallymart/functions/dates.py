@@ -16,6 +16,23 @@ MONTH_NAMES = (
 WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 NAME_WIDTH = 9
 
+# The pattern that stands for every form that ``mixed_day`` reads.
+MIXED = "mixed"
+
+_YEAR, _NUMBER = "(?<y>(?!0000)[0-9]{4})", "[0-9]{1,2}"
+_MONTH = f"(?<m>(?i:{'|'.join(f'{name}|{name[:3]}' for name in MONTH_NAMES)}))"
+
+# The forms of a date, with its year, month and day as named groups. The first that names a real
+# day counts, so two numbers before the year are month and day if they can be.
+_MIXED_FORMS = (
+    rf"{_YEAR}(?<s>[-/.])(?<m>{_NUMBER})\k<s>(?<d>{_NUMBER})",
+    rf"{_YEAR}(?<m>[0-9]{{2}})(?<d>[0-9]{{2}})",
+    rf"(?<m>{_NUMBER})(?<s>[-/.])(?<d>{_NUMBER})\k<s>{_YEAR}",
+    rf"(?<d>{_NUMBER})(?<s>[-/.])(?<m>{_NUMBER})\k<s>{_YEAR}",
+    rf"{_MONTH} (?<d>{_NUMBER}),? {_YEAR}",
+    rf"(?<d>{_NUMBER})(?<s>[ -]){_MONTH}\k<s>{_YEAR}",
+)
+
 
 def leading_day(column: str) -> Column:
     """The day written in a text's first ten characters, or null if they are no real YYYY-MM-DD.
@@ -33,9 +50,39 @@ def leading_day(column: str) -> Column:
              THEN try_cast(left({text}, 10) AS DATE) END""")
 
 
-def patterned_day(column: str, pattern: str) -> Column:
-    """The day of a text written in a Spark datetime ``pattern``, or null if it does not fit."""
-    return F.expr(f"try_to_date({quote(column)}, {literal(pattern)})")
+def patterned_day(column: str, patterns: str | Sequence[str]) -> Column:
+    """The day of a text by the first of some Spark datetime patterns, or ``MIXED``, that fits."""
+    text = F.expr(f"string({quote(column)})")
+    patterns = [patterns] if isinstance(patterns, str) else patterns
+    days = [mixed_day(column) if one == MIXED else F.try_to_date(text, one) for one in patterns]
+    return F.coalesce(*days)
+
+
+def mixed_day(column: str) -> Column:
+    """The day of a text in any common numeric or English form, or null if it names none.
+
+    ``2022/3/5``, ``20220305``, ``03.05.2022``, ``Mar 5, 2022`` and ``05-Mar-2022`` are all March 5.
+    Outer spaces are ignored, and so is anything after a space or a ``T``.
+    """
+    text = f"string({quote(column)})"
+    months = ", ".join(literal(name[:3].lower()) for name in MONTH_NAMES)
+
+    def day_in(form: str) -> str:
+        whole = literal(rf"(?s)\A *{form}(?:[ T].*)?\z")
+        year, month, day = (f"regexp_replace({text}, {whole}, {literal(f'${{{g}}}')})" for g in "ymd")
+        if _MONTH in form:
+            month = f"array_position(array({months}), lower(left({month}, 3)))"
+        written = f"concat_ws('-', {year}, {month}, {day})"
+        return f"CASE WHEN {text} RLIKE {whole} THEN try_cast({written} AS DATE) END"
+
+    return F.expr(f"coalesce({', '.join(map(day_in, _MIXED_FORMS))})")
+
+
+def is_ambiguous(column: str) -> Column:
+    """Whether a text begins with two different numbers of which either could be the month."""
+    month = "0?(1[0-2]|[1-9])"
+    pattern = rf"\A *{month}[-/.](?!0?\1[-/.]){month}[-/.]"
+    return F.expr(f"string({quote(column)}) RLIKE {literal(pattern)}")
 
 
 def calendar_fields(column: str, padded: bool = True) -> dict[str, Column]:

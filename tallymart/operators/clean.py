@@ -15,6 +15,7 @@ from tallymart.functions.text import looked_up
 from tallymart.operators.dedup import Order, deduplicate, order_columns, require_keep
 
 Lookup = Mapping[object, object] | Callable[[Column], Column]
+DatePatterns = Mapping[str, str | Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class Cleaning:
         rename: Old name to new name.
         recode: Per column, a lookup of values or a function of the column.
         dates: Columns to reduce to a day.
-        date_patterns: The Spark datetime pattern of each date column that is not ISO text.
+        date_patterns: For each date column that is not ISO text, one or several Spark datetime
+            patterns, tried in order. The pattern ``mixed`` reads all common forms.
         key: Columns that identify a row. Without them no duplicates are removed.
         keep: Which row of a repeated key stays: ``last``, ``first`` or ``none``.
         stamp: Constants to add to, or overwrite in, every row.
@@ -35,7 +37,7 @@ class Cleaning:
     rename: Mapping[str, str] = field(default_factory=dict)
     recode: Mapping[str, Lookup] = field(default_factory=dict)
     dates: Sequence[str] = ()
-    date_patterns: Mapping[str, str] = field(default_factory=dict)
+    date_patterns: DatePatterns = field(default_factory=dict)
     key: Sequence[str] = ()
     keep: str = "last"
     stamp: Mapping[str, object] = field(default_factory=dict)
@@ -77,7 +79,7 @@ def recode_values(frame: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
 def normalize_dates(
     frame: DataFrame,
     columns: Sequence[str],
-    patterns: Mapping[str, str] | None = None,
+    patterns: DatePatterns | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Reduce text or timestamps to days. Unreadable text is null, or an error if ``strict``."""
@@ -110,7 +112,7 @@ def recoded_columns(lookups: Mapping[str, Lookup]) -> dict[str, Column]:
 
 
 def day_columns(
-    frame: DataFrame, columns: Sequence[str], patterns: Mapping[str, str] | None = None
+    frame: DataFrame, columns: Sequence[str], patterns: DatePatterns | None = None
 ) -> dict[str, Column]:
     """Return the day of each column, by name."""
     kinds = dict(frame.dtypes) if columns else {}

@@ -97,6 +97,9 @@ class Spec:
         notes: A source of further comments, which override those in ``descriptions``.
         analyze: The tables for which statistics are stored.
         strict_dates: Whether one unreadable date refuses the refresh instead of becoming null.
+        report_dates: Whether an extra pass counts and logs the dates that become null.
+        before: SQL statements to run once the namespace is reset, before any table is written.
+        after: SQL statements to run last. In both, ``{namespace}`` stands for the namespace.
     """
 
     namespace: str
@@ -107,6 +110,9 @@ class Spec:
     notes: Source | None = None
     analyze: Sequence[str] = ()
     strict_dates: bool = False
+    report_dates: bool = True
+    before: Sequence[str] = ()
+    after: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         defined: set[str] = set()

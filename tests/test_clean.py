@@ -120,3 +120,19 @@ def test_literals_survive_sql_text(spark):
     values = [None, True, -(2**63), 1e-300, Decimal("1.50"), dt.date(1000, 12, 31)]
     values += ["it's \\ \\u0041 ${spark.master}\r\n\x00 \U0001f31f", ""]
     assert rows(spark.range(1).selectExpr(*map(literal, values))) == [tuple(values)]
+
+
+def test_mixed_dates_are_read_by_their_own_form(spark):
+    march_5 = ["2022-3-05T23:30-05:00", " 2022.03.05 ", "20220305", "3/5/2022 noon", "mar 5, 2022"]
+    march_5 += ["March 5 2022", "5 MARCH 2022", "05-Mar-2022", "2022/03/05 \n"]
+    unreadable = ["02/30/2022", "2022-03/05", "0000-03-05", "3/5/22", "Marc 5 2022", "20220305x"]
+    expected = dict.fromkeys(march_5, dt.date(2022, 3, 5)) | dict.fromkeys(unreadable)
+    expected["25.3.2022"] = dt.date(2022, 3, 25)
+    texts = frame(spark, "text string, day string", *zip(expected, expected))
+    assert dict(rows(normalize_dates(texts, ["day"], {"day": "mixed"}))) == expected
+
+
+def test_the_first_pattern_that_fits_reads_a_date(spark):
+    texts = frame(spark, "day string", "01/02/2020", "2020|03", "April 1 2020")
+    days = normalize_dates(texts, ["day"], {"day": ["dd/MM/yyyy", "yyyy|MM", "mixed"]})
+    assert rows(days) == [(dt.date(2020, month, 1),) for month in (2, 3, 4)]

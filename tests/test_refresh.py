@@ -11,10 +11,11 @@ from tallymart.jobs.extracts import CATALOGUE, COUNT_MART, PERCENT_MART
 from tallymart.plans.refresh import UnreadableDatesError, refresh
 from tallymart.plans.spec import load_spec
 from tallymart.sinks.catalog import Catalog, Namespace
+from tallymart.sinks.database import URL_SETTING
 from tallymart.sinks.publish import PublishError
 from tallymart.sources.csv import HeaderError
 from tallymart.sources.ingest import MissingSourceError
-from tests.support import rows
+from tests.support import rows, working_folders
 
 EXTRACTS = {
     "all_anime.csv": '''id,title,status,rating,score,favorites,airing,aired_from,aired_to,load_date
@@ -161,8 +162,9 @@ def test_a_stopped_refresh_is_made_good_by_running_it_again(spark, catalog, ware
             UnreadableDatesError,
             "1 in anime_scores.load_date",
         ),
+        (EXTRACTS["anime_scores.csv"].replace("75.0,", '75.0,"'), PublishError, "unclosed quote"),
     ],
-    ids=["missing", "wrong header", "bad date in a superseded row"],
+    ids=["missing", "wrong header", "bad date in a superseded row", "unclosed quote"],
 )
 def test_a_bad_source_changes_no_table(
     spark, catalog, warehouse, tmp_path, scores, error, complaint
@@ -170,12 +172,12 @@ def test_a_bad_source_changes_no_table(
     def stored_files():
         return {name: warehouse.read(name).inputFiles() for name in warehouse.targets}
 
-    before = stored_files()
+    before, folders = stored_files(), working_folders(spark)
     spec = spec_over(tmp_path, anime_scores=scores)
     with pytest.raises(error, match=complaint):
         refresh(spark, replace(spec, strict_dates=error is UnreadableDatesError), catalog)
     assert stored_files() == before
-    assert not spark.catalog.listDatabases("*_scratch")
+    assert working_folders(spark) <= folders
 
 
 def test_a_source_that_breaks_off_midway_changes_no_table(spark, catalog, warehouse, tmp_path):
@@ -221,6 +223,32 @@ def test_the_command_line_updates_a_refreshed_warehouse(spark, tmp_path):
     assert main(["update", str(tmp_path / "delivery"), *options]) == 0
     assert rows(spark.table("stock.by_town")) == [("Ayr", 1.0, 3.0)]
     assert spark.catalog.getTable("stock.by_town").description == "What each town has."
+    assert main(["compact", *options]) == 0
+    assert rows(spark.table("stock.by_town")) == [("Ayr", 1.0, 3.0)]
+    compacted = spark.catalog.getTable("stock.by_town")
+    assert (compacted.tableType, compacted.description) == ("MANAGED", "What each town has.")
+
+
+def test_the_command_line_refuses_to_update_a_database(spark, tmp_path):
+    try:
+        with pytest.raises(SystemExit, match="a database can only be refreshed"):
+            main(["update", str(tmp_path), "--conf", f"{URL_SETTING}=jdbc:derby:memory:unused"])
+    finally:
+        spark.conf.unset(URL_SETTING)
+
+
+def test_unreadable_dates_are_counted_and_sql_steps_surround_the_load(spark, shop, caplog):
+    with open(shop / "sales.csv", "a") as sales:
+        sales.write("\n4,2020/01/04,tea,1\n5,soon,tea,1")
+    steps = {
+        "before": ["CREATE TABLE {namespace}.log USING parquet AS SELECT 'before' AS step, 0L AS n"],
+        "after": ["INSERT INTO {namespace}.log SELECT 'after', count(day) FROM {namespace}.sales"],
+    }
+    spec = replace(load_spec(shop / "shop.yml").only(["sales"]).under(str(shop)), **steps)
+    catalog = Catalog.private(spark)
+    assert refresh(spark, spec, catalog).unreadable_dates == {("sales", "day"): 2}
+    assert "2 unreadable dates in sales.day" in caplog.text
+    assert rows(catalog.namespace("shop").read("log")) == [("after", 3), ("before", 0)]
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
