@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallymart.jobs.extracts import CATALOGUE, RATINGS, STATUSES
+from tallymart.jobs.extracts import CATALOGUE, RATINGS, SHOP_HEADERS, STATUSES
 from tallymart.sinks.dictionary import NOTE_COLUMNS
 from tallymart.sources.records import RECORD_COLUMNS
 
@@ -54,6 +54,21 @@ CHOICES = {
 }
 SCORES = [*range(1, 11), 0, -1, 11, 100]
 
+# Fields of the shop's exports, as they are written.
+MIXED_DATES = [
+    *["2022-03-05", " 2022/3/5 10:00 ", "20220305T1", "03.05.2022", "25/3/2022", "5-05-2022", "1/11/0001"],
+    *['"Mar 5, 2022"', "MARCH 5 2022", "5 may 1966", "05-Sep-2022", "02/30/2022", "13/13/2022"],
+    *["2022-03/05", "0000-01-01", "Sept 5 2022", "2022-03-055", "1/2/22", "soon", "NA", ""],
+]
+SHOP_FIELDS = {
+    **dict.fromkeys(["id", "release_id"], ["7"] * 12 + [*map(str, range(20)), "", "5000000000"]),
+    "Release Name": ['"Zelpa, complete" 7" disc', '12" disc', '"a\r\nb"', '"c\rd"', "NA", "カナ"],
+    "outlet": ["1", "01", "St. Olaf", "café `a`", '"x, y"', ""],
+    **dict.fromkeys(["released", "load_date"], MIXED_DATES),
+    **dict.fromkeys(["dubbed", "boxed"], ["True", "FALSE", ""]),
+    **dict.fromkeys(["region", "discs", "price", "units"], ["1", "-2", " 30 ", ""]),
+}
+
 NOTES = [
     ("all_anime", None, "First"),
     ("all_anime", None, "It's \"quoted\"; back\\slash\\\r\n${spark.master} カ\U0001f31f {x} :y ?"),
@@ -72,7 +87,7 @@ ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string
 
 
 def write_extracts(folder: Path, rows: int, seed: int = 11) -> str:
-    """Write all ten tables into ``folder``, each history with ``rows`` rows."""
+    """Write all twelve tables into ``folder``, each history with ``rows`` rows."""
     chance = random.Random(seed)
     for name, source in CATALOGUE.sources.items():
         typed = {"row_no": "bigint", **source.columns}
@@ -82,6 +97,9 @@ def write_extracts(folder: Path, rows: int, seed: int = 11) -> str:
         write_table(folder, name, typed, history)
         write_table(folder, f"{name}_next", typed, delivery + delivery[::7])
         write_table(folder, f"{name}_csv", RECORD_COLUMNS, export)
+    for name, header in SHOP_HEADERS.items():
+        export = _positioned(chance, [[_shop_record(chance, header)] for _ in range(rows)])
+        write_table(folder, f"{name}_csv", RECORD_COLUMNS, export)
     notes = [(number, *note) for number, note in enumerate(NOTES)] if rows else []
     write_table(folder, "table_notes", NOTE_COLUMNS, notes[::-1])
     return str(folder)
@@ -131,3 +149,8 @@ def _record(chance: random.Random, columns: dict[str, str]) -> str:
     elif shape < 0.2:
         fields += chance.choice([[""], ["extra"], ['"a,\nb"', "2"]])
     return ",".join(fields)
+
+
+def _shop_record(chance: random.Random, header: list[str]) -> str:
+    fields = [*(chance.choice(SHOP_FIELDS[name]) for name in header), "extra"]
+    return ",".join(fields[: chance.choice([len(header)] * 20 + [0, 2, len(fields)])])
