@@ -21,7 +21,7 @@ from tallymart.workspace import WorkingTables, materialize
 SYMBOL = r"[#*$%&|<>]"
 
 # Character classes. Plain letters come before these, and punctuation, meaning all else, after.
-_PLAIN_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _MARKED_CLASSES = (SYMBOL, r"[\p{Lu}\p{Lt}]", r"\p{N}")
 _CLASSES = len(_MARKED_CLASSES) + 2
 
@@ -36,6 +36,7 @@ class Rules:
         min_words: Fewer words fail the base rules.
         max_repeat_percent: More words than this in repeated 5-word windows fail them too.
         common_words: How many of a language's words have a bin of their own.
+        max_common_letters: Those words consist of at most this many letters.
         max_class_distance: The limit for the character classes of a long text.
         max_word_distance: The limit for the common words of a long text.
         min_chars_judged: With fewer characters in words, the classes are not judged.
@@ -48,6 +49,7 @@ class Rules:
     min_words: int = 10
     max_repeat_percent: int = 20
     common_words: int = 16
+    max_common_letters: int = 5
     max_class_distance: float = 0.25
     max_word_distance: float = 0.18
     min_chars_judged: int = 50
@@ -74,7 +76,7 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """
     texts = docs.select("doc_id", *row_key(), F.col("lang").cast("string"), "text")
     with WorkingTables() as working:
-        common = working.keep(_common_words(texts, rules.common_words))
+        common = working.keep(_common_words(texts, rules))
         measured = F.inline(F.array(_measures(F.col("text"), F.col("common"))))
         profiles = materialize(
             texts.join(common, "lang", "left").select("doc_id", *ROW_KEY, "lang", measured)
@@ -112,7 +114,7 @@ def keep_typical(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Return the rows that ``judge_documents`` keeps, unchanged."""
     name = spare_name(docs, "rejected")
     rejected = judge_documents(docs, rules).where("NOT kept").select(F.struct(*ROW_KEY).alias(name))
-    return docs.join(rejected, F.struct(*row_key()) == F.col(name), "anti")
+    return docs.join(rejected.hint("merge"), F.struct(*row_key()) == F.col(name), "anti")
 
 
 def jensen_shannon(one: Column, other: Column) -> Column:
@@ -132,14 +134,15 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Return for each language the words, as written, that occur in the most documents."""
-    word = F.explode(F.array_distinct(words(F.col("text")))).alias("word")
+def _common_words(texts: DataFrame, rules: Rules) -> DataFrame:
+    """Return for each language the short words, as written, that occur in the most documents."""
+    short_word = F.lit(rf"(?<!\S)\p{{L}}{{1,{rules.max_common_letters}}}+(?!\S)")
+    word = F.explode(F.array_distinct(F.regexp_extract_all("text", short_word, 0))).alias("word")
     spread = texts.where("lang IS NOT NULL").select("lang", word).groupBy("lang", "word").count()
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     return (
         spread.withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= count)
+        .where(F.col("rank") <= rules.common_words)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list("word")).alias("common"))
     )
@@ -174,16 +177,18 @@ def _class_counts(characters: Column) -> Column:
         marked = F.array(*[F.regexp_count(rest, F.lit(pattern)) for pattern in _MARKED_CLASSES])
         return F.array_prepend(_with_remainder(marked, F.length(rest)), plain)
 
-    return let(F.regexp_replace(characters, _PLAIN_LETTERS, ""), of_rest)
+    beyond_a_to_z = F.regexp_replace(characters, "[a-z]+", "")
+    return let(F.regexp_replace(beyond_a_to_z, _PLAIN_LETTERS, ""), of_rest)
 
 
 def _word_counts(found: Column, common: Column) -> Column:
-    places = F.transform(found, lambda word: F.array_position(common, word))
+    def places(listed: Column) -> Column:
+        return F.array_remove(F.transform(found, lambda word: F.find_in_set(word, listed)), 0)
 
     def tally(hits: Column) -> Column:
         return F.transform(common, lambda _, n: F.size(hits) - F.size(F.array_remove(hits, n + 1)))
 
-    return _with_remainder(let(F.array_remove(places, 0), tally), F.size(found))
+    return _with_remainder(let(let(F.array_join(common, ","), places), tally), F.size(found))
 
 
 def _with_remainder(counts: Column, total: Column) -> Column:
@@ -194,9 +199,6 @@ def _repeated_words(found: Column) -> Column:
     """Count the words in repeated windows. Texts whose windows all hash apart need no sorting."""
     starts = F.sequence(F.lit(0), F.size(found) - _REPEAT_WORDS)
 
-    def window(start: Column) -> list[Column]:
-        return [found[start + step] for step in range(_REPEAT_WORDS)]
-
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(entry: Column, n: Column) -> Column:
             before, after = F.get(in_order, n - 1), F.get(in_order, n + 1)
@@ -211,16 +213,33 @@ def _repeated_words(found: Column) -> Column:
         return _sum(F.transform(repeats, added))
 
     def entry(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", *[found[start + step] for step in range(_REPEAT_WORDS)])
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     return (
         F.when(F.size(found) <= _REPEAT_WORDS, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(found) - _REPEAT_WORDS, 0)
+        .when(F.size(F.array_distinct(_window_hashes(found))) > F.size(found) - _REPEAT_WORDS, 0)
         .otherwise(let(let(F.sort_array(F.transform(starts, entry)), repeated_starts), covered))
     )
 
 
+def _window_hashes(found: Column) -> Column:
+    """Hash each word once, then combine neighbours until the hashes cover whole windows."""
+
+    def widened(hashes: Column, covered: int, step: int) -> Column:
+        def combined(known: Column) -> Column:
+            left, right = (F.slice(known, start, F.size(known) - step) for start in (1, 1 + step))
+            return F.zip_with(left, right, lambda a, b: F.shiftleft(a, covered).bitwiseXOR(b))
+
+        return let(hashes, combined)
+
+    hashes, covered = F.transform(found, lambda word: F.xxhash64(word)), 1
+    while covered < _REPEAT_WORDS:
+        step = min(covered, _REPEAT_WORDS - covered)
+        hashes, covered = widened(hashes, covered, step), covered + step
+    return hashes
+
+
 def _references(profiles: DataFrame, rules: Rules) -> DataFrame:
     """Return each language's median shares. Rounding bounds the values that a median holds."""
 
