@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 import tallymart
-from tallymart.workspace import ScratchFolder
+from tallymart.workspace import ScratchFolder, unique_name
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -138,7 +138,7 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(root.rglob("*.py")):
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    target = ScratchFolder(spark, "package") / "tallymart-sources.zip"
+    target = ScratchFolder(spark, "package") / f"{unique_name('tallymart')}.zip"
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.absolute())
     _contexts_with_package.add(spark.sparkContext)
