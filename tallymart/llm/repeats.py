@@ -64,8 +64,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= min_bytes).select(*row_key(), "text")
     layout = _plan_layout(texts, min_bytes)
 
+    # In a fixed order, the rerun of a lost task sends each bucket just what the first run did.
     runs = tasks.map_batches(
-        texts, partial(_sort_into_runs, layout=layout), "bucket int, run binary, spans binary"
+        texts.sortWithinPartitions(*ROW_KEY),
+        partial(_sort_into_runs, layout=layout),
+        "bucket int, run binary, spans binary",
     )
     spans = tasks.map_groups(
         runs.repartitionById(layout.buckets, "bucket"),
