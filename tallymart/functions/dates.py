@@ -69,7 +69,8 @@ def mixed_day(column: str) -> Column:
 
     def day_in(form: str) -> str:
         whole = literal(rf"(?s)\A *{form}(?:[ T].*)?\z")
-        year, month, day = (f"regexp_replace({text}, {whole}, {literal(f'${{{g}}}')})" for g in "ymd")
+        groups = [literal("${" + name + "}") for name in "ymd"]
+        year, month, day = (f"regexp_replace({text}, {whole}, {group})" for group in groups)
         if _MONTH in form:
             month = f"array_position(array({months}), lower(left({month}, 3)))"
         written = f"concat_ws('-', {year}, {month}, {day})"

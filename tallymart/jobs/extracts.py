@@ -79,7 +79,7 @@ def typed_spec(data_dir: str, spec: Spec = CATALOGUE, delivery: str = "") -> Spe
 
 @contextmanager
 def landed_spec(spark: SparkSession, data_dir: str, spec: Spec = CATALOGUE) -> Iterator[Spec]:
-    """Land the exports that ``spec`` needs as CSV files for a block, which gets it reading those."""
+    """Land the exports that ``spec`` needs as CSV files, and provide it reading from those."""
     with ScratchFolder(spark, "landing") as folder:
         landed = spec.under(folder.path)
 

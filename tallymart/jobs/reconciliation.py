@@ -40,7 +40,7 @@ class ReconciliationError(RuntimeError):
 def refresh_reconciliation(
     spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
-    """Publish the main report, and say of each CSV record whether it got there or where it was lost.
+    """Publish the main report, and say of each CSV record if it got there or where it was lost.
 
     The fates are worked out from the records and the tables from their files, so the job fails if
     either loses or invents a row.
@@ -83,7 +83,10 @@ def _fates(data_dir: str, warehouse: Warehouse, table: str) -> DataFrame:
         .select(*rules.key, F.col("record_no").alias("kept_record_no"), fate_if_kept.alias("fate"))
     )
     loaded = join_all([rows, kept], rules.key, match_nulls=True, crowded=[0]).selectExpr(
-        "record_no", *ID, "kept_record_no", "if(record_no = kept_record_no, fate, 'superseded') fate"
+        "record_no",
+        *ID,
+        "kept_record_no",
+        "if(record_no = kept_record_no, fate, 'superseded') AS fate",
     )
     blank = export.where("trim(record) = ''").selectExpr("record_no", "'blank' AS fate")
     over_long = fields.where(OVER_LONG).selectExpr("record_no", "'over_long' AS fate")
@@ -92,10 +95,11 @@ def _fates(data_dir: str, warehouse: Warehouse, table: str) -> DataFrame:
 
 def _require_balance(source: str, fates: Counter[str], warehouse: Warehouse, table: str) -> None:
     cells = " + ".join(f"count({quote(label)})" for label in SCORE_LABELS)
-    [reported] = warehouse.read(COUNT_MART).selectExpr(cells if table == SCORES else "count(1)").first()
+    tally = cells if table == SCORES else "count(1)"
+    [reported] = warehouse.read(COUNT_MART).selectExpr(tally).first()
     for place, expected, found in (
         (table, sum(fates[fate] for fate in KEPT_FATES), warehouse.read(table).count()),
         (COUNT_MART, fates["reported"], reported),
     ):
         if expected != found:
-            raise ReconciliationError(f"{place} should hold {expected} records of {source}: {found}")
+            raise ReconciliationError(f"{place} holds {found} records of {source}, not {expected}")

@@ -50,5 +50,9 @@ def release_outlet_sales(
     report = warehouse.read("release_sales").drop(*details)
     cells = unpivot_cells(report, release, "mean_units").where("mean_units IS NOT NULL")
     return cells.selectExpr(
-        "release_id", "string(release_name) AS release_name", "released", "label AS outlet", "mean_units"
+        "release_id",
+        "string(release_name) AS release_name",
+        "released",
+        "label AS outlet",
+        "mean_units",
     )

@@ -179,7 +179,8 @@ class DatabaseSchema:
 
     def execute(self, statements: Sequence[str]) -> None:
         """Run SQL statements as one transaction; ``{namespace}`` stands for this schema."""
-        self.database.execute(one.replace("{namespace}", identifier(self.name)) for one in statements)
+        name = identifier(self.name)
+        self.database.execute(statement.replace("{namespace}", name) for statement in statements)
 
     def reload(
         self, table: str, frame: DataFrame, key: Sequence[str] = (), lookup_by: Sequence[str] = ()

@@ -81,7 +81,7 @@ class KeyedTable:
         self._append(changes.fillna({_REMOVED: True}))
 
     def merge(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions of the ``touched`` keys, or an undivided table, with ``change``."""
+        """Apply ``change`` to the partitions of the ``touched`` keys, or to an undivided table."""
         self.exists()
         if not self.divided_by:
             self.namespace.rewrite(self.name, change(self.read()))

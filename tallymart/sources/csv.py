@@ -185,7 +185,8 @@ def _records(scan: DataFrame, width: int, loose_quotes: bool = False) -> DataFra
     stand_in = f"string({spare[0]} IS NULL) || repeat(',', {width})"
     texts = scan.withColumn("record", F.expr(f"coalesce(record, {stand_in})")).drop(*spare)
     complaint = "'A CSV record has an unclosed quote or a stray line end: ' || left(record, 200)"
-    return texts.where(F.isnull(F.assert_true(is_one_record("record", loose_quotes), F.expr(complaint))))
+    check = F.assert_true(is_one_record("record", loose_quotes), F.expr(complaint))
+    return texts.where(check.isNull())
 
 
 def _spare_fields(width: int) -> list[str]:

@@ -56,7 +56,8 @@ SCORES = [*range(1, 11), 0, -1, 11, 100]
 
 # Fields of the shop's exports, as they are written.
 MIXED_DATES = [
-    *["2022-03-05", " 2022/3/5 10:00 ", "20220305T1", "03.05.2022", "25/3/2022", "5-05-2022", "1/11/0001"],
+    *["2022-03-05", " 2022/3/5 10:00 ", "20220305T1"],
+    *["03.05.2022", "25/3/2022", "5-05-2022", "1/11/0001"],
     *['"Mar 5, 2022"', "MARCH 5 2022", "5 may 1966", "05-Sep-2022", "02/30/2022", "13/13/2022"],
     *["2022-03/05", "0000-01-01", "Sept 5 2022", "2022-03-055", "1/2/22", "soon", "NA", ""],
 ]

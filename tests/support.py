@@ -56,7 +56,7 @@ def assert_same_rows(actual, expected):
 def working_folders(spark):
     """Return the intermediate tables, landed files and feeds that lie in the shared folder."""
     folders = Path(shared_folder(spark), "tallymart").glob("*")
-    return {one for one in folders if one.name.startswith(("rows_", "landing_", "feed_", "stream_"))}
+    return {one for one in folders if one.name.startswith(("rows", "landing", "feed", "stream"))}
 
 
 def plan_of(result):

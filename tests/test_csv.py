@@ -128,7 +128,8 @@ def test_every_reader_gives_the_same_rows(read_text, text):
 
 def test_loose_quotes_are_plain_text(read_text):
     text = 'a,b,c\n"Zelpa, complete" 7" disc,12" disc,"say ""hi"""!\n1,"2" ,3\n'
-    assert read_text(text) == [("1", "2 ", "3"), ('Zelpa, complete 7" disc', '12" disc', 'say "hi"!')]
+    loose = ('Zelpa, complete 7" disc', '12" disc', 'say "hi"!')
+    assert read_text(text) == [("1", "2 ", "3"), loose]
 
 
 def test_line_breaks_in_quotes_stay_or_are_refused(read_text):

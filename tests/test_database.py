@@ -114,6 +114,7 @@ def test_sparse_keys_are_read_in_even_ranges_over_the_set_connections(spark):
     schema = Database.private(session).namespace("test")
     keys = session.range(90).selectExpr("if(id = 0, NULL, if(id < 85, id, id << 50)) AS id")
     schema.replace("t", keys)
-    sizes = rows(schema.read("t").selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    tasks = schema.read("t").selectExpr("spark_partition_id() AS task")
+    sizes = rows(tasks.groupBy("task").count())
     assert len(sizes) == 3 and max(size for _, size in sizes) < 40
     assert rows(schema.read("t")) == rows(keys)

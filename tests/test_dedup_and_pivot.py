@@ -75,5 +75,6 @@ def test_found_labels_are_in_numeric_order(votes):
 
 @pytest.mark.parametrize("labels", [32, 33])
 def test_numeric_labels_of_a_text_column_match_as_text(spark, labels):
-    long = frame(spark, "id int, label string, v double", (1, "1", 1.0), (1, "01", 5.0), (1, "n/a", 9.0))
+    cells = [(1, "1", 1.0), (1, "01", 5.0), (1, "n/a", 9.0)]
+    long = frame(spark, "id int, label string, v double", *cells)
     assert rows(pivot_mean(long, ["id"], "label", "v", range(labels)).select("1")) == [(1.0,)]

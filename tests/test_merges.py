@@ -90,7 +90,8 @@ def test_restating_removes_keys_until_they_are_delivered_again(spark, namespace)
 
 
 @pytest.mark.parametrize(
-    "statement", ["RENAME", "CREATE VIEW", "INSERT", "DROP TABLE.*base", "DROP VIEW", "staged.*RENAME"]
+    "statement",
+    ["RENAME", "CREATE VIEW", "INSERT", "DROP TABLE.*base", "DROP VIEW", "staged.*RENAME"],
 )
 def test_a_merge_that_stops_midway_loses_no_rows(spark, namespace, monkeypatch, statement):
     table = KeyedTable(namespace, "t", ["id"])

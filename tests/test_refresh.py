@@ -241,7 +241,7 @@ def test_unreadable_dates_are_counted_and_sql_steps_surround_the_load(spark, sho
     with open(shop / "sales.csv", "a") as sales:
         sales.write("\n4,2020/01/04,tea,1\n5,soon,tea,1")
     steps = {
-        "before": ["CREATE TABLE {namespace}.log USING parquet AS SELECT 'before' AS step, 0L AS n"],
+        "before": ["CREATE TABLE {namespace}.log USING parquet AS SELECT 'before' step, 0L n"],
         "after": ["INSERT INTO {namespace}.log SELECT 'after', count(day) FROM {namespace}.sales"],
     }
     spec = replace(load_spec(shop / "shop.yml").only(["sales"]).under(str(shop)), **steps)
