@@ -67,7 +67,8 @@ def remove_boilerplate(
 
 def _occurrences(docs: DataFrame, site: str) -> DataFrame:
     name = F.col(quote(site))
-    keyed = docs.select(*row_key(), F.when(name.isNotNull(), F.xxhash64(name)).alias("site"), "text")
+    site_hash = F.when(name.isNotNull(), F.xxhash64(name))
+    keyed = docs.select(*row_key(), site_hash.alias("site"), "text")
     split = keyed.select(*ROW_KEY, "site", F.posexplode(lines(keyed.text)).alias("place", "line"))
     line_hash = F.unhex(F.md5("line")).alias("line_hash")
     return split.where(F.col("line").rlike(WORD)).select(*ROW_KEY, "site", "place", line_hash)

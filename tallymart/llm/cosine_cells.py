@@ -31,7 +31,7 @@ def cosines(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.nd
 def best_neighbours(
     cell: pa.RecordBatch, threshold: float, list_size: int, max_list_size: int
 ) -> tasks.Batches:
-    """Yield each member's ``list_size`` nearest in the cell, and its links up to the larger size."""
+    """Yield each member's ``list_size`` nearest in the cell, and its links up to the maximum."""
     cell = cell.sort_by("node")
     nodes, rows = cell["node"].to_numpy(), matrix_of(cell["vector"])
     for part, similar in cosines(rows, rows):

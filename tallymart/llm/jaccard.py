@@ -69,7 +69,8 @@ def jaccard_components(
             clans = working.keep(_with_clans(working.keep(crowded), block_sets))
             clan_counts = working.keep(block_counts(clans, ["leader", "clan"], block_sets))
             tiles = with_component(block_pair_tiles(clans, clan_counts), "set_id", components)
-            components = connected_components(components.union(_merges(tiles, sets, ratio)), working)
+            merges = components.union(_merges(tiles, sets, ratio))
+            components = connected_components(merges, working)
 
         labelled = with_component(documents, "set_id", components)
         return materialize(labelled.select("doc_id", "n_shingles", "component_id"))

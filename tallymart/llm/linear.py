@@ -1,4 +1,4 @@
-"""Linear models on hashed indicator features: drawing their training rows, and scoring with them."""
+"""Draw training rows for linear models on hashed indicator features, and score with the models."""
 
 from __future__ import annotations
 

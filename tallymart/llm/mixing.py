@@ -115,7 +115,9 @@ def _with_targets(sources: DataFrame, total: float, max_epochs: int) -> DataFram
     wanted = supplies.where("weight IS NOT NULL")
     longest_lasting_first = wanted.withColumn("haste", F.expr("-supply / weight"))
     still_open = running_totals(
-        longest_lasting_first, {"open_supply": "supply", "open_weight": "weight"}, ["haste", "source"]
+        longest_lasting_first,
+        {"open_supply": "supply", "open_weight": "weight"},
+        order=["haste", "source"],
     )
     all_supply = wanted.agg(F.sum("supply")).first()[0] or 0
     rest = F.col("open_supply") + float(total - all_supply)

@@ -92,7 +92,9 @@ def near_duplicates(
         components = connected_components(links, working)
         counted = _count_links(nodes, links, components, search, working)
         labelled = members.join(counted.hint("rebalance"), "node", "left").selectExpr(
-            "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, node) AS component_id"
+            "vec_id",
+            "coalesce(n_links, 0) AS n_links",
+            "coalesce(component_id, node) AS component_id",
         )
         verdicts = {"kept": F.expr("vec_id = component_id"), "audit_recall": F.lit(recall)}
         return materialize(labelled.withColumns(verdicts))
@@ -119,7 +121,8 @@ def _collapse_copies(
         vector.alias("vector"),
     )
     # Two hashes identify a vector, so that the join below moves none.
-    rows = rows.withColumn("content", F.expr("struct(xxhash64(space, vector), xxhash64(1, vector))"))
+    content = F.expr("struct(xxhash64(space, vector), xxhash64(1, vector))")
+    rows = rows.withColumn("content", content)
     by_content = Window.partitionBy("vec_id").orderBy("content")
     rows = working.keep(rows.withColumn("rank", F.row_number().over(by_content)).where("rank = 1"))
 
@@ -197,7 +200,8 @@ def _compare(
         list_size=search.list_size,
         max_list_size=search.max_list_size,
     )
-    return tasks.map_groups(dealt, ["cell", "part"], best, "node long, neighbour long, cosine double")
+    edges = "node long, neighbour long, cosine double"
+    return tasks.map_groups(dealt, ["cell", "part"], best, edges)
 
 
 def _updated(graph: DataFrame | None, found: DataFrame, search: Search) -> DataFrame:
@@ -233,23 +237,29 @@ def _audit(graph: DataFrame, nodes: DataFrame, search: Search, seed: int) -> flo
     probes = drawn.combine_chunks().to_batches()[0]
     compare = partial(cosine_cells.probe_links, probes=probes, threshold=search.threshold)
     true = tasks.map_batches(nodes, compare, "node long, links long")
-    wanted = true.groupBy("node").agg(F.least(F.sum("links"), F.lit(search.max_list_size)).alias("n"))
+    listable = F.least(F.sum("links"), F.lit(search.max_list_size))
+    wanted = true.groupBy("node").agg(listable.alias("n"))
     listed = graph.where(_is_link(search)).groupBy("node").count()
     shares = wanted.join(listed, "node", "left")
     return shares.selectExpr("coalesce(avg(least(coalesce(count, 0) / n, 1)), 1)").first()[0]
 
 
 def _count_links(
-    nodes: DataFrame, links: DataFrame, components: DataFrame, search: Search, working: WorkingTables
+    nodes: DataFrame,
+    links: DataFrame,
+    components: DataFrame,
+    search: Search,
+    working: WorkingTables,
 ) -> DataFrame:
     """Return each node's ``component_id`` and ``n_links``, counting every copy of a vector."""
     labelled = working.keep(with_component(nodes.select("node", "copies"), "node", components))
     saturated = links.groupBy("node").count().where(F.col("count") >= search.max_list_size)
     dense = (
-        labelled.join(saturated, "node", "left")
+        labelled.join(saturated.selectExpr("node", "true AS saturated"), "node", "left")
         .groupBy("component_id")
-        .agg(F.ceil(F.count("*") / search.block_nodes).alias("blocks"), F.max("count").alias("full"))
-        .where("full IS NOT NULL")
+        .agg(F.count("*").alias("size"), F.bool_or("saturated").alias("saturated"))
+        .where("saturated")
+        .select("component_id", F.ceil(F.col("size") / search.block_nodes).alias("blocks"))
     )
     pooled = working.keep(labelled.join(dense.hint("rebalance"), "component_id"))
 

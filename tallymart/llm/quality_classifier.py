@@ -90,9 +90,10 @@ def train(matrix: Indicators, good: np.ndarray, cost: float) -> LinearModel:
 
 
 def log_count_ratios(matrix: Indicators, good: np.ndarray) -> np.ndarray:
-    """Return the log of each feature's smoothed share in good text over that in bad; 0 if unseen."""
+    """Return the log of each seen feature's smoothed share in good text over that in bad text."""
     of_good = good[matrix.rows]
-    counts = [np.bincount(matrix.features[side], minlength=FEATURES) for side in (of_good, ~of_good)]
+    sides = matrix.features[of_good], matrix.features[~of_good]
+    counts = [np.bincount(side, minlength=FEATURES) for side in sides]
     seen = np.flatnonzero(counts[0] + counts[1])
     in_good, in_bad = (count[seen] + 1.0 for count in counts)
     ratios = np.zeros(FEATURES, np.float32)

@@ -18,12 +18,12 @@ ODD_TEXTS = [
     "\n\n",
     "x",
     "  Leading,  doubled\tand trailing \r\n",
-    "no break  em　wide line \x85next\x1funit\x0bfeed",
+    "no\u00a0break \u2003em\u3000wide\u2028line \x85next\x1funit\x0bfeed",
     "it's they'LL 've <s> </s> <unk> <0x41> <|endoftext|> a  <|endoftext|>b",
     "a▁b ▁▁ ▁",
-    "\x00nul\x00 � ﻿",
-    "日本語のテキスト、絵文字😀👩‍👩‍👧 ÉCOLE Straße ﬁ ①",
-    "é 0123456789 3.14 $$$ ...---===",
+    "\x00nul\x00 \ufffd \ufeff",
+    "日本語のテキスト、絵文字😀👩\u200d👩\u200d👧 ÉCOLE Straße ﬁ ①",
+    "e\u0301 0123456789 3.14 $$$ ...---===",
 ]
 
 # Names that the operators use for results or along the way.

@@ -53,7 +53,8 @@ def test_base_measures_equal_plain_counting(spark):
 def test_junk_is_rejected_even_if_most_rows_are_copies_of_it(spark):
     # Deliberately corrupted text, made up for the test.
     text = prose(99, 300)
-    junk = [text.upper(), text.replace(" ", "### "), prose(98, 300, GERMAN), re.sub("[kml]", "7", text)]
+    junk = [text.upper(), text.replace(" ", "### "), re.sub("[kml]", "7", text)]
+    junk.append(prose(98, 300, GERMAN))
     given = clean_corpus() + [(100 + n, junk[n % 4], "en") for n in range(80)]
     verdicts = judge_documents(documents(spark, given)).select("doc_id", "base_failed", "kept")
     assert rows(verdicts) == [(row[0], False, row[0] < 100) for row in given]

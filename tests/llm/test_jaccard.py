@@ -50,12 +50,15 @@ def tangled_texts():
         *(edited(base, seed, 1 + seed % 4) for seed in range(70)),
         *(f"{prose(100 + seed, 1 + seed)} {passage}" for seed in range(30)),
         *drifting[::-1],
-        *[base, base.upper(), "a b", "A\tb", "a b c", "É", "é", long_text, edited(long_text, 0, 50)],
+        *[base, base.upper(), "a b", "A\tb", "a b c", "É", "é"],
+        *[long_text, edited(long_text, 0, 50)],
         *ODD_TEXTS * 2,
     ]
 
 
-@pytest.mark.parametrize("width, threshold, block_sets", [(4, 0.85, 512), (5, 0.8, 6), (1, 0.5, 40)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "block_sets"), [(4, 0.85, 512), (5, 0.8, 6), (1, 0.5, 40)]
+)
 def test_components_equal_those_of_all_pairs(spark, width, threshold, block_sets):
     texts = tangled_texts()
     sets = [shingles(text, width) for text in texts]

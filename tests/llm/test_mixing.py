@@ -17,10 +17,10 @@ def weights_of(spark, weights):
 
 
 def targets(sizes, weights, budget, epochs):
-    """Share the budget by weight, and again after taking out each source that cannot fill its part."""
+    """Share the budget by weight, and again without the sources that cannot fill their part."""
     left, waiting, result = budget * sum(sizes.values()), dict(weights), {}
     while waiting:
-        shares = {source: left * weight / sum(waiting.values()) for source, weight in waiting.items()}
+        shares = {name: left * weight / sum(waiting.values()) for name, weight in waiting.items()}
         short = [source for source in waiting if shares[source] > epochs * sizes[source]]
         if not short:
             return result | shares
@@ -83,7 +83,7 @@ def test_odd_rows_come_back_once_per_copy_with_their_columns(spark):
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    sources = ["B", "a", "￮", "😀", None]
+    sources = ["B", "a", "\uffee", "😀", None]
     docs = documents(spark, [(n, "", "en", source) for n, source in enumerate(sources * 2)])
     assert dict(rows(cyclic_weights(docs, (3, 1, 2)))) == dict(zip(sources, (3, 1, 2, 3, 1)))
 
@@ -102,7 +102,8 @@ def test_the_job_comes_near_every_target(spark, medium_dir):
     wanted = targets(sizes, weights, 1.5, 2)
     report = jobs.source_mix(spark, medium_dir).collect()
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(wanted[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(wanted[row.source])
         taken[row.source] += row.taken
     longest = max(row.size for row in report)
     assert all(abs(taken[source] - wanted[source]) <= longest for source in sizes)

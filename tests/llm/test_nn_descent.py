@@ -30,7 +30,7 @@ def clustered(sizes, noise, seed=1):
 
 def test_links_equal_those_of_all_pairs_in_groups_of_every_size(spark):
     points = clustered([1] * 600 + [2] * 60 + [3, 5, 9, 20, 40, 250], noise=0.125)
-    points = np.random.default_rng(2).permutation(np.concatenate([points, points[-30:], points[:5]]))
+    points = np.random.default_rng(2).permutation(np.vstack([points, points[-30:], points[:5]]))
     labels = (points[:, 0] > 0).astype(int)
     given = vectors(spark, list(zip(range(len(points)), points.tolist(), labels.tolist())))
     found = near_duplicates(given, Search(threshold=0.98, block_nodes=100), within="label")
@@ -41,7 +41,8 @@ def test_links_equal_those_of_all_pairs_in_groups_of_every_size(spark):
 def test_descent_grows_a_path_into_all_links_and_the_audit_sees_it(spark):
     search = Search(threshold=0.98, list_size=2)
     listed = list(enumerate(clustered([12], noise=0.01).tolist()))
-    nodes = spark.createDataFrame(listed, "node long, vector array<double>").selectExpr("*", "0L space")
+    nodes = spark.createDataFrame(listed, "node long, vector array<double>")
+    nodes = nodes.selectExpr("*", "0L AS space")
     steps = [(n, n + 1, 0.99, True) for n in range(11)]
     path = frame(spark, "node bigint, neighbour bigint, cosine double, is_new boolean", *steps)
     assert nn_descent._audit(path, nodes, search, 0) == pytest.approx(1 / 12)

@@ -19,7 +19,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         *[(60, edited(bodies[3], 1, 1), None, None)] * 2,
         *[(None, prose(61, 200)), (70, prose(70, 200).upper()), (71, None), (72, "")],
     ]
-    docs = with_clashing_columns(documents(spark, given).withColumn("n_chars", F.lit(0).cast("long")))
+    docs = with_clashing_columns(documents(spark, given).withColumn("n_chars", F.expr("0L")))
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], "unused")))

@@ -37,7 +37,8 @@ def outcome(spark, texts, window):
 
 
 def runs_of(groups):
-    return [unpack_run(pack_run([(key, key[::-1], -1, 2**40, 7) for key in keys])) for keys in groups]
+    packed = (pack_run([(key, key[::-1], -1, 2**40, 7) for key in keys]) for keys in groups)
+    return [*map(unpack_run, packed)]
 
 
 @pytest.mark.parametrize("window", [8, 21, 50, 200])
@@ -45,7 +46,7 @@ def test_removal_equals_counting_every_window(spark, window):
     draw, passage, long_text = random.Random(window), prose(1, 150), prose(2, 20_000)
     texts = [
         *ODD_TEXTS * 2,
-        *(f"{prose(seed, 30)}{passage[seed * 9 :][: window + seed % 3 - 1]}#" for seed in range(3, 40)),
+        *(f"{prose(n, 30)}{passage[n * 9 :][: window + n % 3 - 1]}#" for n in range(3, 40)),
         *("".join(draw.choices("a\x00", k=400)) for _ in range(10)),
         *[passage, "z" * window, "y" * (window + 1), "ab " * 500, "é" * 300 + "è", "ê" + "é" * 150],
         *[long_text, edited(long_text[50_000:90_000], 1, 150)],
@@ -72,7 +73,7 @@ def test_every_row_is_a_document_and_keeps_its_columns(spark):
     docs = with_clashing_columns(documents(spark, given))
     found = remove_repeats(docs)
     assert rows(found.select(*(f"`{name}`" for name in docs.columns))) == rows(docs)
-    expected = [(0, "�"), (1, ""), (1, ""), (1, once), (None, "�")]
+    expected = [(0, "\ufffd"), (1, ""), (1, ""), (1, once), (None, "\ufffd")]
     assert rows(found.select("doc_id", "kept_text")) == expected
 
 

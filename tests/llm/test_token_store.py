@@ -19,7 +19,7 @@ from tests import support
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashing_columns
 from tests.support import rows
 
-PARTS = st.sampled_from([*" \n\t\r\x1c\x85\xa0 ᠎'.s1é語", "<|endoftext|>", "'ll", "the"])
+PARTS = st.sampled_from([*" \n\t\r\x1c\x85\xa0\u2003\u180e'.s1é語", "<|endoftext|>", "'ll", "the"])
 TEXTS = st.lists(st.lists(PARTS | st.text(max_size=2)).map("".join), min_size=1)
 
 
@@ -86,7 +86,7 @@ def test_a_store_of_many_files_reads_back_in_order(spark, tmp_path, path, encode
     store = TokenStore(spark, str(tmp_path))
     docs = with_clashing_columns(documents(spark, given[::-1]))
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        store.write(docs, path, 70_000, Packing(block_ids=128, chunk_ids=600, plane_bits=plane_bits))
+        store.write(docs, path, 70_000, Packing(128, chunk_ids=600, plane_bits=plane_bits))
 
     expected = expected_rows(encode, given, 70_000)
     assert rows(store.read()) == support.ordered(expected)
