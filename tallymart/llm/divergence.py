@@ -121,7 +121,7 @@ def jensen_shannon(one: Column, other: Column) -> Column:
     """The distance, in base 2, of two histograms of any scale; null if one is null or all zero."""
 
     def shares(counts: Column) -> Column:
-        return let(_sum(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
+        return let(_sum(counts), lambda size: F.transform(counts, lambda n: F.try_divide(n, size)))
 
     def surprise(p: Column, q: Column) -> Column:
         return F.when(p == 0, 0.0).otherwise(p * F.log2(2 * p / (p + q)))
