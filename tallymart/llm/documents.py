@@ -50,12 +50,13 @@ def with_findings(
 ) -> DataFrame:
     """Add or replace ``columns`` of the documents, given each one's row of ``findings`` or null.
 
-    ``findings`` has at most one row per ``ROW_KEY``.
+    ``findings`` has at most one row per ``ROW_KEY``. It grows with the corpus, and its arrays are
+    far larger in memory than on disk, so it is never broadcast.
     """
     name = spare_name(docs, "finding")
     finding = F.col(name)
     same_row = [key == finding[field] for key, field in zip(row_key(), ROW_KEY)]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_row, "left")
+    joined = docs.join(findings.select(F.struct("*").alias(name)).hint("merge"), same_row, "left")
     return joined.withColumns(columns(finding)).drop(name)
 
 
