@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.quoting import listed, quote, quoted
 from tallymart.operators.joins import join
 from tallymart.operators.ranges import IS_CUT, RANGE, sort_value, split_into_ranges
+from tallymart.parallel import task_count
 
 
 class _Running(NamedTuple):
@@ -150,6 +151,13 @@ def _run(
 
     cut_totals = split.where(IS_CUT).groupBy(*quoted(cell)).agg(*totals)
     carry = cut_totals.withColumns(carried).selectExpr(*quoted([*cell, *carried]))
-    rows = split.drop(IS_CUT).withColumns(inside)
+    rows = _dealt(split.drop(IS_CUT)).withColumns(inside)
     joined = join(rows, F.broadcast(carry), cell, "left", match_nulls=True)
     return joined.withColumns(combined).drop(RANGE, *inside, *carried)
+
+
+def _dealt(split: DataFrame) -> DataFrame:
+    """Deal numbered ranges to tasks in turn; hashing would give some several and others none."""
+    if dict(split.dtypes)[RANGE] != "int":
+        return split
+    return split.repartitionById(task_count(split.sparkSession), RANGE)
