@@ -43,14 +43,14 @@ class Rules:
         min_words_judged: With fewer words, the common words are not judged.
         min_reference_texts: A language with fewer distinct texts of that length has no reference.
         noise_allowance: The limits widen by this many times the divergence that chance alone
-            gives a text of the same length.
+            gives a text of as many words. Characters, too, vary by the word.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     common_words: int = 16
     max_common_letters: int = 5
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.18
     max_word_distance: float = 0.18
     min_chars_judged: int = 50
     min_words_judged: int = 50
@@ -96,15 +96,15 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         }
     )
 
-    def within(distance: str, limit: float, bins: int, draws: Column) -> Column:
-        chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), draws)
+    def within(distance: str, limit: float, bins: int) -> Column:
+        chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), n_words)
         widened = F.sqrt(limit**2 + rules.noise_allowance * chance)
         return F.coalesce(F.col(distance) <= widened, F.lit(True))
 
     kept = (
         ~F.col("base_failed")
-        & within("class_distance", rules.max_class_distance, _CLASSES, word_chars)
-        & within("word_distance", rules.max_word_distance, rules.common_words + 1, n_words)
+        & within("class_distance", rules.max_class_distance, _CLASSES)
+        & within("word_distance", rules.max_word_distance, rules.common_words + 1)
     )
     histograms = ("class_counts", "class_shares", "word_counts", "word_shares")
     return judged.withColumn("kept", kept).drop(*histograms)
