@@ -48,10 +48,17 @@ def count_witnesses(texts: DataFrame, width: int, threshold: Fraction, shingles:
     postings = int(_posted(np.array([shingles]), threshold)[0])
     buckets = tasks.task_count(texts, postings, _POSTINGS_PER_TASK)
     post = partial(_post, width=width, threshold=threshold, buckets=buckets)
-    posted = tasks.map_batches(texts, post, "bucket int, tokens array<long>, keys array<long>")
-    dealt = posted.repartitionById(buckets, "bucket")
-    counts = tasks.map_groups(dealt, ["bucket"], _count_shared, "set_key long, witnesses long")
-    return counts.groupBy("set_key").agg(F.sum("witnesses").alias("witnesses"))
+    # In a fixed order, the rerun of a lost task sends each bucket just what the first run did.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    posted = tasks.map_batches(in_order, post, "bucket int, tokens array<long>, keys array<long>")
+    credits = tasks.map_groups(
+        posted.repartitionById(buckets, "bucket"),
+        ["bucket"],
+        partial(_credit_shared, buckets=buckets),
+        "bucket int, keys array<long>, counts array<long>",
+    )
+    dealt = credits.repartitionById(buckets, "bucket")
+    return tasks.map_groups(dealt, ["bucket"], _sum_credits, "set_key long, witnesses long")
 
 
 def neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -91,7 +98,7 @@ def single_block_tiles(members: DataFrame, counts: DataFrame) -> DataFrame:
     return (
         members.join(counts.where("sets > 1"), "leader")
         .withColumn("deal", F.expr("explode(sequence(1L, least(blocks, 2L)))"))
-        .select("leader", "deal", F.pmod(F.xxhash64("leader", "deal", "set_id"), "blocks"), "set_id")
+        .selectExpr("leader", "deal", "pmod(xxhash64(leader, deal, set_id), blocks)", "set_id")
         .toDF(*TILE, "set_id")
     )
 
@@ -149,24 +156,30 @@ def _post(batches: tasks.Batches, width: int, threshold: Fraction, buckets: int)
         places = np.concatenate([np.where(shared, keys, tokens), common]) % buckets
         tokens = np.concatenate([np.where(shared, _SEVERAL_SETS, tokens), common])
         keys = np.concatenate([keys, np.full(len(common), _SEVERAL_SETS)])
-
-        order = np.lexsort((keys, places))
-        used, counts = np.unique(places, return_counts=True)
-        offsets = tasks.offsets_of(counts)
-        yield pa.record_batch(
-            {
-                "bucket": used.astype(np.int32),
-                "tokens": tasks.list_array(offsets, tokens[order]),
-                "keys": tasks.list_array(offsets, keys[order]),
-            }
-        )
+        yield _parcels(places, tokens=tokens, keys=keys)
 
 
-def _count_shared(bucket: pa.RecordBatch) -> tasks.Batches:
+def _credit_shared(bucket: pa.RecordBatch, buckets: int) -> tasks.Batches:
     columns = (bucket[name].flatten().to_numpy() for name in ("tokens", "keys"))
     tokens, keys, shared = _mark_shared(*columns)
     credited = keys[(shared | (tokens == _SEVERAL_SETS)) & (keys != _SEVERAL_SETS)]
-    yield pa.record_batch([*np.unique(credited, return_counts=True)], ["set_key", "witnesses"])
+    keys, counts = np.unique(credited, return_counts=True)
+    yield _parcels(keys % buckets, keys=keys, counts=counts)
+
+
+def _sum_credits(bucket: pa.RecordBatch) -> tasks.Batches:
+    credits = pa.table({name: bucket[name].flatten() for name in ("keys", "counts")})
+    sums = credits.group_by("keys", use_threads=False).aggregate([("counts", "sum")])
+    return sums.select(["keys", "counts_sum"]).rename_columns(["set_key", "witnesses"]).to_batches()
+
+
+def _parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Pack entries into one row of arrays per bucket, ordered by key so that they compress."""
+    order = np.lexsort((columns["keys"], buckets))
+    used, counts = np.unique(buckets, return_counts=True)
+    offsets = tasks.offsets_of(counts)
+    lists = {name: tasks.list_array(offsets, values[order]) for name, values in columns.items()}
+    return pa.record_batch({"bucket": used.astype(np.int32), **lists})
 
 
 def _mark_shared(tokens: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
