@@ -16,6 +16,8 @@ from tallymart.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared folder. Only a local session may fall back to a temporary one."""
@@ -80,5 +82,19 @@ class WorkingTables(ExitStack):
 
 
 def _written(frame: DataFrame, folder: ScratchFolder) -> DataFrame:
-    frame.write.parquet(folder.path, mode="append")
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(folder.path, mode="append")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends, unless the session has made that choice.
+
+    Nothing reads them once the rows are stored, but they would stay until a garbage collection.
+    """
+    with ExitStack() as restore:
+        if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            restore.callback(spark.conf.unset, _SHUFFLE_CLEANUP)
+        yield
