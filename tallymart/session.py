@@ -21,3 +21,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the default settings, overridden by ``settings``."""
     options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("tallymart").config(map=options).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a session like ``spark`` but for some settings, which thus reach no other query."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.filesystem import Location
 from tallymart.functions.quoting import ddl, listed, literal, quote
 from tallymart.operators.keys import require_key
+from tallymart.session import session_with
 from tallymart.sinks.statements import run_statements
 from tallymart.workspace import shared_folder, unique_name
 
@@ -288,9 +289,7 @@ class Namespace:
         self.rename(staged, table)
 
     def _copy_partitions(self, staged: str, table: str) -> None:
-        # The overwrite mode is a session setting; a session of its own keeps it from other writers.
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        session = session_with(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
         session.table(self.qualified(staged)).write.insertInto(self.qualified(table), True)
         self.refresh(table)
 

@@ -24,6 +24,7 @@ from tallymart.functions.quoting import ddl, literal, quote, quoted
 from tallymart.functions.records import field_count, field_text, is_one_record, raw_fields
 from tallymart.functions.text import INFERABLE_TYPES, is_flag, narrowest_type, parse_field
 from tallymart.operators.checks import nulled_values
+from tallymart.session import session_with
 from tallymart.sources.positions import POSITION, file_position
 
 # A quote is escaped by doubling it, and no other character is special.
@@ -36,6 +37,10 @@ MAX_FIELDS = 1 << 20
 
 _FILE_OPTIONS = {**QUOTING, "header": True, "maxColumns": MAX_FIELDS, "columnPruning": False}
 _MULTILINE = {"multiLine": True, "lineSep": "\n"}
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 
 class HeaderError(ValueError):
@@ -207,7 +212,5 @@ def _with_header(reader: _Reader, path: str, names: Sequence[str], multiline: bo
 
 def _check_headers(spark: SparkSession, path: str, names: Sequence[str], multiline: bool) -> None:
     """Open each file in a task of its own, which stops after the first record."""
-    session = spark.newSession()
-    for setting in ("maxPartitionBytes", "openCostInBytes"):
-        session.conf.set(f"spark.sql.files.{setting}", "1t")
+    session = session_with(spark, _ONE_FILE_PER_TASK)
     _with_header(session.read, path, names, multiline).limit(1).count()
