@@ -98,11 +98,7 @@ def draw_sample(
     known = eligible.select("doc_id", "label").distinct().join(docs, "doc_id", "semi")
     with WorkingTables() as working:
         known = working.keep(known.withColumn("draw", F.xxhash64("doc_id", "label")))
-        positive, negative = (
-            known.where(F.col("label") == label).orderBy("draw").limit(limit.rows // 2)
-            for label in (True, False)
-        )
-        drawn = F.broadcast(working.keep(positive.union(negative)))
+        drawn = F.broadcast(working.keep(_first_draws(known, limit.rows // 2)))
 
         def run(batches: tasks.Batches) -> tasks.Batches:
             for batch in tasks.text_batches(batches):
@@ -142,6 +138,18 @@ def logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
+def _first_draws(known: DataFrame, rows: int) -> DataFrame:
+    """Keep the lowest draws of each label. Draws are uniform, so only the low end needs sorting."""
+    counts = dict(known.groupBy("label").count().collect())
+
+    def lowest(label: bool) -> DataFrame:
+        share = (2 * rows + 100) / counts.get(label, 1)
+        low_end = known.where((known.label == label) & (known.draw <= 2.0**64 * (share - 0.5)))
+        return low_end.orderBy("draw").limit(rows)
+
+    return lowest(True).union(lowest(False))
+
+
 def _within(described: DataFrame, features: int) -> Column:
     """The condition that keeps the first draws of each label, up to so many features."""
     sizes = described.select("label", "draw", F.size("features").alias("size")).collect()
