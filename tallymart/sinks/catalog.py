@@ -137,6 +137,8 @@ class Namespace:
         except AnalysisException as error:
             if error.getCondition() != "WRONG_COMMAND_FOR_OBJECT_TYPE":
                 raise
+            # The view goes last, so that a stop leaves none of its tables behind unnoticed.
+            self.spark.sql(f"ALTER VIEW {self.qualified(table)} AS SELECT true AS dropped")
             for behind in self.table_names(f"{table}{BEHIND_VIEW}*"):
                 self.drop_table(behind)
             self.spark.sql(f"DROP VIEW {self.qualified(table)}")
@@ -147,7 +149,7 @@ class Namespace:
         A folder of that name, as a killed writer may leave, is in the way. It is set aside under
         another name for its owner to look at.
         """
-        folder = Location(self.spark, self.spark.catalog.getDatabase(quote(self.name)).locationUri)
+        folder = Location(self.spark, self.spark.catalog.getDatabase(self.name).locationUri)
         if (folder / name.lower()).exists() and not self.has(name):
             aside = folder / unique_name(f"{name}__leftover")
             log.warning("%s has files but is no table; they are now in %s", name, aside.path)
