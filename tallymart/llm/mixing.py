@@ -37,12 +37,12 @@ class Mix(NamedTuple):
     schedule: DataFrame
 
     def rows_of(self, docs: DataFrame) -> DataFrame:
-        """Return the rows of the documents that were mixed, once for each copy in the mix."""
-        key = spare_name(docs, "mixed")
-        source = F.col("source").cast("string").alias("source")
-        distinct = docs.withColumn(key, F.struct(*row_key(), source)).dropDuplicates([key])
-        copies = self.schedule.select(F.struct(*ROW_KEY, "source").alias(key))
-        return distinct.join(copies, key).drop(key)
+        """Return the rows of the documents that were mixed, once per copy, in the mix's order."""
+        key, place = spare_name(docs, "mixed"), spare_name(docs, "place")
+        source = F.col("source").cast("string")
+        distinct = docs.withColumn(key, F.concat_ws(" ", *row_key(), source)).dropDuplicates([key])
+        copies = self.schedule.select(F.concat_ws(" ", *ROW_KEY, source), "mix_end")
+        return distinct.join(copies.toDF(key, place), key).orderBy(place).drop(key, place)
 
 
 def mix_sources(

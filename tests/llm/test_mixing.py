@@ -59,6 +59,13 @@ def test_the_mix_is_the_head_of_one_queue_sorted_by_finish_time(spark, budget, e
         assert row.taken == copies[row.doc_id] * row.size <= epochs * row.size
 
 
+def test_rows_come_in_the_order_of_the_schedule(spark):
+    docs = documents(spark, skewed_rows())
+    mix = mix_sources(docs, weights_of(spark, WEIGHTS), budget=1.5, max_epochs=2)
+    scheduled = mix.schedule.orderBy("mix_end").select("doc_id").collect()
+    assert mix.rows_of(docs).select("doc_id").collect() == scheduled
+
+
 def test_the_choice_follows_the_seed_and_not_the_partitioning(spark):
     def chosen(partitions, seed):
         docs = documents(spark, skewed_rows(), partitions)
