@@ -18,6 +18,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tallymart.llm import anchors, tasks
 from tallymart.llm.documents import ROW_KEY, let, row_key, with_findings
 from tallymart.llm.suffix_runs import Run, Suffix, merge_runs, pack_run, unpack_run
-from tallymart.workspace import WorkingTables, materialize
+from tallymart.workspace import materialize, materialized
 
 MAX_CROWDED_HEADS = 100_000
 
@@ -37,6 +38,9 @@ _SUFFIXES_PER_BUCKET = 200_000
 _SUFFIXES_PER_COMPARISON = 8192
 _SEGMENTS_PER_PROBE = 32
 
+# Each segment's bytes, with its head, the offset of its anchor, its row key and its start.
+_Segments = Iterator[tuple[bytes, tuple[int, int, int, int, int]]]
+
 
 class _Layout(NamedTuple):
     """How suffixes are dealt. It affects the balance of the tasks, never the result."""
@@ -80,30 +84,34 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
 
 
 def _plan_layout(texts: DataFrame, window: int) -> _Layout:
-    """Size the buckets, and find the heads that would fill half of one."""
-    probes = tasks.map_batches(texts, partial(_probe_heads, window=window), "head long")
-    with WorkingTables() as working:
-        counts = working.keep(probes.groupBy("head").count())
+    """Find the heads whose distinct segments would fill half a bucket, and size the buckets."""
+
+    def buckets_for(probes: int) -> int:
+        return tasks.task_count(texts, probes * _SEGMENTS_PER_PROBE, _SUFFIXES_PER_BUCKET)
+
+    probed = tasks.map_batches(texts, partial(_probe, window=window), "head long, segment long")
+    with materialized(probed.distinct().groupBy("head").count()) as counts:
         total = counts.agg(F.sum("count")).first()[0] or 0
-        buckets = tasks.task_count(texts, total * _SEGMENTS_PER_PROBE, _SUFFIXES_PER_BUCKET)
-        limit = max(total / min(2 * buckets, MAX_CROWDED_HEADS), _SEGMENTS_PER_PROBE)
-        crowded = counts.where(F.col("count") > limit).collect()
-    return _Layout(window, buckets, frozenset(row["head"] for row in crowded))
+        limit = max(total / min(2 * buckets_for(total), MAX_CROWDED_HEADS), _SEGMENTS_PER_PROBE)
+        crowded = dict(counts.where(F.col("count") > limit).collect())
+    spread = sum(crowded.values()) * window // 2
+    return _Layout(window, buckets_for(total + spread), frozenset(crowded))
 
 
-def _probe_heads(batches: tasks.Batches, window: int) -> tasks.Batches:
+def _probe(batches: tasks.Batches, window: int) -> tasks.Batches:
+    """Yield the head and a hash of one segment in ``_SEGMENTS_PER_PROBE``."""
     for batch in tasks.text_batches(batches):
         offsets, content = tasks.unpack_texts(batch["text"])
-        random = np.random.default_rng(len(content))
-        probes = [
-            found.heads[random.integers(_SEGMENTS_PER_PROBE, size=len(found.heads)) == 0]
-            for found in anchors.find_segments(content, offsets, window)
-        ]
-        yield pa.record_batch({"head": np.concatenate(probes)})
+        random, heads, hashes = np.random.default_rng(len(content)), [], []
+        for found in anchors.find_segments(content, offsets, window):
+            drawn = random.integers(_SEGMENTS_PER_PROBE, size=len(found.heads)) == 0
+            for n in np.flatnonzero(drawn):
+                heads.append(found.heads[n])
+                hashes.append(zlib.crc32(content[found.starts[n] : found.ends[n]]))
+        yield pa.record_batch([*np.array([heads, hashes], np.int64)], ["head", "segment"])
 
 
-def _segments(batches: tasks.Batches, window: int) -> Iterator[tuple[bytes, tuple[int, ...]]]:
-    """Yield each segment with its head, the offset of its anchor, its row key and its start."""
+def _segments(batches: tasks.Batches, window: int) -> _Segments:
     for batch in tasks.text_batches(batches):
         offsets, content = tasks.unpack_texts(batch["text"])
         keys = [batch[name].to_numpy() for name in ROW_KEY]
@@ -120,40 +128,52 @@ def _segments(batches: tasks.Batches, window: int) -> Iterator[tuple[bytes, tupl
 
 
 def _sort_into_runs(batches: tasks.Batches, layout: _Layout) -> tasks.Batches:
-    """Yield sorted runs. Of equal segments only one is sent, as all are repeats already."""
-    distinct, spans = {}, array("q")
-    for number, (segment, facts) in enumerate(_segments(batches, layout.window), start=1):
-        first = distinct.setdefault(segment, facts)
-        if first is not facts:
+    settled = array("q")
+    segments = _first_of_each(_segments(batches, layout.window), settled)
+    if layout.crowded_heads:
+        segments = _first_of_each(_spread_crowded(segments, layout), settled)
+
+    while True:
+        dealt = defaultdict(list)
+        for segment, (head, anchor, *place) in islice(segments, _SUFFIXES_PER_SORT):
+            dealt[head % layout.buckets].append((segment[anchor:], segment[:anchor], *place))
+        if not dealt:
+            break
+        yield _messages(list(dealt), runs=[*map(pack_run, dealt.values())])
+    if settled:
+        spans = _joined_spans(np.reshape(settled, (-1, 4))).tobytes()
+        yield _messages([zlib.crc32(spans) % layout.buckets], spans=[spans])
+
+
+def _first_of_each(segments: _Segments, settled: array) -> _Segments:
+    """Pass on one of equal segments, and add the spans of all to ``settled``: they are repeats.
+
+    A segment is forgotten once it has not recurred for a while, which only means more to merge.
+    """
+    firsts, recurring = {}, {}
+    for number, (segment, facts) in enumerate(segments, start=1):
+        first = firsts.setdefault(segment, facts)
+        if first is facts:
+            yield segment, facts
+        else:
+            recurring[segment] = first
             for _, _, key_id, key_text, start in (first, facts):
-                spans.extend((key_id, key_text, start, start + len(segment)))
+                settled.extend((key_id, key_text, start, start + len(segment)))
         if number % _SUFFIXES_PER_SORT == 0:
-            yield from _send(distinct, spans, layout)
-            distinct, spans = {}, array("q")
-    yield from _send(distinct, spans, layout)
-
-
-def _send(segments: dict[bytes, tuple[int, ...]], spans: array, layout: _Layout) -> tasks.Batches:
-    window, buckets, crowded_heads = layout
-    dealt, held = defaultdict(list), 0
-    for segment, (head, anchor, key_id, key_text, start) in segments.items():
-        if head in crowded_heads:
-            for shift in range(len(segment) - window + 1):
-                key = segment[shift : shift + window]
-                dealt[zlib.crc32(key) % buckets].append((key, b"", key_id, key_text, start + shift))
-                held += 1
-        else:
-            suffix = (segment[anchor:], segment[:anchor], key_id, key_text, start)
-            dealt[head % buckets].append(suffix)
-            held += 1
-        if held >= _SUFFIXES_PER_SORT:
-            yield _messages(list(dealt), runs=[*map(pack_run, dealt.values())])
-            dealt, held = defaultdict(list), 0
-    if dealt:
-        yield _messages(list(dealt), runs=[*map(pack_run, dealt.values())])
-    if spans:
-        settled = _joined_spans(np.reshape(spans, (-1, 4))).tobytes()
-        yield _messages([zlib.crc32(settled) % buckets], spans=[settled])
+            firsts, recurring = recurring, {}
+            settled[:] = array("q", _joined_spans(np.reshape(settled, (-1, 4))).tobytes())
+
+
+def _spread_crowded(segments: _Segments, layout: _Layout) -> _Segments:
+    """Replace a segment with a crowded head by its windows, each anchored at its start."""
+    for segment, facts in segments:
+        head, _, key_id, key_text, start = facts
+        if head not in layout.crowded_heads:
+            yield segment, facts
+            continue
+        for shift in range(len(segment) - layout.window + 1):
+            window = segment[shift : shift + layout.window]
+            yield window, (zlib.crc32(window), 0, key_id, key_text, start + shift)
 
 
 def _messages(

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,6 +62,28 @@ def test_a_crowded_head_is_spread_with_the_same_result(spark):
     assert outcome(spark, texts, 23) == brute_force(texts, 23)
 
 
+def sent_with_every_head_crowded(texts, window):
+    numbers = range(len(texts))
+    batch = pa.record_batch({"key_id": numbers, "key_text": [0] * len(texts), "text": texts})
+    heads = frozenset(facts[0] for _, facts in repeats._segments([batch], window))
+    return pa.concat_batches(repeats._sort_into_runs([batch], repeats._Layout(window, 1, heads)))
+
+
+def test_a_task_sends_a_window_once_however_many_segments_hold_it():
+    sent = sent_with_every_head_crowded([f"{prose(n, 9)} {prose(1, 60)}" for n in range(300)], 50)
+    runs = map(unpack_run, sent["run"].drop_null().to_pylist())
+    assert set(Counter(suffix[0] for run in runs for _, suffix in run).values()) == {1}
+
+
+def test_forgetting_segments_loses_no_repeat(monkeypatch):
+    monkeypatch.setattr(repeats, "_SUFFIXES_PER_SORT", 40)
+    texts = [f"{prose(n, 9)} {prose(n % 7, 30)}" for n in range(60)]
+    merged = repeats._merge_bucket(sent_with_every_head_crowded(texts, 50), 50)
+    spans = repeats._joined_spans(pa.concat_batches(merged).to_pandas().to_numpy())
+    expected = [[n, 0, *span] for n, one in enumerate(brute_force(texts, 50)) for span in one[0]]
+    assert spans.tolist() == expected
+
+
 def test_matches_never_cross_documents(spark):
     text = prose(1, 60)[:300]
     found = remove_repeats(documents(spark, [text[:150], text[150:], text], partitions=1))
