@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
+import os
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallymart.llm import tasks
 from tallymart.llm.fragments import FragmentEncoder
 
-_FRAGMENTS_PER_CALL = 256
+_TEXTS_PER_CALL = 64
 
 
 class TextEncoder:
@@ -27,43 +30,56 @@ class TextEncoder:
         settings = json.loads(definition)
         self._fragments = None
         if _splits_into_words(settings):
-            added = [token["content"].encode() for token in settings["added_tokens"]]
-            self._fragments = FragmentEncoder(_word_borders(added), self._encode_fragments)
+            added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+            sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+            sizes |= {number: len(content) for number, content in added.items()}
+            self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+            self._can_cut = _word_borders([*added.values()])
+            self._fragments = FragmentEncoder(self._can_cut, self._encode_fragments)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text."""
         if self._fragments:
             return self._fragments.encode(texts)
-        encode = self._tokenizer.encode
-        ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array(self._ids_of(texts.to_pylist()), pa.list_(pa.int32()))
 
-    def _encode_fragments(self, fragments: list[str]) -> pa.ListArray:
-        ids, counts = [], []
-        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[start : start + _FRAGMENTS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        offsets = tasks.offsets_of(np.concatenate(counts))
-        return tasks.list_array(offsets, np.fromiter(chain.from_iterable(ids), np.int32))
+    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        """Encode fragments joined wherever they could be cut again, and part the ids by length."""
+        offsets, content = tasks.unpack_texts(fragments)
+        codes, joints = np.frombuffer(content, np.uint8), offsets[1:-1]
+        breaks = joints[~self._can_cut[codes[joints - 1], codes[joints]]]
+        texts = [content[a:b].decode() for a, b in pairwise([0, *breaks.tolist(), len(content)])]
+        ids = np.fromiter(chain.from_iterable(self._ids_of(texts)), np.int32)
+        token_starts = tasks.offsets_of(self._token_bytes[ids])
+        return tasks.list_array(np.searchsorted(token_starts, offsets), ids)
+
+    def _ids_of(self, texts: list[str]) -> Iterator[list[int]]:
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
 
 
 @lru_cache(maxsize=1)
 def text_encoder(definition: bytes) -> TextEncoder:
-    """One encoder per Python worker, so that its tasks share what it remembers."""
+    """One single-threaded encoder per Python worker, so that its tasks share what it remembers."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
 def _splits_into_words(settings: dict) -> bool:
-    """Whether texts reach the model unchanged, split by the standard byte-level pattern."""
-    splitter = settings["pre_tokenizer"] or {}
+    """Whether texts are split by the standard byte-level pattern, and tokens spell them exactly."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     flags = ("lstrip", "rstrip", "single_word")
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, extras))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(token[flag] for token in settings["added_tokens"] for flag in flags)
     )
 
@@ -75,7 +91,7 @@ def _word_borders(added_tokens: list[bytes]) -> np.ndarray:
     byte that may end a wide space does not count as visible.
     """
     wide_spaces = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()]
-    space_ends = {character.encode()[-1] for character in [*wide_spaces, "᠎"]}
+    space_ends = {character.encode()[-1] for character in [*wide_spaces, "\u180e"]}
     visible = [byte for byte in range(0x21, 0xC0) if byte not in space_ends]
 
     can_cut = np.zeros((256, 256), bool)

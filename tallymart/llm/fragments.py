@@ -25,7 +25,7 @@ class FragmentEncoder:
         encode: Returns the ids, as lists of ``int32``, of some fragments that are not remembered.
     """
 
-    def __init__(self, can_cut: np.ndarray, encode: Callable[[list[str]], pa.ListArray]) -> None:
+    def __init__(self, can_cut: np.ndarray, encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._can_cut = can_cut.T.ravel()
         self._encode = encode
         self._fragments = pa.array([], pa.large_string())
@@ -56,7 +56,7 @@ class FragmentEncoder:
         new = distinct.filter(places < 0)
         if len(new):
             places[places < 0] = len(self._ids) + np.arange(len(new))
-            new_ids = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+            new_ids = self._encode(new)
             self._fragments = pa.concat_arrays([self._fragments, new])
             self._ids = pa.concat_arrays([self._ids, new_ids])
             self._uses = np.pad(self._uses, (0, len(new)))

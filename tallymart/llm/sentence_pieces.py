@@ -90,8 +90,8 @@ class PieceEncoder:
         normalized = pa.array(map(self._processor.normalize, texts.to_pylist()), pa.large_string())
         return self._fragments.encode(pc.replace_substring(normalized, _SPACE_MARK, " "))
 
-    def _encode_fragments(self, fragments: list[str]) -> pa.ListArray:
-        split = [*map(self._splitter.split, fragments)]
+    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        split = [*map(self._splitter.split, fragments.to_numpy(zero_copy_only=False))]
         ids = [self._ids.get(piece) or self._as_bytes(piece) for piece in chain(*split)]
         offsets = tasks.offsets_of([*map(len, ids)])[tasks.offsets_of([*map(len, split)])]
         return tasks.list_array(offsets, np.fromiter(chain.from_iterable(ids), np.int32))

@@ -4,7 +4,8 @@ A store is a folder of two Parquet tables, so Spark commits it on any file syste
 
 ``chunks``
     A row per run of whole documents: their ids and lengths, and ``blocks``, the planes (see
-    ``planes``) of each ``block_ids`` token ids. Only a chunk's last block is shorter.
+    ``planes``) of each ``block_ids`` token ids. Only a chunk's last block is shorter. A chunk is
+    known by its ``shard``, the task that wrote it, and its ``offset`` in that shard's ids.
 ``index``
     A row per chunk: its ``file``, its first and last document, its number of ids, and ``start``,
     the number of ids before it. It is written last, so a store that has one is complete.
@@ -27,11 +28,14 @@ from tallymart.llm.documents import identified_texts
 from tallymart.llm.vocabularies import broadcast_file
 from tallymart.operators.sequence import running_totals
 
-_CHUNK_KEY = ["shard", "chunk"]
+# The encoder matches each batch against all that it remembers, so larger ones are cheaper.
+_TEXT_BATCH_BYTES = 8 << 20
+
+_CHUNK_KEY = ["shard", "offset"]
 
 _CHUNK = pa.schema(
     {
-        "chunk": pa.int32(),
+        "offset": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "lengths": pa.list_(pa.int64()),
         "block_ids": pa.int32(),
@@ -40,7 +44,7 @@ _CHUNK = pa.schema(
     }
 )
 _CHUNK_COLUMNS = (
-    "chunk int, doc_ids array<long>, lengths array<long>, block_ids int, plane_bits int, "
+    "offset long, doc_ids array<long>, lengths array<long>, block_ids int, plane_bits int, "
     "blocks array<array<binary>>"
 )
 
@@ -123,11 +127,24 @@ class TokenStore:
 
         With ``between``, the first and last id of some documents, only their chunks are unpacked.
         """
-        index = self.index()
+        index, chunks = self.index(), self._stored_chunks()
         if between:
             first, last = between
             index = index.where((index.last_doc_id >= first) & (index.first_doc_id <= last))
-        chunks = self._stored_chunks().join(index.select(*_CHUNK_KEY, "start"), _CHUNK_KEY)
+            shards = index.agg(F.min("shard"), F.max("shard")).first()
+            chunks = chunks.where(F.col("shard").between(*shards))
+
+        # One row per writing task is enough to place every chunk, so no chunk is shuffled.
+        places = index.groupBy("shard").agg(
+            F.expr("min(start - offset) AS shard_start"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+        )
+        chunks = (
+            chunks.join(F.broadcast(places), "shard")
+            .where("offset BETWEEN first_offset AND last_offset")
+            .withColumn("start", F.expr("shard_start + offset"))
+        )
         columns = "doc_id long, start long, n_tokens long, ids binary"
         documents = tasks.map_batches(chunks, _unpack, columns)
         return documents.where(F.col("doc_id").between(*between)) if between else documents
@@ -140,7 +157,7 @@ _Document = tuple[int | None, np.ndarray]
 
 
 def _encoded(batches: tasks.Batches, definition: bytes, end_id: int) -> Iterator[_Document]:
-    for batch in tasks.text_batches(batches):
+    for batch in tasks.text_batches(batches, _TEXT_BATCH_BYTES):
         offsets, ids = tasks.unpack_lists(text_encoder(definition).encode(batch["text"]))
         ended = np.insert(ids.astype(np.uint32), offsets[1:], end_id)
         borders = offsets + np.arange(len(offsets))
@@ -148,23 +165,23 @@ def _encoded(batches: tasks.Batches, definition: bytes, end_id: int) -> Iterator
 
 
 def _chunks(documents: Iterator[_Document], packing: Packing) -> tasks.Batches:
-    number, held, size = 0, [], 0
+    offset, held, size = 0, [], 0
     for document in documents:
         held.append(document)
         size += len(document[1])
         if size >= packing.chunk_ids:
-            yield _chunk(number, held, packing)
-            number, held, size = number + 1, [], 0
+            yield _chunk(offset, held, packing)
+            offset, held, size = offset + size, [], 0
     if held:
-        yield _chunk(number, held, packing)
+        yield _chunk(offset, held, packing)
 
 
-def _chunk(number: int, documents: list[_Document], packing: Packing) -> pa.RecordBatch:
+def _chunk(offset: int, documents: list[_Document], packing: Packing) -> pa.RecordBatch:
     doc_ids, sequences = zip(*documents)
     ids = np.concatenate(sequences)
     blocks = np.split(ids, range(packing.block_ids, len(ids), packing.block_ids))
     row = {
-        "chunk": number,
+        "offset": offset,
         "doc_ids": doc_ids,
         "lengths": [*map(len, sequences)],
         "block_ids": packing.block_ids,
