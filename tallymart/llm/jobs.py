@@ -17,7 +17,7 @@ from tallymart.llm.mixing import Mix, cyclic_weights, mix_sources
 from tallymart.llm.nn_descent import Search, near_duplicates
 from tallymart.llm.quality_classifier import fit_quality
 from tallymart.llm.repeats import remove_repeats
-from tallymart.llm.sentence_pieces import decode_pieces, encode_pieces
+from tallymart.llm.sentence_pieces import encode_pieces
 from tallymart.llm.token_store import TokenStore
 from tallymart.llm.toxicity import fit_toxicity
 from tallymart.llm.vocabularies import tokenizer_path
@@ -101,7 +101,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document into SentencePiece ids and decode it again."""
     model = tokenizer_path(SENTENCE_PIECE_MODEL)
-    return decode_pieces(encode_pieces(read_table(spark, data_dir), model), model).selectExpr(
+    return encode_pieces(read_table(spark, data_dir), model, decode=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

@@ -25,15 +25,21 @@ from tallymart.llm.vocabularies import broadcast_file
 # Normalized text has this mark for each space. It is spelled as a space here, which takes one byte.
 _SPACE_MARK = "▁"
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
 _Piece = ModelProto.SentencePiece
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> DataFrame:
     """Return ``doc_id`` and ``ids`` for every row, without begin or end ids.
 
     A null or empty text has no ids, and long texts are encoded whole. Null and repeated ids pass
     through. Other columns are ignored, and no rows give no rows.
 
+    Args:
+        decode: Add the ``text`` that ``decode_pieces`` would, within the same Python worker.
+
     Raises:
         ValueError: If the model is not of the merge type with byte fallback, or has user-defined
             or unused pieces.
@@ -44,9 +50,10 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: tasks.Batches) -> tasks.Batches:
         encoder = _encoder(model.value)
         for batch in tasks.text_batches(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
+            encoded = batch.select(["doc_id"]).append_column("ids", encoder.encode(batch["text"]))
+            yield _with_text(encoded, encoder.processor) if decode else encoded
 
-    return tasks.map_batches(identified_texts(docs), run, "doc_id long, ids array<int>")
+    return tasks.map_batches(identified_texts(docs), run, _DECODED if decode else _ENCODED)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -55,22 +62,19 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: tasks.Batches) -> tasks.Batches:
         processor = SentencePieceProcessor(model_proto=model.value)
-        for batch in batches:
-            offsets, ids = tasks.unpack_lists(batch["ids"])
-            texts = [processor.decode(ids[a:b]) if a < b else "" for a, b in pairwise(offsets)]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+        return (_with_text(batch, processor) for batch in batches)
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
     rows = encoded.select(F.col("doc_id").cast("long"), ids)
-    return tasks.map_batches(rows, run, "doc_id long, ids array<int>, text string")
+    return tasks.map_batches(rows, run, _DECODED)
 
 
 class PieceEncoder:
     """Encodes batches of texts with one serialized model."""
 
     def __init__(self, model: bytes) -> None:
-        self._processor = SentencePieceProcessor(model_proto=model)
-        self._byte_ids = [self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self.processor = SentencePieceProcessor(model_proto=model)
+        self._byte_ids = [self.processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._ids: dict[str, list[int]] = {}
         scores = {}
         for number, piece in enumerate(_supported(model).pieces):
@@ -87,7 +91,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text."""
-        normalized = pa.array(map(self._processor.normalize, texts.to_pylist()), pa.large_string())
+        normalized = pa.array(map(self.processor.normalize, texts.to_pylist()), pa.large_string())
         return self._fragments.encode(pc.replace_substring(normalized, _SPACE_MARK, " "))
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
@@ -106,6 +110,12 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+def _with_text(encoded: pa.RecordBatch, processor: SentencePieceProcessor) -> pa.RecordBatch:
+    offsets, ids = tasks.unpack_lists(encoded["ids"])
+    texts = [processor.decode(ids[a:b]) if a < b else "" for a, b in pairwise(offsets)]
+    return encoded.append_column("text", pa.array(texts, pa.string()))
+
+
 def _supported(model: bytes) -> ModelProto:
     parsed = ModelProto.FromString(model)
     trained = parsed.trainer_spec
