@@ -170,9 +170,12 @@ def _cells_of(space: pa.RecordBatch, same_side: float, seed: int) -> pa.RecordBa
 def _descend(
     graph: DataFrame, nodes: DataFrame, search: Search, working: WorkingTables
 ) -> DataFrame:
-    """Join neighbours of neighbours, around the nodes whose edges changed, until no link is new."""
+    """Join neighbours of neighbours, around the nodes whose edges changed, until no link is new.
+
+    A list that is saturated at its largest size has nothing to gain, and takes no part.
+    """
     while True:
-        ends = graph.selectExpr(
+        ends = graph.where("NOT is_full").selectExpr(
             "stack(2, node, neighbour, neighbour, node) AS (cell, node)", "is_new"
         )
         changed = ends.where("is_new").select("cell").distinct().hint("rebalance")
@@ -211,7 +214,7 @@ def _updated(graph: DataFrame | None, found: DataFrame, search: Search) -> DataF
     """
     edges = found.withColumn("is_new", F.lit(True))
     if graph is not None:
-        edges = edges.union(graph.withColumn("is_new", F.lit(False)))
+        edges = edges.union(graph.drop("is_full").withColumn("is_new", F.lit(False)))
     distinct = edges.groupBy("node", "neighbour").agg(
         F.max("cosine").alias("cosine"), F.every("is_new").alias("is_new")
     )
@@ -224,6 +227,7 @@ def _updated(graph: DataFrame | None, found: DataFrame, search: Search) -> DataF
     return (
         ranked.where(F.col("rank") <= search.max_list_size)
         .withColumn("room", search.list_size * F.pow(2.0, doublings))
+        .withColumn("is_full", links >= search.max_list_size)
         .where("rank <= room")
         .drop("rank", "room")
     )

@@ -47,7 +47,7 @@ def test_descent_grows_a_path_into_all_links_and_the_audit_sees_it(spark):
     path = frame(spark, "node bigint, neighbour bigint, cosine double, is_new boolean", *steps)
     assert nn_descent._audit(path, nodes, search, 0) == pytest.approx(1 / 12)
     with WorkingTables() as working:
-        graph = nn_descent._descend(path, nodes, search, working)
+        graph = nn_descent._descend(path.selectExpr("*", "false is_full"), nodes, search, working)
         assert graph.count() == 12 * 11 and nn_descent._audit(graph, nodes, search, 0) == 1
 
 
