@@ -34,7 +34,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` of a document, which finds its row even if ids are null or repeated."""
     identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    return [identity.alias("key_id"), F.hash("text").alias("key_text")]
+    return [identity.alias("key_id"), F.xxhash64("text").alias("key_text")]
 
 
 def spare_name(frame: DataFrame, name: str) -> str:

@@ -54,6 +54,13 @@ def test_null_and_repeated_ids_and_very_many_lines(spark):
     assert cleaned(spark, given, min_sites=2) == expected
 
 
+def test_rows_without_an_id_are_told_apart_by_their_texts(spark):
+    # The first two texts have the same 32-bit Murmur3 hash.
+    given = [(None, "notice\nbody 6943", "a"), (None, "story 294252\nend", "a"), (1, "notice", "b")]
+    expected = [(1, "", 1), (None, "body 6943", 1), (None, "story 294252\nend", 0)]
+    assert cleaned(spark, given, min_sites=2) == expected
+
+
 def test_odd_texts_and_other_columns_pass_through(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, (None, None, None, None)]))
     assert rows(remove_boilerplate(docs)) == ordered((*row, 0) for row in rows(docs))
