@@ -84,10 +84,12 @@ def _widespread(
     plausible = working.keep(estimates.where(F.col("sites") >= min_sites - margin))
 
     is_certain = F.col("sites") >= min_sites + margin
+    # Reducing to sites first keeps a line that a few sites repeat endlessly from crowding the join.
+    sightings = occurrences.where("site IS NOT NULL").select("line_hash", "site").distinct()
     confirmed = (
-        occurrences.join(plausible.where(~is_certain), "line_hash", "semi")
+        sightings.join(plausible.where(~is_certain), "line_hash", "semi")
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("sites"))
+        .agg(F.count("*").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
     return working.keep(plausible.where(is_certain).union(confirmed).select("line_hash"))
