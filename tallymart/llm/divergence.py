@@ -9,6 +9,7 @@ histogram is too far from the reference by Jensen-Shannon distance. Everything r
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,9 +137,10 @@ def _sum(values: Column) -> Column:
 
 def _common_words(texts: DataFrame, rules: Rules) -> DataFrame:
     """Return for each language the short words, as written, that occur in the most documents."""
-    short_word = F.lit(rf"(?<!\S)\p{{L}}{{1,{rules.max_common_letters}}}+(?!\S)")
-    word = F.explode(F.array_distinct(F.regexp_extract_all("text", short_word, 0))).alias("word")
-    spread = texts.where("lang IS NOT NULL").select("lang", word).groupBy("lang", "word").count()
+    word = F.explode(F.array_distinct(words(F.col("text")))).alias("word")
+    uses = texts.where("lang IS NOT NULL").select("lang", word)
+    short = (F.length("word") <= rules.max_common_letters) & F.col("word").rlike(r"\A\p{L}+\z")
+    spread = uses.where(short).groupBy("lang", "word").count()
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     return (
         spread.withColumn("rank", F.row_number().over(commonest_first))
@@ -196,15 +198,11 @@ def _with_remainder(counts: Column, total: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """Count the words in repeated windows. Texts whose windows all hash apart need no sorting."""
-    starts = F.sequence(F.lit(0), F.size(found) - _REPEAT_WORDS)
+    """Count the words in repeated windows. Only windows that share a hash are compared as text."""
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(entry: Column, n: Column) -> Column:
-            before, after = F.get(in_order, n - 1), F.get(in_order, n + 1)
-            return (entry["words"] == before["words"]) | (entry["words"] == after["words"])
-
-        return F.sort_array(F.filter(in_order, has_twin)["start"])
+    def entry(start: Column) -> Column:
+        window = F.concat_ws(" ", *[found[start + step] for step in range(_REPEAT_WORDS)])
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(repeats: Column) -> Column:
         def added(start: Column, n: Column) -> Column:
@@ -212,32 +210,46 @@ def _repeated_words(found: Column) -> Column:
 
         return _sum(F.transform(repeats, added))
 
-    def entry(start: Column) -> Column:
-        window = F.concat_ws(" ", *[found[start + step] for step in range(_REPEAT_WORDS)])
-        return F.struct(window.alias("words"), start.alias("start"))
+    def of_hashes(hashes: Column) -> Column:
+        suspects = F.transform(_places_of_twins(hashes), entry)
+        repeats = F.sort_array(_twins(suspects, lambda window: window["words"])["start"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(repeats, covered))
 
-    return (
-        F.when(F.size(found) <= _REPEAT_WORDS, 0)
-        .when(F.size(F.array_distinct(_window_hashes(found))) > F.size(found) - _REPEAT_WORDS, 0)
-        .otherwise(let(let(F.sort_array(F.transform(starts, entry)), repeated_starts), covered))
-    )
+    too_short = F.size(found) <= _REPEAT_WORDS
+    return F.when(too_short, 0).otherwise(let(_window_hashes(found), of_hashes))
+
+
+def _places_of_twins(hashes: Column) -> Column:
+    """The places of the hashes whose lower half another has too. Both fit one number to sort."""
+    packed = F.transform(hashes, lambda value, place: F.shiftleft(value, 32).bitwiseOR(place))
+    twins = _twins(packed, lambda value: F.shiftright(value, 32))
+    return F.transform(twins, lambda value: value.bitwiseAND(2**31 - 1).cast("int"))
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key`` another has too. Sorting them must bring equal keys together."""
+
+    def of_sorted(in_order: Column) -> Column:
+        def has_twin(value: Column, n: Column) -> Column:
+            return key(value).isin(key(F.get(in_order, n - 1)), key(F.get(in_order, n + 1)))
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(values), of_sorted)
 
 
 def _window_hashes(found: Column) -> Column:
-    """Hash each word once, then combine neighbours until the hashes cover whole windows."""
+    """Hash each window by its first two and its last two words, which takes only two passes."""
 
-    def widened(hashes: Column, covered: int, step: int) -> Column:
-        def combined(known: Column) -> Column:
-            left, right = (F.slice(known, start, F.size(known) - step) for start in (1, 1 + step))
-            return F.zip_with(left, right, lambda a, b: F.shiftleft(a, covered).bitwiseXOR(b))
+    def paired(values: Column, gap: int, combine: Callable[[Column, Column], Column]) -> Column:
+        left, right = (F.slice(values, start, F.size(values) - gap) for start in (1, 1 + gap))
+        return F.zip_with(left, right, combine)
 
-        return let(hashes, combined)
+    def of_pairs(pairs: Column) -> Column:
+        return paired(pairs, _REPEAT_WORDS - 2, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
 
-    hashes, covered = F.transform(found, lambda word: F.xxhash64(word)), 1
-    while covered < _REPEAT_WORDS:
-        step = min(covered, _REPEAT_WORDS - covered)
-        hashes, covered = widened(hashes, covered, step), covered + step
-    return hashes
+    return let(paired(found, 1, lambda a, b: F.xxhash64(a, b)), of_pairs)
 
 
 def _references(profiles: DataFrame, rules: Rules) -> DataFrame:

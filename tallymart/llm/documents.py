@@ -11,10 +11,16 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 ROW_KEY = ("key_id", "key_text")
 
+# What parts words besides the space. Replacing these and splitting is faster than matching WORD.
+_OTHER_BLANKS = "\t\n\v\f\r"
+
 
 def words(text: Column) -> Column:
     """The stretches of a text between ASCII white space; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    spaced = F.coalesce(text, F.lit(""))
+    for blank in _OTHER_BLANKS:
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def lines(text: Column) -> Column:

@@ -44,6 +44,8 @@ def test_base_measures_equal_plain_counting(spark):
         " ".join(distinct + distinct[:5]),
         " ".join(distinct[1:] + distinct[1:6]),
         "ab c d e f | a bc d e f",
+        "a b x c d a b y c d",
+        "a b x c d a b y c d a b x c d",
         prose(1, 40_000) + " " + prose(1, 700),
     ]
     found = judge_documents(documents(spark, texts)).select("doc_id", *BASE)
