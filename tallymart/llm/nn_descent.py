@@ -8,7 +8,7 @@
 4. An audit compares some nodes with all others. If too many links are missing, new hyperplanes
    seed another descent.
 5. The edges that reach the threshold are the links. Where a list is saturated even at its largest
-   size, the links of that whole component are counted exactly, block by block.
+   size, the links of that whole component are counted exactly (``dense_groups``).
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011).
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.quoting import quote
-from tallymart.llm import cosine_cells, tasks
+from tallymart.llm import cosine_cells, dense_groups, tasks
 from tallymart.llm.components import connected_components, with_component
 from tallymart.llm.hashing import chain
 from tallymart.workspace import WorkingTables, materialize
@@ -258,26 +258,11 @@ def _count_links(
     """Return each node's ``component_id`` and ``n_links``, counting every copy of a vector."""
     labelled = working.keep(with_component(nodes.select("node", "copies"), "node", components))
     saturated = links.groupBy("node").count().where(F.col("count") >= search.max_list_size)
-    dense = (
-        labelled.join(saturated.selectExpr("node", "true AS saturated"), "node", "left")
-        .groupBy("component_id")
-        .agg(F.count("*").alias("size"), F.bool_or("saturated").alias("saturated"))
-        .where("saturated")
-        .select("component_id", F.ceil(F.col("size") / search.block_nodes).alias("blocks"))
-    )
-    pooled = working.keep(labelled.join(dense.hint("rebalance"), "component_id"))
-
-    # A node asks in its own block's row of tiles, and answers in that block's column.
-    tile = ["component_id", "row", "column"]
-    tiles = (
-        pooled.join(nodes.select("node", "vector"), "node")
-        .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
-        .selectExpr("*", "stack(2, own, other, true, other, own, false) AS (row, column, asking)")
-        .select(*tile, "asking", "node", "copies", "vector")
-    )
-    count = partial(cosine_cells.count_links, threshold=search.threshold)
-    exact = tasks.map_groups(tiles.repartition(*tile), tile, count, "node long, links long")
+    dense = labelled.join(saturated, "node", "semi").select("component_id").distinct()
+    pooled = labelled.join(dense.hint("rebalance"), "component_id", "semi")
+    pooled = working.keep(pooled.join(nodes.select("node", "vector"), "node"))
+
+    exact = dense_groups.count_links(pooled, search.threshold, search.block_nodes, working)
     weights = nodes.selectExpr("node AS neighbour", "copies AS links")
     listed = links.join(pooled, "node", "anti").join(weights, "neighbour").select("node", "links")
 
