@@ -62,6 +62,26 @@ def count_links(tile: pa.RecordBatch, threshold: float) -> tasks.Batches:
         yield pa.record_batch({"node": askers, "links": linked @ copies})
 
 
+def reached_rows(tile: pa.RecordBatch) -> tasks.Batches:
+    """Yield each asking component of a tile with the other rows, not its own, that it reaches.
+
+    An asking row reaches those to which it has at least its ``least_cosine``.
+    """
+    asking = tile["asking"].to_numpy(zero_copy_only=False)
+    if asking.all() or not asking.any():
+        return
+    askers, others = tile.filter(asking).sort_by("component_id"), tile.filter(~asking)
+    own, theirs = askers["component_id"].to_numpy(), others["component_id"].to_numpy()
+    least, nodes = askers["least_cosine"].to_numpy(), others["node"].to_numpy()
+    for part, similar in cosines(matrix_of(askers["vector"]), matrix_of(others["vector"])):
+        reached = (similar >= least[part, None]) & (own[part, None] != theirs)
+        starts = np.flatnonzero(tasks.opens_run(own[part]))
+        run, other = np.nonzero(np.logical_or.reduceat(reached, starts))
+        yield pa.record_batch(
+            {"asker": own[part][starts[run]], "node": nodes[other], "component_id": theirs[other]}
+        )
+
+
 def probe_links(batches: tasks.Batches, probes: pa.RecordBatch, threshold: float) -> tasks.Batches:
     """Yield how many of a partition's nodes each probe links with, by comparing with them all."""
     probe_nodes, probe_spaces = probes["node"].to_numpy(), probes["space"].to_numpy()

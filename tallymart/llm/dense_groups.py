@@ -1,9 +1,12 @@
-"""Count exactly the links within groups of vectors that have too many to list.
+"""Settle exactly the links of groups of vectors that have too many to list.
 
 A group's core is the vectors within half the threshold's angle of its centre. By the triangle
 inequality they all link with each other, so a sum gives their links and a group of close copies
 costs time in proportion to its size. Only pairs with a vector of the rim are compared, in tiles of
 two blocks. The choice of the centre affects the cost alone, never the counts.
+
+By the same inequality, an outside vector can link with a member only if it lies within the group's
+radius plus the threshold's angle of the centre. Each such vector is compared with every member.
 """
 
 from __future__ import annotations
@@ -42,8 +45,76 @@ def count_links(
     return tasks.map_groups(dealt, _TILE, count, "node long, links long").union(within_core)
 
 
+def touching_components(
+    members: DataFrame, nodes: DataFrame, threshold: float, block_nodes: int, working: WorkingTables
+) -> DataFrame:
+    """Return pairs of ids: a group of ``members``, and another component that it has a link with.
+
+    Both frames have ``component_id``, ``node``, ``vector`` and the ``space`` that bounds its links.
+    """
+    balls = working.keep(_balls(members, threshold, block_nodes, working))
+    nearby = _reached(balls, nodes, "space", block_nodes)
+    nearby = working.keep(nearby.join(nodes.select("node", "vector"), "node"))
+    askers = members.withColumns({"asker": F.col(_GROUP), "least_cosine": F.lit(float(threshold))})
+    return _reached(askers, nearby, "asker", block_nodes).select("asker", _GROUP).distinct()
+
+
+def _balls(
+    members: DataFrame, threshold: float, block_nodes: int, working: WorkingTables
+) -> DataFrame:
+    """Return each group's centre as a node, with the ``least_cosine`` to it of any linked vector."""
+    centres = working.keep(_centres(members, block_nodes))
+    farthest = F.greatest(F.min("to_centre") - _COSINE_MARGIN, F.lit(-1.0))
+    reach = F.least(F.acos(farthest) + _angle(threshold - _COSINE_MARGIN), F.lit(math.pi))
+    return (
+        _with_cosine_to_centre(members, centres)
+        .groupBy(_GROUP, "space")
+        .agg((F.cos(reach) - _COSINE_MARGIN).alias("least_cosine"))
+        .join(centres.withColumnRenamed("centre", "vector"), _GROUP)
+        .withColumn("node", F.col(_GROUP))
+    )
+
+
+def _reached(askers: DataFrame, others: DataFrame, key: str, block_nodes: int) -> DataFrame:
+    """Have every block of ``askers`` meet every block of the ``others`` with the same ``key``."""
+
+    def blocks(frame: DataFrame, name: str) -> DataFrame:
+        return frame.groupBy(key).agg(F.ceil(F.count("*") / block_nodes).alias(name))
+
+    grid = blocks(askers, "rows").join(blocks(others, "columns"), key).hint("rebalance")
+
+    def side(frame: DataFrame, asking: bool) -> DataFrame:
+        own, across = ("row", "column") if asking else ("column", "row")
+        return frame.join(grid, key).select(
+            key,
+            F.pmod(F.xxhash64("node"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
+            F.lit(asking).alias("asking"),
+            F.col("vector").cast("array<double>"),
+            (F.col("least_cosine") if asking else F.lit(None)).alias("least_cosine"),
+            _GROUP,
+            "node",
+        )
+
+    tile = (key, "row", "column")
+    dealt = side(askers, True).unionByName(side(others, False)).repartition(*tile)
+    schema = f"asker long, node long, {_GROUP} long"
+    return tasks.map_groups(dealt, tile, cosine_cells.reached_rows, schema)
+
+
+def _angle(cosine: float) -> float:
+    return math.acos(min(max(cosine, -1), 1))
+
+
 def _with_core(members: DataFrame, threshold: float, block_nodes: int) -> DataFrame:
-    """Add ``in_core``. The centre is the mean direction of about one block of the group."""
+    """Add ``in_core``."""
+    least_cosine = math.cos(_angle(threshold) / 2) + _COSINE_MARGIN
+    measured = _with_cosine_to_centre(members, _centres(members, block_nodes))
+    return measured.withColumn("in_core", F.col("to_centre") >= least_cosine).drop("to_centre")
+
+
+def _centres(members: DataFrame, block_nodes: int) -> DataFrame:
+    """Return each group's ``centre``, the mean direction of about one block of it."""
     sizes = members.groupBy(_GROUP).agg(
         F.ceil(F.count("*") / block_nodes).alias("blocks"), F.min("node").alias("first")
     )
@@ -51,13 +122,13 @@ def _with_core(members: DataFrame, threshold: float, block_nodes: int) -> DataFr
         "pmod(xxhash64(node), blocks) = pmod(xxhash64(first), blocks)"
     )
     dealt = block.select(_GROUP, "vector").repartition(_GROUP)
-    centres = tasks.map_groups(dealt, [_GROUP], _centre, f"{_GROUP} long, centre array<double>")
+    return tasks.map_groups(dealt, [_GROUP], _centre, f"{_GROUP} long, centre array<double>")
+
 
-    half_angle = math.acos(min(max(threshold, -1), 1)) / 2
-    mark = partial(_mark_core, least_cosine=math.cos(half_angle) + _COSINE_MARGIN)
+def _with_cosine_to_centre(members: DataFrame, centres: DataFrame) -> DataFrame:
     centred = members.join(centres.hint("rebalance"), _GROUP)
-    schema = f"{centred.drop('centre').schema.toDDL()}, in_core boolean"
-    return tasks.map_batches(centred, mark, schema)
+    schema = f"{centred.drop('centre').schema.toDDL()}, to_centre double"
+    return tasks.map_batches(centred, _measure_to_centre, schema)
 
 
 def _summaries(marked: DataFrame, block_nodes: int) -> DataFrame:
@@ -99,11 +170,11 @@ def _centre(block: pa.RecordBatch) -> tasks.Batches:
     yield pa.record_batch({_GROUP: block[_GROUP][:1], "centre": [centre]})
 
 
-def _mark_core(batches: tasks.Batches, least_cosine: float) -> tasks.Batches:
+def _measure_to_centre(batches: tasks.Batches) -> tasks.Batches:
     for batch in batches:
         batch = batch.sort_by(_GROUP)
-        in_core = np.zeros(len(batch), bool)
+        to_centre = np.zeros(len(batch))
         for start, stop in tasks.runs_of(batch[_GROUP].to_numpy()):
             centre = batch["centre"][start].values.to_numpy()
-            in_core[start:stop] = _directions(batch["vector"][start:stop]) @ centre >= least_cosine
-        yield batch.drop_columns("centre").append_column("in_core", pa.array(in_core))
+            to_centre[start:stop] = _directions(batch["vector"][start:stop]) @ centre
+        yield batch.drop_columns("centre").append_column("to_centre", pa.array(to_centre))

@@ -8,7 +8,8 @@
 4. An audit compares some nodes with all others. If too many links are missing, new hyperplanes
    seed another descent.
 5. The edges that reach the threshold are the links. Where a list is saturated even at its largest
-   size, the links of that whole component are counted exactly (``dense_groups``).
+   size, that whole component is compared exactly with the vectors around it and merged with those
+   it touches. Its links are then counted exactly too (``dense_groups``).
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011).
@@ -248,6 +249,46 @@ def _audit(graph: DataFrame, nodes: DataFrame, search: Search, seed: int) -> flo
     return shares.selectExpr("coalesce(avg(least(coalesce(count, 0) / n, 1)), 1)").first()[0]
 
 
+def _complete_components(
+    nodes: DataFrame,
+    links: DataFrame,
+    components: DataFrame,
+    search: Search,
+    working: WorkingTables,
+) -> tuple[DataFrame, DataFrame]:
+    """Return all nodes with their ``component_id``, and those of components with a saturated list.
+
+    A link that found no room in the lists starts in such a component, so one pass restores all.
+    """
+    saturated = _saturated(links, search)
+
+    def pool(labelled: DataFrame) -> DataFrame:
+        dense = labelled.join(saturated, "node", "semi").select("component_id").distinct()
+        return working.keep(labelled.join(dense.hint("rebalance"), "component_id", "semi"))
+
+    labelled = working.keep(with_component(nodes, "node", components))
+    pooled = pool(labelled)
+    if pooled.isEmpty():
+        return labelled, pooled
+    touching = working.keep(
+        dense_groups.touching_components(
+            pooled, labelled, search.threshold, search.block_nodes, working
+        )
+    )
+    if touching.isEmpty():
+        return labelled, pooled
+    pieces = labelled.withColumnRenamed("component_id", "piece")
+    merged = with_component(pieces, "piece", connected_components(touching, working))
+    merged = working.keep(merged.drop("piece"))
+    return merged, pool(merged)
+
+
+def _saturated(links: DataFrame, search: Search) -> DataFrame:
+    """Return each ``node`` whose distinct ``links`` fill a list of the largest size."""
+    degrees = links.groupBy("node").count()
+    return degrees.where(F.col("count") >= search.max_list_size).select("node")
+
+
 def _count_links(
     nodes: DataFrame,
     links: DataFrame,
@@ -256,12 +297,7 @@ def _count_links(
     working: WorkingTables,
 ) -> DataFrame:
     """Return each node's ``component_id`` and ``n_links``, counting every copy of a vector."""
-    labelled = working.keep(with_component(nodes.select("node", "copies"), "node", components))
-    saturated = links.groupBy("node").count().where(F.col("count") >= search.max_list_size)
-    dense = labelled.join(saturated, "node", "semi").select("component_id").distinct()
-    pooled = labelled.join(dense.hint("rebalance"), "component_id", "semi")
-    pooled = working.keep(pooled.join(nodes.select("node", "vector"), "node"))
-
+    labelled, pooled = _complete_components(nodes, links, components, search, working)
     exact = dense_groups.count_links(pooled, search.threshold, search.block_nodes, working)
     weights = nodes.selectExpr("node AS neighbour", "copies AS links")
     listed = links.join(pooled, "node", "anti").join(weights, "neighbour").select("node", "links")

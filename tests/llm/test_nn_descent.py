@@ -38,6 +38,16 @@ def test_links_equal_those_of_all_pairs_in_groups_of_every_size(spark):
     assert found.first().audit_recall >= 0.99
 
 
+def test_dense_groups_that_touch_by_one_link_are_one_component(spark):
+    # Even and odd ids form a group each, and only the last of each, 198 and 199, link the two.
+    angles = np.array([0.0, 0.49] * 99 + [0.15, 0.34]) + 1e-5 * np.arange(200)
+    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    given = vectors(spark, [(n, point, 0) for n, point in enumerate(points.tolist())])
+    found = rows(near_duplicates(given, Search(threshold=0.98)).select(RESULT))
+    assert found == brute_force(points, np.zeros(200), 0.98)
+    assert found[-2:] == [(198, 100, 0, False), (199, 100, 0, False)]
+
+
 def test_descent_grows_a_path_into_all_links_and_the_audit_sees_it(spark):
     search = Search(threshold=0.98, list_size=2)
     listed = list(enumerate(clustered([12], noise=0.01).tolist()))
