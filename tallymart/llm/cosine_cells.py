@@ -83,7 +83,7 @@ def reached_rows(tile: pa.RecordBatch) -> tasks.Batches:
 
 
 def probe_links(batches: tasks.Batches, probes: pa.RecordBatch, threshold: float) -> tasks.Batches:
-    """Yield how many of a partition's nodes each probe links with, by comparing with them all."""
+    """Yield the copies of a partition's nodes that each probe links with, by comparing with all."""
     probe_nodes, probe_spaces = probes["node"].to_numpy(), probes["space"].to_numpy()
     totals = np.zeros(len(probes), np.int64)
     for batch in batches:
@@ -93,5 +93,6 @@ def probe_links(batches: tasks.Batches, probes: pa.RecordBatch, threshold: float
             rows = matrix_of(probes["vector"].take(places))
             for part, similar in cosines(rows, matrix_of(others["vector"])):
                 different = probe_nodes[places[part], None] != others["node"].to_numpy()
-                totals[places[part]] += ((similar >= threshold) & different).sum(axis=1)
+                linked = (similar >= threshold) & different
+                totals[places[part]] += linked @ others["copies"].to_numpy()
     yield pa.record_batch({"node": probe_nodes[totals > 0], "links": totals[totals > 0]})

@@ -62,7 +62,7 @@ def touching_components(
 def _balls(
     members: DataFrame, threshold: float, block_nodes: int, working: WorkingTables
 ) -> DataFrame:
-    """Return each group's centre as a node, with the ``least_cosine`` to it of any linked vector."""
+    """Return each group's centre as a node, with the ``least_cosine`` to it that allows a link."""
     centres = working.keep(_centres(members, block_nodes))
     farthest = F.greatest(F.min("to_centre") - _COSINE_MARGIN, F.lit(-1.0))
     reach = F.least(F.acos(farthest) + _angle(threshold - _COSINE_MARGIN), F.lit(math.pi))

@@ -2,6 +2,7 @@
 
 1. Identical vectors collapse into one node.
 2. Random hyperplanes put nearby nodes into cells, which gives each node a first list of neighbours.
+   A large cell is dealt into parts that all meet, except for the nodes that are left to step 5.
 3. In each step, the nodes that list a node or are listed by it are compared with each other, since
    a neighbour's neighbour is likely a neighbour. A list that holds nothing but links is saturated
    and doubles. The steps end when one finds no new link.
@@ -10,6 +11,7 @@
 5. The edges that reach the threshold are the links. Where a list is saturated even at its largest
    size, that whole component is compared exactly with the vectors around it and merged with those
    it touches. Its links are then counted exactly too (``dense_groups``).
+6. A last audit compares the final counts of newly drawn nodes with all their true links.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011).
@@ -35,6 +37,7 @@ from tallymart.workspace import WorkingTables, materialize
 _CELL_NODES = 64
 _MISSED_BY_SEEDING = 0.002
 _MAX_TABLES = 64
+_TILE = ("cell", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Search:
         threshold: The least cosine of a link.
         list_size: The neighbours that a node lists at first.
         max_list_size: The size from which a saturated list is replaced by exact counting.
-        block_nodes: About the most nodes that one cell or block holds.
+        block_nodes: About the most nodes that one block holds. Two blocks are compared at a time.
         audit_nodes: How many nodes the audit compares with all others; they are broadcast.
         min_recall: The mean share of its links that an audited node must list.
         max_descents: After this many descents a lower recall is reported and accepted.
@@ -80,18 +83,19 @@ def near_duplicates(
         members, nodes = _collapse_copies(vectors, within, working)
         graph = None
         for descent in range(max(search.max_descents, 1)):
-            found = _compare(_hyperplane_cells(nodes, search, descent), nodes, search, working)
+            found = _seed(_hyperplane_cells(nodes, search, descent), nodes, search, working)
             graph = _descend(working.keep(_updated(graph, found, search)), nodes, search, working)
-            recall = _audit(graph, nodes, search, descent)
-            if recall >= search.min_recall:
+            if _audit(graph, nodes, search, descent) >= search.min_recall:
                 break
-        else:
-            warnings.warn(f"The audit found only {recall:.1%} of the links", stacklevel=2)
 
         links = graph.where(_is_link(search)).select("node", "neighbour")
         links = working.keep(links.union(links.select("neighbour", "node")).distinct())
         components = connected_components(links, working)
-        counted = _count_links(nodes, links, components, search, working)
+        counted = working.keep(_count_links(nodes, links, components, search, working))
+        recall = _audit_counts(counted, nodes, search, descent + 1)
+        if recall < search.min_recall:
+            warnings.warn(f"The audit found only {recall:.1%} of the links", stacklevel=2)
+
         labelled = members.join(counted.hint("rebalance"), "node", "left").selectExpr(
             "vec_id",
             "coalesce(n_links, 0) AS n_links",
@@ -173,7 +177,7 @@ def _descend(
 ) -> DataFrame:
     """Join neighbours of neighbours, around the nodes whose edges changed, until no link is new.
 
-    A list that is saturated at its largest size has nothing to gain, and takes no part.
+    A list that is saturated at its largest size takes no part, as its links are settled exactly.
     """
     while True:
         ends = graph.where("NOT is_full").selectExpr(
@@ -186,18 +190,47 @@ def _descend(
             return graph
 
 
+def _seed(cells: DataFrame, nodes: DataFrame, search: Search, working: WorkingTables) -> DataFrame:
+    """Like ``_compare``, but a node that is saturated within its own parts meets no other part.
+
+    All links of such a node are settled exactly later, where close copies need no comparing.
+    """
+    dealt = working.keep(_with_parts(working.keep(cells), search))
+    own_parts = dealt.selectExpr("cell", "part AS low", "part AS high", "node")
+    found = working.keep(_best_edges(own_parts, nodes, search))
+    crowded = dealt.where("parts > 1").select("cell", "node")
+    if crowded.isEmpty():
+        return found
+    links = found.where(_is_link(search)).select("node", "neighbour").distinct()
+    unsettled = crowded.join(_saturated(links, search), "node", "anti")
+    return found.union(_compare(unsettled, nodes, search, working))
+
+
 def _compare(
     cells: DataFrame, nodes: DataFrame, search: Search, working: WorkingTables
 ) -> DataFrame:
-    """Return the best edges within each cell. A cell that is too large is dealt into parts."""
-    cells = working.keep(cells)
+    """Return the best edges among all pairs of each cell. Every two of its parts share a tile."""
+    tiles = (
+        _with_parts(working.keep(cells), search)
+        .selectExpr("*", "explode(sequence(0L, parts - 1)) AS other")
+        .where("parts = 1 OR other != part")
+        .selectExpr("cell", "least(part, other) AS low", "greatest(part, other) AS high", "node")
+    )
+    return _best_edges(tiles, nodes, search)
+
+
+def _with_parts(cells: DataFrame, search: Search) -> DataFrame:
+    """Add how many ``parts`` of about one block the cell has, and the node's own ``part``."""
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / search.block_nodes).alias("parts"))
-    dealt = (
+    return (
         cells.join(sizes.where("parts > 1").hint("rebalance"), "cell", "left")
-        .selectExpr("cell", "pmod(xxhash64(cell, node), coalesce(parts, 1)) AS part", "node")
-        .join(nodes.select("node", "vector"), "node")
-        .repartition("cell", "part")
+        .fillna({"parts": 1})
+        .withColumn("part", F.expr("pmod(xxhash64(cell, node), parts)"))
     )
+
+
+def _best_edges(tiles: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
+    dealt = tiles.join(nodes.select("node", "vector"), "node").repartition(*_TILE)
     best = partial(
         cosine_cells.best_neighbours,
         threshold=search.threshold,
@@ -205,7 +238,7 @@ def _compare(
         max_list_size=search.max_list_size,
     )
     edges = "node long, neighbour long, cosine double"
-    return tasks.map_groups(dealt, ["cell", "part"], best, edges)
+    return tasks.map_groups(dealt, _TILE, best, edges)
 
 
 def _updated(graph: DataFrame | None, found: DataFrame, search: Search) -> DataFrame:
@@ -236,16 +269,26 @@ def _updated(graph: DataFrame | None, found: DataFrame, search: Search) -> DataF
 
 def _audit(graph: DataFrame, nodes: DataFrame, search: Search, seed: int) -> float:
     """Return the mean share of its true links, up to a full list, that an audited node lists."""
+    listed = graph.where(_is_link(search)).groupBy("node").count()
+    listable = F.least(F.sum("links"), F.lit(search.max_list_size))
+    return _recall(listed, listable, nodes.withColumn("copies", F.expr("1L")), search, seed)
+
+
+def _audit_counts(counted: DataFrame, nodes: DataFrame, search: Search, seed: int) -> float:
+    """Return the mean share of all its links, own copies aside, that an audited node counts."""
+    found = counted.selectExpr("node", "n_links - (copies - 1) AS count")
+    return _recall(found, F.sum("links"), nodes, search, seed)
+
+
+def _recall(found: DataFrame, total: Column, nodes: DataFrame, search: Search, seed: int) -> float:
+    """Return the mean ratio of a drawn node's ``count`` to the ``total`` of its true ``links``."""
     drawn = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(search.audit_nodes).toArrow()
     if not len(drawn):
         return 1.0
     probes = drawn.combine_chunks().to_batches()[0]
     compare = partial(cosine_cells.probe_links, probes=probes, threshold=search.threshold)
     true = tasks.map_batches(nodes, compare, "node long, links long")
-    listable = F.least(F.sum("links"), F.lit(search.max_list_size))
-    wanted = true.groupBy("node").agg(listable.alias("n"))
-    listed = graph.where(_is_link(search)).groupBy("node").count()
-    shares = wanted.join(listed, "node", "left")
+    shares = true.groupBy("node").agg(total.alias("n")).join(found, "node", "left")
     return shares.selectExpr("coalesce(avg(least(coalesce(count, 0) / n, 1)), 1)").first()[0]
 
 
@@ -304,5 +347,5 @@ def _count_links(
 
     totals = exact.union(listed).groupBy("node").agg(F.sum("links").alias("links"))
     return labelled.join(totals, "node", "left").selectExpr(
-        "node", "component_id", "coalesce(links, 0) + copies - 1 AS n_links"
+        "node", "component_id", "copies", "coalesce(links, 0) + copies - 1 AS n_links"
     )

@@ -48,6 +48,38 @@ def test_dense_groups_that_touch_by_one_link_are_one_component(spark):
     assert found[-2:] == [(198, 100, 0, False), (199, 100, 0, False)]
 
 
+def test_single_links_to_and_beside_a_group_that_crowds_its_cells_are_found(spark):
+    def tilted(angle, towards):
+        return np.column_stack([np.full(len(towards), np.cos(angle)), np.sin(angle) * towards])
+
+    ways = np.random.default_rng(3).normal(size=(840, 63))
+    ways /= np.linalg.norm(ways, axis=1, keepdims=True)
+    group, outer = tilted(0.09, ways[:800]), tilted(0.285, ways[760:800])
+    points = np.vstack([group, outer, tilted(0.25, ways[800:]), tilted(0.26, ways[800:])])
+    given = vectors(spark, [(n, point, 0) for n, point in enumerate(points.tolist())])
+    found = near_duplicates(given, Search(threshold=0.98, block_nodes=50))
+    assert rows(found.select(RESULT)) == brute_force(points, np.zeros(len(points)), 0.98)
+    assert found.first().audit_recall == 1
+
+
+def test_all_pairs_of_a_cell_of_many_blocks_meet(spark):
+    search = Search(threshold=0.98, block_nodes=8)
+    listed = list(enumerate(clustered([2] * 30, noise=0.01).tolist()))
+    nodes = spark.createDataFrame(listed, "node long, vector array<double>")
+    with WorkingTables() as working:
+        edges = nn_descent._compare(nodes.selectExpr("0L AS cell", "node"), nodes, search, working)
+        links = edges.where("cosine >= 0.98").select("node", "neighbour").distinct()
+        assert rows(links) == [(n, n ^ 1) for n in range(60)]
+
+
+def test_the_reported_recall_sees_links_missing_beyond_a_full_list(spark):
+    listed = list(enumerate(clustered([101], noise=0.01).tolist()))
+    nodes = spark.createDataFrame(listed, "node long, vector array<double>")
+    nodes = nodes.selectExpr("*", "0L AS space", "2L AS copies")
+    counted = nodes.selectExpr("node", "copies", "80L + copies - 1 AS n_links")
+    assert nn_descent._audit_counts(counted, nodes, Search(threshold=0.98), 0) == pytest.approx(0.4)
+
+
 def test_descent_grows_a_path_into_all_links_and_the_audit_sees_it(spark):
     search = Search(threshold=0.98, list_size=2)
     listed = list(enumerate(clustered([12], noise=0.01).tolist()))
