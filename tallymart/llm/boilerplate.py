@@ -38,8 +38,8 @@ def remove_boilerplate(
     Args:
         site: The column that names a document's site.
         sketch_bits: The binary logarithm of a sketch's size. Fewer bits mean more exact counting.
-        spare_copies: Leave a text alone if all its lines would go. Such a text is a syndicated
-            document, of which duplicate removal can then keep one.
+        spare_copies: Leave a text alone if all its lines would go and another row, even a repeated
+            one, has the same text. It is then syndicated, and duplicate removal can keep one.
     """
     with WorkingTables() as working:
         occurrences = working.keep(_occurrences(docs, site))
@@ -49,6 +49,8 @@ def remove_boilerplate(
             .groupBy(*ROW_KEY)
             .agg(F.collect_set("place").alias("places"))
         )
+        if spare_copies:
+            removals = removals.join(_copied_texts(docs).hint("rebalance"), "key_text", "left")
         removals = materialize(removals)
 
     def cleaned(finding: Column) -> dict[str, Column]:
@@ -56,7 +58,7 @@ def remove_boilerplate(
         applies = places.isNotNull()
         if spare_copies:
             filled = F.filter(lines(text), lambda line: line.rlike(WORD))
-            applies &= F.size(places) < F.size(filled)
+            applies &= finding["copies"].isNull() | (F.size(places) < F.size(filled))
         return {
             "text": F.when(applies, _without(text, places)).otherwise(text),
             count_column: F.when(applies, F.size(places)).otherwise(0).cast("long"),
@@ -74,6 +76,12 @@ def _occurrences(docs: DataFrame, site: str) -> DataFrame:
     return split.where(F.col("line").rlike(WORD)).select(*ROW_KEY, "site", "place", line_hash)
 
 
+def _copied_texts(docs: DataFrame) -> DataFrame:
+    """Return ``key_text`` and ``copies`` for each text that more than one row has."""
+    counts = docs.select(*row_key()).groupBy("key_text").agg(F.count("*").alias("copies"))
+    return counts.where("copies > 1")
+
+
 def _widespread(
     occurrences: DataFrame, min_sites: int, sketch_bits: int, working: WorkingTables
 ) -> DataFrame:

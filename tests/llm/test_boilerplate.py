@@ -46,6 +46,12 @@ def test_whole_copies_can_be_spared(spark):
     ]
 
 
+def test_a_text_of_shared_lines_is_spared_only_if_it_has_a_copy(spark):
+    given = [(1, "notice\nstory", "a"), (None, "story\nnotice", "b"), (None, "story\nnotice", "c")]
+    expected = [(1, "", 2), (None, "story\nnotice", 0), (None, "story\nnotice", 0)]
+    assert cleaned(spark, given, min_sites=2, spare_copies=True) == expected
+
+
 def test_null_and_repeated_ids_and_very_many_lines(spark):
     own = [f"line {n}" for n in range(50_000)]
     given = [(1, "x\nfirst", "a"), (1, "x\nfirst", "a"), (1, "second\nx", "a")]
