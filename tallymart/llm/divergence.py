@@ -26,6 +26,9 @@ _PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _MARKED_CLASSES = (SYMBOL, r"[\p{Lu}\p{Lt}]", r"\p{N}")
 _CLASSES = len(_MARKED_CLASSES) + 2
 
+# Letters, with the combining marks and zero-width joiners that many scripts spell words with.
+_SPELLED_WORD = r"\A\p{L}[\p{L}\p{M}\u200C\u200D]*+\z"
+
 _REPEAT_WORDS = 5
 
 
@@ -37,7 +40,6 @@ class Rules:
         min_words: Fewer words fail the base rules.
         max_repeat_percent: More words than this in repeated 5-word windows fail them too.
         common_words: How many of a language's words have a bin of their own.
-        max_common_letters: Those words consist of at most this many letters.
         max_class_distance: The limit for the character classes of a long text.
         max_word_distance: The limit for the common words of a long text.
         min_chars_judged: With fewer characters in words, the classes are not judged.
@@ -50,7 +52,6 @@ class Rules:
     min_words: int = 10
     max_repeat_percent: int = 20
     common_words: int = 16
-    max_common_letters: int = 5
     max_class_distance: float = 0.18
     max_word_distance: float = 0.18
     min_chars_judged: int = 50
@@ -136,11 +137,10 @@ def _sum(values: Column) -> Column:
 
 
 def _common_words(texts: DataFrame, rules: Rules) -> DataFrame:
-    """Return for each language the short words, as written, that occur in the most documents."""
+    """Return for each language the words, as written, that occur in the most documents."""
     word = F.explode(F.array_distinct(words(F.col("text")))).alias("word")
     uses = texts.where("lang IS NOT NULL").select("lang", word)
-    short = (F.length("word") <= rules.max_common_letters) & F.col("word").rlike(r"\A\p{L}+\z")
-    spread = uses.where(short).groupBy("lang", "word").count()
+    spread = uses.where(F.col("word").rlike(_SPELLED_WORD)).groupBy("lang", "word").count()
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     return (
         spread.withColumn("rank", F.row_number().over(commonest_first))

@@ -62,6 +62,17 @@ def test_junk_is_rejected_even_if_most_rows_are_copies_of_it(spark):
     assert rows(verdicts) == [(row[0], False, row[0] < 100) for row in given]
 
 
+@pytest.mark.parametrize(
+    "common", [("kuitenkin", "jälkeen", "mukaan", "kanssa"), ("है", "के", "में", "மற்றும்")]
+)
+def test_common_words_may_be_long_or_carry_combining_marks(spark, common):
+    # Made up for the test: the last text lacks the common words of its language.
+    given = [(n, prose(n, 300, common), "xx") for n in range(20)]
+    given.append((20, prose(20, 300, GERMAN), "xx"))
+    verdicts = judge_documents(documents(spark, given)).select("doc_id", "base_failed", "kept")
+    assert rows(verdicts) == [(n, False, n < 20) for n in range(21)]
+
+
 def test_short_texts_and_unknown_languages_are_not_judged_by_what_they_lack(spark):
     extra = [
         (100, "A B C D E F G H I J", "en"),
