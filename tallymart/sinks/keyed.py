@@ -114,22 +114,29 @@ class KeyedTable:
         namespace.write_partition(self._deliveries, changes, _DELIVERY, number)
 
     def _create_view(self) -> None:
-        """Define the current rows so that only those of delivered keys need to be compared."""
-        columns = self.namespace.read(self._base).columns
+        """Define the current rows so that only those of delivered keys need to be compared.
+
+        Finding those keys in the base takes a second pass over the deliveries. The base never
+        changes behind the view, so if it is empty, as a stream's is at first, it is left out.
+        """
+        self.namespace.refresh(self._base)
+        stored = self.namespace.read(self._base)
         base, deliveries = map(self.namespace.qualified, (self._base, self._deliveries))
         same_key = " AND ".join(f"b.{key} <=> d.{key}" for key in quoted(self.keys))
-        row, order = listed([*columns, _REMOVED]), listed([*self.newest_by, _DELIVERY])
-        query = f"""
-            SELECT * FROM {base} b ANTI JOIN {deliveries} d ON {same_key}
-            UNION ALL
-            SELECT {", ".join(f"winner.{name}" for name in quoted(columns))}
+        delivered = f"{deliveries} d ON {same_key}"
+        untouched, versions = [], [f"SELECT * FROM {deliveries}"]
+        if stored.inputFiles():
+            untouched.append(f"SELECT * FROM {base} b ANTI JOIN {delivered}")
+            if self.newest_by:
+                versions.append(f"SELECT *, false, 0 FROM {base} b SEMI JOIN {delivered}")
+        row, order = listed([*stored.columns, _REMOVED]), listed([*self.newest_by, _DELIVERY])
+        winners = f"""
+            SELECT {", ".join(f"winner.{name}" for name in quoted(stored.columns))}
             FROM (SELECT max_by(struct({row}), struct({order})) AS winner
-                  FROM (SELECT * FROM {deliveries}
-                        UNION ALL
-                        SELECT *, false, 0 FROM {base} b SEMI JOIN {deliveries} d ON {same_key}
-                        WHERE {bool(self.newest_by)})
+                  FROM ({" UNION ALL ".join(versions)})
                   GROUP BY {listed(self.keys)})
             WHERE winner.{_REMOVED} IS NOT TRUE"""
+        query = " UNION ALL ".join([*untouched, winners])
         self.namespace.create_view(self.name, query, self.namespace.descriptions(self._base))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallymart.sinks.catalog import Namespace
 from tallymart.sinks.dialects import identifiers
 from tallymart.sinks.keyed import KeyedTable
 from tallymart.sources.ingest import read_sources
-from tests.support import assert_same_rows, frame, query, rows
+from tests.support import assert_same_rows, frame, plan_of, query, rows
 
 COLUMNS = "id int, day int, value string"
 MONDAY, TUESDAY = dt.date(2022, 1, 3), dt.date(2022, 1, 4)
@@ -65,6 +65,28 @@ def test_an_older_row_never_overwrites_a_newer_one(spark, namespace):
     assert rows(table.read()) == [(1, 5, "stored"), (2, 5, "tie"), (3, 5, "stored")]
 
 
+@pytest.mark.parametrize(
+    ("newest_by", "winners"),
+    [
+        ((), [(1, 4, "late"), (2, 5, None), (3, None, "undated"), (None, 6, "newer")]),
+        (["day"], [(1, 5, "first"), (2, 5, None), (3, 5, "first"), (None, 6, "newer")]),
+    ],
+)
+def test_a_table_that_began_empty_reads_its_deliveries_once(spark, namespace, newest_by, winners):
+    table = KeyedTable(namespace, "t", ["id"], newest_by=newest_by)
+    table.create(frame(spark, COLUMNS))
+    first = [(key, 5, "first") for key in (1, 2, 3, None)]
+    second = [(1, 4, "late"), (2, 5, None), (3, None, "undated"), (None, 6, "newer")]
+    for delivery in (first, [], second, second):
+        table.upsert(frame(spark, COLUMNS, *delivery))
+    assert rows(table.read()) == winners
+    assert plan_of(table.read()).count("FileScan") == 1
+
+    table.compact()
+    table.upsert(frame(spark, COLUMNS, (0, 1, "new")))
+    assert rows(table.read()) == [(0, 1, "new"), *winners]
+
+
 def test_only_the_touched_days_are_rewritten(spark, namespace):
     columns = "id int, value string, day date"
     table = KeyedTable(namespace, "t", ["id", "day"], divided_by="day")
