@@ -12,6 +12,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -154,14 +155,31 @@ def keep_reports(
     )
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        parts = {name: batch.where(f"{quote(name)} IS NOT NULL") for name in streams}
-        reports.apply({name: part.select(f"{quote(name)}.*") for name, part in parts.items()})
+        with _read_once(batch):
+            parts = {name: batch.where(f"{quote(name)} IS NOT NULL") for name in streams}
+            reports.apply({name: part.select(f"{quote(name)}.*") for name, part in parts.items()})
         if (batch_id + 1) % compact_every == 0:
             reports.compact()
 
     return _writer(merged, checkpoint, every).foreachBatch(take).start()
 
 
+@contextmanager
+def _read_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch on the executors' disks for the length of a block.
+
+    No filter reaches the sources of a batch, so each query on it would read all of them again. The
+    copy takes no memory from the tasks. It is made up front, as overlapping queries would each
+    make their own.
+    """
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        batch.select().write.save(format="noop", mode="append")
+        yield
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Set up the state of the queries started in the block, which copy the session's settings.

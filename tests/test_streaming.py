@@ -154,6 +154,29 @@ def test_a_key_enters_a_report_with_its_last_source_and_can_leave(
     assert report_after(votes, (7, 1, 1, None), (4, 2, 1, None)) == [(2, "b", 60.0)]
 
 
+def test_reports_read_each_streamed_row_once_and_keep_no_copy(spark, catalog, tmp_path, checkpoint):
+    names = ["left", "right", "silent"]
+    tables = {name: {"source": name, "key": "id"} for name in names}
+    tables["report"] = {"join": names[:2], "key": "id", "match_nulls": True}
+    sources = {name: {"path": name} for name in names}
+    spec = parse_spec({"namespace": "n", "sources": sources, "tables": tables})
+    live = IncrementalRefresh(catalog, spec, by_position=True)
+    inboxes = {
+        name: Inbox(spark, tmp_path / name, f"{POSITION} bigint, id int, {name}_text string")
+        for name in names
+    }
+    inboxes["left"].receive((1, 1, "a"), (2, 1, None), (2, 1, None), (3, None, ""))
+    inboxes["right"].receive((1, 1, "b"), (2, None, None), (3, 2, "c"))
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+
+    job = keep_reports({name: inbox.stream for name, inbox in inboxes.items()}, live, checkpoint)
+    job.awaitTermination()
+    assert rows(live.read("report")) == [(1, None, "b"), (None, "", None)]
+    assert set(cached()) <= before
+    assert sum(batch.numInputRows for batch in job.recentProgress) == 7
+
+
 def test_a_feed_delivers_every_row_and_parts_the_copies(spark):
     feed = Feed.of_rows(spark.range(60, numPartitions=2).selectExpr("id DIV 2 AS n"))
     arrived = []
