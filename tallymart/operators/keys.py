primary_key_check: shuffle ordinary keys once

Symptom: Checking the keys of 49 MB of input wrote and read 204 MB of shuffle.
Evidence: Every row was shuffled by its whole content (151 MB), which scattered each key's versions, and then again by key (53 MB).
Fix: Rows are shuffled once by the first key column and counted in sorted order. A count of that column finds the partitions that hot keys would crowd, and only their rows take the two shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 398 -> 388 s, shuffle 2.33 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.04 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 1739 -> 1136 s, shuffle 14.80 -> 8.05 GB, spill 4.91 -> 0.00 GB, read 2.94 -> 6.25 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 919 -> 340 MB; with hot keys, at 1 GB of input CPU 367 -> 394 s, shuffle 2.23 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.10 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.quoting import literal_rows, quote, quoted
@@ -12,6 +12,9 @@ from tallymart.operators.calendar import UNKNOWN_KEY
 from tallymart.operators.sequence import number_rows
 from tallymart.workspace import materialize
 
+# A shuffle partition is crowded if it would get more than this many times the mean.
+_CROWDED_FACTOR = 1.25
+
 
 class BrokenKeyError(ValueError):
     """A key that must identify rows is repeated or null."""
@@ -27,19 +30,18 @@ def require_key(frame: DataFrame, keys: Sequence[str]) -> None:
 def key_violations(frame: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Return each repeated or null key with its number of rows and of different versions.
 
-    Copies are collapsed first, so the versions of a hot key are counted all over the cluster.
+    Rows are shuffled once, by the first key column, so that those delivered together stay together
+    and compress well. That column is read beforehand to find the partitions that hot keys would
+    crowd. If there are any, a further scan takes their rows and counts them all over the cluster.
     """
-    content = [name for name in frame.columns if name != position]
+    leading = quote(keys[0])
+    crowded = _in_crowded_partition(frame, leading)
+    ordinary = _count_in_place(frame.where(~crowded).repartition(leading), keys, position)
+    hot = _count_spread_out(frame.where(crowded), keys, position)
+    figures = ["row_count", "version_count", "last_position"]
     return (
-        frame.groupBy(*quoted(content))
-        .agg(F.expr("count(1) AS _copies"), F.expr(f"max({quote(position)}) AS _last"))
-        .groupBy(*quoted(keys))
-        .agg(
-            F.expr(f"{_has_null(keys)} AS has_null"),
-            F.expr("sum(_copies) AS row_count"),
-            F.expr("count(1) AS version_count"),
-            F.expr("max(_last) AS last_position"),
-        )
+        ordinary.unionByName(hot)
+        .selectExpr(*quoted(keys), f"{_has_null(keys)} AS has_null", *figures)
         .where("row_count > 1 OR has_null")
     )
 
@@ -74,5 +76,44 @@ def extend_dimension(
     return merged.where(f"{key} IS NOT NULL").unionByName(keyed)
 
 
+def _in_crowded_partition(frame: DataFrame, column: str) -> Column:
+    """Return the condition under which a shuffle by ``column`` sends a row to an overfull task."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(column), F.lit(partitions))
+    sizes = dict(frame.groupBy(partition).count().collect())
+    limit = _CROWDED_FACTOR * sum(sizes.values()) / partitions
+    return partition.isin([number for number, size in sizes.items() if size > limit])
+
+
+def _count_in_place(frame: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Sort each key's rows by content: the rank of the last is the number of versions."""
+    content = [name for name in frame.columns if name != position]
+    by_content = Window.partitionBy(*quoted(keys)).orderBy(*quoted(content))
+    whole_key = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = frame.select(
+        *quoted(keys),
+        F.count("*").over(whole_key).alias("row_count"),
+        F.dense_rank().over(by_content).alias("version_count"),
+        F.max(quote(position)).over(whole_key).alias("last_position"),
+        F.row_number().over(by_content).alias("_place"),
+    )
+    return ranked.where("_place = row_count").drop("_place")
+
+
+def _count_spread_out(frame: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Collapse copies and then count by key: two shuffles, but no task gets a whole key."""
+    content = [name for name in frame.columns if name != position]
+    return (
+        frame.groupBy(*quoted(content))
+        .agg(F.expr("count(1) AS _copies"), F.expr(f"max({quote(position)}) AS _last"))
+        .groupBy(*quoted(keys))
+        .agg(
+            F.expr("sum(_copies) AS row_count"),
+            F.expr("count(1) AS version_count"),
+            F.expr("max(_last) AS last_position"),
+        )
+    )
+
+
 def _has_null(keys: Sequence[str]) -> str:
     return "(" + " OR ".join(f"{name} IS NULL" for name in quoted(keys)) + ")"

@@ -1,10 +1,18 @@
 import calendar
 import datetime as dt
+import math
+import re
 
 import pytest
 
 from tallymart.operators.calendar import UNKNOWN_DAY, Calendar
-from tallymart.operators.keys import BrokenKeyError, extend_dimension, require_key, start_dimension
+from tallymart.operators.keys import (
+    BrokenKeyError,
+    extend_dimension,
+    key_violations,
+    require_key,
+    start_dimension,
+)
 from tests.support import frame, plan_of, rows, settings
 
 
@@ -48,6 +56,42 @@ def test_a_repeated_or_null_key_is_refused(spark, keys):
         require_key(frame(spark, "key int", *keys), ["key"])
 
 
+@pytest.mark.parametrize("partitions", ["1", "2", "64"])
+def test_versions_are_counted_alike_in_crowded_and_ordinary_partitions(spark, partitions):
+    # One partition is never crowded, and of 64 every one that has a row is.
+    source = frame(
+        spark,
+        "n bigint, id int, score int, share double, day string",
+        *[(1, 1, 1, 0.5, "a"), (1, 1, 1, 0.5, "a"), (2, 1, 1, 0.5, "a "), (3, 1, 2, 0.5, "a")],
+        *[(4, 2, 1, None, None), (5, 2, 1, None, ""), (None, 2, 1, None, None)],
+        *[(n, 3, 1, share, "a") for n, share in enumerate([0.0, -0.0, math.nan, math.nan], 6)],
+        *[(10, 4, None, 0.5, "a"), (None, None, None, None, None), (None, None, None, None, None)],
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert rows(key_violations(source.limit(0), ["id", "score"], "n")) == []
+        assert rows(key_violations(source, ["id", "score"], "n")) == [
+            (1, 1, False, 3, 2, 2),
+            (2, 1, False, 3, 2, 5),
+            (3, 1, False, 4, 2, 9),
+            (4, None, True, 1, 1, 10),
+            (None, None, True, 2, 1, None),
+        ]
+
+
+def test_evenly_spread_keys_are_checked_in_one_shuffle(spark):
+    source = spark.range(20_000).selectExpr("id AS n", "id DIV 2 AS key", "string(id) AS text")
+    assert plan_of(key_violations(source, ["key"], "n")).count("Exchange") == 1
+
+
+def test_a_hot_key_is_collapsed_and_spread_by_its_content(spark):
+    source = spark.range(20_000).selectExpr(
+        "id AS n", "if(id % 5 = 0, NULL, id) AS key", "string(id % 100) AS text"
+    )
+    violations = key_violations(source, ["key"], "n")
+    assert re.search(r"hashpartitioning\(key#\w+, text#.*\n.*partial_count", plan_of(violations))
+    assert rows(violations) == [(None, True, 4000, 20, 19_995)]
+
+
 def test_extending_a_dimension_keeps_its_keys_and_can_be_repeated(spark):
     known = frame(spark, "id int, name string", (30, "c"), (10, "a"))
     delivered = frame(spark, "id int, name string", (20, "b"), (10, None), (5, "z"))
