dedup_keep_first: shuffle each first row without extra copies

Symptom: Keeping the first rows of 27 MB of input wrote and read 104 MB of shuffle.
Evidence: Each of the 2,175,613 shuffled rows carried its position three times and its values in a struct, 48 bytes a row.
Fix: Where Spark has to sort anyway, keep_first uses a window limited to one row. It shuffles plain rows, and still only one per key from each task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 289 -> 230 s, shuffle 1.33 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 953 -> 711 s, shuffle 8.55 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 287 -> 240 s, shuffle 1.12 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,15 +1,15 @@
 """Reduce a table to one row per key.
 
-Each function is a single aggregation, so copies collapse inside the tasks that read them and a
-key that holds much of the table sends one row per task to the shuffle. Null is a key value like
-any other.
+Each function is a single aggregation or a window limited to one row, so copies collapse inside the
+tasks that read them and a key that holds much of the table sends one row per task to the shuffle.
+Null is a key value like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,9 @@ def _keep_one(frame: DataFrame, keys: Sequence[str], order: Order, end: str) ->
     # Columns picked one by one can be pruned, and if all have a fixed width Spark aggregates them
     # by hashing. Otherwise it sorts, and then one packed pick is cheaper than many.
     hashable = isinstance(order, str) and all(isinstance(f.dataType, _FIXED_WIDTH) for f in values)
+    if end == "min" and keys and isinstance(order, str) and not hashable:
+        return _first_in_sorted_rows(frame, keys, order)
+
     single = [field.name for field in values if hashable or field.name == order]
     packed = [field.name for field in values if field.name not in single]
     picks = [f"{end}_by({name}, {rank}) AS {name}" for name in quoted(single)]
@@ -87,3 +90,17 @@ def _keep_one(frame: DataFrame, keys: Sequence[str], order: Order, end: str) ->
     return winners.selectExpr(
         *[f"_row.{quote(name)}" if name in packed else quote(name) for name in frame.columns]
     )
+
+
+def _first_in_sorted_rows(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Pick what ``min_by`` would, but shuffle plain rows without its copies of ``order``.
+
+    As there, a row without an order supplies its key but no values.
+    """
+    position = F.col(quote(order))
+    in_order = Window.partitionBy(*quoted(keys)).orderBy(position.asc_nulls_last())
+    first = frame.withColumn("_place", F.row_number().over(in_order)).where("_place = 1")
+    values = [name for name in frame.columns if name not in keys]
+    return first.drop("_place").withColumns(
+        {name: F.when(position.isNotNull(), F.col(quote(name))) for name in values}
+    )

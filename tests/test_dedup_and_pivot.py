@@ -2,7 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymart.operators.dedup import deduplicate, keep_last
+from tallymart.operators.dedup import deduplicate, keep_first, keep_last
 from tallymart.operators.pivot import pivot_mean, unpivot_cells
 from tests.support import frame, ordered, rows
 
@@ -33,6 +33,25 @@ def test_the_last_row_wins_whole_however_rows_are_partitioned(spark, values, par
     assert rows(twice) == ordered({row[1]: row for row in delivered}.values())
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_the_first_row_stays_whole_among_nulls_and_copies(spark, partitions):
+    source = frame(
+        spark,
+        "n bigint, key int, votes int, day string",
+        *[(2, 1, 7, "later"), (1, 1, None, None), (3, 2, 1, ""), (3, 2, 1, "")],
+        *[(5, None, 2, "b"), (4, None, 1, "a")],
+        *[(None, 3, 1, "unordered"), (6, 3, 2, "ordered"), (None, 4, 1, "unordered")],
+    ).repartition(partitions)
+    assert rows(keep_first(source.limit(0), ["key"], "n")) == []
+    assert rows(keep_first(source, ["key"], "n")) == [
+        (1, 1, None, None),
+        (3, 2, 1, ""),
+        (4, None, 1, "a"),
+        (6, 3, 2, "ordered"),
+        (None, 4, None, None),
+    ]
+
+
 def test_in_a_composite_order_null_is_oldest(spark):
     source = frame(spark, "key int, day int, n int", (1, 5, 1), (1, None, 9), (2, None, 3))
     assert rows(keep_last(source, ["key"], ["day", "n"])) == [(1, 5, 1), (2, None, 3)]

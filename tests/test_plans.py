@@ -51,6 +51,12 @@ def test_the_top_titles_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"Exchange hashpartitioning\(_year.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_first_rows_are_picked_before_the_shuffle_and_travel_unpacked(spark, small_dir):
+    plan = plan_of(shaping.dedup_keep_first(spark, small_dir))
+    [below_shuffle] = re.findall(r"Exchange .*\n(.*)", plan)
+    assert re.search("WindowGroupLimit.*, 1, Partial", below_shuffle) and "struct(" not in plan
+
+
 @pytest.mark.parametrize("job", [shaping.rename_and_recode, quality.stats_total_check])
 def test_row_level_jobs_shuffle_nothing(spark, small_dir, job):
     assert not re.search("Exchange|Python", plan_of(job(spark, small_dir)))
